@@ -1,4 +1,4 @@
-"""Errors that stop a job before it publishes anything."""
+"""The ways in which a job reports that it could not do its work."""
 
 
 class SourceError(RuntimeError):
@@ -11,3 +11,7 @@ class SourceUnreachable(SourceError):
 
 class SchemaMismatch(SourceError):
     """A table or feed file does not have its declared columns."""
+
+
+class ExportIncomplete(RuntimeError):
+    """Some feeds of an export failed. The others are published."""

@@ -54,5 +54,11 @@ def breaks_line(value: Column | str) -> Column:
     return field_text(value).rlike(r"[|\r\n]")
 
 
+def dated_name(stem: str, run_date: Column | str, week: Column | str | None = None) -> Column:
+    """The name of a feed file: its stem, the run date as MMDDYY, perhaps a week, and ``.txt``."""
+    suffix = [] if week is None else [F.lit("_"), _column(week).cast("string")]
+    return F.concat(F.lit(stem), F.date_format(run_date, "MMddyy"), *suffix, F.lit(".txt"))
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

@@ -31,3 +31,12 @@ def first_that_applies(rules: Mapping[str, Column], otherwise: str | None = None
     """The label of the first rule whose condition is true."""
     labels = [F.when(condition, label) for label, condition in rules.items()]
     return F.coalesce(*labels, F.lit(otherwise))
+
+
+def sorted_set(value: Column | str) -> Column:
+    """The aggregate of a group's distinct non-null values, in ascending order."""
+    return F.sort_array(F.collect_set(value))
+
+
+def or_empty(values: Column | str) -> Column:
+    return F.coalesce(values, F.array())

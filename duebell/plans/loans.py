@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebell import codes
@@ -92,7 +92,7 @@ def overdue_weekly(
     """Overdue notices for loans that are exactly one to seven weeks late, with that ``week``."""
     tables = open_tables(spark, source)
     loans = filter_overdue_exact(tables["checkout"], run, range(7, 7 * weeks + 1, 7))
-    week = (days_between(run.day, "due_day") / 7).cast("int")
+    week = _whole_weeks(days_between(run.day, "due_day"))
     return loan_notices(loans, tables, run.zone).select(*LOAN_FIELDS, week.alias("week"))
 
 
@@ -175,7 +175,7 @@ def notices_by_run_date(
 ) -> DataFrame:
     """The rows of several loan feeds on several run dates, from a single pass over the tables.
 
-    Adds ``feed``, ``run_date`` and ``days_late`` to the columns of ``loan_notices``.
+    Adds ``feed``, ``run_date``, ``days_late`` and ``week`` to the columns of ``loan_notices``.
     """
     listings = [(feed, days_late) for feed in feeds for days_late in SCHEDULES[feed]]
     due_days = {day - timedelta(days_late) for day in run_dates for _, days_late in listings}
@@ -185,4 +185,9 @@ def notices_by_run_date(
         notices.selectExpr("*", f"inline(array({schedule}))")
         .withColumn("run_date", F.date_add("due_day", "days_late"))
         .where(F.col("run_date").isin([calendar_day(day) for day in run_dates]))
+        .withColumn("week", _whole_weeks(F.col("days_late")))
     )
+
+
+def _whole_weeks(days: Column) -> Column:
+    return (days / 7).cast("int")

@@ -42,6 +42,12 @@ class Tables:
     def path(self, name: str) -> str:
         return os.fspath(self._overrides.get(name, f"{self.folder}/{name}.parquet"))
 
+    def paths(self) -> dict[str, str] | None:
+        """Where every table lies, or ``None`` if a DataFrame stands in for one."""
+        if any(isinstance(table, DataFrame) for table in self._overrides.values()):
+            return None
+        return {name: self.path(name) for name in SCHEMAS}
+
     def replacing(self, **overrides: PathLike | DataFrame) -> Tables:
         return Tables(self.spark, self.folder, {**self._overrides, **overrides})
 

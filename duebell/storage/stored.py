@@ -6,19 +6,21 @@ that it came from. That is what lets a restarted job tell which work is already
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from duebell.storage.location import Dispose, PathLike
+from duebell.storage.location import Dispose, Location, PathLike
 from duebell.storage.versions import VERSION, Versions
 
 REMOVED = "removed"
 MAX_CHANGE_SETS = 32
 
+Partition = tuple[str, ...]
+
 
 class StoredTable:
     """A table that is replaced as a whole or appended to. Before the first write it is empty."""
@@ -54,9 +56,15 @@ class StoredTable:
         self.replace(self.read())
 
     def _write(self, rows: DataFrame, kept: Sequence[str], notes: dict[str, Any]) -> None:
+        if self.partition_by:
+            # Gathers each partition's rows into few files, and still splits a large partition.
+            rows = rows.hint("rebalance", *self.partition_by)
         version = self.versions.begin()
         rows.write.mode("append").partitionBy(self.partition_by).parquet(version.uri)
-        self.versions.commit(version, [*kept, version.name], notes)
+        self.versions.commit(version, [*kept, *self._written_folders(version)], notes)
+
+    def _written_folders(self, version: Location) -> list[str]:
+        return [version.name]
 
     def _scan(self, folders: Sequence[str], *extra: StructField) -> DataFrame:
         root = self.versions.root
@@ -67,6 +75,38 @@ class StoredTable:
         return reader.option("basePath", root.uri).parquet(*[(root / f).uri for f in folders])
 
 
+class PartitionedTable(StoredTable):
+    """A table whose partitions are replaced and dropped one by one, leaving the others untouched.
+
+    A partition is named by its values as they appear in folder names.
+    """
+
+    def partitions(self) -> list[Partition]:
+        return sorted({self._partition(folder) for folder in self.versions.current().folders})
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        """Put ``rows`` in place of these partitions, even of those for which there are no rows."""
+        self._write(rows.to(self.schema.toNullable()), self._folders_except(partitions), {})
+
+    def drop_partitions(self, partitions: Collection[Partition]) -> None:
+        if partitions:
+            self.versions.commit(self.versions.begin(), self._folders_except(partitions), {})
+
+    def _folders_except(self, partitions: Collection[Partition]) -> list[str]:
+        gone = set(partitions)
+        return [f for f in self.versions.current().folders if self._partition(f) not in gone]
+
+    def _written_folders(self, version: Location) -> list[str]:
+        folders = [version]
+        for name in self.partition_by:
+            folders = [c for f in folders for c in f.children() if c.name.startswith(f"{name}=")]
+        return [folder.uri.removeprefix(f"{self.versions.root.uri}/") for folder in folders]
+
+    @staticmethod
+    def _partition(folder: str) -> Partition:
+        return tuple(level.partition("=")[2] for level in folder.split("/")[1:])
+
+
 class KeyedTable(StoredTable):
     """A table with one row per key, where nulls in a key are equal.
 
@@ -97,12 +137,17 @@ class KeyedTable(StoredTable):
                 .agg(F.max_by(values, VERSION).alias("newest"))
                 .select(*self.key, "newest.*")
             )
-            rows = self._by_key(rows, changes, "left_anti").unionByName(changes)
+            rows = self._by_key(rows, changes.select(self.key), "left_anti").unionByName(changes)
         return rows.where(F.col(REMOVED).isNull()).select(self.schema.names)
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that have one of ``keys``. Few keys cost a scan but no shuffle."""
-        return self._by_key(self.read(), keys, "left_semi")
+    def with_stored(self, rows: DataFrame) -> DataFrame:
+        """Add ``stored``: the table's row with the same key as a struct, or null.
+
+        The table is first cut down to these keys, so a few rows cost a scan of it but no shuffle.
+        """
+        known = self._by_key(self.read(), rows.select(self.key), "left_semi")
+        stored = known.select(*self.key, F.struct(*self.schema.names).alias("stored"))
+        return self._by_key(rows, stored, "left")
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None, **notes: Any) -> None:
         """Insert or update ``rows`` and take out the keys in ``remove``. No key may occur twice."""
@@ -115,10 +160,10 @@ class KeyedTable(StoredTable):
         if len(folders) > MAX_CHANGE_SETS:
             self.compact()
 
-    def _by_key(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        other = keys.select([F.col(name).alias(f"other_{name}") for name in self.key])
-        same = [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in self.key]
-        return rows.join(other, same, how)
+    def _by_key(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        renamed = {name: f"other_{name}" for name in self.key}
+        same = F.expr(" AND ".join(f"{name} <=> {twin}" for name, twin in renamed.items()))
+        return rows.join(other.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
 def store(rows: DataFrame, path: PathLike, dispose: Dispose | None = None) -> DataFrame:
