@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from duebell import codes
 from duebell.functions.dates import local_date
+from duebell.functions.values import is_true
 from duebell.operators.filters import (
     filter_hold_status,
     filter_item_status,
@@ -136,3 +137,31 @@ def distinct_loans(checkout: DataFrame, zone: str) -> DataFrame:
     """Each combination of patron, copy and due day once, without nulls."""
     complete = filter_present(checkout, "patron_record_id", "item_record_id", "due_gmt")
     return loans(complete, zone).select("patron_id", "item_id", "due_day").distinct()
+
+
+def chooses(choices: Iterable[str]) -> Column:
+    """Whether an attribute row is a channel preference that reads as one of ``choices``."""
+    is_preference = F.col("varfield_type_code") == codes.PREFERENCE_FIELD
+    return is_true(is_preference & F.col("field_content").isin(*choices))
+
+
+def text_number() -> Column:
+    """The content of an attribute row if it is a number for texts, otherwise null."""
+    return F.when(F.col("varfield_type_code") == codes.TEXT_NUMBER_FIELD, F.col("field_content"))
+
+
+def patron_choices(tables: Tables, *also: Column) -> DataFrame:
+    """``chose_text`` and ``chose_voice`` per ``record_num``, from patrons' own records.
+
+    ``also`` are further aggregates over their preference and text number fields.
+    """
+    fields = patron_fields(tables, codes.PREFERENCE_FIELD, codes.TEXT_NUMBER_FIELD)
+    return (
+        filter_present(fields, "record_num")
+        .groupBy("record_num")
+        .agg(
+            F.bool_or(chooses(codes.PREFERS_TEXT)).alias("chose_text"),
+            F.bool_or(chooses(codes.PREFERS_VOICE)).alias("chose_voice"),
+            *also,
+        )
+    )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NEVER = 2**63 - 1
+
 
 def nulls_last(*columns: str) -> list[Column]:
     """Ascending order as in feed files, where ``p10a`` precedes ``p9a``."""
@@ -14,3 +16,9 @@ def nulls_last(*columns: str) -> list[Column]:
 def queue_order() -> list[Column]:
     """First come, first served: by time placed, holds without one last, then by id."""
     return nulls_last("placed_gmt", "hold_id")
+
+
+def queue_turn() -> Column:
+    """The same order as one value that can be compared and aggregated."""
+    placed = F.coalesce(F.unix_micros("placed_gmt"), F.lit(NEVER))
+    return F.struct(placed.alias("placed"), "hold_id")
