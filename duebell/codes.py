@@ -9,6 +9,7 @@ BIB = "b"
 ON_HOLD_SHELF = ("!",)
 READY_FOR_PICKUP = ("!", "#")
 IN_NORMAL_USE = "-"
+IN_TRANSIT = "t"
 
 # hold_request.status
 WAITING = "0"

@@ -6,6 +6,8 @@ import os
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -60,9 +62,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table has a known size and can be read column by column, so later joins
     are planned from facts.
     """
+    return _written(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``materialize``, but freed when the block ends, for work that a stream does per batch."""
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    try:
+        yield _written(rows, path)
+    finally:
+        _janitor.release(Location(rows.sparkSession, path))
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -70,3 +80,8 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     written = Observation()
     stored = materialize(rows.observe(written, F.count("*").alias("rows")))
     return stored, written.get["rows"]
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

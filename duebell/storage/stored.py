@@ -23,7 +23,10 @@ Partition = tuple[str, ...]
 
 
 class StoredTable:
-    """A table that is replaced as a whole or appended to. Before the first write it is empty."""
+    """A table that is replaced as a whole or appended to, and whose key is the whole row.
+
+    Before the first write it is empty.
+    """
 
     def __init__(
         self,
@@ -35,6 +38,7 @@ class StoredTable:
     ) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.key = self.schema.names
         self.partition_by = list(partition_by)
         self.versions = Versions(spark, path, dispose)
 
@@ -42,9 +46,28 @@ class StoredTable:
     def notes(self) -> dict[str, Any]:
         return self.versions.current().notes
 
+    def is_unwritten(self) -> bool:
+        return not self.versions.current().folders
+
     def read(self) -> DataFrame:
         return self._scan(self.versions.current().folders).select(self.schema.names)
 
+    def read_split(self) -> tuple[DataFrame, DataFrame]:
+        """The rows of all writes but the last, and the rows of the last."""
+        folders, names = self.versions.current().folders, self.schema.names
+        return self._scan(folders[:-1]).select(names), self._scan(folders[-1:]).select(names)
+
+    def with_stored(self, rows: DataFrame) -> DataFrame:
+        """Add ``stored``: the table's row with the same key as a struct, or null.
+
+        The table is first cut down to these keys, so a few rows cost a scan of it but no shuffle.
+        """
+        if self.is_unwritten():
+            return rows.withColumn("stored", F.lit(None).cast(self.schema))
+        known = self._by_key(self.read(), rows.select(self.key), "left_semi")
+        stored = known.select(*self.key, F.struct(*self.schema.names).alias("stored"))
+        return self._by_key(rows, stored, "left")
+
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         self._write(rows.to(self.schema.toNullable()), [], notes)
 
@@ -74,6 +97,11 @@ class StoredTable:
             return reader.parquet().limit(0)
         return reader.option("basePath", root.uri).parquet(*[(root / f).uri for f in folders])
 
+    def _by_key(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        renamed = {name: f"other_{name}" for name in self.key}
+        same = F.expr(" AND ".join(f"{name} <=> {twin}" for name, twin in renamed.items()))
+        return rows.join(other.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
 
 class PartitionedTable(StoredTable):
     """A table whose partitions are replaced and dropped one by one, leaving the others untouched.
@@ -140,15 +168,6 @@ class KeyedTable(StoredTable):
             rows = self._by_key(rows, changes.select(self.key), "left_anti").unionByName(changes)
         return rows.where(F.col(REMOVED).isNull()).select(self.schema.names)
 
-    def with_stored(self, rows: DataFrame) -> DataFrame:
-        """Add ``stored``: the table's row with the same key as a struct, or null.
-
-        The table is first cut down to these keys, so a few rows cost a scan of it but no shuffle.
-        """
-        known = self._by_key(self.read(), rows.select(self.key), "left_semi")
-        stored = known.select(*self.key, F.struct(*self.schema.names).alias("stored"))
-        return self._by_key(rows, stored, "left")
-
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None, **notes: Any) -> None:
         """Insert or update ``rows`` and take out the keys in ``remove``. No key may occur twice."""
         changes = rows.to(self.schema.toNullable())
@@ -160,11 +179,6 @@ class KeyedTable(StoredTable):
         if len(folders) > MAX_CHANGE_SETS:
             self.compact()
 
-    def _by_key(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-        renamed = {name: f"other_{name}" for name in self.key}
-        same = F.expr(" AND ".join(f"{name} <=> {twin}" for name, twin in renamed.items()))
-        return rows.join(other.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
-
 
 def store(rows: DataFrame, path: PathLike, dispose: Dispose | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return what is stored."""
