@@ -2,13 +2,14 @@
 
 K-means finds a good division only from some starting points, and trying many on all patrons would
 cost hundreds of passes. So Spark first sums the patrons into a grid of fixed size, the starts are
-tried on that, and the best is then refined by passes over the exact points.
+tried on that, and the best is then refined by passes over the exact points. The grid follows
+Har-Peled and Mazumdar, "On coresets for k-means and k-median clustering", 2004.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from duebell.clock import DEFAULT_RUN, Run
@@ -20,31 +21,32 @@ from duebell.storage.scratch import materialize
 MEASURES = ("loans", "overdue_loans", "holds", "debt")
 AXES = [f"{name}_axis" for name in MEASURES]
 
-# Sixteen steps on each of four axes: at most 65,536 cells, however many patrons there are
-GRID_STEPS = 16
+# At most 14**4 cells around each centre, however many patrons there are
+GRID_STEPS = 14
+# The grid is drawn again, finer, while the scatter that its cells hide exceeds this share.
+MAX_HIDDEN_SCATTER = 0.1
+MAX_GRIDS = 8
 STARTS = 30
 MAX_PASSES = 30
 TOLERANCE = 1e-3
 
+Centres = list[list[float]]
+
 
 def patron_segments(
     spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, segments: int = 5, seed: int = 0
 ) -> DataFrame:
     """Each patron's ``segment`` by the standardised logarithms of loans, overdues, holds and debt."""
     points = _standardised(materialize(_activity(open_tables(spark, source), run)))
-    cells, weights = _grid(points)
-    if len(cells):
-        start = best_centres(cells, weights, segments, np.random.default_rng(seed))
-        segment = _nearest(_refine(points, start, segments))["segment"]
-    else:
-        segment = F.lit(0)
+    start = _starting_centres(points, segments, np.random.default_rng(seed))
+    segment = _nearest(_refine(points, start))["segment"]
     return points.select("patron_id", "loans", "overdue_loans", "holds", segment.alias("segment"))
 
 
 def best_centres(
     cells: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> np.ndarray:
-    """The best of several weighted k-means runs, each started by k-means++."""
+) -> tuple[float, np.ndarray]:
+    """Cost and centres of the best of several weighted k-means runs, each started by k-means++."""
 
     def squared_distances(centres: np.ndarray) -> np.ndarray:
         return ((cells[:, None, :] - centres) ** 2).sum(axis=2)
@@ -63,7 +65,7 @@ def best_centres(
             members = [distances.argmin(axis=1) == index for index in range(len(centres))]
             centres = np.array([np.average(cells[m], 0, weights[m]) for m in members if m.any()])
 
-    return min((one_run() for _ in range(STARTS)), key=lambda result: result[0])[1]
+    return min((one_run() for _ in range(STARTS)), key=lambda result: result[0])
 
 
 def _activity(tables: Tables, run: Run) -> DataFrame:
@@ -94,40 +96,53 @@ def _standardised(activity: DataFrame) -> DataFrame:
     )
 
 
-def _grid(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and the size of each occupied cell. Cells are finest near the average."""
-    steps = [F.expr(f"width_bucket(asinh({axis}), -2, 3, {GRID_STEPS - 2})") for axis in AXES]
-    summary = points.groupBy(steps).agg(_mean_point(), F.count("*").alias("patrons"))
-    cells = sorted((row.mean, row.patrons) for row in summary.collect())
-    return np.array([mean for mean, _ in cells]), np.array([size for _, size in cells], float)
+def _starting_centres(points: DataFrame, count: int, random: np.random.Generator) -> Centres:
+    centres, unit = [[0.0] * len(AXES)], 1.0
+    for _ in range(MAX_GRIDS):
+        grid = _grid(points, centres, unit)
+        if not grid:
+            break
+        cells, sizes, hidden = map(np.array, zip(*grid))
+        cost, best = best_centres(cells, sizes, count, random)
+        centres = best.tolist()
+        if hidden.sum() <= MAX_HIDDEN_SCATTER * cost:
+            break
+        unit = float(np.sqrt((cost + hidden.sum()) / sizes.sum() / len(AXES)))
+    return centres
+
+
+def _grid(points: DataFrame, centres: Centres, unit: float) -> list[Row]:
+    """Mean, size and inner scatter of each occupied cell. Cells grow with distance from a centre."""
+    centre = F.lit(centres)[F.col("segment")]
+    offsets = [F.asinh((F.col(axis) - centre[index]) / unit) for index, axis in enumerate(AXES)]
+    steps = [F.width_bucket(offset, F.lit(-2), F.lit(2.5), GRID_STEPS - 2) for offset in offsets]
+    scatter = F.count("*") * sum(F.var_pop(axis) for axis in AXES)
+    cells = (
+        points.withColumn("segment", _nearest(centres)["segment"])
+        .groupBy("segment", *steps)
+        .agg(_mean_point(), F.count("*").alias("size"), scatter.alias("scatter"))
+    )
+    return sorted(cells.select("mean", "size", "scatter").collect())
 
 
-def _refine(points: DataFrame, centres: np.ndarray, count: int) -> list[list[float]]:
-    """Lloyd's passes over all points. A missing segment restarts at the worst-served point."""
-    current, cost = centres.tolist(), np.inf
+def _refine(points: DataFrame, start: Centres) -> Centres:
+    """Lloyd's passes over all points, for as long as they help and leave no segment empty."""
+    best, least_cost, proposed = start, np.inf, start
     for _ in range(MAX_PASSES):
-        distance = F.col("nearest.distance")
         groups = (
-            points.withColumn("nearest", _nearest(current))
+            points.withColumn("nearest", _nearest(proposed))
             .groupBy("nearest.segment")
-            .agg(
-                _mean_point(),
-                F.sum(distance).alias("cost"),
-                F.max(F.struct(distance, F.array(AXES).alias("point"))).alias("farthest"),
-                (F.min(F.array(AXES)) < F.max(F.array(AXES))).alias("divisible"),
-            )
+            .agg(_mean_point(), F.sum("nearest.distance").alias("cost"))
             .collect()
         )
-        before, cost = cost, sum(group.cost for group in groups)
-        divisible = sorted((g for g in groups if g.divisible), key=lambda group: -group.cost)
-        restarts = [group.farthest.point for group in divisible[: count - len(groups)]]
-        if not restarts and cost >= before * (1 - TOLERANCE):
+        cost = sum(group.cost for group in groups)
+        if len(groups) < len(start) or cost >= least_cost * (1 - TOLERANCE):
             break
-        current = sorted(group.mean for group in groups) + restarts
-    return current
+        best, least_cost, proposed = proposed, cost, sorted(group.mean for group in groups)
+    return best
 
 
-def _nearest(centres: list[list[float]]) -> Column:
+def _nearest(centres: Centres) -> Column:
     """The squared ``distance`` to the nearest centre, and that centre's number as ``segment``."""
 
     def candidate(number: int, centre: list[float]) -> str:

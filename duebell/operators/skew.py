@@ -15,7 +15,7 @@ from duebell.storage.scratch import materialize
 def lookup(
     rows: DataFrame, side: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """``rows.join(side, on, how)``, for an inner or left join in which a key may be hot.
+    """Add the columns of ``side`` to ``rows`` by an inner or left join in which a key may be hot.
 
     Spark splits an oversized join partition only if both inputs come straight from a shuffle and
     nothing downstream relies on the join's partitioning. That rules out joins with an aggregate
@@ -26,12 +26,14 @@ def lookup(
     There is no broadcast hint: Spark broadcasts a side only if its measured size is small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    splits_on_demand = rows.sparkSession.conf.get(SPLIT_ANY_SKEWED_JOIN) == "true"
-    copies = {key if splits_on_demand else f"_{key}": F.greatest(key, key) for key in keys}
-    if splits_on_demand:
-        return rows.join(side.withColumns(copies), keys, how)
-    joined = rows.withColumns(copies).join(side.withColumns(copies).drop(*keys), list(copies), how)
-    return joined.drop(*copies)
+    ours, theirs = keys, [f"_side_{key}" for key in keys]
+    if rows.sparkSession.conf.get(SPLIT_ANY_SKEWED_JOIN) != "true":
+        ours = [f"_rows_{key}" for key in keys]
+        rows = rows.selectExpr("*", *_copies(keys, ours))
+    values = [f"`{name}`" for name in side.columns if name not in keys]
+    same = " AND ".join(f"{our} = {their}" for our, their in zip(ours, theirs))
+    joined = rows.join(side.selectExpr(*_copies(keys, theirs), *values), F.expr(same), how)
+    return joined.drop(*{*ours, *theirs}.difference(keys))
 
 
 def rank_within(
@@ -72,3 +74,8 @@ def first_within(
     """
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
     return ranked.where(F.col(rank) <= limit)
+
+
+def _copies(keys: Sequence[str], names: Sequence[str]) -> list[str]:
+    """Expressions that equal the keys, but that Spark does not recognise as the same columns."""
+    return [f"greatest({key}, {key}) AS {name}" for key, name in zip(keys, names)]
