@@ -1,10 +1,13 @@
 """The audits at their default run, stated in plain DuckDB SQL for the tests to compare with."""
 
 from duebell.plans.feeds_sql import (
+    BARCODE_FIELDS,
     HOLDS,
     LINKS,
     LOANS,
+    MARC_TITLES,
     OWN_FIELDS,
+    PLAIN_TITLES,
     SMS_PATRONS_SQL,
     TEXT_CHOICES,
     VOICE_PATRONS_SQL,
@@ -181,3 +184,66 @@ MARC_FIELD_USAGE_SQL = f"""
     FROM (SELECT *, count(record_id) OVER (PARTITION BY marc_tag, tag, record_id) AS of_record
           FROM subfield)
     GROUP BY ALL"""
+
+UNSAFE_SOURCE_FIELDS_SQL = f"""
+    FROM (
+        SELECT 'marc_title' AS field, record_id, content AS value
+            FROM subfield WHERE marc_tag = '245' AND tag = 'a'
+        UNION SELECT 'plain_title', record_id, field_content
+            FROM varfield WHERE varfield_type_code = 't' AND marc_tag IS NULL
+        UNION SELECT 'loan_barcode', id, field_content
+            FROM varfield JOIN item_record ON id = record_id WHERE varfield_type_code = 'b'
+        UNION SELECT 'pickup_barcode', item_record_id, barcode FROM item_record_property
+        UNION SELECT 'pickup_location', id, pickup_location_code FROM hold_request
+        UNION SELECT 'card_barcode', id, barcode FROM patron_view
+        UNION SELECT 'text_number', patron_id, field_content FROM {OWN_FIELDS} WHERE code = 'o'
+        UNION SELECT 'voice_number', * FROM {VOICE_PHONES})
+    WHERE regexp_matches(value, {BREAKS_LINE})"""
+
+DUPLICATE_HOLD_REQUESTS_SQL = f"""
+    SELECT hold_id, patron_id, record_id, first_value(hold_id) OVER (
+        PARTITION BY patron_id, record_id ORDER BY placed_gmt NULLS LAST, hold_id) AS kept_hold_id
+    FROM {HOLDS} WHERE status IN ('b', 'i', '0') AND patron_id + record_id IS NOT NULL
+    QUALIFY hold_id <> kept_hold_id"""
+
+# Hold counts are attached as numbers, so those two steps cannot change the number of rows.
+_STEP_JOINS = {
+    "input": "",
+    "item_holds": "",
+    "bib_holds": "",
+    "patron": "JOIN patron_record ON patron_record.id = patron_id",
+    "item": "JOIN item_record ON item_record.id = item_id",
+    "shelf": "JOIN item_record ON item_record.id = item_id AND item_status_code = '!'",
+    "patron_number": f"JOIN (SELECT id AS patron_id FROM {_OF_TYPE} ('p')) USING (patron_id)",
+    "item_number": f"JOIN (SELECT id AS item_id FROM {_OF_TYPE} ('i')) USING (item_id)",
+    "bib_number": f"LEFT JOIN (SELECT id AS bib_id FROM {_OF_TYPE} ('b')) USING (bib_id)",
+    "bib_links": f"JOIN {LINKS} USING (item_id)",
+    "primary_bibs": f"JOIN (FROM {LINKS} WHERE is_primary) USING (item_id)",
+    "barcodes": f"JOIN {BARCODE_FIELDS} USING (item_id)",
+    "marc_titles": f"LEFT JOIN {MARC_TITLES} USING (bib_id)",
+    "plain_titles": f"LEFT JOIN {PLAIN_TITLES} USING (bib_id)",
+}
+
+
+def _funnel(feed: str, rows: str, steps: str) -> list[str]:
+    names = ["input", *steps.split()]
+    return [
+        f"""SELECT '{feed}' AS feed, {number} AS step_no, '{name}' AS step, count(*) AS row_count
+        FROM ({rows}) {" ".join(_STEP_JOINS[step] for step in names[: number + 1])}"""
+        for number, name in enumerate(names)
+    ]
+
+
+FEED_FUNNEL_SQL = " UNION ALL ".join(
+    _funnel(
+        "loans",
+        f"FROM {LOANS} WHERE days_late BETWEEN -2 AND 30",
+        "patron patron_number item item_number item_holds bib_links barcodes bib_number bib_holds "
+        "marc_titles plain_titles",
+    )
+    + _funnel(
+        "holds",
+        f"SELECT patron_id, record_id AS item_id FROM {HOLDS}",
+        "shelf item_number primary_bibs patron patron_number marc_titles plain_titles",
+    )
+)

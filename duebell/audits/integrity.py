@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from duebell import codes
 from duebell.functions.text import breaks_line, field_text
 from duebell.functions.values import is_true, or_zero
+from duebell.operators import relations
+from duebell.operators.joins import join_item
 from duebell.operators.skew import lookup
 from duebell.sources.schemas import SCHEMAS
 from duebell.sources.tables import Source, open_tables
@@ -115,3 +117,34 @@ def marc_field_usage(spark: SparkSession, source: Source) -> DataFrame:
         F.sum("unsafe").alias("unsafe_rows"),
         F.max("longest").alias("max_length"),
     )
+
+
+def unsafe_source_fields(spark: SparkSession, source: Source) -> DataFrame:
+    """Stored values that would break a line of a feed file, as a list for staff to correct.
+
+    One row per distinct ``field``, ``record_id`` and ``value``, whether or not a notice is due.
+    """
+    tables = open_tables(spark, source)
+
+    def unsafe(rows: DataFrame, value: str) -> DataFrame:
+        return rows.where(breaks_line(value)).withColumnRenamed(value, "value")
+
+    numbers = unsafe(relations.patron_fields(tables, codes.TEXT_NUMBER_FIELD), "field_content")
+    phones = unsafe(relations.patron_phones(tables, codes.VOICE_PHONE), "phone_number")
+    barcodes = unsafe(relations.barcode_fields(tables), "item_barcode")
+    cards = relations.patron_cards(tables)
+    fields = {
+        "marc_title": (unsafe(relations.subfields(tables, codes.TITLE, "text"), "text"), "bib_id"),
+        "plain_title": (unsafe(relations.plain_titles(tables), "plain_title"), "bib_id"),
+        "loan_barcode": (join_item(barcodes, tables), "item_id"),
+        "pickup_barcode": (unsafe(relations.barcode_properties(tables), "item_barcode"), "item_id"),
+        "pickup_location": (unsafe(relations.holds(tables), "pickup_location"), "hold_id"),
+        "card_barcode": (unsafe(cards, "barcode"), "patron_id"),
+        "text_number": (lookup(numbers.distinct(), cards, "record_num"), "patron_id"),
+        "voice_number": (phones, "patron_id"),
+    }
+    found = [
+        rows.selectExpr(f"'{field}' AS field", f"{owner} AS record_id", "value")
+        for field, (rows, owner) in fields.items()
+    ]
+    return reduce(DataFrame.union, found).distinct()

@@ -1,4 +1,4 @@
-"""Why a loan or a hold gets no notice. The feeds drop such rows without a trace."""
+"""Why a loan or a hold gets no notice, or two. The feeds themselves give no hint."""
 
 from __future__ import annotations
 
@@ -19,6 +19,7 @@ from duebell.operators.filters import (
 from duebell.operators.joins import join_item
 from duebell.operators.presence import presence
 from duebell.operators.skew import lookup
+from duebell.operators.sorts import queue_turn
 from duebell.plans.loans import DAILY_SCHEDULE
 from duebell.sources.tables import Source, Tables, open_tables
 
@@ -82,6 +83,20 @@ def withheld_holds_audit(spark: SparkSession, source: Source, run: Run = DEFAULT
     return filter_present(verdicts, "reason")
 
 
+def duplicate_hold_requests(spark: SparkSession, source: Source) -> DataFrame:
+    """Active holds that repeat an earlier one of the same patron on the same title or copy.
+
+    Each doubles a pickup notice or lengthens a queue. ``kept_hold_id`` is the one to keep.
+    """
+    active = relations.holds(open_tables(spark, source), codes.ACTIVE_HOLD)
+    request = ["patron_id", "record_id"]
+    repeated = active.groupBy(request).count().where("count > 1")
+    copies = lookup(active, repeated, request)
+    first = copies.groupBy(request).agg(F.min(queue_turn())["hold_id"].alias("kept_hold_id"))
+    surplus = lookup(copies, first, request).where("hold_id <> kept_hold_id")
+    return surplus.select("hold_id", *request, "kept_hold_id")
+
+
 def _known_patrons(tables: Tables) -> DataFrame:
     return presence(
         "patron_id",

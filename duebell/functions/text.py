@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,8 +37,11 @@ def ascii_digits(text: Column | str) -> Column:
 
 def match_key(text: Column | str) -> Column:
     """Text without ASCII case, spacing and punctuation. Other characters stay as they are."""
-    kept = F.regexp_replace(text, r"[\p{ASCII}&&[^A-Za-z0-9]]+", "")
-    return F.translate(kept, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    is_ascii = F.octet_length(text) == F.length(text)
+    lowered = F.when(is_ascii, F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    )
+    return F.regexp_replace(lowered, r"[\p{ASCII}&&[^a-z0-9]]+", "")
 
 
 def field_text(value: Column | str) -> Column:

@@ -130,7 +130,7 @@ def _with_rule_odds(examples: DataFrame) -> DataFrame:
     """Add the log odds of each loan rule in training, drawn towards even odds for rare rules."""
     overdue = F.sum(F.col("weight") * F.col("label")) + RULE_PRIOR_LOANS
     on_time = F.sum(F.col("weight") * (1 - F.col("label"))) + RULE_PRIOR_LOANS
-    rules = (
+    rules = materialize(
         examples.where("NOT held_out")
         .groupBy(F.col("loan_rule").alias("rule"))
         .agg(F.log(overdue / on_time).alias("rule_odds"))

@@ -16,7 +16,7 @@ from duebell.functions.dates import days_between, local_date
 from duebell.functions.values import or_zero
 from duebell.operators import relations
 from duebell.operators.skew import lookup, rank_within
-from duebell.plans.loans import SCHEDULES
+from duebell.plans.loans import LAST_NOTICE_DAYS
 from duebell.reports.holds import hold_queue_positions
 from duebell.session import concurrently
 from duebell.sources.tables import Source, Tables, open_tables
@@ -24,9 +24,6 @@ from duebell.storage.scratch import materialize
 
 DEFAULT_LOAN_DAYS = 21
 
-# A copy that is still out after the last weekly notice is not expected back.
-LOST_AFTER_DAYS = max(SCHEDULES["overdue_weekly"])
-
 
 def hold_wait_forecast(
     spark: SparkSession,
@@ -81,7 +78,8 @@ def _supply(tables: Tables, run: Run, loan_days: int, overdue_return_days: int)
     )
     late, status = F.col("late"), F.col("item_status_code")
     free_in = (
-        F.when(late > LOST_AFTER_DAYS, None)
+        # A copy that is still out after the last notice is not expected back.
+        F.when(late > LAST_NOTICE_DAYS, None)
         .when(late > 0, overdue_return_days)
         .when(late <= 0, -late)
         .when(status.isin(codes.IN_NORMAL_USE, codes.IN_TRANSIT), 0)

@@ -66,9 +66,10 @@ def filter_due_in(checkout: DataFrame, run: Run, days_ahead: Iterable[int]) -> D
     return filter_overdue_exact(checkout, run, [-days for days in days_ahead])
 
 
-def filter_overdue(checkout: DataFrame, run: Run) -> DataFrame:
+def filter_overdue(checkout: DataFrame, run: Run, more_than_days: int = 0) -> DataFrame:
     """Keep loans that were due before the run date. One due earlier today is not yet overdue."""
-    return checkout.where(F.col("due_gmt") < instant(start_of_day(run.day, run.zone)))
+    limit = start_of_day(run.days_ago(more_than_days), run.zone)
+    return checkout.where(F.col("due_gmt") < instant(limit))
 
 
 def filter_type_code(rows: DataFrame, **values: str | int) -> DataFrame:

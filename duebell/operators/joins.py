@@ -9,7 +9,7 @@ the join and multiply that number instead of the rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,14 @@ from duebell.sources.tables import Tables
 
 REPEATS = "repeats"
 
+Step = Callable[[DataFrame, Tables], DataFrame]
+
+
+def apply_steps(rows: DataFrame, tables: Tables, steps: Mapping[str, Step]) -> DataFrame:
+    for step in steps.values():
+        rows = step(rows, tables)
+    return rows
+
 
 def join_patron(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add ``owed_amt``, the patron's whole balance. Rows of deleted patrons are dropped."""
@@ -36,9 +44,14 @@ def join_item(rows: DataFrame, tables: Tables, statuses: Iterable[str] | None =
 
 
 def join_record_num(
-    rows: DataFrame, tables: Tables, type_code: str, *also: str, how: str = "inner"
+    rows: DataFrame,
+    tables: Tables,
+    type_code: str,
+    with_last_update: bool = False,
+    how: str = "inner",
 ) -> DataFrame:
-    """Add ``patron_num``, ``item_num`` or ``bib_num``, and the metadata columns in ``also``."""
+    """Add ``patron_num``, ``item_num`` or ``bib_num``, and perhaps the record's last update."""
+    also = ["record_last_updated_gmt"] if with_last_update else []
     kind = relations.RECORD_KINDS[type_code]
     records = filter_type_code(tables["record_metadata"], record_type_code=type_code)
     numbers = records.selectExpr(f"id AS {kind}_id", f"record_num AS {kind}_num", *also)
@@ -147,5 +160,6 @@ def _attach(
     if REPEATS not in rows.columns:
         return lookup(rows, attributes, on, how)
     counted = attributes.groupBy(attributes.columns).count()
-    repeats = F.col(REPEATS) * F.coalesce("count", F.lit(1))
-    return lookup(rows, counted, on, how).withColumn(REPEATS, repeats).drop("count")
+    return lookup(rows, counted, on, how).selectExpr(
+        f"* EXCEPT ({REPEATS}, count)", f"{REPEATS} * coalesce(count, 1) AS {REPEATS}"
+    )

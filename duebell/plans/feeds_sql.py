@@ -22,6 +22,17 @@ LINKS = """(
 
 BIBS = "(SELECT id AS bib_id FROM record_metadata WHERE record_type_code = 'b')"
 
+MARC_TITLES = """(
+    SELECT record_id AS bib_id, content AS marc FROM subfield WHERE tag = 'a' AND marc_tag = '245')"""
+
+PLAIN_TITLES = """(
+    SELECT record_id AS bib_id, field_content AS plain
+    FROM varfield WHERE marc_tag IS NULL AND varfield_type_code = 't')"""
+
+BARCODE_FIELDS = """(
+    SELECT record_id AS item_id, translate(field_content, ' ', '') AS item_barcode
+    FROM varfield WHERE varfield_type_code = 'b')"""
+
 _RECORDS = f"""
     numbered AS (
         SELECT *, format('{{}}{{}}a', record_type_code, record_num) AS label FROM record_metadata),
@@ -32,12 +43,10 @@ _RECORDS = f"""
         SELECT id AS item_id, label AS item_no, item_status_code, record_last_updated_gmt AS changed
         FROM item_record JOIN numbered USING (id) WHERE record_type_code = 'i'),
     titled_links AS (
-        SELECT item_id, bib_id, is_primary, rtrim(ifnull(content, field_content), '/') AS title
+        SELECT item_id, bib_id, is_primary, rtrim(ifnull(marc, plain), '/') AS title
         FROM {LINKS}
-        LEFT JOIN (SELECT record_id AS bib_id, content FROM subfield
-                   WHERE (marc_tag, tag) = ('245', 'a')) USING (bib_id)
-        LEFT JOIN (SELECT record_id AS bib_id, field_content FROM varfield
-                   WHERE marc_tag IS NULL AND varfield_type_code = 't') USING (bib_id))"""
+        LEFT JOIN {MARC_TITLES} USING (bib_id)
+        LEFT JOIN {PLAIN_TITLES} USING (bib_id))"""
 
 LOAN_COLUMNS = """patron_no, item_barcode, title, due_date, item_no, money_owed, loan_rule,
     item_holds, bib_holds, renewals, bib_no"""
@@ -46,9 +55,6 @@ LOAN_COLUMNS = """patron_no, item_barcode, title, due_date, item_no, money_owed,
 def _loan_notices(zone: str = "UTC", counting: str = "ALL") -> str:
     return f"""(
     WITH {_RECORDS},
-    barcodes AS (
-        SELECT record_id AS item_id, translate(field_content, ' ', '') AS item_barcode
-        FROM varfield WHERE varfield_type_code = 'b'),
     counted AS (
         SELECT patron_no, item_barcode, title, item_no, money_owed, loan_rule, renewals, bib_no,
                timezone('{zone}', due_gmt)::DATE AS local_day,
@@ -56,7 +62,7 @@ def _loan_notices(zone: str = "UTC", counting: str = "ALL") -> str:
         FROM {LOANS}
         JOIN patrons USING (patron_id)
         JOIN copies USING (item_id)
-        JOIN barcodes USING (item_id)
+        JOIN {BARCODE_FIELDS} USING (item_id)
         JOIN titled_links USING (item_id)
         LEFT JOIN (SELECT id AS bib_id, label AS bib_no FROM numbered
                    WHERE record_type_code = 'b') USING (bib_id)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,15 @@ SHELF_TABLES = (
 )
 READY_TABLES = (*SHELF_TABLES, "item_record_property")
 
+HOLD_STEPS: dict[str, joins.Step] = {
+    "item_number": partial(joins.join_record_num, type_code=codes.ITEM, with_last_update=True),
+    "primary_bibs": joins.join_primary_bib,
+    "patron": joins.join_patron,
+    "patron_number": partial(joins.join_record_num, type_code=codes.PATRON),
+    "marc_titles": joins.join_marc_title,
+    "plain_titles": joins.join_plain_title,
+}
+
 
 def holds_on_shelf(
     spark: SparkSession,
@@ -61,12 +71,7 @@ def holds_ready(
 def _hold_combinations(holds: DataFrame, tables: Tables, item_statuses: Iterable[str]) -> DataFrame:
     """Join by copy first: few copies are on the shelf, and holds on titles drop out there."""
     rows = joins.join_item(holds.withColumnRenamed("record_id", "item_id"), tables, item_statuses)
-    rows = joins.join_record_num(rows, tables, codes.ITEM, "record_last_updated_gmt")
-    rows = joins.join_primary_bib(rows, tables)
-    rows = joins.join_patron(rows, tables)
-    rows = joins.join_record_num(rows, tables, codes.PATRON)
-    rows = joins.join_marc_title(rows, tables)
-    return joins.join_plain_title(rows, tables)
+    return joins.apply_steps(rows, tables, HOLD_STEPS)
 
 
 def _printed(rows: DataFrame, zone: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,21 @@ LOAN_TABLES = (
     "hold_request",
 )
 
+# By patron, then by copy, then by title, so that the long texts are attached last
+LOAN_STEPS: dict[str, joins.Step] = {
+    "patron": joins.join_patron,
+    "patron_number": partial(joins.join_record_num, type_code=codes.PATRON),
+    "item": joins.join_item,
+    "item_number": partial(joins.join_record_num, type_code=codes.ITEM),
+    "item_holds": joins.join_item_holds,
+    "bib_links": joins.join_all_bibs,
+    "barcodes": joins.join_barcode_field,
+    "bib_number": joins.join_bib_num,
+    "bib_holds": joins.join_bib_holds,
+    "marc_titles": joins.join_marc_title,
+    "plain_titles": joins.join_fallback_title,
+}
+
 OVERDUE_WEEKS = 7
 OVERDUE_DAYS = 30
 COURTESY_DAYS = 2
@@ -67,6 +83,7 @@ SCHEDULES = {
     "renewals_upcoming": range(-COURTESY_DAYS, 1),
 }
 DAILY_SCHEDULE = range(-COURTESY_DAYS, OVERDUE_DAYS + 1)
+LAST_NOTICE_DAYS = max(map(max, SCHEDULES.values()))
 
 # An evening run on the US west coast whose thirty days span the end of daylight saving time
 PACIFIC_RUN = Run(datetime(2023, 11, 20, 3, tzinfo=UTC), "America/Los_Angeles")
@@ -135,7 +152,8 @@ def loan_notices(
     A loan gives a notice for each barcode of its copy and each title of each linked record.
     Notices that read the same are merged. ``money_owed`` is the patron's whole balance.
     """
-    combinations = loan_combinations(checkout, tables, zone).withColumns(
+    loans = relations.loans(checkout, zone).withColumn(joins.REPEATS, F.lit(1))
+    combinations = joins.apply_steps(loans, tables, LOAN_STEPS).withColumns(
         {
             "title": trim_title(title_fallback("marc_title", "plain_title")),
             "money_owed": round_money("owed_amt"),
@@ -154,22 +172,6 @@ def loan_notices(
     return merge(combinations, keys).withColumns(printed).select(*LOAN_FIELDS, "due_day")
 
 
-def loan_combinations(checkout: DataFrame, tables: Tables, zone: str) -> DataFrame:
-    """Join loans by patron, then by copy, then by title. The long texts are attached last."""
-    rows = relations.loans(checkout, zone).withColumn(joins.REPEATS, F.lit(1))
-    rows = joins.join_patron(rows, tables)
-    rows = joins.join_record_num(rows, tables, codes.PATRON)
-    rows = joins.join_item(rows, tables)
-    rows = joins.join_record_num(rows, tables, codes.ITEM)
-    rows = joins.join_item_holds(rows, tables)
-    rows = joins.join_all_bibs(rows, tables)
-    rows = joins.join_barcode_field(rows, tables)
-    rows = joins.join_bib_num(rows, tables)
-    rows = joins.join_bib_holds(rows, tables)
-    rows = joins.join_marc_title(rows, tables)
-    return joins.join_fallback_title(rows, tables)
-
-
 def notices_by_run_date(
     tables: Tables, feeds: Collection[str], run_dates: Collection[date], zone: str
 ) -> DataFrame:

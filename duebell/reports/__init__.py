@@ -17,7 +17,12 @@ from duebell.reports.holds import (
     pickup_shelf_load,
     top_titles_by_location,
 )
-from duebell.reports.loans import overdue_aging_by_rule, overdue_recall_list, renewal_eligibility
+from duebell.reports.loans import (
+    loans_past_last_notice,
+    overdue_aging_by_rule,
+    overdue_recall_list,
+    renewal_eligibility,
+)
 from duebell.reports.notices import (
     notice_outbox,
     notice_volume_calendar,
@@ -37,6 +42,7 @@ __all__ = [
     "duplicate_bib_groups",
     "high_demand_titles",
     "hold_queue_positions",
+    "loans_past_last_notice",
     "notice_outbox",
     "notice_volume_calendar",
     "overdue_aging_by_rule",

@@ -18,7 +18,10 @@ from duebell.operators.components import (
 from duebell.operators.filters import filter_present
 from duebell.operators.skew import lookup
 from duebell.sources.tables import Source, open_tables
-from duebell.storage.scratch import materialize
+from duebell.storage.scratch import materialize, materialize_counted
+
+# A record with more titles than this, and more authors too, is a catch-all.
+MAX_NAMES_TO_COMBINE = 64
 
 
 def shared_phone_households(spark: SparkSession, source: Source) -> DataFrame:
@@ -78,8 +81,8 @@ def duplicate_bib_groups(spark: SparkSession, source: Source) -> DataFrame:
         .select(F.col("record_id").alias("bib_id"), kind.alias("kind"), value.alias("value"))
     )
     numbers = values.where("kind = 'number' AND length(value) IN (10, 13)")
-    works = _works(_shared(values, "title"), _shared(values, "author"))
-    edges = star_edges(numbers, "bib_id", "value").union(star_edges(works, "bib_id", "work"))
+    names = values.where("kind <> 'number' AND value <> ''")
+    edges = star_edges(numbers, "bib_id", "value").union(_same_work(names))
 
     members = component_leaders(edges).withColumnRenamed("node", "bib_id")
     return with_group_totals(
@@ -95,14 +98,28 @@ def _dialable(rows: DataFrame, column: str) -> DataFrame:
     return numbered.where(phone_verdict(F.col("number")) == "valid")
 
 
-def _shared(values: DataFrame, kind: str) -> DataFrame:
-    """The distinct titles or authors of each record that some other record has too."""
-    rows = values.where((F.col("kind") == kind) & (F.col("value") != ""))
-    shared = rows.groupBy("value").agg(F.expr("min(bib_id) < max(bib_id) AS shared")).where("shared")
-    return lookup(rows, shared, "value").selectExpr("bib_id", f"value AS {kind}").distinct()
-
+def _same_work(names: DataFrame) -> DataFrame:
+    """Edges between records that share both a title and an author.
 
-def _works(titles: DataFrame, authors: DataFrame) -> DataFrame:
-    """Each record's combinations of a title and an author, as ``work``."""
-    combined = lookup(titles, authors, "bib_id")
-    return materialize(combined.select("bib_id", F.concat_ws(" ", "title", "author").alias("work")))
+    An ordinary record is matched on each combination of the two. A catch-all record would have
+    far too many, so it is matched on single values and needs one of each kind in common.
+    """
+    is_title = F.col("kind") == "title"
+    catch_alls, count = materialize_counted(
+        names.groupBy("bib_id")
+        .agg(F.least(F.count_if(is_title), F.count_if(~is_title)).alias("fewer"))
+        .where(F.col("fewer") > MAX_NAMES_TO_COMBINE)
+        .select("bib_id")
+    )
+    ordinary = names.join(catch_alls, "bib_id", "left_anti") if count else names
+    titles = ordinary.where(is_title).selectExpr("bib_id", "value AS title")
+    works = lookup(titles, ordinary.where(~is_title), "bib_id")
+    works = materialize(works.selectExpr("bib_id", "title || ' ' || value AS work"))
+    edges = star_edges(works, "bib_id", "work")
+    if not count:
+        return edges
+
+    theirs = lookup(names, catch_alls, "bib_id").withColumnRenamed("bib_id", "a").distinct()
+    in_common = lookup(names.withColumnRenamed("bib_id", "b"), theirs, ["kind", "value"])
+    both = in_common.groupBy("a", "b").agg((F.bool_or(is_title) & F.bool_or(~is_title)).alias("both"))
+    return edges.union(both.where(F.col("both")).select("a", "b"))

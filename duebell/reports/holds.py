@@ -26,7 +26,7 @@ def pickup_shelf_load(
     tables = open_tables(spark, source)
     holds = relations.holds(tables, codes.ACTIVE_HOLD).withColumnRenamed("record_id", "item_id")
     shelf = joins.join_item(holds, tables, codes.READY_FOR_PICKUP)
-    shelf = joins.join_record_num(shelf, tables, codes.ITEM, "record_last_updated_gmt", how="left")
+    shelf = joins.join_record_num(shelf, tables, codes.ITEM, with_last_update=True, how="left")
     waited = days_between(run.day, local_date("record_last_updated_gmt", run.zone))
 
     # Distinct copies and patrons are found in one pass and reduced to a histogram of waiting days,

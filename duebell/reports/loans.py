@@ -14,7 +14,7 @@ from duebell.operators.filters import filter_overdue, filter_overdue_exact, filt
 from duebell.operators.joins import join_patron
 from duebell.operators.skew import first_within, lookup
 from duebell.operators.sorts import queue_turn
-from duebell.plans.loans import SCHEDULES
+from duebell.plans.loans import LAST_NOTICE_DAYS, SCHEDULES
 from duebell.sources.tables import Source, Tables, open_tables
 
 # Each band of overdue loans with the most days late that it holds
@@ -128,6 +128,21 @@ def overdue_aging_by_rule(spark: SparkSession, source: Source, run: Run = DEFAUL
     )
 
 
+def loans_past_last_notice(
+    spark: SparkSession, source: Source, run: Run = DEFAULT_RUN
+) -> DataFrame:
+    """Patrons with copies so overdue that no feed will mention them again, as a list for billing."""
+    tables = open_tables(spark, source)
+    checkout = filter_overdue(tables["checkout"], run, more_than_days=LAST_NOTICE_DAYS)
+    per_patron = (
+        relations.distinct_loans(checkout, run.zone)
+        .groupBy("patron_id")
+        .agg(F.count_distinct("item_id").alias("copies"), F.min("due_day").alias("oldest_due"))
+    )
+    balance = round_money("owed_amt").alias("money_owed")
+    return join_patron(per_patron, tables).select(*per_patron.columns, balance)
+
+
 def _holdable_records(loans: DataFrame, tables: Tables) -> DataFrame:
     """A row for each ``record_id`` on which a hold can ask for a loan: its copy and its titles."""
     titles = lookup(loans, relations.distinct_links(tables), "item_id")

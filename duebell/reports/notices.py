@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebell import codes
@@ -19,6 +19,7 @@ from duebell.operators.sorts import nulls_last
 from duebell.plans.holds import holds_ready
 from duebell.plans.loans import (
     DAILY_SCHEDULE,
+    LAST_NOTICE_DAYS,
     LOAN_FIELDS,
     LOAN_KEY,
     NOTICE_KEY,
@@ -31,6 +32,7 @@ from duebell.sources.tables import Source, Tables, open_tables
 from duebell.storage.scratch import materialize
 
 DIGEST_TITLES = 3
+MAX_CALENDAR_DAYS = 63
 
 
 def notice_outbox(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -100,30 +102,35 @@ def overdue_changes_between_runs(
 def notice_volume_calendar(
     spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, days: int = 30
 ) -> DataFrame:
-    """The loans and patrons that each schedule will notify in the coming days if nothing returns."""
-    listings = [(name, late) for name, schedule in SCHEDULES.items() for late in schedule]
-    least, most = min(late for _, late in listings), max(late for _, late in listings)
-    checkout = filter_overdue_range(open_tables(spark, source)["checkout"], run, least - days, most)
-    due = (
-        relations.distinct_loans(checkout, run.zone)
-        .groupBy("patron_id", days_between(run.day, "due_day").alias("late_today"))
-        .count()
-    )
-    # A patron has at most one entry per day of the range above, whatever their number of loans.
-    # Gathering them first keeps the fan-out over run dates from being shuffled.
-    per_patron = due.groupBy("patron_id").agg(
-        F.collect_list(F.struct("late_today", "count")).alias("due")
+    """The loans and patrons that each schedule will notify in the coming days if nothing returns.
+
+    The run dates on which a schedule lists a loan are the bits of one number. Those of a patron
+    are the union of their loans' bits, so no row is ever copied once per run date.
+    """
+    if not 1 <= days <= MAX_CALENDAR_DAYS:
+        raise ValueError(f"the calendar covers 1 to {MAX_CALENDAR_DAYS} days")
+    lates = range(min(DAILY_SCHEDULE) - days, LAST_NOTICE_DAYS + 1)
+    checkout = filter_overdue_exact(open_tables(spark, source)["checkout"], run, lates)
+    loans = relations.distinct_loans(checkout, run.zone)
+
+    def run_dates(schedule: range) -> Column:
+        bits = [sum(1 << day for day in range(days) if late + day in schedule) for late in lates]
+        by_lateness = F.expr(f"array({', '.join(f'{number}L' for number in bits)})")
+        return F.get(by_lateness, days_between(run.day, "due_day") - lates.start)
+
+    listed = {name: run_dates(schedule) for name, schedule in SCHEDULES.items()}
+    per_day = loans.groupBy("due_day").agg(F.count("*").alias("loans")).withColumns(listed)
+    per_patron = loans.groupBy("patron_id").agg(
+        F.lit(1).alias("patrons"), *[F.bit_or(bits).alias(name) for name, bits in listed.items()]
     )
-    cells = ", ".join(f"('{name}' AS schedule, {late} AS late)" for name, late in listings)
     volume = (
-        per_patron.selectExpr("patron_id", "inline(due)")
-        .selectExpr("*", f"inline(array({cells}))")
-        .withColumn("ahead", F.col("late") - F.col("late_today"))
-        .where(F.col("ahead").between(0, days - 1))
-        .groupBy("patron_id", "schedule", "ahead")
-        .agg(F.sum("count").alias("loans"))
+        per_day.unionByName(per_patron, allowMissingColumns=True)
+        .unpivot(["loans", "patrons"], list(SCHEDULES), "schedule", "bits")
+        .where("bits <> 0")
+        .selectExpr("*", f"explode(sequence(0, {days - 1})) AS ahead")
+        .where("bit_get(bits, ahead) = 1")
         .groupBy("schedule", "ahead")
-        .agg(F.sum("loans").alias("loans"), F.count("*").alias("patrons"))
+        .agg(F.sum("loans").alias("loans"), F.sum("patrons").alias("patrons"))
     )
     calendar = spark.range(days, numPartitions=1).select(
         F.col("id").cast("int").alias("ahead"), F.explode(F.lit(list(SCHEDULES))).alias("schedule")

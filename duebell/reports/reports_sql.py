@@ -100,6 +100,11 @@ OVERDUE_AGING_BY_RULE_SQL = f"""
           FROM {LOANS} JOIN patron_record ON id = patron_id WHERE days_late > 0)
     GROUP BY ROLLUP (loan_rule, band)"""
 
+LOANS_PAST_LAST_NOTICE_SQL = f"""
+    SELECT patron_id, count(DISTINCT item_id) AS copies, min(due_day) AS oldest_due,
+           owed_amt::DECIMAL(27, 2) AS money_owed
+    FROM {DISTINCT_LOANS} JOIN patron_record ON id = patron_id WHERE days_late > 49 GROUP BY ALL"""
+
 PICKUP_SHELF_LOAD_SQL = f"""
     WITH shelf AS (
         SELECT h.*, {TODAY} - timezone('UTC', record_last_updated_gmt)::DATE AS waited,

@@ -155,16 +155,9 @@ class KeyedTable(StoredTable):
 
     def read(self) -> DataFrame:
         folders = self.versions.current().folders
-        flag = StructField(REMOVED, BooleanType())
-        rows = self._scan(folders[:1], flag).drop(VERSION)
+        rows = self._newest(folders[:1])
         if folders[1:]:
-            values = F.struct(*[name for name in rows.columns if name not in self.key])
-            changes = (
-                self._scan(folders[1:], flag)
-                .groupBy(self.key)
-                .agg(F.max_by(values, VERSION).alias("newest"))
-                .select(*self.key, "newest.*")
-            )
+            changes = self._newest(folders[1:])
             rows = self._by_key(rows, changes.select(self.key), "left_anti").unionByName(changes)
         return rows.where(F.col(REMOVED).isNull()).select(self.schema.names)
 
@@ -179,6 +172,15 @@ class KeyedTable(StoredTable):
         if len(folders) > MAX_CHANGE_SETS:
             self.compact()
 
+    def _newest(self, folders: Sequence[str]) -> DataFrame:
+        """The last row, or removal, that these writes hold for each key."""
+        rows = self._scan(folders, StructField(REMOVED, BooleanType()))
+        if len(folders) <= 1:
+            return rows.drop(VERSION)
+        values = F.struct(*[name for name in rows.columns if name not in (*self.key, VERSION)])
+        newest = rows.groupBy(self.key).agg(F.max_by(values, VERSION).alias("newest"))
+        return newest.select(*self.key, "newest.*")
+
 
 def store(rows: DataFrame, path: PathLike, dispose: Dispose | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return what is stored."""

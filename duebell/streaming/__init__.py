@@ -2,7 +2,7 @@
 
 Each call processes what has arrived and returns the stored result. Calling it again with the same
 ``output`` folder goes on where it stopped. Arrival order, batch sizes and restarts never change
-the final result. A job that takes a ``run`` needs one folder per run.
+the final result. A job that selects rows by run time needs one folder per run.
 """
 
 from duebell.streaming.archive import take_in_archive
@@ -13,9 +13,11 @@ from duebell.streaming.holds import (
 )
 from duebell.streaming.loans import stream_loan_notices_once, stream_overdue_feed
 from duebell.streaming.matches import stream_recall_alerts, stream_sms_enrolment
+from duebell.streaming.runtime import Pace
 from duebell.streaming.visits import stream_checkout_visits
 
 __all__ = [
+    "Pace",
     "stream_checkout_visits",
     "stream_daily_holds_by_location",
     "stream_hold_counts",

@@ -13,20 +13,20 @@ from duebell.sources.feed_files import TEXT_OPTIONS, number_lines, with_origin
 from duebell.sources.tables import arrival_options
 from duebell.storage.location import PathLike
 from duebell.storage.stored import StoredTable
-from duebell.streaming.runtime import append_once, drain_batches, unseen
+from duebell.streaming.runtime import Pace, append_once, drain_batches, state_folder, unseen
 
 FILE_SCHEMA = "file_name string, stem string, run_date date, week int"
 
 
 def take_in_archive(
-    spark: SparkSession, archive: PathLike, output: PathLike, files_per_batch: int | None = None
+    spark: SparkSession, archive: PathLike, output: PathLike, pace: Pace = Pace()
 ) -> DataFrame:
     """Append the lines of each new feed file, without its header, to a table by stem and run date.
 
     Files without a dated feed name are not feed files and are passed over. Returns every file
     taken in so far with the number of its stored ``lines``.
     """
-    folder = os.fspath(output)
+    folder = state_folder(spark, output, "archive_intake")
     files = StoredTable(spark, f"{folder}/files", FILE_SCHEMA)
     history = StoredTable(
         spark, f"{folder}/lines", f"{FILE_SCHEMA}, line string", ["stem", "run_date"]
@@ -37,8 +37,8 @@ def take_in_archive(
         append_once(history, lines.where("NOT is_header"), batch_id)
         append_once(files, unseen(lines, files), batch_id)
 
-    reader = spark.readStream.options(**TEXT_OPTIONS, **arrival_options(files_per_batch))
-    drain_batches(with_origin(reader.text(os.fspath(archive))), folder, apply)
+    reader = spark.readStream.options(**TEXT_OPTIONS, **arrival_options(pace.files_per_batch))
+    drain_batches(with_origin(reader.text(os.fspath(archive))), folder, pace, apply)
     return join_count(files.read(), history.read(), "file_name", "lines")
 
 

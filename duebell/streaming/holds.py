@@ -12,9 +12,16 @@ from duebell.operators.filters import filter_present
 from duebell.plans.holds import holds_ready
 from duebell.sources.tables import Source, open_tables
 from duebell.storage.location import PathLike
-from duebell.storage.scratch import output_folder
 from duebell.storage.stored import KeyedTable, StoredTable
-from duebell.streaming.runtime import add_once, append_once, drain, drain_batches, unseen
+from duebell.streaming.runtime import (
+    Pace,
+    add_once,
+    append_once,
+    drain,
+    drain_batches,
+    state_folder,
+    unseen,
+)
 
 
 def stream_ready_holds(
@@ -22,13 +29,14 @@ def stream_ready_holds(
     source: Source,
     output: PathLike | None = None,
     run: Run = DEFAULT_RUN,
-    files_per_batch: int | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Append the pickup notices of each arriving hold to a stored table, and return that table."""
-    tables, folder = open_tables(spark, source), output_folder(spark, output)
-    arriving = tables.replacing(hold_request=tables.stream("hold_request", files_per_batch))
+    tables = open_tables(spark, source)
+    folder = state_folder(spark, output, "ready_holds", as_of=run.as_of, zone=run.zone)
+    arriving = tables.replacing(hold_request=tables.stream("hold_request", pace.files_per_batch))
     notices = holds_ready(spark, arriving, run)
-    drain(notices.writeStream.format("parquet").option("path", f"{folder}/notices"), folder)
+    drain(notices.writeStream.format("parquet").option("path", f"{folder}/notices"), folder, pace)
     return spark.read.schema(notices.schema).parquet(f"{folder}/notices")
 
 
@@ -36,15 +44,15 @@ def stream_hold_counts(
     spark: SparkSession,
     source: Source,
     output: PathLike | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the number of holds per title and copy in a stored table, and return that table.
 
     The running totals are Spark's own state, one small row per record. Each batch stores the
     totals that changed, so a replay writes the same values again.
     """
-    folder = output_folder(spark, output)
-    holds = open_tables(spark, source).stream("hold_request", files_per_batch)
+    folder = state_folder(spark, output, "hold_counts")
+    holds = open_tables(spark, source).stream("hold_request", pace.files_per_batch)
     totals = (
         filter_present(holds, "record_id")
         .groupBy("record_id")
@@ -56,7 +64,7 @@ def stream_hold_counts(
     )
     table = KeyedTable(spark, f"{folder}/counts", totals.schema, ["record_id"])
     writer = totals.writeStream.outputMode("update")
-    drain(writer.foreachBatch(lambda changed, _: table.upsert(changed)), folder)
+    drain(writer.foreachBatch(lambda changed, _: table.upsert(changed)), folder, pace)
     return table.read()
 
 
@@ -65,10 +73,10 @@ def stream_daily_holds_by_location(
     source: Source,
     output: PathLike | None = None,
     run: Run = DEFAULT_RUN,
-    files_per_batch: int | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep holds and distinct patrons per day and pickup location; late holds correct their day."""
-    folder = output_folder(spark, output)
+    folder = state_folder(spark, output, "daily_holds_by_location", zone=run.zone)
     cell, cell_schema = ["placed_day", "pickup_location"], "placed_day date, pickup_location string"
     daily = KeyedTable(spark, f"{folder}/daily", f"{cell_schema}, holds bigint, patrons bigint", cell)
     counted = StoredTable(spark, f"{folder}/counted_patrons", f"{cell_schema}, patron_id bigint")
@@ -84,11 +92,11 @@ def stream_daily_holds_by_location(
         add_once(daily, increments, ["holds", "patrons"], batch_id)
         append_once(counted, unseen(batch, counted), batch_id)
 
-    holds = open_tables(spark, source).stream("hold_request", files_per_batch)
+    holds = open_tables(spark, source).stream("hold_request", pace.files_per_batch)
     dated = filter_present(holds, "placed_gmt").select(
         local_date("placed_gmt", run.zone).alias("placed_day"),
         F.col("pickup_location_code").alias("pickup_location"),
         F.col("patron_record_id").alias("patron_id"),
     )
-    drain_batches(dated, folder, apply)
+    drain_batches(dated, folder, pace, apply)
     return daily.read()

@@ -19,9 +19,15 @@ from duebell.plans.loans import (
 from duebell.sources.schemas import SCHEMAS
 from duebell.sources.tables import Source, open_tables
 from duebell.storage.location import PathLike
-from duebell.storage.scratch import output_folder
 from duebell.storage.stored import KeyedTable, StoredTable
-from duebell.streaming.runtime import add_once, append_once, drain_batches, unseen
+from duebell.streaming.runtime import (
+    Pace,
+    add_once,
+    append_once,
+    drain_batches,
+    state_folder,
+    unseen,
+)
 
 
 def stream_overdue_feed(
@@ -29,13 +35,14 @@ def stream_overdue_feed(
     source: Source,
     output: PathLike | None = None,
     run: Run = DEFAULT_RUN,
-    files_per_batch: int | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep one run date's overdue feed current in a stored table, and return that table.
 
     The feed's hold counts are sums over loans, so a batch only adds to the rows that it touches.
     """
-    tables, folder = open_tables(spark, source), output_folder(spark, output)
+    tables = open_tables(spark, source)
+    folder = state_folder(spark, output, "overdue_feed", run_date=run.day, zone=run.zone)
     schema = ", ".join(f"{name} {data_type}" for name, data_type in LOAN_FIELD_TYPES.items())
     feed = KeyedTable(spark, f"{folder}/feed", schema, LOAN_KEY)
 
@@ -43,7 +50,7 @@ def stream_overdue_feed(
         notices = overdue_recent(spark, tables.replacing(checkout=batch), run)
         add_once(feed, notices, HOLD_COUNTS, batch_id)
 
-    drain_batches(tables.stream("checkout", files_per_batch), folder, apply)
+    drain_batches(tables.stream("checkout", pace.files_per_batch), folder, pace, apply)
     return feed.read()
 
 
@@ -52,13 +59,13 @@ def stream_loan_notices_once(
     source: Source,
     output: PathLike | None = None,
     run: Run = DEFAULT_RUN,
-    files_per_batch: int | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Emit each overdue or renewal notice of a run date once, however often its loan arrives.
 
     Rows without a patron, copy or due time go to the table ``quarantine``. Returns all notices.
     """
-    folder = output_folder(spark, output)
+    folder = state_folder(spark, output, "loan_notices_once", run_date=run.day, zone=run.zone)
     schema = "patron_id bigint, item_id bigint, due_day date, days_late int, kind string"
     emitted = StoredTable(spark, f"{folder}/notices", schema)
     quarantine = StoredTable(spark, f"{folder}/quarantine", SCHEMAS["checkout"])
@@ -73,5 +80,5 @@ def stream_loan_notices_once(
         )
         append_once(emitted, unseen(notices, emitted), batch_id)
 
-    drain_batches(open_tables(spark, source).stream("checkout", files_per_batch), folder, apply)
+    drain_batches(open_tables(spark, source).stream("checkout", pace.files_per_batch), folder, pace, apply)
     return emitted.read()

@@ -14,9 +14,8 @@ from duebell.operators.skew import lookup
 from duebell.session import concurrently
 from duebell.sources.tables import Source, open_tables
 from duebell.storage.location import PathLike
-from duebell.storage.scratch import output_folder
 from duebell.storage.stored import StoredTable
-from duebell.streaming.runtime import append_once, drain_batches, unseen
+from duebell.streaming.runtime import Pace, append_once, drain_batches, state_folder, unseen
 
 ALERT_SCHEMA = (
     "hold_id bigint, borrower_id bigint, due_gmt timestamp, item_id bigint, requester_id bigint, "
@@ -29,18 +28,19 @@ def stream_recall_alerts(
     spark: SparkSession,
     source: Source,
     output: PathLike | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Alert a borrower once when another patron requests their copy during the loan.
 
     Both holds and loans are streams. Returns the stored table of all alerts.
     """
-    tables, folder = open_tables(spark, source), output_folder(spark, output)
-    waiting = filter_hold_status(tables.stream("hold_request", files_per_batch), [codes.WAITING])
+    tables = open_tables(spark, source)
+    folder = state_folder(spark, output, "recall_alerts")
+    waiting = filter_hold_status(tables.stream("hold_request", pace.files_per_batch), [codes.WAITING])
     holds = waiting.selectExpr(
         "id AS hold_id", "record_id AS item_id", "patron_record_id AS requester_id", "placed_gmt"
     )
-    loans = tables.stream("checkout", files_per_batch).selectExpr(
+    loans = tables.stream("checkout", pace.files_per_batch).selectExpr(
         "item_record_id AS item_id", "patron_record_id AS borrower_id", "checkout_gmt", "due_gmt"
     )
 
@@ -50,7 +50,7 @@ def stream_recall_alerts(
         )
 
     alerts = StoredTable(spark, f"{folder}/alerts", ALERT_SCHEMA)
-    match_streams({"holds": holds.dropna(), "loans": loans.dropna()}, match, alerts, folder)
+    match_streams({"holds": holds.dropna(), "loans": loans.dropna()}, match, alerts, folder, pace)
     return alerts.read()
 
 
@@ -58,14 +58,15 @@ def stream_sms_enrolment(
     spark: SparkSession,
     source: Source,
     output: PathLike | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Enrol a patron's number for texts once both it and their own consent have arrived.
 
     Returns the stored roster. A later preference for calls revokes nothing.
     """
-    tables, folder = open_tables(spark, source), output_folder(spark, output)
-    arriving = tables.replacing(varfield_view=tables.stream("varfield_view", files_per_batch))
+    tables = open_tables(spark, source)
+    folder = state_folder(spark, output, "sms_enrolment")
+    arriving = tables.replacing(varfield_view=tables.stream("varfield_view", pace.files_per_batch))
     own = relations.patron_fields(arriving, codes.TEXT_NUMBER_FIELD, codes.PREFERENCE_FIELD)
     fields = filter_present(own, "record_num")
     numbers = fields.select("record_num", relations.text_number().alias("phone_number")).dropna()
@@ -76,7 +77,7 @@ def stream_sms_enrolment(
         return lookup(consented, relations.patron_cards(tables), "record_num")
 
     roster = StoredTable(spark, f"{folder}/roster", ROSTER_SCHEMA)
-    match_streams({"numbers": numbers, "consents": consents}, match, roster, folder)
+    match_streams({"numbers": numbers, "consents": consents}, match, roster, folder, pace)
     return roster.read()
 
 
@@ -85,6 +86,7 @@ def match_streams(
     match: Callable[[DataFrame, DataFrame], DataFrame],
     result: StoredTable,
     folder: str,
+    pace: Pace,
 ) -> None:
     """Append to ``result``, once each, the distinct rows of an inner join of two named streams.
 
@@ -107,4 +109,4 @@ def match_streams(
         append_once(result, unseen(matches, result), batch_id)
 
     first, second = [rows.select(F.struct("*").alias(name)) for name, rows in sides.items()]
-    drain_batches(first.unionByName(second, allowMissingColumns=True), folder, apply)
+    drain_batches(first.unionByName(second, allowMissingColumns=True), folder, pace, apply)

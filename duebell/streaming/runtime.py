@@ -8,27 +8,57 @@ store. Joins with those tables are batch joins, whose hot keys Spark can split.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from duebell.storage.scratch import temporary_table
+from duebell.storage.location import Location, PathLike
+from duebell.storage.scratch import output_folder, temporary_table
 from duebell.storage.stored import KeyedTable, StoredTable
 
 
-def drain(writer: DataStreamWriter, folder: str) -> None:
-    """Process all that has arrived and stop. The next call with this folder goes on from there."""
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
-    query = writer.trigger(availableNow=True).start()
+@dataclass(frozen=True)
+class Pace:
+    """How a job takes its input. By default it processes all that has arrived, and returns.
+
+    With an interval in ``every``, such as ``"1 minute"``, it runs until its query is stopped.
+    """
+
+    files_per_batch: int | None = None
+    every: str | None = None
+
+
+def drain(writer: DataStreamWriter, folder: str, pace: Pace) -> None:
+    """Run a streaming query. The next call with this folder goes on from where it ends."""
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def drain_batches(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
-    drain(stream.writeStream.foreachBatch(apply), folder)
+def drain_batches(
+    stream: DataFrame, folder: str, pace: Pace, apply: Callable[[DataFrame, int], None]
+) -> None:
+    drain(stream.writeStream.foreachBatch(apply), folder, pace)
+
+
+def state_folder(spark: SparkSession, output: PathLike | None, job: str, **basis: object) -> str:
+    """The job's folder, unless it holds the state of another job or of another ``basis``.
+
+    Going on under another run date or time zone would mix rows that were selected differently.
+    """
+    folder = output_folder(spark, output)
+    marker = Location(spark, folder) / "job.json"
+    wanted = {"job": job, **{name: str(value) for name, value in basis.items()}}
+    if not marker.exists():
+        marker.write_json(wanted)
+    elif (found := marker.read_json()) != wanted:
+        raise ValueError(f"{folder} holds the state of {found}, not of {wanted}")
+    return folder
 
 
 def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:

@@ -14,9 +14,9 @@ from duebell.operators.filters import filter_present
 from duebell.operators.skew import lookup
 from duebell.sources.tables import Source, open_tables
 from duebell.storage.location import PathLike
-from duebell.storage.scratch import output_folder, temporary_table
+from duebell.storage.scratch import temporary_table
 from duebell.storage.stored import KeyedTable, StoredTable
-from duebell.streaming.runtime import append_once, drain_batches
+from duebell.streaming.runtime import Pace, append_once, drain_batches, state_folder
 
 LONGEST_PAUSE_SECONDS = 30 * 60
 
@@ -36,13 +36,13 @@ def stream_checkout_visits(
     spark: SparkSession,
     source: Source,
     output: PathLike | None = None,
-    files_per_batch: int | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep patrons' visits in a stored table, and return it. A pause over 30 minutes ends a visit.
 
     A late loan may extend a visit or join two. Only the visits that a batch touches are rewritten.
     """
-    folder = output_folder(spark, output)
+    folder = state_folder(spark, output, "checkout_visits")
     borrowed = StoredTable(spark, f"{folder}/borrowed", BORROWED_SCHEMA)
     visits = KeyedTable(spark, f"{folder}/visits", VISIT_SCHEMA, VISIT)
 
@@ -54,8 +54,8 @@ def stream_checkout_visits(
             touched = _summarise(lookup(history, slots, SLOT))
             visits.upsert(touched, remove=_absorbed(visits.read(), slots))
 
-    checkout = open_tables(spark, source).stream("checkout", files_per_batch)
-    drain_batches(filter_present(checkout, "patron_record_id", "checkout_gmt"), folder, apply)
+    checkout = open_tables(spark, source).stream("checkout", pace.files_per_batch)
+    drain_batches(filter_present(checkout, "patron_record_id", "checkout_gmt"), folder, pace, apply)
     return visits.read()
 
 

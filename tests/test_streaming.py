@@ -2,13 +2,15 @@
 
 import itertools
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from duebell import streaming
+from duebell import Run, streaming
 from duebell.plans import feeds_sql
 from duebell.sources.schemas import SCHEMAS
 from duebell.storage.stored import StoredTable
@@ -18,6 +20,8 @@ from duebell.streaming.archive import FILE_SCHEMA
 from tests.datasets import messy_tables, utc, write_rows
 from tests.helpers import assert_matches_sql, bag
 
+FILE_BY_FILE = streaming.Pace(files_per_batch=1)
+
 JOBS = {
     "stream_ready_holds": (["hold_request"], feeds_sql.HOLDS_READY_SQL),
     "stream_overdue_feed": (["checkout"], feeds_sql.OVERDUE_RECENT_SQL),
@@ -35,7 +39,8 @@ JOBS = {
 
 def arrive(source: Path, table: str, rows) -> None:
     folder = source / f"{table}.parquet"
-    write_rows(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
+    write_rows(folder / "_upload", table, rows)
+    (folder / "_upload").rename(folder / f"{len(list(folder.glob('*')))}.parquet")
 
 
 def forget_last_commit(output: Path) -> None:
@@ -56,7 +61,7 @@ def test_batches_restarts_and_replays_do_not_change_the_result(spark, messy, tmp
 
     for table, part in itertools.product(streamed, (2, 1)):
         arrive(source, table, tables[table][part::3])
-    assert assert_matches_sql(job(spark, source, output, files_per_batch=1), sql, messy) > 0
+    assert assert_matches_sql(job(spark, source, output, pace=FILE_BY_FILE), sql, messy) > 0
     forget_last_commit(output)
     assert_matches_sql(job(spark, source, output), sql, messy)
 
@@ -89,6 +94,31 @@ def test_a_crash_between_two_tables_loses_nothing(spark, sample, tmp_path, monke
     assert_matches_sql(job(spark, sample, tmp_path), JOBS[name][1], sample)
 
 
+def test_a_folder_serves_one_job_and_one_run_date(spark, empty, tmp_path):
+    streaming.stream_loan_notices_once(spark, empty, tmp_path)
+    with pytest.raises(ValueError, match="2024-02-01"):
+        streaming.stream_loan_notices_once(spark, empty, tmp_path, Run.at_noon(date(2024, 2, 1)))
+    with pytest.raises(ValueError, match="hold_counts"):
+        streaming.stream_hold_counts(spark, empty, tmp_path)
+
+
+def test_a_job_can_keep_running_until_it_is_stopped(spark, tmp_path):
+    arrive(tmp_path, "hold_request", [(1, 1, 31, "0")])
+    output, pace = tmp_path / "output", streaming.Pace(every="100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streaming.stream_hold_counts, spark, tmp_path, output, pace)
+        while not job.done() and not (output / "checkpoint/commits/0").exists():
+            time.sleep(0.05)
+        arrive(tmp_path, "hold_request", [(2, 1, 31, "t")])
+        (query,) = spark.streams.active
+        try:
+            while query.isActive and not (output / "checkpoint/commits/1").exists():
+                time.sleep(0.05)
+        finally:
+            query.stop()
+    assert job.result().collect() == [(31, 2, 1, None)]
+
+
 def test_incomplete_loans_are_quarantined(spark, messy, tmp_path):
     streaming.stream_loan_notices_once(spark, messy, tmp_path)
     quarantine = StoredTable(spark, tmp_path / "quarantine", SCHEMAS["checkout"]).read()
@@ -98,7 +128,7 @@ def test_incomplete_loans_are_quarantined(spark, messy, tmp_path):
 
 def test_a_late_loan_joins_two_visits(spark, tmp_path):
     def visits_after(*loans):
-        rows = [(1, item, None, None, None, utc(f"2024-01-05 {time}")) for item, time in loans]
+        rows = [(1, item, None, None, None, utc(f"2024-01-05 {clock}")) for item, clock in loans]
         arrive(tmp_path, "checkout", rows)
         visits = bag(streaming.stream_checkout_visits(spark, tmp_path, tmp_path / "output"))
         return sorted((f"{first:%H:%M}", f"{last:%H:%M}", n) for _, first, last, n, _ in visits)
@@ -125,7 +155,7 @@ def test_archive_intake_takes_each_file_once_without_its_header(spark, tmp_path)
 
     os.utime(land("renew120123.txt/part-00001-x.txt", "b\nc\n"), (1, 1))
     land("renew120123.txt/part-00000.txt", "head\na\n")
-    taken_in = streaming.take_in_archive(spark, archive, output, files_per_batch=1)
+    taken_in = streaming.take_in_archive(spark, archive, output, pace=FILE_BY_FILE)
     assert sorted(taken_in.collect()) == [
         ("holds013024.txt", "holds", date(2024, 1, 30), None, 3),
         ("overdue013024_7.txt", "overdue", date(2024, 1, 30), 7, 0),
