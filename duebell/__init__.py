@@ -1,4 +1,4 @@
-"""Library circulation notices on Spark: pickup, overdue and renewal feeds and the jobs around them."""
+"""Library circulation notices on Spark: pickup, overdue and renewal feeds, and related jobs."""
 
 from duebell.clock import DEFAULT_RUN, Run
 from duebell.session import build_session

@@ -97,7 +97,8 @@ PHONE_NUMBER_VALIDATION_SQL = f"""
             WHEN digits = repeat(digits[1], 10) THEN 'placeholder'
             ELSE 'valid' END AS verdict
         FROM contacts)
-    SELECT channel, barcode, phone_number, if(verdict = 'valid', digits, NULL) AS normalized, verdict
+    SELECT channel, barcode, phone_number,
+           if(verdict = 'valid', digits, NULL) AS normalized, verdict
     FROM judged"""
 
 _FIELD_BARCODES = """(
@@ -120,7 +121,8 @@ ITEM_BARCODE_MISMATCHES_SQL = f"""
     FROM listed WHERE problem IS NOT NULL"""
 
 SHARED_BARCODES_SQL = f"""
-    SELECT kind, cleaned AS barcode, record_id, count(*) OVER (PARTITION BY kind, cleaned) AS records
+    SELECT kind, cleaned AS barcode, record_id,
+           count(*) OVER (PARTITION BY kind, cleaned) AS records
     FROM (SELECT 'patron' AS kind, id AS record_id, translate(barcode, ' ', '') AS cleaned
           FROM patron_view WHERE cleaned <> ''
           UNION ALL SELECT 'item', * FROM {_FIELD_BARCODES} SEMI JOIN item_record ON id = record_id)
@@ -130,7 +132,8 @@ ITEM_STATE_CONFLICTS_SQL = f"""
     WITH shelved AS (SELECT id AS item_id FROM item_record WHERE item_status_code IN ('!', '#')),
     primaries AS (FROM {LINKS} WHERE is_primary AND bib_id IS NOT NULL),
     conflicts AS (
-        SELECT item_id, 'shelved_and_loaned' AS conflict FROM shelved SEMI JOIN {LOANS} USING (item_id)
+        SELECT item_id, 'shelved_and_loaned' AS conflict FROM shelved
+            SEMI JOIN {LOANS} USING (item_id)
         UNION ALL SELECT item_id, 'shelved_without_hold' FROM shelved
             ANTI JOIN hold_request ON record_id = item_id AND status IN ('b', 'i', '0')
         UNION ALL SELECT item_id, 'several_borrowers' FROM {LOANS}
@@ -238,7 +241,7 @@ FEED_FUNNEL_SQL = " UNION ALL ".join(
     _funnel(
         "loans",
         f"FROM {LOANS} WHERE days_late BETWEEN -2 AND 30",
-        "patron patron_number item item_number item_holds bib_links barcodes bib_number bib_holds "
+        "patron patron_number item item_number bib_links barcodes item_holds bib_number bib_holds "
         "marc_titles plain_titles",
     )
     + _funnel(

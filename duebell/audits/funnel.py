@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from duebell import codes
 from duebell.clock import DEFAULT_RUN, Run
@@ -40,8 +39,8 @@ def _funnel(
     tables: Tables, feed: str, rows: DataFrame, steps: Mapping[str, joins.Step]
 ) -> DataFrame:
     """Each stage is stored, so that counting it does not repeat the joins before it."""
-    stages = {"input": rows.withColumn(joins.REPEATS, F.lit(1))}
-    latest = stages["input"]
+    latest = joins.counting_repeats(rows)
+    stages = {"input": latest}
     for name, step in steps.items():
         joined = step(latest, tables)
         kept = [column for column in joined.columns if column in CARRIED]

@@ -9,70 +9,60 @@ from pyspark.sql import functions as F
 
 from duebell import codes
 from duebell.functions.text import breaks_line, field_text
-from duebell.functions.values import is_true, or_zero
+from duebell.functions.values import or_zero
 from duebell.operators import relations
 from duebell.operators.joins import join_item
 from duebell.operators.skew import lookup
 from duebell.sources.schemas import SCHEMAS
 from duebell.sources.tables import Source, open_tables
 
-# Table, column, and what the column must point to
+# Table, column, and what must be true of the id in that column
 FOREIGN_KEYS = (
-    ("checkout", "patron_record_id", "patron"),
-    ("hold_request", "patron_record_id", "patron"),
-    ("patron_record_phone", "patron_record_id", "patron"),
-    ("checkout", "item_record_id", "item"),
-    ("item_record_property", "item_record_id", "item"),
-    ("bib_record_item_record_link", "item_record_id", "item"),
-    ("bib_record_item_record_link", "bib_record_id", "bib"),
-    ("subfield", "record_id", "bib"),
-    ("hold_request", "record_id", "bib or item"),
-    ("varfield", "record_id", "any record"),
+    ("checkout", "patron_record_id", "is_patron"),
+    ("hold_request", "patron_record_id", "is_patron"),
+    ("patron_record_phone", "patron_record_id", "is_patron"),
+    ("checkout", "item_record_id", "is_item"),
+    ("item_record_property", "item_record_id", "is_item"),
+    ("bib_record_item_record_link", "item_record_id", "is_item"),
+    ("bib_record_item_record_link", "bib_record_id", "record_type_code = 'b'"),
+    ("subfield", "record_id", "record_type_code = 'b'"),
+    ("hold_request", "record_id", "record_type_code IN ('b', 'i')"),
+    ("varfield", "record_id", "is_record"),
 )
 
 
 def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     """For every foreign key that the feeds follow, how many rows are null or point at nothing.
 
-    All keys are counted in one aggregation, so each target table is read and joined only once.
+    All uses of an id are counted in one row, so the whole check shuffles by id just once.
     """
     tables = open_tables(spark, source)
     uses = [
         tables[table].selectExpr(f"{number} AS foreign_key", f"{column} AS id")
         for number, (table, column, _) in enumerate(FOREIGN_KEYS)
     ]
-    keys = (
+    counts = [F.expr(f"count_if(foreign_key = {n}) AS uses_{n}") for n in range(len(FOREIGN_KEYS))]
+    ids = (
         reduce(DataFrame.union, uses)
-        .groupBy("foreign_key", "id")
-        .count()
+        .groupBy("id")
+        .agg(*counts)
         .join(tables["patron_record"].selectExpr("id", "true AS is_patron"), "id", "left")
         .join(tables["item_record"].selectExpr("id", "true AS is_item"), "id", "left")
         .join(tables["record_metadata"].selectExpr("*", "true AS is_record"), "id", "left")
     )
-    record_type = F.col("record_type_code")
-    targets = {
-        "patron": F.col("is_patron"),
-        "item": F.col("is_item"),
-        "bib": record_type == codes.BIB,
-        "bib or item": record_type.isin(codes.BIB, codes.ITEM),
-        "any record": F.col("is_record"),
-    }
-    found = F.get(F.array([targets[target] for _, _, target in FOREIGN_KEYS]), "foreign_key")
-    is_null, rows = F.col("id").isNull(), F.col("count")
-    is_orphan = ~is_null & ~is_true(found)
-    measures = {
-        "row_count": F.sum(rows),
-        "null_rows": F.sum(F.when(is_null, rows)),
-        "orphan_rows": F.sum(F.when(is_orphan, rows)),
-        "orphan_keys": F.count_if(is_orphan),
-    }
-    counts = keys.groupBy("foreign_key").agg(*[value.alias(n) for n, value in measures.items()])
 
-    values = ", ".join(f"({n}, '{t}', '{c}')" for n, (t, c, _) in enumerate(FOREIGN_KEYS))
-    names = spark.sql(f"VALUES {values}").toDF("foreign_key", "table_name", "column_name")
-    return names.join(counts, "foreign_key", "left").select(
-        "table_name", "column_name", *[or_zero(name).alias(name) for name in measures]
-    )
+    def summary(number: int, table: str, column: str, is_valid: str) -> str:
+        used, dangling = f"uses_{number}", f"id IS NOT NULL AND ({is_valid}) IS NOT TRUE"
+        return f"""struct(
+            '{table}' AS table_name,
+            '{column}' AS column_name,
+            coalesce(sum({used}), 0) AS row_count,
+            coalesce(sum({used}) FILTER (WHERE id IS NULL), 0) AS null_rows,
+            coalesce(sum({used}) FILTER (WHERE {dangling}), 0) AS orphan_rows,
+            count_if({used} > 0 AND {dangling}) AS orphan_keys)"""
+
+    summaries = ", ".join(summary(number, *key) for number, key in enumerate(FOREIGN_KEYS))
+    return ids.selectExpr(f"array({summaries}) AS keys").selectExpr("inline(keys)")
 
 
 def field_view_reconciliation(spark: SparkSession, source: Source) -> DataFrame:

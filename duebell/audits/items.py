@@ -10,10 +10,10 @@ from duebell.functions.text import clean_barcode
 from duebell.functions.values import first_that_applies, is_true, sorted_set
 from duebell.operators import relations
 from duebell.operators.filters import filter_present
-from duebell.operators.joins import join_item
 from duebell.operators.presence import presence
 from duebell.operators.skew import lookup
 from duebell.sources.tables import Source, open_tables
+from duebell.storage.scratch import materialize
 
 
 def item_barcode_mismatches(spark: SparkSession, source: Source) -> DataFrame:
@@ -60,10 +60,18 @@ def shared_barcodes(spark: SparkSession, source: Source) -> DataFrame:
     """Barcodes that several patrons or several copies carry, with each of those records."""
     tables = open_tables(spark, source)
     cards = _cleaned(relations.patron_cards(tables), "barcode")
-    copies = join_item(_cleaned(relations.barcode_fields(tables), "item_barcode"), tables)
+    fields = _cleaned(relations.barcode_fields(tables), "item_barcode")
+    rows = cards.selectExpr("'patron' AS kind", "barcode", "patron_id AS record_id").union(
+        fields.selectExpr("'item'", "barcode", "item_id")
+    )
+    # Nearly all barcodes are on one record. One aggregation rules those out of all further work.
+    spread = rows.groupBy("kind", "barcode").agg(_several("record_id").alias("several"))
+    suspects = lookup(rows, materialize(spread.where("several")), ["kind", "barcode"])
+    copies = relations.items(tables).selectExpr("item_id AS record_id", "true AS is_copy")
     carriers = (
-        cards.selectExpr("'patron' AS kind", "barcode", "patron_id AS record_id")
-        .union(copies.selectExpr("'item'", "barcode", "item_id"))
+        lookup(suspects, copies, "record_id", "left")
+        .where("kind = 'patron' OR is_copy")
+        .select("kind", "barcode", "record_id")
         .distinct()
     )
     counts = carriers.groupBy("kind", "barcode").agg(F.count("*").alias("records"))

@@ -25,7 +25,7 @@ from duebell.sources.tables import Source, Tables, open_tables
 
 
 def dropped_loans_audit(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Loans that should be in the daily overdue or renewal feed but are not, with the first reason."""
+    """Loans that are missing from the daily overdue or renewal feed, with the first reason."""
     tables = open_tables(spark, source)
     checkout = tables["checkout"]
     examined = filter_overdue_exact(checkout, run, DAILY_SCHEDULE).union(

@@ -56,8 +56,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish feeds, or whole jobs, as files for the notice vendor."""
     feeds = [feed for name in args.feeds for feed in JOBS.get(name, [name])]
-    options = exports.ExportOptions(checked=args.checked, single_file=args.single_file)
-    _report(exports.export_feeds(spark, feeds, args.source, args.output, _run(args), options, _stale))
+    options = exports.ExportOptions(args.checked, args.single_file, "\r\n" if args.crlf else "\n")
+    run = _run(args)
+    _report(exports.export_feeds(spark, feeds, args.source, args.output, run, options, _stale))
 
 
 def resume(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -67,7 +68,9 @@ def resume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the weekly overdue files of missed days."""
-    exports.backfill_overdue_weekly(spark, args.source, args.output, args.first, args.last, args.zone)
+    exports.backfill_overdue_weekly(
+        spark, args.source, args.output, args.first, args.last, args.zone
+    )
 
 
 def history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,7 +129,8 @@ def build_parser() -> argparse.ArgumentParser:
     }
 
     def add(command: Command, *flags: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        summary = command.__doc__
+        sub = commands.add_parser(command.__name__, help=summary, description=summary)
         sub.set_defaults(command=command)
         for flag in flags:
             sub.add_argument(flag, **shared[flag])
@@ -134,9 +138,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     clock = ("--as-of", "--zone")
     sub = add(export, "--source", "--output", *clock)
-    sub.add_argument("feeds", nargs="+", choices=[*JOBS, *FEEDS], metavar="FEED", help="%(choices)s")
+    sub.add_argument("feeds", nargs="+", choices=JOBS | FEEDS, metavar="FEED", help="%(choices)s")
     sub.add_argument("--checked", action="store_true", help="quarantine rows that break their line")
     sub.add_argument("--single-file", action="store_true", help="never write a file in pieces")
+    sub.add_argument("--crlf", action="store_true", help="end lines with CR LF instead of LF")
     sub = add(resume, "--output")
     sub.add_argument("--run-number", type=int, help="default: the latest run")
     sub = add(backfill, "--source", "--output", "--zone")
@@ -153,7 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--output", help="where a job that keeps tables or stream state stores them")
     sub = add(sql, "--source", "--save", *clock)
     sub.add_argument("file", type=Path)
-    sub.add_argument("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "INTEGER"))
+    sub.add_argument("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "INT"))
     return parser
 
 

@@ -1,4 +1,4 @@
-"""What the exports return at their default run, in plain DuckDB SQL for the tests to compare with."""
+"""What the exports return at their default run, in DuckDB SQL for the tests to compare with."""
 
 from duebell.audits.audits_sql import BREAKS_LINE
 from duebell.plans import feeds_sql as feeds
@@ -56,7 +56,9 @@ RECENT_FILE = loan_file("overdue_recent", "Overdue/overdue013124.txt", "BETWEEN
 EXACT_FILE = loan_file("renewals_exact", "Renew/renew013124.txt", "= -2")
 UPCOMING_FILE = loan_file("renewals_upcoming", "Renew/renew013124.txt", "BETWEEN -2 AND 0")
 SMS_FILE = _contact_file("sms_patrons", feeds.SMS_PATRONS_SQL, "text_patrons/sms013124.txt")
-VOICE_FILE = _contact_file("voice_patrons", feeds.VOICE_PATRONS_SQL, "voice_patrons/voice013124.txt")
+VOICE_FILE = _contact_file(
+    "voice_patrons", feeds.VOICE_PATRONS_SQL, "voice_patrons/voice013124.txt"
+)
 
 EXPORT_CIRCULATION_NOTICES_SQL = numbered_lines(SHELF_FILE, *WEEKLY_FILES, EXACT_FILE)
 EXPORT_READY_HOLDS_SQL = numbered_lines(READY_FILE)
@@ -73,8 +75,8 @@ _FIRST_UNSAFE = " ".join(
 )
 
 EXPORT_READY_HOLDS_CHECKED_SQL = f"""
-    SELECT * EXCLUDE (bad_column), if(bad_column IS NULL, 'published', 'quarantined') AS destination,
-           bad_column
+    SELECT * EXCLUDE (bad_column),
+           if(bad_column IS NULL, 'published', 'quarantined') AS destination, bad_column
     FROM (SELECT *, CASE {_FIRST_UNSAFE} END AS bad_column FROM ({feeds.HOLDS_READY_SQL}))"""
 
 BACKFILL_OVERDUE_WEEKLY_SQL = f"""

@@ -46,7 +46,8 @@ class FeedHistory:
             for run in runs
         ]
         if loan_feeds:
-            rows = materialize(notices_by_run_date(tables, [f.name for f in loan_feeds], days, zone))
+            names = [feed.name for feed in loan_feeds]
+            rows = materialize(notices_by_run_date(tables, names, days, zone))
             parts += [feed_lines(rows.where(F.col("feed") == f.name), f) for f in loan_feeds]
         recorded = [(feed.name, day) for feed in chosen for day in days]
         self.replace_runs(reduce(DataFrame.unionByName, parts), recorded)
@@ -56,7 +57,7 @@ class FeedHistory:
         self._table.replace_partitions(lines, [(feed, day.isoformat()) for feed, day in runs])
 
     def expire(self, run: Run, days: int = RETENTION_DAYS) -> None:
-        """Drop the runs of every feed that are more than ``days`` old. The rest is not rewritten."""
+        """Drop the runs of every feed that are more than ``days`` old; rewrite nothing."""
         limit = run.days_ago(days)
         stored = self._table.partitions()
         self._table.drop_partitions([key for key in stored if date.fromisoformat(key[1]) < limit])
@@ -64,5 +65,5 @@ class FeedHistory:
 
 def feed_lines(rows: DataFrame, feed: Feed) -> DataFrame:
     """A feed's rows, which carry a ``run_date``, as rows of the history."""
-    line = delimited_line(*feed.fields).alias("line")
-    return route_feed(rows, feed).select(F.lit(feed.name).alias("feed"), "run_date", "file_name", line)
+    name, line = F.lit(feed.name).alias("feed"), delimited_line(*feed.fields).alias("line")
+    return route_feed(rows, feed).select(name, "run_date", "file_name", line)

@@ -47,7 +47,7 @@ def export_circulation_notices(
     run: Run = DEFAULT_RUN,
     dispose: Dispose | None = None,
 ) -> DataFrame:
-    """Publish the shelf holds, seven weekly overdue files and two-day renewals; return the lines."""
+    """Publish shelf holds, seven weekly overdue files and two-day renewals; return the lines."""
     return _run_job("circulation_notices", spark, source, output, run, dispose)
 
 

@@ -39,7 +39,7 @@ class NoticeLedger:
         return changes.select(*NOTICE_KEY)
 
     def read(self) -> DataFrame:
-        """Each notice with the first and last run date that held it, and the number of such dates."""
+        """Each notice with the first and last run date that held it, and how many did."""
         return self._table.read().select(
             *NOTICE_KEY,
             F.array_min("run_dates").alias("first_run"),

@@ -33,7 +33,7 @@ FULL_WEIGHT_LOANS = 20
 def overdue_risk_scores(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
     """The learned probability that each loan is overdue, so that reminders can be prioritised.
 
-    A logistic regression on the loan rule, renewals, and the patron's balance and number of loans.
+    A logistic regression on the loan rule, the number of renewals and the patron's balance.
     """
     tables = open_tables(spark, source)
     loans = relations.loans(tables["checkout"], run.zone)
@@ -43,7 +43,6 @@ def overdue_risk_scores(spark: SparkSession, source: Source, run: Run = DEFAULT_
         "debt": _log_size(owed),
         "credit": _log_size(-owed),
         "renewed": _log_size(F.col("renewals")),
-        "borrowed": _log_size(F.col("loans")),
     }
     shown = ["patron_id", "item_id", "due_gmt", "overdue", "held_out"]
     examples = materialize(

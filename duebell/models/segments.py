@@ -36,7 +36,7 @@ Centres = list[list[float]]
 def patron_segments(
     spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, segments: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Each patron's ``segment`` by the standardised logarithms of loans, overdues, holds and debt."""
+    """Each patron's ``segment`` by the standardised logs of loans, overdues, holds and debt."""
     points = _standardised(materialize(_activity(open_tables(spark, source), run)))
     start = _starting_centres(points, segments, np.random.default_rng(seed))
     segment = _nearest(_refine(points, start))["segment"]
@@ -112,7 +112,7 @@ def _starting_centres(points: DataFrame, count: int, random: np.random.Generator
 
 
 def _grid(points: DataFrame, centres: Centres, unit: float) -> list[Row]:
-    """Mean, size and inner scatter of each occupied cell. Cells grow with distance from a centre."""
+    """Mean, size and inner scatter of each occupied cell. Cells are finest near a centre."""
     centre = F.lit(centres)[F.col("segment")]
     offsets = [F.asinh((F.col(axis) - centre[index]) / unit) for index, axis in enumerate(AXES)]
     steps = [F.width_bucket(offset, F.lit(-2), F.lit(2.5), GRID_STEPS - 2) for offset in offsets]

@@ -71,7 +71,7 @@ def typical_loan_days(tables: Tables, run: Run) -> int:
 
 
 def _supply(tables: Tables, run: Run, loan_days: int, overdue_return_days: int) -> DataFrame:
-    """For each ``record_id``, its ``copies`` with their ``turn`` and the days until each is free."""
+    """For each ``record_id``, its ``copies`` with their ``turn`` and the days until free."""
     loans = relations.loans(tables["checkout"], run.zone)
     lent = loans.groupBy("item_id").agg(
         F.coalesce(days_between(run.day, F.max("due_day")), F.lit(-loan_days)).alias("late")

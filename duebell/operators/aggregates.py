@@ -1,4 +1,4 @@
-"""Merging a loan's combinations of barcode, title and holds into notices, and choosing one title."""
+"""Merging a loan's combinations of barcode, title and holds into notices; choosing one title."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from duebell.sources.tables import Tables
 
 
 def group_loans(combinations: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per value of ``keys``, with ``item_holds`` and ``bib_holds`` as the feeds define them.
+    """One row per value of ``keys``, with ``item_holds`` and ``bib_holds`` as feeds show them.
 
     Each counts the combinations that have such a hold, so two holds on a copy and three on its
     title give 6 and 6. The products come from the counts; the pairs are never formed.
@@ -44,7 +44,7 @@ def count_holds_once(combinations: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def display_titles(tables: Tables, bibs: DataFrame | None = None) -> DataFrame:
-    """One ``title`` per ``bib_id`` that has any: its least catalogue title, else its least plain one.
+    """The ``title`` of each ``bib_id``: its least catalogue title, else its least plain one.
 
     ``bibs`` restricts the work to those ids before any text is shuffled.
     """

@@ -36,12 +36,12 @@ def component_leaders(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) ->
     remaining, count = materialize_counted(_simplified(edges))
     passes: list[DataFrame] = []
     while count > edges_per_task:
-        leaders = _contract(remaining, math.ceil(count / edges_per_task), len(passes))
+        leaders = _choose_leaders(remaining, math.ceil(count / edges_per_task), len(passes))
         passes.append(leaders)
         merged = with_leader(with_leader(remaining, leaders, "a", "a"), leaders, "b", "b")
         remaining, count = materialize_counted(_simplified(merged))
 
-    result = _contract(remaining, 1, len(passes))
+    result = _choose_leaders(remaining, 1, len(passes))
     for leaders in reversed(passes):
         result = materialize(with_leader(leaders, result, "leader", "leader"))
     return result
@@ -62,7 +62,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """One pass. Ranges keep related edges together and still split the edges of one busy node."""
     shares = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
     # For a fixed seed this hash permutes the 64-bit integers, so no two nodes draw the same lot.

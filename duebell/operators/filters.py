@@ -54,7 +54,7 @@ def filter_due_days(checkout: DataFrame, days: Collection[date], zone: str) -> D
 
 
 def filter_overdue_exact(checkout: DataFrame, run: Run, days_late: Iterable[int]) -> DataFrame:
-    """Keep loans that are late by one of these numbers of calendar days; negative is not yet due."""
+    """Keep loans that are one of these numbers of calendar days late; negative is not yet due."""
     return filter_due_days(checkout, [run.days_ago(days) for days in days_late], run.zone)
 
 

@@ -33,6 +33,10 @@ def apply_steps(rows: DataFrame, tables: Tables, steps: Mapping[str, Step]) -> D
     return rows
 
 
+def counting_repeats(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(REPEATS, F.lit(1))
+
+
 def join_patron(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add ``owed_amt``, the patron's whole balance. Rows of deleted patrons are dropped."""
     return lookup(rows, relations.patrons(tables), "patron_id")
@@ -100,8 +104,8 @@ def join_fallback_title(rows: DataFrame, tables: Tables) -> DataFrame:
 
 def join_barcode_field(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add each barcode field, without spaces, as ``item_barcode``. Copies with none are dropped."""
-    fields = relations.barcode_fields(tables)
-    return _attach(rows, fields.withColumn("item_barcode", clean_barcode("item_barcode")), "item_id")
+    cleaned = clean_barcode("item_barcode").alias("item_barcode")
+    return _attach(rows, relations.barcode_fields(tables).select("item_id", cleaned), "item_id")
 
 
 def join_barcode_property(rows: DataFrame, tables: Tables) -> DataFrame:

@@ -13,7 +13,7 @@ from duebell.operators.filters import filter_present
 def presence(*key: str, **tables: DataFrame) -> DataFrame:
     """One row per non-null key of any table, with a boolean column named after each table.
 
-    A single aggregation takes the place of one join per table, and folds repeats before the shuffle.
+    One aggregation takes the place of a join per table, and folds repeats before the shuffle.
     """
     tagged = [rows.selectExpr(*key, f"{n} AS origin") for n, rows in enumerate(tables.values())]
     flags = [F.expr(f"bool_or(origin = {n})").alias(name) for n, name in enumerate(tables)]

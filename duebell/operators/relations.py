@@ -26,7 +26,7 @@ RECORD_KINDS = {codes.PATRON: "patron", codes.ITEM: "item", codes.BIB: "bib"}
 
 
 def record_ids(tables: Tables, type_code: str) -> DataFrame:
-    """The ids that have metadata of one record type, as ``patron_id``, ``item_id`` or ``bib_id``."""
+    """The ids with metadata of one record type, as ``patron_id``, ``item_id`` or ``bib_id``."""
     records = filter_type_code(tables["record_metadata"], record_type_code=type_code)
     return records.selectExpr(f"id AS {RECORD_KINDS[type_code]}_id")
 

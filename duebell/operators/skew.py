@@ -43,7 +43,7 @@ def rank_within(
 
     A window would sort a whole group in one task. Here the rows are cut into even slices along
     group and order and numbered within their slice. Only groups that cross a slice border need an
-    offset, so there are at most two offsets per slice. ``order`` must leave no ties.
+    offset, so at most two rows per shuffle partition are broadcast. ``order`` must leave no ties.
     """
     slices = rows.repartitionByRange(F.col(group), *order)
     sliced = materialize(slices.withColumn("_slice", F.spark_partition_id()))
@@ -59,9 +59,8 @@ def rank_within(
     numbers = [(or_zero("_before") + F.row_number().over(piece.orderBy(*order))).alias(rank)]
     if size:
         numbers.append(F.coalesce("_size", F.count("*").over(piece)).alias(size))
-    return sliced.join(offsets.drop("count"), [group, "_slice"], "left").select(
-        *rows.columns, *numbers
-    )
+    shifted = sliced.join(F.broadcast(offsets.drop("count")), [group, "_slice"], "left")
+    return shifted.select(*rows.columns, *numbers)
 
 
 def first_within(

@@ -23,7 +23,8 @@ LINKS = """(
 BIBS = "(SELECT id AS bib_id FROM record_metadata WHERE record_type_code = 'b')"
 
 MARC_TITLES = """(
-    SELECT record_id AS bib_id, content AS marc FROM subfield WHERE tag = 'a' AND marc_tag = '245')"""
+    SELECT record_id AS bib_id, content AS marc
+    FROM subfield WHERE tag = 'a' AND marc_tag = '245')"""
 
 PLAIN_TITLES = """(
     SELECT record_id AS bib_id, field_content AS plain

@@ -31,14 +31,16 @@ SHELF_TABLES = (
 )
 READY_TABLES = (*SHELF_TABLES, "item_record_property")
 
-HOLD_STEPS: dict[str, joins.Step] = {
+# A hold on a shelved copy gets a notice only if all of these find a match. The shelf is joined
+# before them, because few copies are on it and holds on titles drop out there.
+HOLD_REQUIREMENTS: dict[str, joins.Step] = {
     "item_number": partial(joins.join_record_num, type_code=codes.ITEM, with_last_update=True),
     "primary_bibs": joins.join_primary_bib,
     "patron": joins.join_patron,
     "patron_number": partial(joins.join_record_num, type_code=codes.PATRON),
-    "marc_titles": joins.join_marc_title,
-    "plain_titles": joins.join_plain_title,
 }
+TITLE_STEPS = {"marc_titles": joins.join_marc_title, "plain_titles": joins.join_plain_title}
+HOLD_STEPS = {**HOLD_REQUIREMENTS, **TITLE_STEPS}
 
 
 def holds_on_shelf(
@@ -49,8 +51,8 @@ def holds_on_shelf(
 ) -> DataFrame:
     """Pickup notices for every hold, of any status, on a copy that lies on the hold shelf."""
     tables = open_tables(spark, source)
-    rows = _hold_combinations(relations.holds(tables), tables, item_statuses)
-    return _printed(rows, run.zone).select(*SHELF_FIELDS)
+    rows = _shelved(relations.holds(tables), tables, item_statuses)
+    return _printed(rows, tables, run.zone).select(*SHELF_FIELDS)
 
 
 def holds_ready(
@@ -63,19 +65,30 @@ def holds_ready(
 ) -> DataFrame:
     """Pickup notices, with the barcode, for active holds whose copy has been ready for an hour."""
     tables = open_tables(spark, source)
+    holds = ready_for_pickup(tables, run, item_statuses, hold_statuses, delay)
+    rows = joins.join_barcode_property(holds, tables)
+    return _printed(rows, tables, run.zone).select(*READY_FIELDS)
+
+
+def ready_for_pickup(
+    tables: Tables,
+    run: Run,
+    item_statuses: Iterable[str] = codes.READY_FOR_PICKUP,
+    hold_statuses: Iterable[str] = codes.ACTIVE_HOLD,
+    delay: timedelta = SETTLING_TIME,
+) -> DataFrame:
+    """The holds behind ``holds_ready``, once per primary link and still without any text."""
     holds = filter_present(relations.holds(tables, hold_statuses), "pickup_location")
-    rows = filter_settled(_hold_combinations(holds, tables, item_statuses), run, delay)
-    return _printed(joins.join_barcode_property(rows, tables), run.zone).select(*READY_FIELDS)
+    return filter_settled(_shelved(holds, tables, item_statuses), run, delay)
 
 
-def _hold_combinations(holds: DataFrame, tables: Tables, item_statuses: Iterable[str]) -> DataFrame:
-    """Join by copy first: few copies are on the shelf, and holds on titles drop out there."""
+def _shelved(holds: DataFrame, tables: Tables, item_statuses: Iterable[str]) -> DataFrame:
     rows = joins.join_item(holds.withColumnRenamed("record_id", "item_id"), tables, item_statuses)
-    return joins.apply_steps(rows, tables, HOLD_STEPS)
+    return joins.apply_steps(rows, tables, HOLD_REQUIREMENTS)
 
 
-def _printed(rows: DataFrame, zone: str) -> DataFrame:
-    return rows.withColumns(
+def _printed(rows: DataFrame, tables: Tables, zone: str) -> DataFrame:
+    return joins.apply_steps(rows, tables, TITLE_STEPS).withColumns(
         {
             "title": trim_title(title_fallback("marc_title", "plain_title")),
             "last_update": format_date(local_date("record_last_updated_gmt", zone)),

@@ -56,15 +56,19 @@ LOAN_TABLES = (
     "hold_request",
 )
 
-# By patron, then by copy, then by title, so that the long texts are attached last
-LOAN_STEPS: dict[str, joins.Step] = {
+# A loan gets a notice only if all of these find a match.
+LOAN_REQUIREMENTS: dict[str, joins.Step] = {
     "patron": joins.join_patron,
     "patron_number": partial(joins.join_record_num, type_code=codes.PATRON),
     "item": joins.join_item,
     "item_number": partial(joins.join_record_num, type_code=codes.ITEM),
-    "item_holds": joins.join_item_holds,
     "bib_links": joins.join_all_bibs,
     "barcodes": joins.join_barcode_field,
+}
+# Joins on the same key are adjacent, and the long texts are attached last.
+LOAN_STEPS: dict[str, joins.Step] = {
+    **LOAN_REQUIREMENTS,
+    "item_holds": joins.join_item_holds,
     "bib_number": joins.join_bib_num,
     "bib_holds": joins.join_bib_holds,
     "marc_titles": joins.join_marc_title,
@@ -152,7 +156,7 @@ def loan_notices(
     A loan gives a notice for each barcode of its copy and each title of each linked record.
     Notices that read the same are merged. ``money_owed`` is the patron's whole balance.
     """
-    loans = relations.loans(checkout, zone).withColumn(joins.REPEATS, F.lit(1))
+    loans = joins.counting_repeats(relations.loans(checkout, zone))
     combinations = joins.apply_steps(loans, tables, LOAN_STEPS).withColumns(
         {
             "title": trim_title(title_fallback("marc_title", "plain_title")),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebell.clock import DEFAULT_RUN, Run
@@ -42,11 +42,13 @@ def approx_overdue_reach(
     loans = relations.loans(open_tables(spark, source)["checkout"], run.zone)
     summaries = (
         filter_present(loans, "due_gmt")
-        .groupBy("due_day")
+        .groupBy("due_day", _merger())
         .agg(
             F.count("*").alias("loans"),
             F.theta_sketch_agg("patron_id", PATRON_SKETCH_BITS).alias("patrons"),
         )
+        .groupBy("due_day")
+        .agg(F.sum("loans").alias("loans"), _all_patrons().alias("patrons"))
     )
     stored = store(summaries, output_folder(spark, output), dispose)
     return overdue_reach(stored, run.days_ago(30), run.days_ago(-29))
@@ -58,7 +60,7 @@ def overdue_reach(summaries: DataFrame, first: date, last: date) -> DataFrame:
     A union of theta sketches depends only on the set of patrons, not on repeats or row order.
     """
     days = F.sequence(F.date_add("due_day", 1), F.date_add("due_day", OVERDUE_DAYS))
-    patrons = F.theta_sketch_estimate(F.theta_union_agg("patrons", PATRON_SKETCH_BITS))
+    patrons = F.theta_sketch_estimate(_all_patrons())
     windows = (
         summaries.withColumn("run_date", F.explode(days))
         .where(F.col("run_date").between(calendar_day(first), calendar_day(last)))
@@ -109,8 +111,7 @@ def approx_most_held_records(
     holds = filter_present(relations.holds(open_tables(spark, source)), "record_id")
     combined = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {places})"
     summary = materialize(
-        # Two levels of merging keep a single task from receiving the sketch of every input split.
-        holds.groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS)))
+        holds.groupBy(_merger())
         .agg(
             F.expr(f"approx_top_k_accumulate(record_id, {tracked})").alias("sketch"),
             F.count("*").alias("holds"),
@@ -127,3 +128,12 @@ def approx_most_held_records(
     return summary.selectExpr("total_holds", f"posexplode({ranked})").selectExpr(
         "pos + 1 AS place", "col.id AS record_id", "-col.fewer AS holds", "total_holds"
     )
+
+
+def _merger() -> Column:
+    """A first level of merging, so that no single task receives a sketch from every input split."""
+    return F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS))
+
+
+def _all_patrons() -> Column:
+    return F.theta_union_agg("patrons", PATRON_SKETCH_BITS)

@@ -121,5 +121,6 @@ def _same_work(names: DataFrame) -> DataFrame:
 
     theirs = lookup(names, catch_alls, "bib_id").withColumnRenamed("bib_id", "a").distinct()
     in_common = lookup(names.withColumnRenamed("bib_id", "b"), theirs, ["kind", "value"])
-    both = in_common.groupBy("a", "b").agg((F.bool_or(is_title) & F.bool_or(~is_title)).alias("both"))
-    return edges.union(both.where(F.col("both")).select("a", "b"))
+    both_kinds = (F.bool_or(is_title) & F.bool_or(~is_title)).alias("matches")
+    matched = in_common.groupBy("a", "b").agg(both_kinds).where("matches")
+    return edges.union(matched.select("a", "b"))

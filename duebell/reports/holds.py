@@ -62,7 +62,8 @@ def hold_queue_positions(spark: SparkSession, source: Source) -> DataFrame:
 def high_demand_titles(spark: SparkSession, source: Source, holds_per_copy: int = 3) -> DataFrame:
     """Titles with more than three holds per copy, as a list for buying more."""
     tables = open_tables(spark, source)
-    copies = joins.join_item_holds(joins.join_item(relations.distinct_links(tables), tables), tables)
+    copies = joins.join_item(relations.distinct_links(tables), tables)
+    copies = joins.join_item_holds(copies, tables)
     stock = copies.groupBy("bib_id").agg(
         F.count("*").alias("copies"), F.sum("holds_on_item").alias("item_holds")
     )

@@ -131,7 +131,7 @@ def overdue_aging_by_rule(spark: SparkSession, source: Source, run: Run = DEFAUL
 def loans_past_last_notice(
     spark: SparkSession, source: Source, run: Run = DEFAULT_RUN
 ) -> DataFrame:
-    """Patrons with copies so overdue that no feed will mention them again, as a list for billing."""
+    """Patrons with copies so overdue that no feed will mention them again, for billing."""
     tables = open_tables(spark, source)
     checkout = filter_overdue(tables["checkout"], run, more_than_days=LAST_NOTICE_DAYS)
     per_patron = (

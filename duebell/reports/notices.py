@@ -13,15 +13,16 @@ from duebell.functions.dates import calendar_day, days_between
 from duebell.functions.text import record_key
 from duebell.functions.values import first_that_applies, or_zero
 from duebell.operators import joins, relations
-from duebell.operators.filters import filter_overdue_exact, filter_overdue_range, filter_present
+from duebell.operators.filters import filter_overdue_exact, filter_present
 from duebell.operators.skew import first_within, lookup
 from duebell.operators.sorts import nulls_last
-from duebell.plans.holds import holds_ready
+from duebell.plans.holds import holds_ready, ready_for_pickup
 from duebell.plans.loans import (
     DAILY_SCHEDULE,
     LAST_NOTICE_DAYS,
     LOAN_FIELDS,
     LOAN_KEY,
+    LOAN_REQUIREMENTS,
     NOTICE_KEY,
     SCHEDULES,
     loan_notices,
@@ -41,10 +42,18 @@ def notice_outbox(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -
     A notice that cannot be sent anywhere gets one row with channel ``none``.
     """
     tables = open_tables(spark, source)
-    notices = _days_notices(tables, run).select("kind", "patron_no", "item_no")
-    addressed = filter_present(notices, "item_no").distinct()
-    return lookup(addressed, _routes(tables), "patron_no", "left").selectExpr(
-        "kind", "patron_no", "item_no", "coalesce(channel, 'none') AS channel", "phone_number"
+    checkout = filter_overdue_exact(tables["checkout"], run, DAILY_SCHEDULE)
+    due = joins.counting_repeats(relations.loans(checkout, run.zone))
+    numbers = [F.col("patron_num").alias("record_num"), "item_num"]
+    loans = joins.apply_steps(due, tables, LOAN_REQUIREMENTS).select(_loan_kind(run), *numbers)
+    holds = ready_for_pickup(tables, run).select(F.lit("hold"), *numbers)
+    notices = filter_present(loans.union(holds), "record_num", "item_num").distinct()
+    return lookup(notices, _routes(tables), "record_num", "left").select(
+        "kind",
+        record_key(codes.PATRON, "record_num").alias("patron_no"),
+        record_key(codes.ITEM, "item_num").alias("item_no"),
+        F.coalesce("channel", F.lit("none")).alias("channel"),
+        "phone_number",
     )
 
 
@@ -158,20 +167,24 @@ def sample_notices_for_review(
     return drawn.join(sizes, F.expr("loan_rule <=> rule")).select(*LOAN_FIELDS, "draw", "rule_rows")
 
 
+def _loan_kind(run: Run) -> Column:
+    is_late = F.col("due_day") < calendar_day(run.day)
+    return F.when(is_late, "overdue").otherwise("renew").alias("kind")
+
+
 def _days_notices(tables: Tables, run: Run) -> DataFrame:
     """The rows of the three daily feeds that name a patron, told apart by ``kind``."""
     checkout = filter_overdue_exact(tables["checkout"], run, DAILY_SCHEDULE)
-    kind = F.when(F.col("due_day") < calendar_day(run.day), "overdue").otherwise("renew")
     shared = ["patron_no", "item_no", "title"]
     loans = loan_notices(checkout, tables, run.zone).select(
-        kind.alias("kind"), *shared, "due_day", "money_owed"
+        _loan_kind(run), *shared, "due_day", "money_owed"
     )
     holds = holds_ready(tables.spark, tables, run).select(F.lit("hold").alias("kind"), *shared)
     return filter_present(loans.unionByName(holds, allowMissingColumns=True), "patron_no")
 
 
 def _routes(tables: Tables) -> DataFrame:
-    """Each distinct ``channel`` and ``phone_number`` at which a ``patron_no`` asked to be reached."""
+    """Each distinct ``channel`` and ``phone_number`` that was chosen under a ``record_num``."""
     cards = relations.patron_cards(tables)
     choices = relations.patron_choices(tables)
     texted = choices.where("chose_text").join(cards.select("record_num").distinct(), "record_num")
@@ -181,6 +194,4 @@ def _routes(tables: Tables) -> DataFrame:
     routes = texts.selectExpr("record_num", "'text' AS channel", "phone_number").union(
         calls.selectExpr("record_num", "'voice'", "phone_number")
     )
-    patron_no = record_key(codes.PATRON, "record_num").alias("patron_no")
-    distinct = filter_present(routes, "phone_number").distinct()
-    return distinct.select(patron_no, "channel", "phone_number")
+    return filter_present(routes, "phone_number").distinct()

@@ -30,7 +30,8 @@ _TITLE = f"rtrim(ifnull({_MARC_TITLE}, {_PLAIN_TITLE}), '/')"
 
 NOTICE_OUTBOX_SQL = f"""
     WITH choices AS (
-        SELECT patron_id, barcode, format('p{{}}a', record_num) AS patron_no, field_content AS choice
+        SELECT patron_id, barcode, format('p{{}}a', record_num) AS patron_no,
+               field_content AS choice
         FROM {OWN_FIELDS} WHERE code = 'e'),
     routes AS (
         SELECT patron_no, 'text' AS channel, field_content AS phone_number
@@ -76,7 +77,8 @@ RENEWAL_ELIGIBILITY_SQL = f"""
                (SELECT count(*) FROM {HOLDS} h WHERE record_id = l.item_id AND status = '0'
                 AND h.patron_id IS DISTINCT FROM l.patron_id) AS item_holds,
                (SELECT count(DISTINCT hold_id) FROM {HOLDS} h JOIN {LINKS} k ON record_id = bib_id
-                WHERE k.item_id = l.item_id AND h.patron_id IS DISTINCT FROM l.patron_id) AS bib_holds
+                WHERE k.item_id = l.item_id
+                AND h.patron_id IS DISTINCT FROM l.patron_id) AS bib_holds
         FROM {DISTINCT_LOANS} l WHERE days_late BETWEEN -2 AND 0)"""
 
 OVERDUE_RECALL_LIST_SQL = f"""
@@ -113,7 +115,8 @@ PICKUP_SHELF_LOAD_SQL = f"""
         LEFT JOIN record_metadata m ON m.id = record_id AND record_type_code = 'i'
         WHERE status IN ('b', 'i', '0') AND item_status_code IN ('!', '#'))
     SELECT pickup_location, count(*) AS holds, count(DISTINCT record_id) AS copies,
-           count(DISTINCT patron_id) AS patrons, count(*) FILTER (once AND waited > 7) AS stale_copies,
+           count(DISTINCT patron_id) AS patrons,
+           count(*) FILTER (once AND waited > 7) AS stale_copies,
            median(waited) FILTER (once) AS median_wait_days, max(waited)::INT AS max_wait_days
     FROM shelf GROUP BY ALL"""
 
@@ -142,7 +145,8 @@ TOP_TITLES_BY_LOCATION_SQL = f"""
         WHERE is_primary AND bib_id IS NOT NULL AND record_id NOT IN {BIBS}),
     ranked AS (
         SELECT pickup_location, bib_id, count(DISTINCT patron_id) AS patrons,
-               row_number() OVER (PARTITION BY pickup_location ORDER BY patrons DESC, bib_id) AS place
+               row_number() OVER (PARTITION BY pickup_location ORDER BY patrons DESC, bib_id)
+                   AS place
         FROM asked WHERE patron_id IS NOT NULL AND pickup_location IS NOT NULL
         GROUP BY pickup_location, bib_id)
     SELECT pickup_location, place::INT AS place, bib_id, {_TITLE} AS title, patrons
@@ -235,3 +239,16 @@ APPROX_LATENESS_PERCENTILES_SQL = f"""
            quantile_disc(days_late, 0.5) AS p50_days, quantile_disc(days_late, 0.9) AS p90_days,
            quantile_disc(days_late, 0.99) AS p99_days
     FROM {LOANS} WHERE days_late > 0 GROUP BY loan_rule"""
+
+EXACT_OVERDUE_REACH_SQL = f"""
+    SELECT run_date, count(due_day) AS loans, count(DISTINCT patron_id) AS patrons
+    FROM (SELECT DATE '2024-01-01' + range::INT AS run_date FROM range(60))
+    LEFT JOIN {LOANS} ON due_day BETWEEN run_date - 30 AND run_date - 1 GROUP BY ALL"""
+
+WAITING_TITLE_HOLDS_SQL = f"""
+    SELECT hold_id, bib_id, placed_gmt
+    FROM {HOLDS} JOIN {BIBS} ON bib_id = record_id WHERE status = '0'"""
+
+AVAILABLE_COPIES_SQL = f"""
+    SELECT bib_id, item_id FROM {LINKS} ANTI JOIN {LOANS} USING (item_id)
+    JOIN item_record ON id = item_id WHERE item_status_code = '-'"""

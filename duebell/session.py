@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     SPLIT_ANY_SKEWED_JOIN: "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The feeds share most of their generated code, but have more of it than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # The default timestamp encoding has no statistics, so due-date filters could not skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -41,12 +43,15 @@ def build_session(
 
 
 def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = CONCURRENT_ACTIONS,
 ) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks do not idle the cluster.
 
     Results come in the order of ``items``. The first error is raised once all have ended.
     """
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]

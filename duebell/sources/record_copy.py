@@ -56,5 +56,5 @@ class RecordCopy:
         newer = self._table.with_stored(changed).where(
             stored_time.isNull() | (stored_time < F.col(CHANGED))
         )
-        synced_until = max(last_sync, EPOCH + timedelta(microseconds=latest))
-        self._table.upsert(newer.withColumn("action", action), synced_until=synced_until.isoformat())
+        synced_until = max(last_sync, EPOCH + timedelta(microseconds=latest)).isoformat()
+        self._table.upsert(newer.withColumn("action", action), synced_until=synced_until)

@@ -108,7 +108,7 @@ class Janitor:
 
     def __init__(self, dispose: Dispose | None = None) -> None:
         self.handed_over: list[str] = []
-        self._dispose = dispose
+        self.dispose = dispose
         self._created: set[str] = set()
 
     def create(self, folder: Location) -> Location:
@@ -127,8 +127,8 @@ class Janitor:
             return
         log.info("no longer needed: %s", location.uri)
         self.handed_over.append(location.uri)
-        if self._dispose:
-            self._dispose(location.uri)
+        if self.dispose:
+            self.dispose(location.uri)
 
     def _owns(self, location: Location) -> bool:
         leads_outside = ".." in location.uri.split("/")

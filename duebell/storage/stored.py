@@ -82,9 +82,9 @@ class StoredTable:
         if self.partition_by:
             # Gathers each partition's rows into few files, and still splits a large partition.
             rows = rows.hint("rebalance", *self.partition_by)
-        version = self.versions.begin()
-        rows.write.mode("append").partitionBy(self.partition_by).parquet(version.uri)
-        self.versions.commit(version, [*kept, *self._written_folders(version)], notes)
+        with self.versions.draft() as version:
+            rows.write.mode("append").partitionBy(self.partition_by).parquet(version.uri)
+            self.versions.commit(version, [*kept, *self._written_folders(version)], notes)
 
     def _written_folders(self, version: Location) -> list[str]:
         return [version.name]
@@ -118,7 +118,8 @@ class PartitionedTable(StoredTable):
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         if partitions:
-            self.versions.commit(self.versions.begin(), self._folders_except(partitions), {})
+            with self.versions.draft() as version:
+                self.versions.commit(version, self._folders_except(partitions), {})
 
     def _folders_except(self, partitions: Collection[Partition]) -> list[str]:
         gone = set(partitions)

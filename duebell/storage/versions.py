@@ -6,8 +6,10 @@ store, and readers still see the last complete state. One writer at a time is as
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -34,15 +36,22 @@ class Versions:
     def current(self) -> State:
         """The state of the newest complete version, empty if there is none."""
         for folder in reversed(self._folders().values()):
-            marker = folder / MARKER
-            if marker.exists():
-                return State(**marker.read_json())
+            if _is_complete(folder):
+                return State(**(folder / MARKER).read_json())
         return State()
 
-    def begin(self) -> Location:
-        """Create the folder of the next version."""
-        number = max(self._folders(), default=0) + 1
-        return self.janitor.create(self.root / f"{VERSION}={number}")
+    @contextmanager
+    def draft(self) -> Iterator[Location]:
+        """The folder of the next version. It is freed again unless the block commits it."""
+        folders = self._folders()
+        for abandoned in takewhile(lambda f: not _is_complete(f), reversed(folders.values())):
+            self.janitor.release(abandoned)
+        version = self.janitor.create(self.root / f"{VERSION}={max(folders, default=0) + 1}")
+        try:
+            yield version
+        finally:
+            if not _is_complete(version):
+                self.janitor.release(version)
 
     def commit(self, version: Location, folders: Sequence[str], notes: Mapping[str, Any]) -> None:
         """Make ``folders`` the current data, update the notes and release what was replaced."""
@@ -53,3 +62,7 @@ class Versions:
 
     def _folders(self) -> dict[int, Location]:
         return self.root.numbered_children(f"{VERSION}=")
+
+
+def _is_complete(version: Location) -> bool:
+    return (version / MARKER).exists()

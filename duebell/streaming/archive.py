@@ -13,7 +13,7 @@ from duebell.sources.feed_files import TEXT_OPTIONS, number_lines, with_origin
 from duebell.sources.tables import arrival_options
 from duebell.storage.location import PathLike
 from duebell.storage.stored import StoredTable
-from duebell.streaming.runtime import Pace, append_once, drain_batches, state_folder, unseen
+from duebell.streaming.runtime import Pace, append_once, append_unseen, drain_batches, state_folder
 
 FILE_SCHEMA = "file_name string, stem string, run_date date, week int"
 
@@ -35,7 +35,7 @@ def take_in_archive(
     def apply(batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(batch).withColumns(_name_parts()).where("run_date IS NOT NULL")
         append_once(history, lines.where("NOT is_header"), batch_id)
-        append_once(files, unseen(lines, files), batch_id)
+        append_unseen(files, lines.where("line_no = 1"), batch_id)
 
     reader = spark.readStream.options(**TEXT_OPTIONS, **arrival_options(pace.files_per_batch))
     drain_batches(with_origin(reader.text(os.fspath(archive))), folder, pace, apply)

@@ -8,21 +8,28 @@ from pyspark.sql import functions as F
 from duebell import codes
 from duebell.clock import DEFAULT_RUN, Run
 from duebell.functions.dates import local_date
+from duebell.operators import relations
 from duebell.operators.filters import filter_present
-from duebell.plans.holds import holds_ready
+from duebell.plans.holds import READY_FIELDS, READY_TABLES, holds_ready
 from duebell.sources.tables import Source, open_tables
 from duebell.storage.location import PathLike
 from duebell.storage.stored import KeyedTable, StoredTable
+from duebell.streaming.narrowing import narrowed
 from duebell.streaming.runtime import (
     Pace,
     add_once,
     append_once,
+    compared,
     drain,
     drain_batches,
     state_folder,
-    unseen,
 )
 
+NOTICE_SCHEMA = ", ".join(f"{name} string" for name in READY_FIELDS)
+DAY_AND_PLACE = ["placed_day", "pickup_location"]
+DAILY_SCHEMA = "placed_day date, pickup_location string, holds bigint, patrons bigint"
+COUNTED_PATRONS_SCHEMA = "placed_day date, pickup_location string, patron_id bigint"
+
 
 def stream_ready_holds(
     spark: SparkSession,
@@ -34,10 +41,16 @@ def stream_ready_holds(
     """Append the pickup notices of each arriving hold to a stored table, and return that table."""
     tables = open_tables(spark, source)
     folder = state_folder(spark, output, "ready_holds", as_of=run.as_of, zone=run.zone)
-    arriving = tables.replacing(hold_request=tables.stream("hold_request", pace.files_per_batch))
-    notices = holds_ready(spark, arriving, run)
-    drain(notices.writeStream.format("parquet").option("path", f"{folder}/notices"), folder, pace)
-    return spark.read.schema(notices.schema).parquet(f"{folder}/notices")
+    notices = StoredTable(spark, f"{folder}/notices", NOTICE_SCHEMA)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        arriving = tables.replacing(hold_request=batch)
+        holds = relations.holds(arriving).withColumnRenamed("record_id", "item_id")
+        with narrowed(arriving, set(READY_TABLES) - {"hold_request"}, holds) as nearby:
+            append_once(notices, holds_ready(spark, nearby, run), batch_id)
+
+    drain_batches(tables.stream("hold_request", pace.files_per_batch), folder, pace, apply)
+    return notices.read()
 
 
 def stream_hold_counts(
@@ -77,20 +90,17 @@ def stream_daily_holds_by_location(
 ) -> DataFrame:
     """Keep holds and distinct patrons per day and pickup location; late holds correct their day."""
     folder = state_folder(spark, output, "daily_holds_by_location", zone=run.zone)
-    cell, cell_schema = ["placed_day", "pickup_location"], "placed_day date, pickup_location string"
-    daily = KeyedTable(spark, f"{folder}/daily", f"{cell_schema}, holds bigint, patrons bigint", cell)
-    counted = StoredTable(spark, f"{folder}/counted_patrons", f"{cell_schema}, patron_id bigint")
+    daily = KeyedTable(spark, f"{folder}/daily", DAILY_SCHEMA, DAY_AND_PLACE)
+    counted = StoredTable(spark, f"{folder}/counted_patrons", COUNTED_PATRONS_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        per_patron = batch.groupBy(*cell, "patron_id").count()
-        newcomer = F.when(F.col("stored").isNull(), F.col("patron_id"))
-        increments = (
-            counted.with_stored(per_patron)
-            .groupBy(cell)
-            .agg(F.sum("count").alias("holds"), F.count(newcomer).alias("patrons"))
-        )
-        add_once(daily, increments, ["holds", "patrons"], batch_id)
-        append_once(counted, unseen(batch, counted), batch_id)
+        with compared(batch.groupBy(*DAY_AND_PLACE, "patron_id").count(), counted) as per_patron:
+            is_newcomer = F.expr("stored IS NULL AND patron_id IS NOT NULL")
+            increments = per_patron.groupBy(DAY_AND_PLACE).agg(
+                F.sum("count").alias("holds"), F.count_if(is_newcomer).alias("patrons")
+            )
+            add_once(daily, increments, ["holds", "patrons"], batch_id)
+            append_once(counted, per_patron.where(is_newcomer), batch_id)
 
     holds = open_tables(spark, source).stream("hold_request", pace.files_per_batch)
     dated = filter_present(holds, "placed_gmt").select(

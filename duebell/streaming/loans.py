@@ -14,19 +14,22 @@ from duebell.plans.loans import (
     HOLD_COUNTS,
     LOAN_FIELD_TYPES,
     LOAN_KEY,
+    LOAN_TABLES,
+    SCHEDULES,
     overdue_recent,
 )
 from duebell.sources.schemas import SCHEMAS
 from duebell.sources.tables import Source, open_tables
 from duebell.storage.location import PathLike
 from duebell.storage.stored import KeyedTable, StoredTable
+from duebell.streaming.narrowing import narrowed
 from duebell.streaming.runtime import (
     Pace,
     add_once,
     append_once,
+    append_unseen,
     drain_batches,
     state_folder,
-    unseen,
 )
 
 
@@ -47,8 +50,11 @@ def stream_overdue_feed(
     feed = KeyedTable(spark, f"{folder}/feed", schema, LOAN_KEY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        notices = overdue_recent(spark, tables.replacing(checkout=batch), run)
-        add_once(feed, notices, HOLD_COUNTS, batch_id)
+        late = filter_overdue_exact(batch, run, SCHEDULES["overdue_recent"])
+        fixed = set(LOAN_TABLES) - {"checkout"}
+        with narrowed(tables, fixed, relations.loans(late, run.zone)) as nearby:
+            notices = overdue_recent(spark, nearby.replacing(checkout=late), run)
+            add_once(feed, notices, HOLD_COUNTS, batch_id)
 
     drain_batches(tables.stream("checkout", pace.files_per_batch), folder, pace, apply)
     return feed.read()
@@ -78,7 +84,8 @@ def stream_loan_notices_once(
             .withColumn("days_late", days_between(run.day, "due_day"))
             .withColumn("kind", F.when(F.col("days_late") > 0, "overdue").otherwise("renew"))
         )
-        append_once(emitted, unseen(notices, emitted), batch_id)
+        append_unseen(emitted, notices, batch_id)
 
-    drain_batches(open_tables(spark, source).stream("checkout", pace.files_per_batch), folder, pace, apply)
+    checkout = open_tables(spark, source).stream("checkout", pace.files_per_batch)
+    drain_batches(checkout, folder, pace, apply)
     return emitted.read()

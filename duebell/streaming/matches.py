@@ -15,7 +15,7 @@ from duebell.session import concurrently
 from duebell.sources.tables import Source, open_tables
 from duebell.storage.location import PathLike
 from duebell.storage.stored import StoredTable
-from duebell.streaming.runtime import Pace, append_once, drain_batches, state_folder, unseen
+from duebell.streaming.runtime import Pace, append_unseen, drain_batches, state_folder
 
 ALERT_SCHEMA = (
     "hold_id bigint, borrower_id bigint, due_gmt timestamp, item_id bigint, requester_id bigint, "
@@ -36,8 +36,8 @@ def stream_recall_alerts(
     """
     tables = open_tables(spark, source)
     folder = state_folder(spark, output, "recall_alerts")
-    waiting = filter_hold_status(tables.stream("hold_request", pace.files_per_batch), [codes.WAITING])
-    holds = waiting.selectExpr(
+    requests = tables.stream("hold_request", pace.files_per_batch)
+    holds = filter_hold_status(requests, [codes.WAITING]).selectExpr(
         "id AS hold_id", "record_id AS item_id", "patron_record_id AS requester_id", "placed_gmt"
     )
     loans = tables.stream("checkout", pace.files_per_batch).selectExpr(
@@ -99,14 +99,13 @@ def match_streams(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         def remember(name: str) -> None:
-            arrived = filter_present(batch, name).select(f"{name}.*")
-            append_once(memory[name], unseen(arrived, memory[name]), batch_id)
+            append_unseen(memory[name], filter_present(batch, name).select(f"{name}.*"), batch_id)
 
         concurrently(spark, remember, sides)
         old_left, new_left = left.read_split()
         _, new_right = right.read_split()
         matches = match(new_left, right.read()).unionByName(match(old_left, new_right))
-        append_once(result, unseen(matches, result), batch_id)
+        append_unseen(result, matches, batch_id)
 
     first, second = [rows.select(F.struct("*").alias(name)) for name, rows in sides.items()]
     drain_batches(first.unionByName(second, allowMissingColumns=True), folder, pace, apply)

@@ -7,7 +7,8 @@ store. Joins with those tables are batch joins, whose hot keys Spark can split.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,25 +71,32 @@ def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
         table.append(rows, batch_id=batch_id)
 
 
+def append_unseen(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
+    """As ``append_once``, for the distinct rows that the table does not have yet."""
+    if _is_new(table, batch_id):
+        with compared(rows.select(table.schema.names).distinct(), table) as candidates:
+            table.append(candidates.where("stored IS NULL"), batch_id=batch_id)
+
+
 def add_once(table: KeyedTable, rows: DataFrame, counts: Sequence[str], batch_id: int) -> None:
     """Add a micro-batch's ``counts`` to those stored under the same keys, unless already done.
 
     A count stays null only while both the stored and the new one are null.
     """
-    if not _is_new(table, batch_id):
-        return
-    if table.is_unwritten():
-        table.upsert(rows, batch_id=batch_id)
-        return
-    sums = {n: F.expr(f"coalesce({n} + stored.{n}, {n}, stored.{n})") for n in counts}
-    with temporary_table(rows) as increments:
-        table.upsert(table.with_stored(increments).withColumns(sums), batch_id=batch_id)
-
-
-def unseen(rows: DataFrame, table: StoredTable) -> DataFrame:
-    """The distinct rows that the table does not have yet, where nulls are equal."""
-    distinct = rows.select(table.schema.names).distinct()
-    return table.with_stored(distinct).where(F.col("stored").isNull()).drop("stored")
+    if _is_new(table, batch_id):
+        sums = {n: F.expr(f"coalesce({n} + stored.{n}, {n}, stored.{n})") for n in counts}
+        with compared(rows, table) as increments:
+            table.upsert(increments.withColumns(sums), batch_id=batch_id)
+
+
+@contextmanager
+def compared(rows: DataFrame, table: StoredTable) -> Iterator[DataFrame]:
+    """A batch's rows with what is ``stored`` for them.
+
+    They are written out first. Spark then knows that they are few, and does not shuffle the table.
+    """
+    with nullcontext(rows) if table.is_unwritten() else temporary_table(rows) as measured:
+        yield table.with_stored(measured)
 
 
 def _is_new(table: StoredTable, batch_id: int) -> bool:

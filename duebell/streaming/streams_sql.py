@@ -19,8 +19,8 @@ STREAM_LOAN_NOTICES_ONCE_SQL = f"""
 
 STREAM_CHECKOUT_VISITS_SQL = f"""
     WITH paused AS (
-        SELECT *, checkout_gmt - lag(checkout_gmt) OVER (PARTITION BY patron_id ORDER BY checkout_gmt)
-                  > INTERVAL 30 MINUTE AS after_pause
+        SELECT *, lag(checkout_gmt) OVER (PARTITION BY patron_id ORDER BY checkout_gmt) AS previous,
+               checkout_gmt - previous > INTERVAL 30 MINUTE AS after_pause
         FROM {LOANS} WHERE patron_id IS NOT NULL AND checkout_gmt IS NOT NULL),
     numbered AS (
         SELECT *, count(*) FILTER (after_pause)

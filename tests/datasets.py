@@ -82,7 +82,10 @@ WORKED_EXAMPLE = {
     ],
 }
 
-TITLES = ["Ab /", "ab", "A-b//", "Ab / ", "", "/", "x|y", "two\nlines", "cr\r", 'é"\t', "É", "😀", "ｚ"]
+TITLES = [
+    *["Ab /", "ab", "A-b//", "Ab / ", "", "/"],
+    *["x|y", "two\nlines", "cr\r", 'é"\t', "É", "😀", "ｚ"],
+]
 PHONES = [
     *["", "none", "000-000-0000", "555-0100", "０５５５５５０１００", "055|555|0101"],
     *[form.format(n) for n in range(9) for form in ("055-555-010{}", "+1 (055) 555 010{}")],
@@ -151,7 +154,7 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return pick("pppib"), rng.randint(1, 24), code, content
 
     # One patron who is enrolled for texts only by other records, which chance seldom produces
-    bystander = [("p", 77, "o", None), ("p", 77, "e", "P"), (None, 77, "e", "t"), ("i", 77, "e", "T")]
+    bystander = [("p", 77, "o"), ("p", 77, "e", "P"), (None, 77, "e", "t"), ("i", 77, "e", "T")]
     return {
         "record_metadata": keyed(everything, metadata),
         "patron_record": keyed(patrons, lambda _: [pick(BALANCES)]),

@@ -34,18 +34,20 @@ def test_a_failed_export_is_resumed_once_its_table_is_there(duebell, tmp_path):
 
 
 def test_a_snapshot_feeds_later_commands_and_stale_files_are_listed(duebell, worked, tmp_path):
-    _, (source,) = duebell("snapshot", "--source", worked, "--output", tmp_path / "snapshots", *NOON)
+    _, (source,) = duebell("snapshot", "--source", worked, "--output", tmp_path / "copy", *NOON)
     export = ("export", "voice_patrons", "--source", source, "--output", tmp_path)
     duebell(*export, *NOON)
     _, lines = duebell(*export, "--as-of", "2024-03-02T23:30", "--zone", "America/Los_Angeles")
     assert lines[0] == f"stale\t{tmp_path}/archive/voice013124.txt"
     assert list(published(tmp_path)) == ["voice_patrons/voice030224.txt"]
-    assert duebell("intake", "--source", tmp_path / "archive", "--output", tmp_path / "lines")[0] == 0
+    intake = ("intake", "--source", tmp_path / "archive", "--output", tmp_path / "lines")
+    assert duebell(*intake) == (0, [])
 
 
 def test_history_records_a_run_and_expires_old_ones(spark, duebell, worked, tmp_path):
+    record = ("history", "voice_patrons", "--source", worked, "--output", tmp_path)
     for day in ("2024-01-31", "2024-03-02"):
-        duebell("history", "voice_patrons", "--source", worked, "--output", tmp_path, "--as-of", day)
+        duebell(*record, "--as-of", day)
     lines = FeedHistory(spark, tmp_path).read().collect()
     assert [line.file_name for line in lines] == ["voice030224.txt"]
 

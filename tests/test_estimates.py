@@ -6,21 +6,16 @@ from datetime import date, timedelta
 import pytest
 
 from duebell import Tables, plans, reports
-from duebell.plans.feeds_sql import LOANS
+from duebell.reports.reports_sql import EXACT_OVERDUE_REACH_SQL
 from duebell.storage.stored import load
 from tests.datasets import WORKED_EXAMPLE, utc, write_tables
-from tests.helpers import bag, duck
-
-EXACT_REACH = f"""
-    SELECT run_date, count(due_day), count(DISTINCT patron_id)
-    FROM (SELECT DATE '2024-01-01' + range::INT AS run_date FROM range(60))
-    LEFT JOIN {LOANS} ON due_day BETWEEN run_date - 30 AND run_date - 1 GROUP BY ALL"""
+from tests.helpers import assert_matches_sql, bag, duck
 
 
 @pytest.mark.parametrize("dataset", ["messy", "empty"])
 def test_reach_is_exact_for_few_patrons(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
-    assert bag(reports.approx_overdue_reach(spark, folder)) == bag(duck(EXACT_REACH, folder))
+    assert_matches_sql(reports.approx_overdue_reach(spark, folder), EXACT_OVERDUE_REACH_SQL, folder)
 
 
 def test_reach_of_many_patrons_is_close_bounded_and_blind_to_repeats(spark, tmp_path):
@@ -28,7 +23,8 @@ def test_reach_of_many_patrons_is_close_bounded_and_blind_to_repeats(spark, tmp_
     once = write_tables(tmp_path / "once", checkout=loans)
     twice = write_tables(tmp_path / "twice", checkout=loans[::-1] + loans)
     estimated = sorted(bag(reports.approx_overdue_reach(spark, once, tmp_path / "summaries")))
-    for found, (day, count, patrons) in zip(estimated, sorted(bag(duck(EXACT_REACH, once))), strict=True):
+    exact = sorted(bag(duck(EXACT_OVERDUE_REACH_SQL, once)))
+    for found, (day, count, patrons) in zip(estimated, exact, strict=True):
         assert found == (day, count, pytest.approx(patrons, rel=0.03))
     assert sorted(bag(reports.approx_overdue_reach(spark, twice))) == [
         (day, 2 * count, patrons) for day, count, patrons in estimated

@@ -81,6 +81,11 @@ def test_contact_files(spark, worked, tmp_path):
     assert all((tmp_path / name).is_file() for name in CONTACT_FILES)
 
 
+def test_lines_may_end_in_cr_lf(spark, worked, tmp_path):
+    export_feeds(spark, CONTACT_FEEDS, worked, tmp_path, options=ExportOptions(line_end="\r\n"))
+    assert published(tmp_path) == {n: t.replace("\n", "\r\n") for n, t in CONTACT_FILES.items()}
+
+
 def test_pieces_concatenate_to_the_single_file_and_read_back_in_order(spark, sample, tmp_path):
     name = "Overdue/overdue013124.txt"
     with settings(spark, {**MANY_PIECES, "spark.sql.files.maxPartitionBytes": "1500"}):
@@ -90,7 +95,8 @@ def test_pieces_concatenate_to_the_single_file_and_read_back_in_order(spark, sam
         whole = ExportOptions(single_file=True)
         export_feeds(spark, ["overdue_recent"], sample, tmp_path / "whole", options=whole)
     assert len(list((tmp_path / "pieces" / name).glob("part-*"))) > 2
-    assert (tmp_path / "whole" / name).read_bytes().decode() == file_text(tmp_path / "pieces" / name)
+    assert (tmp_path / "whole" / name).is_file()
+    assert file_text(tmp_path / "whole" / name) == file_text(tmp_path / "pieces" / name)
 
 
 def test_many_equal_lines_are_all_written_and_spread_over_pieces(spark, tmp_path):
@@ -176,7 +182,8 @@ def test_a_feed_that_fails_while_running_leaves_no_file(spark, worked, tmp_path)
     failing = tables["patron_record_phone"].selectExpr(
         "* EXCEPT (phone_number)", "string(raise_error('made-up fault')) AS phone_number"
     )
-    export = export_feeds(spark, CONTACT_FEEDS, tables.replacing(patron_record_phone=failing), tmp_path)
+    source = tables.replacing(patron_record_phone=failing)
+    export = export_feeds(spark, CONTACT_FEEDS, source, tmp_path)
     assert [entry.status for entry in export.entries] == ["published", "failed"]
     assert list(published(tmp_path)) == ["text_patrons/sms013124.txt"]
     assert names_in(tmp_path / "runs/run-1/attempt-1") == ["manifest.json"]

@@ -60,9 +60,13 @@ def test_due_days_and_codes_are_pushed_into_the_scans(spark, worked):
 def test_shuffled_joins_over_other_partitions_give_the_same_feeds(spark, messy, splits_on_demand):
     tables = Tables(spark, messy)
     scattered = tables.replacing(
-        checkout=tables["checkout"].repartition(5), hold_request=tables["hold_request"].repartition(3)
+        checkout=tables["checkout"].repartition(5),
+        hold_request=tables["hold_request"].repartition(3),
     )
-    shuffling = {"spark.sql.autoBroadcastJoinThreshold": "-1", SPLIT_ANY_SKEWED_JOIN: splits_on_demand}
+    shuffling = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        SPLIT_ANY_SKEWED_JOIN: splits_on_demand,
+    }
     for feed in (plans.overdue_recent, plans.holds_ready):
         expected = bag(feed(spark, tables))
         with settings(spark, shuffling):

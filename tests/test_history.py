@@ -13,7 +13,7 @@ from tests.helpers import bag
 
 
 def run_sizes(history: FeedHistory) -> dict:
-    return {(feed, day.day): n for (feed, day), n in bag(history.read().drop("file_name", "line")).items()}
+    return dict(bag(history.read().select("feed", F.dayofmonth("run_date"))))
 
 
 def data_files(folder) -> set:
@@ -33,9 +33,10 @@ def test_a_rerun_replaces_only_its_own_run_even_without_rows(spark, worked, empt
         ("overdue_recent", 31): 3,
         ("voice_patrons", 31): 1,
     }
-    assert ("voice_patrons", DEFAULT_RUN.day, "voice013124.txt", "555-0112|2200") in bag(history.read())
+    voice_line = ("voice_patrons", DEFAULT_RUN.day, "voice013124.txt", "555-0112|2200")
+    assert voice_line in bag(history.read())
     assert before < data_files(tmp_path)
-    assert [path.split("/", tmp_path.as_posix().count("/") + 2)[-1] for path in replaced] == [
+    assert [path.removeprefix(f"{tmp_path}/version=1/") for path in replaced] == [
         "feed=overdue_recent/run_date=2024-01-31",
         "feed=voice_patrons/run_date=2024-01-30",
     ]
@@ -83,10 +84,10 @@ def test_record_copy_takes_only_newer_versions_and_moves_its_sync_time(spark, tm
 
     synced, later, latest = utc("2024-01-24"), utc("2024-01-25"), utc("2024-01-26 00:00:00.000001")
     copy = RecordCopy(spark, tmp_path / "copy")
-    copy.load(records("old", (1, "i", 1, synced), (2, "i", 2), (3, "i", 3, latest), (4, "p")), synced)
-    source = records(
-        "new", (1, "i", 9, synced), (2, "i", 9, later), (3, "i", 9, later), (5, None, 9, latest), (6,)
-    )
+    stale = records("old", (1, "i", 1, synced), (2, "i", 2), (3, "i", 3, latest), (4, "p"))
+    copy.load(stale, synced)
+    changed_at = {1: synced, 2: later, 3: later, 5: latest, 6: None}
+    source = records("new", *[(record, None, 9, time) for record, time in changed_at.items()])
 
     with pytest.raises(Exception, match="made-up fault"):
         copy.sync(source.withColumn("record_num", F.raise_error("made-up fault").cast("bigint")))

@@ -13,28 +13,17 @@ import pandas as pd
 import pytest
 
 from duebell import Tables, models
+from duebell.models.models_sql import (
+    LABELLED_LOANS_SQL,
+    PATRON_ACTIVITY_SQL,
+    PATRON_INTERESTS_SQL,
+    TITLE_COPIES_AND_HOLDS_SQL,
+)
 from duebell.models.suggestions import suggest
-from duebell.plans.feeds_sql import BIBS, HOLDS, LINKS, LOANS
+from duebell.reports.reports_sql import HOLD_QUEUE_POSITIONS_SQL
 from tests.datasets import utc, write_tables
 from tests.helpers import assert_matches_sql, bag, duck
 
-SCORED_LOANS = f"""
-    SELECT patron_id, item_id, due_gmt, days_late > 0 AS overdue, patron_id % 5 = 0 AS held_out
-    FROM {LOANS} JOIN patron_record ON id = patron_id WHERE due_gmt IS NOT NULL"""
-TITLE_FACTS = f"""
-    SELECT bib_id, (SELECT count(DISTINCT item_id) FROM {LINKS} WHERE bib_id = b.bib_id) AS copies,
-           (SELECT count(*) FROM hold_request WHERE record_id = bib_id) AS holds,
-           bib_id % 5 = 0 AS held_out
-    FROM {BIBS} b"""
-ACTIVITY = f"""
-    SELECT id AS patron_id, (SELECT count(*) FROM {LOANS} WHERE patron_id = id) AS loans,
-           (SELECT count(*) FROM {LOANS} WHERE patron_id = id AND days_late > 0) AS overdue_loans,
-           (SELECT count(*) FROM {HOLDS} WHERE patron_id = id) AS holds
-    FROM patron_record"""
-INTERESTS = f"""
-    FROM (SELECT patron_id, bib_id FROM {LOANS} JOIN {LINKS} USING (item_id) WHERE is_primary
-          UNION SELECT patron_id, record_id FROM {HOLDS})
-    SEMI JOIN {BIBS} USING (bib_id) WHERE patron_id IS NOT NULL"""
 BALANCES = "SELECT id AS patron_id, ifnull(owed_amt, 0)::DOUBLE AS owed FROM patron_record"
 
 
@@ -47,9 +36,9 @@ def larger() -> str:
 @pytest.mark.parametrize(
     ("model", "facts", "output", "most"),
     [
-        (models.overdue_risk_scores, SCORED_LOANS, "risk", 1),
-        (models.hold_demand_model, TITLE_FACTS, "predicted_log_holds", 50),
-        (models.patron_segments, ACTIVITY, "segment", 4),
+        (models.overdue_risk_scores, LABELLED_LOANS_SQL, "risk", 1),
+        (models.hold_demand_model, TITLE_COPIES_AND_HOLDS_SQL, "predicted_log_holds", 50),
+        (models.patron_segments, PATRON_ACTIVITY_SQL, "segment", 4),
     ],
     ids=["risk", "demand", "segments"],
 )
@@ -68,13 +57,15 @@ def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
 def test_risk_ranks_held_out_loans_better_than_the_balance(spark, larger):
     scored = models.overdue_risk_scores(spark, larger).where("held_out").toPandas()
     scored = scored.merge(duck(BALANCES, larger).to_pandas())
-    assert area_under_curve(scored.risk, scored.overdue) > area_under_curve(scored.owed, scored.overdue)
+    baseline = area_under_curve(scored.owed, scored.overdue)
+    assert area_under_curve(scored.risk, scored.overdue) > baseline
 
 
 def test_held_out_labels_do_not_reach_the_risk_model(spark, messy):
     tables = Tables(spark, messy)
     shifted = tables["checkout"].selectExpr(
-        "* EXCEPT (due_gmt)", "due_gmt + make_dt_interval(IF(patron_record_id % 5 = 0, 99, 0)) due_gmt"
+        "* EXCEPT (due_gmt)",
+        "due_gmt + make_dt_interval(IF(patron_record_id % 5 = 0, 99, 0)) AS due_gmt",
     )
     before, after = [
         sorted(row.risk for row in models.overdue_risk_scores(spark, source).collect())
@@ -87,12 +78,14 @@ def test_demand_is_predicted_better_than_by_copies_alone(spark, larger):
     titles = models.hold_demand_model(spark, larger).toPandas()
     stock, demand, held_out = np.log1p(titles.copies), np.log1p(titles.holds), titles.held_out
     line = np.polyval(np.polyfit(stock[~held_out], demand[~held_out], 1), stock)
-    errors = [((guess - demand)[held_out] ** 2).mean() for guess in (titles.predicted_log_holds, line)]
+    guesses = (titles.predicted_log_holds, line)
+    errors = [((guess - demand)[held_out] ** 2).mean() for guess in guesses]
     assert errors[0] < errors[1]
 
 
 def segmented_points(spark, folder) -> tuple[np.ndarray, np.ndarray]:
-    patrons = models.patron_segments(spark, folder).toPandas().merge(duck(BALANCES, folder).to_pandas())
+    balances = duck(BALANCES, folder).to_pandas()
+    patrons = models.patron_segments(spark, folder).toPandas().merge(balances)
     logs = np.log1p(patrons[["loans", "overdue_loans", "holds", "owed"]].clip(lower=0))
     points = ((logs - logs.mean()) / logs.std(ddof=0)).fillna(0)
     assert patrons.segment.groupby([points[name] for name in points]).nunique().max() == 1
@@ -143,7 +136,7 @@ def checked_lists(rows, known: dict[int, set]) -> dict[int, list]:
 @pytest.mark.parametrize("dataset", ["larger", "messy", "empty"])
 def test_suggestions_find_hidden_titles_more_often_than_the_charts(spark, request, dataset):
     folder, known = request.getfixturevalue(dataset), defaultdict(set)
-    for patron, bib in bag(duck(INTERESTS, folder)):
+    for patron, bib in bag(duck(PATRON_INTERESTS_SQL, folder)):
         known[patron].add(bib)
     hidden = {patron: max(bibs) for patron, bibs in known.items() if len(bibs) >= 5}
     known = {patron: bibs - {hidden.get(patron)} for patron, bibs in known.items()}
@@ -154,7 +147,8 @@ def test_suggestions_find_hidden_titles_more_often_than_the_charts(spark, reques
     if dataset == "larger":
         readers = Counter(bib for bibs in known.values() for bib in bibs)
         charts = sorted(readers, key=lambda bib: (-readers[bib], bib))
-        baseline = sum(b in [c for c in charts if c not in known[p]][:10] for p, b in hidden.items())
+        popular = {p: [bib for bib in charts if bib not in known[p]][:10] for p in hidden}
+        baseline = sum(bib in popular[patron] for patron, bib in hidden.items())
         assert sum(bib in lists[patron] for patron, bib in hidden.items()) > 2 * baseline > 0
 
 
@@ -170,7 +164,7 @@ def test_wait_forecast_equals_playing_the_queue_through(spark, tmp_path):
     due_in = {12: 3, 13: -4, 14: -60, 15: 90}
     source = write_tables(
         tmp_path,
-        item_record=[(10, "-"), (11, "!"), *[(item, "-") for item in due_in], (16, "m"), (17, None)],
+        item_record=[(10, "-"), (11, "!"), *[(item, "-") for item in due_in], (16, "m"), (17,)],
         bib_record_item_record_link=[(1, item) for item in [10, 10, None, *range(11, 19)]],
         checkout=[
             (7, item, today + timedelta(days), 1, 0, today + timedelta(days - 14))
@@ -185,14 +179,16 @@ def test_wait_forecast_equals_playing_the_queue_through(spark, tmp_path):
     for hold in range(11):
         expected[hold] = (4, heapq.heapreplace(free, free[0] + 14) + 2)
     forecast = models.hold_wait_forecast(spark, source).collect()
-    assert sorted((r.hold_id, (r.copies, r.wait_days)) for r in forecast) == sorted(expected.items())
+    found = sorted((row.hold_id, (row.copies, row.wait_days)) for row in forecast)
+    assert found == sorted(expected.items())
 
 
 @pytest.mark.parametrize("dataset", ["messy", "empty"])
 def test_every_waiting_hold_is_forecast_and_none_overtakes(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
     forecast = models.hold_wait_forecast(spark, folder)
-    waiting = f"SELECT hold_id FROM {HOLDS} WHERE status = '0' AND record_id IS NOT NULL"
-    assert_matches_sql(forecast.select("hold_id"), waiting, folder)
-    served = sorted(bag(forecast.where("copies > 0").select("record_id", "queue_position", "wait_days")))
+    waiting = f"SELECT hold_id, record_id, queue_position FROM ({HOLD_QUEUE_POSITIONS_SQL})"
+    assert_matches_sql(forecast.drop("copies", "wait_days"), waiting, folder)
+    queues = forecast.where("copies > 0").select("record_id", "queue_position", "wait_days")
+    served = sorted(queues.collect())
     assert served == sorted(served, key=lambda row: (row[0], row[2], row[1]))

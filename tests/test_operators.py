@@ -17,6 +17,7 @@ from duebell.operators import allocation
 from duebell.operators.components import component_leaders, star_edges
 from duebell.operators.kernels import local_leaders
 from duebell.operators.skew import first_within, lookup, rank_within
+from duebell.reports import reports_sql
 from duebell.session import SPLIT_ANY_SKEWED_JOIN
 from tests.datasets import utc
 from tests.helpers import bag, duck, executed_plan, settings
@@ -33,7 +34,7 @@ TINY_PARTITIONS = {
 def with_hot_key(spark, count: int):
     """Rows of which a third have the key 7."""
     rows = spark.range(count, numPartitions=8)
-    return rows.selectExpr("id", "IF(id % 3 = 0, 7, id % 1000) AS key", "nullif(id % 5, 0) AS score")
+    return rows.selectExpr("id", "IF(id % 3 = 0, 7, id % 1000) AS key", "nullif(id % 5, 0) AS mark")
 
 
 @pytest.mark.parametrize("splits_on_demand", ["true", "false"])
@@ -44,13 +45,14 @@ def test_a_hot_key_is_split_in_every_join_of_a_chain(spark, splits_on_demand):
     totals = [F.sum("id"), F.sum("count"), F.sum("name")]
     expected = bag(rows.join(counts, "key", "left").join(names, "key").groupBy("key").agg(*totals))
     with settings(spark, {**TINY_PARTITIONS, SPLIT_ANY_SKEWED_JOIN: splits_on_demand}):
-        joined = lookup(lookup(rows, counts, "key", "left"), names, "key").groupBy("key").agg(*totals)
+        chain = lookup(lookup(rows, counts, "key", "left"), names, "key")
+        joined = chain.groupBy("key").agg(*totals)
         assert executed_plan(joined).count("skew=true") == 2
         assert bag(joined) == expected
 
 
 def test_ranks_across_slices_equal_those_of_a_window(spark):
-    rows, order = with_hot_key(spark, 5_000), [F.desc_nulls_last("score"), F.col("id")]
+    rows, order = with_hot_key(spark, 5_000), [F.desc_nulls_last("mark"), F.col("id")]
     group = Window.partitionBy("key")
     expected = rows.select("*", F.row_number().over(group.orderBy(order)), F.count("*").over(group))
     with settings(spark, MANY_SLICES):
@@ -120,7 +122,8 @@ def test_contested_copies_go_to_earlier_holds(spark, monkeypatch, offers_per_blo
     rng = random.Random(2)
     offers = {(bib, 100 + bib + step) for bib in range(30) for step in (0, 1)}
     offers |= {(bib, item) for bib in (40, 41) for item in range(200, 260)}
-    offers |= {(bib, 300) for bib in range(20, 50)} | {(rng.randrange(45), n) for n in range(400, 410)}
+    offers |= {(bib, 300) for bib in range(20, 50)}
+    offers |= {(rng.randrange(45), n) for n in range(400, 410)}
     times = [None, *[utc("2024-01-01") + timedelta(hours) for hours in range(40)]]
     wanted = [rng.randrange(52) for _ in range(70)] + [40, 41] * 45
     holds = [(hold, bib, rng.choice(times)) for hold, bib in enumerate(wanted)]
@@ -135,10 +138,7 @@ def test_contested_copies_go_to_earlier_holds(spark, monkeypatch, offers_per_blo
 @pytest.mark.parametrize("dataset", ["sample", "messy", "empty"])
 def test_allocation_over_the_tables(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
-    holds = """SELECT h.id, record_id, placed_gmt FROM hold_request h JOIN record_metadata m
-               ON m.id = record_id AND record_type_code = 'b' AND status = '0'"""
-    offers = """SELECT bib_record_id, id FROM bib_record_item_record_link JOIN item_record
-                ON id = item_record_id AND item_status_code = '-'
-                WHERE NOT EXISTS (FROM checkout c WHERE c.item_record_id = id)"""
+    holds = bag(duck(reports_sql.WAITING_TITLE_HOLDS_SQL, folder))
+    offers = bag(duck(reports_sql.AVAILABLE_COPIES_SQL, folder))
     given = reports.allocate_copies_to_holds(spark, folder).collect()
-    assert_first_come_first_served(given, bag(duck(holds, folder)), bag(duck(offers, folder)))
+    assert_first_come_first_served(given, holds, offers)

@@ -60,7 +60,7 @@ def test_the_sql_report_counts_local_days_and_filters_in_the_scan(spark, worked)
 def test_only_lf_ends_a_line_and_pieces_are_read_by_number(spark, tmp_path):
     file = tmp_path / "Holds/holds013124.txt"
     file.mkdir(parents=True)
-    pieces = {"part-00000.txt": b"head\na\rb\r\n", "part-99999-x": b"\n", "part-100000-x": b'"c\\\n'}
+    pieces = {"part-00000.txt": b"head\na\rb\r\n", "part-99999": b"\n", "part-100000": b'"c\\\n'}
     for name, content in pieces.items():
         (file / name).write_bytes(content)
     assert sorted(bag(read_lines(spark, [file]))) == [
@@ -78,8 +78,9 @@ def test_exported_loans_come_back_unchanged(spark, worked, tmp_path):
 
 def test_lines_that_do_not_parse_are_quarantined(spark, tmp_path):
     good = '|30\t| "Ab \\|02-29-2024|i1a|-0.50|5||9000000000|0|b1a'
-    faults = [("Ab", "A|b"), ("2024", "2023"), ("02-29-2024", ""), ("-0.50", "0.5"), ("|5|", "| 5|")]
-    faults += [("|0|", "|9000000000|"), ("-0.50", "9" * 26 + ".00"), ("|5|", "|5\r|")]
+    faults = [("Ab", "A|b"), ("2024", "2023"), ("02-29-2024", ""), ("-0.50", "0.5")]
+    faults += [("|5|", "| 5|"), ("|5|", "|5\r|")]
+    faults += [("|0|", "|9000000000|"), ("-0.50", "9" * 26 + ".00")]
     broken = [HEADER, "", *[good.replace(old, new) for old, new in faults]]
     file = tmp_path / "renew013124.txt"
     file.write_bytes("\n".join([HEADER, good, *broken, good, ""]).encode())

@@ -8,20 +8,29 @@ from pyspark.sql import functions as F
 from duebell import DEFAULT_RUN, Tables, codes
 from duebell.operators import filters, joins
 
+# The column by which the kept rows of a table are recognised, if not ``id``
+SHOWN = {
+    "checkout": "item_record_id",
+    "varfield_view": "record_num",
+    "subfield": "content",
+    "varfield": "record_id",
+}
+
+# The filter, its table, its further arguments, and the rows that it keeps
 FILTERS = [
-    (filters.filter_item_status, "item_record", [codes.ON_HOLD_SHELF], "id", [11, 12]),
-    (filters.filter_hold_status, "hold_request", [["b", "i"]], "id", [1, 4]),
-    (filters.filter_present, "patron_view", ["barcode"], "id", [1, 2]),
-    (filters.filter_settled, "record_metadata", [DEFAULT_RUN], "id", [11, 13]),
-    (filters.filter_overdue_exact, "checkout", [DEFAULT_RUN, [7, 49]], "item_record_id", [14, 16, 19]),
-    (filters.filter_overdue_exact, "checkout", [DEFAULT_RUN, []], "item_record_id", []),
-    (filters.filter_overdue_range, "checkout", [DEFAULT_RUN, 1, 30], "item_record_id", [14, 15, 19]),
-    (filters.filter_due_in, "checkout", [DEFAULT_RUN, [0, 2]], "item_record_id", [17, 18]),
-    (filters.filter_overdue, "checkout", [DEFAULT_RUN, 30], "item_record_id", [16, 20]),
-    (filters.filter_preference, "varfield_view", [codes.PREFERS_TEXT], "record_num", [9, 9, 10, 11]),
-    (partial(filters.filter_type_code, record_type_code="b"), "record_metadata", [], "id", [31, 32]),
-    (filters.filter_marc, "subfield", codes.TITLE, "content", ["Dune /"]),
-    (filters.filter_marc, "varfield", [None], "record_id", [14, 15, 16, 17, 17, 18, 20, 32]),
+    (filters.filter_item_status, "item_record", [codes.ON_HOLD_SHELF], [11, 12]),
+    (filters.filter_hold_status, "hold_request", [["b", "i"]], [1, 4]),
+    (filters.filter_present, "patron_view", ["barcode"], [1, 2]),
+    (filters.filter_settled, "record_metadata", [DEFAULT_RUN], [11, 13]),
+    (filters.filter_overdue_exact, "checkout", [DEFAULT_RUN, [7, 49]], [14, 16, 19]),
+    (filters.filter_overdue_exact, "checkout", [DEFAULT_RUN, []], []),
+    (filters.filter_overdue_range, "checkout", [DEFAULT_RUN, 1, 30], [14, 15, 19]),
+    (filters.filter_due_in, "checkout", [DEFAULT_RUN, [0, 2]], [17, 18]),
+    (filters.filter_overdue, "checkout", [DEFAULT_RUN, 30], [16, 20]),
+    (filters.filter_preference, "varfield_view", [codes.PREFERS_TEXT], [9, 9, 10, 11]),
+    (partial(filters.filter_type_code, record_type_code="b"), "record_metadata", [], [31, 32]),
+    (filters.filter_marc, "subfield", codes.TITLE, ["Dune /"]),
+    (filters.filter_marc, "varfield", [None], [14, 15, 16, 17, 17, 18, 20, 32]),
 ]
 
 # The join, its further arguments, its key, and the values that each key gets; none drops the row
@@ -49,10 +58,10 @@ def step_name(value: object) -> str:
     return getattr(value, "func", value).__name__ if callable(value) else ""
 
 
-@pytest.mark.parametrize(("step", "table", "arguments", "column", "kept"), FILTERS, ids=step_name)
-def test_filter(spark, worked, step, table, arguments, column, kept):
+@pytest.mark.parametrize(("step", "table", "arguments", "kept"), FILTERS, ids=step_name)
+def test_filter(spark, worked, step, table, arguments, kept):
     rows = step(Tables(spark, worked)[table], *arguments)
-    assert sorted(row[column] for row in rows.collect()) == kept
+    assert sorted(row[SHOWN.get(table, "id")] for row in rows.collect()) == kept
 
 
 @pytest.mark.parametrize(("step", "arguments", "key", "expected"), JOINS, ids=step_name)

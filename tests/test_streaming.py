@@ -15,7 +15,7 @@ from duebell.plans import feeds_sql
 from duebell.sources.schemas import SCHEMAS
 from duebell.storage.stored import StoredTable
 from duebell.storage.versions import Versions
-from duebell.streaming import streams_sql
+from duebell.streaming import narrowing, streams_sql
 from duebell.streaming.archive import FILE_SCHEMA
 from tests.datasets import messy_tables, utc, write_rows
 from tests.helpers import assert_matches_sql, bag
@@ -80,7 +80,7 @@ def test_a_single_empty_file_is_a_stream_too(spark, empty, name):
         ("stream_sms_enrolment", "roster"),
     ],
 )
-def test_a_crash_between_two_tables_loses_nothing(spark, sample, tmp_path, monkeypatch, name, table):
+def test_a_crash_between_tables_loses_nothing(spark, sample, tmp_path, monkeypatch, name, table):
     job, commit = getattr(streaming, name), Versions.commit
 
     def crashing(versions, *arguments):
@@ -88,12 +88,18 @@ def test_a_crash_between_two_tables_loses_nothing(spark, sample, tmp_path, monke
             raise OSError("made-up fault")
         commit(versions, *arguments)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up fault"):
-        patch.setattr(Versions, "commit", crashing)
+    monkeypatch.setattr(Versions, "commit", crashing)
+    with pytest.raises(StreamingQueryException, match="made-up fault"):
         job(spark, sample, tmp_path)
+    monkeypatch.undo()
     assert_matches_sql(job(spark, sample, tmp_path), JOBS[name][1], sample)
 
 
+def test_a_large_batch_is_joined_with_the_whole_tables(spark, messy, monkeypatch):
+    monkeypatch.setattr(narrowing, "MAX_BROADCAST_IDS", 10)
+    assert_matches_sql(streaming.stream_ready_holds(spark, messy), feeds_sql.HOLDS_READY_SQL, messy)
+
+
 def test_a_folder_serves_one_job_and_one_run_date(spark, empty, tmp_path):
     streaming.stream_loan_notices_once(spark, empty, tmp_path)
     with pytest.raises(ValueError, match="2024-02-01"):
