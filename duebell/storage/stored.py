@@ -17,9 +17,13 @@ from duebell.storage.location import Dispose, Location, PathLike
 from duebell.storage.versions import VERSION, Versions
 
 REMOVED = "removed"
+
+# After this many small writes a table is rewritten as one.
+MAX_APPENDS = 256
 MAX_CHANGE_SETS = 32
 
 Partition = tuple[str, ...]
+Schema = StructType | str
 
 
 class StoredTable:
@@ -32,12 +36,13 @@ class StoredTable:
         self,
         spark: SparkSession,
         path: PathLike,
-        schema: StructType | str,
+        schema: Schema,
         partition_by: Sequence[str] = (),
         dispose: Dispose | None = None,
     ) -> None:
         self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = declared.toNullable()
         self.key = self.schema.names
         self.partition_by = list(partition_by)
         self.versions = Versions(spark, path, dispose)
@@ -69,10 +74,12 @@ class StoredTable:
         return self._by_key(rows, stored, "left")
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
-        self._write(rows.to(self.schema.toNullable()), [], notes)
+        self._write(rows.to(self.schema), [], notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        self._write(rows.to(self.schema.toNullable()), self.versions.current().folders, notes)
+        if len(self.versions.current().folders) >= MAX_APPENDS:
+            self.compact()
+        self._write(rows.to(self.schema), self.versions.current().folders, notes)
 
     def compact(self) -> None:
         """Rewrite the results of many small writes as one."""
@@ -82,9 +89,10 @@ class StoredTable:
         if self.partition_by:
             # Gathers each partition's rows into few files, and still splits a large partition.
             rows = rows.hint("rebalance", *self.partition_by)
+        layout = {"schema": self.schema.toDDL(), "key": self.key}
         with self.versions.draft() as version:
             rows.write.mode("append").partitionBy(self.partition_by).parquet(version.uri)
-            self.versions.commit(version, [*kept, *self._written_folders(version)], notes)
+            self.versions.commit(version, [*kept, *self._written_folders(version)], layout | notes)
 
     def _written_folders(self, version: Location) -> list[str]:
         return [version.name]
@@ -114,7 +122,7 @@ class PartitionedTable(StoredTable):
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Put ``rows`` in place of these partitions, even of those for which there are no rows."""
-        self._write(rows.to(self.schema.toNullable()), self._folders_except(partitions), {})
+        self._write(rows.to(self.schema), self._folders_except(partitions), {})
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         if partitions:
@@ -147,7 +155,7 @@ class KeyedTable(StoredTable):
         self,
         spark: SparkSession,
         path: PathLike,
-        schema: StructType | str,
+        schema: Schema,
         key: Sequence[str],
         dispose: Dispose | None = None,
     ) -> None:
@@ -164,7 +172,7 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None, **notes: Any) -> None:
         """Insert or update ``rows`` and take out the keys in ``remove``. No key may occur twice."""
-        changes = rows.to(self.schema.toNullable())
+        changes = rows.to(self.schema)
         if remove is not None:
             removals = remove.select(*self.key, F.lit(True).alias(REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
@@ -186,13 +194,16 @@ class KeyedTable(StoredTable):
 def store(rows: DataFrame, path: PathLike, dispose: Dispose | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return what is stored."""
     table = StoredTable(rows.sparkSession, path, rows.schema, dispose=dispose)
-    table.replace(rows, schema=rows.schema.toDDL())
+    table.replace(rows)
     return table.read()
 
 
 def load(spark: SparkSession, path: PathLike) -> DataFrame:
-    """Read a table that ``store`` wrote."""
+    """The current rows of any stored table."""
     notes = Versions(spark, path).current().notes
     if "schema" not in notes:
         raise FileNotFoundError(f"no complete table at {path}")
-    return StoredTable(spark, path, notes["schema"]).read()
+    table = StoredTable(spark, path, notes["schema"])
+    if notes["key"] != table.key:
+        table = KeyedTable(spark, path, table.schema, notes["key"])
+    return table.read()

@@ -13,11 +13,11 @@ from duebell.streaming.holds import (
 )
 from duebell.streaming.loans import stream_loan_notices_once, stream_overdue_feed
 from duebell.streaming.matches import stream_recall_alerts, stream_sms_enrolment
-from duebell.streaming.runtime import Pace
+from duebell.streaming.runtime import StreamOptions
 from duebell.streaming.visits import stream_checkout_visits
 
 __all__ = [
-    "Pace",
+    "StreamOptions",
     "stream_checkout_visits",
     "stream_daily_holds_by_location",
     "stream_hold_counts",

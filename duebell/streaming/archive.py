@@ -12,33 +12,33 @@ from duebell.operators.joins import join_count
 from duebell.sources.feed_files import TEXT_OPTIONS, number_lines, with_origin
 from duebell.sources.tables import arrival_options
 from duebell.storage.location import PathLike
-from duebell.storage.stored import StoredTable
-from duebell.streaming.runtime import Pace, append_once, append_unseen, drain_batches, state_folder
+from duebell.streaming.runtime import StreamJob, StreamOptions, append_once, append_unseen
 
 FILE_SCHEMA = "file_name string, stem string, run_date date, week int"
 
 
 def take_in_archive(
-    spark: SparkSession, archive: PathLike, output: PathLike, pace: Pace = Pace()
+    spark: SparkSession,
+    archive: PathLike,
+    output: PathLike,
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Append the lines of each new feed file, without its header, to a table by stem and run date.
 
     Files without a dated feed name are not feed files and are passed over. Returns every file
     taken in so far with the number of its stored ``lines``.
     """
-    folder = state_folder(spark, output, "archive_intake")
-    files = StoredTable(spark, f"{folder}/files", FILE_SCHEMA)
-    history = StoredTable(
-        spark, f"{folder}/lines", f"{FILE_SCHEMA}, line string", ["stem", "run_date"]
-    )
+    job = StreamJob(spark, "archive_intake", output, options)
+    files = job.table("files", FILE_SCHEMA)
+    history = job.table("lines", f"{FILE_SCHEMA}, line string", ["stem", "run_date"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(batch).withColumns(_name_parts()).where("run_date IS NOT NULL")
         append_once(history, lines.where("NOT is_header"), batch_id)
         append_unseen(files, lines.where("line_no = 1"), batch_id)
 
-    reader = spark.readStream.options(**TEXT_OPTIONS, **arrival_options(pace.files_per_batch))
-    drain_batches(with_origin(reader.text(os.fspath(archive))), folder, pace, apply)
+    reader = spark.readStream.options(**TEXT_OPTIONS, **arrival_options(options.files_per_batch))
+    job.drain(with_origin(reader.text(os.fspath(archive))), apply)
     return join_count(files.read(), history.read(), "file_name", "lines")
 
 

@@ -13,17 +13,8 @@ from duebell.operators.filters import filter_present
 from duebell.plans.holds import READY_FIELDS, READY_TABLES, holds_ready
 from duebell.sources.tables import Source, open_tables
 from duebell.storage.location import PathLike
-from duebell.storage.stored import KeyedTable, StoredTable
 from duebell.streaming.narrowing import narrowed
-from duebell.streaming.runtime import (
-    Pace,
-    add_once,
-    append_once,
-    compared,
-    drain,
-    drain_batches,
-    state_folder,
-)
+from duebell.streaming.runtime import StreamJob, StreamOptions, add_once, append_once, compared
 
 NOTICE_SCHEMA = ", ".join(f"{name} string" for name in READY_FIELDS)
 DAY_AND_PLACE = ["placed_day", "pickup_location"]
@@ -36,12 +27,12 @@ def stream_ready_holds(
     source: Source,
     output: PathLike | None = None,
     run: Run = DEFAULT_RUN,
-    pace: Pace = Pace(),
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Append the pickup notices of each arriving hold to a stored table, and return that table."""
     tables = open_tables(spark, source)
-    folder = state_folder(spark, output, "ready_holds", as_of=run.as_of, zone=run.zone)
-    notices = StoredTable(spark, f"{folder}/notices", NOTICE_SCHEMA)
+    job = StreamJob(spark, "ready_holds", output, options, as_of=run.as_of, zone=run.zone)
+    notices = job.table("notices", NOTICE_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         arriving = tables.replacing(hold_request=batch)
@@ -49,7 +40,7 @@ def stream_ready_holds(
         with narrowed(arriving, set(READY_TABLES) - {"hold_request"}, holds) as nearby:
             append_once(notices, holds_ready(spark, nearby, run), batch_id)
 
-    drain_batches(tables.stream("hold_request", pace.files_per_batch), folder, pace, apply)
+    job.drain(job.arriving(tables, "hold_request"), apply)
     return notices.read()
 
 
@@ -57,15 +48,15 @@ def stream_hold_counts(
     spark: SparkSession,
     source: Source,
     output: PathLike | None = None,
-    pace: Pace = Pace(),
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Keep the number of holds per title and copy in a stored table, and return that table.
 
     The running totals are Spark's own state, one small row per record. Each batch stores the
     totals that changed, so a replay writes the same values again.
     """
-    folder = state_folder(spark, output, "hold_counts")
-    holds = open_tables(spark, source).stream("hold_request", pace.files_per_batch)
+    job = StreamJob(spark, "hold_counts", output, options)
+    holds = job.arriving(source, "hold_request")
     totals = (
         filter_present(holds, "record_id")
         .groupBy("record_id")
@@ -75,9 +66,8 @@ def stream_hold_counts(
             F.max("placed_gmt").alias("last_placed"),
         )
     )
-    table = KeyedTable(spark, f"{folder}/counts", totals.schema, ["record_id"])
-    writer = totals.writeStream.outputMode("update")
-    drain(writer.foreachBatch(lambda changed, _: table.upsert(changed)), folder, pace)
+    table = job.keyed_table("counts", totals.schema, ["record_id"])
+    job.drain(totals, lambda changed, _: table.upsert(changed), "update")
     return table.read()
 
 
@@ -86,12 +76,12 @@ def stream_daily_holds_by_location(
     source: Source,
     output: PathLike | None = None,
     run: Run = DEFAULT_RUN,
-    pace: Pace = Pace(),
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Keep holds and distinct patrons per day and pickup location; late holds correct their day."""
-    folder = state_folder(spark, output, "daily_holds_by_location", zone=run.zone)
-    daily = KeyedTable(spark, f"{folder}/daily", DAILY_SCHEMA, DAY_AND_PLACE)
-    counted = StoredTable(spark, f"{folder}/counted_patrons", COUNTED_PATRONS_SCHEMA)
+    job = StreamJob(spark, "daily_holds_by_location", output, options, zone=run.zone)
+    daily = job.keyed_table("daily", DAILY_SCHEMA, DAY_AND_PLACE)
+    counted = job.table("counted_patrons", COUNTED_PATRONS_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with compared(batch.groupBy(*DAY_AND_PLACE, "patron_id").count(), counted) as per_patron:
@@ -102,11 +92,11 @@ def stream_daily_holds_by_location(
             add_once(daily, increments, ["holds", "patrons"], batch_id)
             append_once(counted, per_patron.where(is_newcomer), batch_id)
 
-    holds = open_tables(spark, source).stream("hold_request", pace.files_per_batch)
+    holds = job.arriving(source, "hold_request")
     dated = filter_present(holds, "placed_gmt").select(
         local_date("placed_gmt", run.zone).alias("placed_day"),
         F.col("pickup_location_code").alias("pickup_location"),
         F.col("patron_record_id").alias("patron_id"),
     )
-    drain_batches(dated, folder, pace, apply)
+    job.drain(dated, apply)
     return daily.read()

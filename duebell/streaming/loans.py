@@ -21,16 +21,8 @@ from duebell.plans.loans import (
 from duebell.sources.schemas import SCHEMAS
 from duebell.sources.tables import Source, open_tables
 from duebell.storage.location import PathLike
-from duebell.storage.stored import KeyedTable, StoredTable
 from duebell.streaming.narrowing import narrowed
-from duebell.streaming.runtime import (
-    Pace,
-    add_once,
-    append_once,
-    append_unseen,
-    drain_batches,
-    state_folder,
-)
+from duebell.streaming.runtime import StreamJob, StreamOptions, add_once, append_once, append_unseen
 
 
 def stream_overdue_feed(
@@ -38,16 +30,16 @@ def stream_overdue_feed(
     source: Source,
     output: PathLike | None = None,
     run: Run = DEFAULT_RUN,
-    pace: Pace = Pace(),
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Keep one run date's overdue feed current in a stored table, and return that table.
 
     The feed's hold counts are sums over loans, so a batch only adds to the rows that it touches.
     """
     tables = open_tables(spark, source)
-    folder = state_folder(spark, output, "overdue_feed", run_date=run.day, zone=run.zone)
+    job = StreamJob(spark, "overdue_feed", output, options, run_date=run.day, zone=run.zone)
     schema = ", ".join(f"{name} {data_type}" for name, data_type in LOAN_FIELD_TYPES.items())
-    feed = KeyedTable(spark, f"{folder}/feed", schema, LOAN_KEY)
+    feed = job.keyed_table("feed", schema, LOAN_KEY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         late = filter_overdue_exact(batch, run, SCHEDULES["overdue_recent"])
@@ -56,7 +48,7 @@ def stream_overdue_feed(
             notices = overdue_recent(spark, nearby.replacing(checkout=late), run)
             add_once(feed, notices, HOLD_COUNTS, batch_id)
 
-    drain_batches(tables.stream("checkout", pace.files_per_batch), folder, pace, apply)
+    job.drain(job.arriving(tables, "checkout"), apply)
     return feed.read()
 
 
@@ -65,16 +57,16 @@ def stream_loan_notices_once(
     source: Source,
     output: PathLike | None = None,
     run: Run = DEFAULT_RUN,
-    pace: Pace = Pace(),
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Emit each overdue or renewal notice of a run date once, however often its loan arrives.
 
     Rows without a patron, copy or due time go to the table ``quarantine``. Returns all notices.
     """
-    folder = state_folder(spark, output, "loan_notices_once", run_date=run.day, zone=run.zone)
+    job = StreamJob(spark, "loan_notices_once", output, options, run_date=run.day, zone=run.zone)
     schema = "patron_id bigint, item_id bigint, due_day date, days_late int, kind string"
-    emitted = StoredTable(spark, f"{folder}/notices", schema)
-    quarantine = StoredTable(spark, f"{folder}/quarantine", SCHEMAS["checkout"])
+    emitted = job.table("notices", schema)
+    quarantine = job.table("quarantine", SCHEMAS["checkout"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         incomplete = "patron_record_id IS NULL OR item_record_id IS NULL OR due_gmt IS NULL"
@@ -86,6 +78,6 @@ def stream_loan_notices_once(
         )
         append_unseen(emitted, notices, batch_id)
 
-    checkout = open_tables(spark, source).stream("checkout", pace.files_per_batch)
-    drain_batches(checkout, folder, pace, apply)
+    checkout = job.arriving(source, "checkout")
+    job.drain(checkout, apply)
     return emitted.read()

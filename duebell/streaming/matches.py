@@ -15,7 +15,7 @@ from duebell.session import concurrently
 from duebell.sources.tables import Source, open_tables
 from duebell.storage.location import PathLike
 from duebell.storage.stored import StoredTable
-from duebell.streaming.runtime import Pace, append_unseen, drain_batches, state_folder
+from duebell.streaming.runtime import StreamJob, StreamOptions, append_unseen
 
 ALERT_SCHEMA = (
     "hold_id bigint, borrower_id bigint, due_gmt timestamp, item_id bigint, requester_id bigint, "
@@ -28,19 +28,19 @@ def stream_recall_alerts(
     spark: SparkSession,
     source: Source,
     output: PathLike | None = None,
-    pace: Pace = Pace(),
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Alert a borrower once when another patron requests their copy during the loan.
 
     Both holds and loans are streams. Returns the stored table of all alerts.
     """
     tables = open_tables(spark, source)
-    folder = state_folder(spark, output, "recall_alerts")
-    requests = tables.stream("hold_request", pace.files_per_batch)
+    job = StreamJob(spark, "recall_alerts", output, options)
+    requests = job.arriving(tables, "hold_request")
     holds = filter_hold_status(requests, [codes.WAITING]).selectExpr(
         "id AS hold_id", "record_id AS item_id", "patron_record_id AS requester_id", "placed_gmt"
     )
-    loans = tables.stream("checkout", pace.files_per_batch).selectExpr(
+    loans = job.arriving(tables, "checkout").selectExpr(
         "item_record_id AS item_id", "patron_record_id AS borrower_id", "checkout_gmt", "due_gmt"
     )
 
@@ -49,8 +49,8 @@ def stream_recall_alerts(
             "requester_id <> borrower_id AND placed_gmt BETWEEN checkout_gmt AND due_gmt"
         )
 
-    alerts = StoredTable(spark, f"{folder}/alerts", ALERT_SCHEMA)
-    match_streams({"holds": holds.dropna(), "loans": loans.dropna()}, match, alerts, folder, pace)
+    alerts = job.table("alerts", ALERT_SCHEMA)
+    match_streams(job, {"holds": holds.dropna(), "loans": loans.dropna()}, match, alerts)
     return alerts.read()
 
 
@@ -58,15 +58,15 @@ def stream_sms_enrolment(
     spark: SparkSession,
     source: Source,
     output: PathLike | None = None,
-    pace: Pace = Pace(),
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Enrol a patron's number for texts once both it and their own consent have arrived.
 
     Returns the stored roster. A later preference for calls revokes nothing.
     """
     tables = open_tables(spark, source)
-    folder = state_folder(spark, output, "sms_enrolment")
-    arriving = tables.replacing(varfield_view=tables.stream("varfield_view", pace.files_per_batch))
+    job = StreamJob(spark, "sms_enrolment", output, options)
+    arriving = tables.replacing(varfield_view=job.arriving(tables, "varfield_view"))
     own = relations.patron_fields(arriving, codes.TEXT_NUMBER_FIELD, codes.PREFERENCE_FIELD)
     fields = filter_present(own, "record_num")
     numbers = fields.select("record_num", relations.text_number().alias("phone_number")).dropna()
@@ -76,36 +76,34 @@ def stream_sms_enrolment(
         consented = lookup(numbers, consents, "record_num")
         return lookup(consented, relations.patron_cards(tables), "record_num")
 
-    roster = StoredTable(spark, f"{folder}/roster", ROSTER_SCHEMA)
-    match_streams({"numbers": numbers, "consents": consents}, match, roster, folder, pace)
+    roster = job.table("roster", ROSTER_SCHEMA)
+    match_streams(job, {"numbers": numbers, "consents": consents}, match, roster)
     return roster.read()
 
 
 def match_streams(
+    job: StreamJob,
     sides: dict[str, DataFrame],
     match: Callable[[DataFrame, DataFrame], DataFrame],
     result: StoredTable,
-    folder: str,
-    pace: Pace,
 ) -> None:
     """Append to ``result``, once each, the distinct rows of an inner join of two named streams.
 
     Each side's distinct rows are remembered in a table of its name. A batch joins only its own new
     rows with the other side's memory; old rows never meet again.
     """
-    spark = result.spark
-    memory = {name: StoredTable(spark, f"{folder}/{name}", s.schema) for name, s in sides.items()}
+    memory = {name: job.table(name, rows.schema) for name, rows in sides.items()}
     left, right = memory.values()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         def remember(name: str) -> None:
             append_unseen(memory[name], filter_present(batch, name).select(f"{name}.*"), batch_id)
 
-        concurrently(spark, remember, sides)
+        concurrently(job.spark, remember, sides)
         old_left, new_left = left.read_split()
         _, new_right = right.read_split()
         matches = match(new_left, right.read()).unionByName(match(old_left, new_right))
         append_unseen(result, matches, batch_id)
 
     first, second = [rows.select(F.struct("*").alias(name)) for name, rows in sides.items()]
-    drain_batches(first.unionByName(second, allowMissingColumns=True), folder, pace, apply)
+    job.drain(first.unionByName(second, allowMissingColumns=True), apply)

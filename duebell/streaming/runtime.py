@@ -13,53 +13,76 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from duebell.storage.location import Location, PathLike
+from duebell.sources.tables import Source, open_tables
+from duebell.storage.location import Dispose, Location, PathLike
 from duebell.storage.scratch import output_folder, temporary_table
-from duebell.storage.stored import KeyedTable, StoredTable
+from duebell.storage.stored import KeyedTable, Schema, StoredTable
 
 
 @dataclass(frozen=True)
-class Pace:
-    """How a job takes its input. By default it processes all that has arrived, and returns.
+class StreamOptions:
+    """By default a job processes all that has arrived, and returns.
 
     With an interval in ``every``, such as ``"1 minute"``, it runs until its query is stopped.
+    ``dispose`` is called with the folders that earlier calls wrote and that are no longer needed.
     """
 
     files_per_batch: int | None = None
     every: str | None = None
+    dispose: Dispose | None = None
 
 
-def drain(writer: DataStreamWriter, folder: str, pace: Pace) -> None:
-    """Run a streaming query. The next call with this folder goes on from where it ends."""
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+class StreamJob:
+    """A job's folder, with its checkpoint and its tables.
 
-
-def drain_batches(
-    stream: DataFrame, folder: str, pace: Pace, apply: Callable[[DataFrame, int], None]
-) -> None:
-    drain(stream.writeStream.foreachBatch(apply), folder, pace)
-
-
-def state_folder(spark: SparkSession, output: PathLike | None, job: str, **basis: object) -> str:
-    """The job's folder, unless it holds the state of another job or of another ``basis``.
-
-    Going on under another run date or time zone would mix rows that were selected differently.
+    The folder is tied to the job's ``name`` and ``basis``, because going on under another run date
+    or time zone would mix rows that were selected differently.
     """
-    folder = output_folder(spark, output)
-    marker = Location(spark, folder) / "job.json"
-    wanted = {"job": job, **{name: str(value) for name, value in basis.items()}}
-    if not marker.exists():
-        marker.write_json(wanted)
-    elif (found := marker.read_json()) != wanted:
-        raise ValueError(f"{folder} holds the state of {found}, not of {wanted}")
-    return folder
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        output: PathLike | None,
+        options: StreamOptions,
+        **basis: object,
+    ) -> None:
+        self.spark, self.options = spark, options
+        self.folder = Location(spark, output_folder(spark, output))
+        marker = self.folder / "job.json"
+        wanted = {"job": name, **{key: str(value) for key, value in basis.items()}}
+        if not marker.exists():
+            marker.write_json(wanted)
+        elif (found := marker.read_json()) != wanted:
+            raise ValueError(f"{self.folder.uri} holds the state of {found}, not of {wanted}")
+
+    def arriving(self, source: Source, table: str) -> DataFrame:
+        return open_tables(self.spark, source).stream(table, self.options.files_per_batch)
+
+    def table(self, name: str, schema: Schema, partition_by: Sequence[str] = ()) -> StoredTable:
+        path = (self.folder / name).uri
+        return StoredTable(self.spark, path, schema, partition_by, self.options.dispose)
+
+    def keyed_table(self, name: str, schema: Schema, key: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, (self.folder / name).uri, schema, key, self.options.dispose)
+
+    def drain(
+        self, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> None:
+        """Pass each micro-batch and its number to ``apply``, from where the last call ended."""
+        every = self.options.every
+        query = (
+            stream.writeStream.outputMode(mode)
+            .foreachBatch(apply)
+            .option("checkpointLocation", (self.folder / "checkpoint").uri)
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:

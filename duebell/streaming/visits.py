@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from duebell.operators.filters import filter_present
 from duebell.operators.skew import lookup
-from duebell.sources.tables import Source, open_tables
+from duebell.sources.tables import Source
 from duebell.storage.location import PathLike
 from duebell.storage.scratch import temporary_table
-from duebell.storage.stored import KeyedTable, StoredTable
-from duebell.streaming.runtime import Pace, append_once, drain_batches, state_folder
+from duebell.streaming.runtime import StreamJob, StreamOptions, append_once
 
 LONGEST_PAUSE_SECONDS = 30 * 60
 
@@ -36,15 +35,15 @@ def stream_checkout_visits(
     spark: SparkSession,
     source: Source,
     output: PathLike | None = None,
-    pace: Pace = Pace(),
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Keep patrons' visits in a stored table, and return it. A pause over 30 minutes ends a visit.
 
     A late loan may extend a visit or join two. Only the visits that a batch touches are rewritten.
     """
-    folder = state_folder(spark, output, "checkout_visits")
-    borrowed = StoredTable(spark, f"{folder}/borrowed", BORROWED_SCHEMA)
-    visits = KeyedTable(spark, f"{folder}/visits", VISIT_SCHEMA, VISIT)
+    job = StreamJob(spark, "checkout_visits", output, options)
+    borrowed = job.table("borrowed", BORROWED_SCHEMA)
+    visits = job.keyed_table("visits", VISIT_SCHEMA, VISIT)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         append_once(borrowed, _by_slot(batch).withColumn("batch_id", F.lit(batch_id)), batch_id)
@@ -54,8 +53,8 @@ def stream_checkout_visits(
             touched = _summarise(lookup(history, slots, SLOT))
             visits.upsert(touched, remove=_absorbed(visits.read(), slots))
 
-    checkout = open_tables(spark, source).stream("checkout", pace.files_per_batch)
-    drain_batches(filter_present(checkout, "patron_record_id", "checkout_gmt"), folder, pace, apply)
+    checkout = job.arriving(source, "checkout")
+    job.drain(filter_present(checkout, "patron_record_id", "checkout_gmt"), apply)
     return visits.read()
 
 

@@ -18,8 +18,9 @@ def rows(spark, values: str):
 
 
 def content(table) -> dict:
-    assert set(bag(table.read()).values()) <= {1}
-    return dict(bag(table.read()).keys())
+    found = bag(load(table.spark, table.versions.root.uri))
+    assert set(found.values()) <= {1}
+    return dict(found.keys())
 
 
 def test_an_unwritten_table_is_empty(spark, tmp_path):

@@ -12,15 +12,13 @@ from pyspark.errors import StreamingQueryException
 
 from duebell import Run, streaming
 from duebell.plans import feeds_sql
-from duebell.sources.schemas import SCHEMAS
-from duebell.storage.stored import StoredTable
+from duebell.storage import stored
 from duebell.storage.versions import Versions
 from duebell.streaming import narrowing, streams_sql
-from duebell.streaming.archive import FILE_SCHEMA
 from tests.datasets import messy_tables, utc, write_rows
 from tests.helpers import assert_matches_sql, bag
 
-FILE_BY_FILE = streaming.Pace(files_per_batch=1)
+FILE_BY_FILE = streaming.StreamOptions(files_per_batch=1)
 
 JOBS = {
     "stream_ready_holds": (["hold_request"], feeds_sql.HOLDS_READY_SQL),
@@ -61,7 +59,7 @@ def test_batches_restarts_and_replays_do_not_change_the_result(spark, messy, tmp
 
     for table, part in itertools.product(streamed, (2, 1)):
         arrive(source, table, tables[table][part::3])
-    assert assert_matches_sql(job(spark, source, output, pace=FILE_BY_FILE), sql, messy) > 0
+    assert assert_matches_sql(job(spark, source, output, options=FILE_BY_FILE), sql, messy) > 0
     forget_last_commit(output)
     assert_matches_sql(job(spark, source, output), sql, messy)
 
@@ -95,6 +93,18 @@ def test_a_crash_between_tables_loses_nothing(spark, sample, tmp_path, monkeypat
     assert_matches_sql(job(spark, sample, tmp_path), JOBS[name][1], sample)
 
 
+def test_matching_goes_on_across_a_compaction_of_its_memory(spark, messy, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_APPENDS", 2)
+    tables, replaced = messy_tables(), []
+    arrive(tmp_path, "patron_view", tables["patron_view"])
+    for part in range(3):
+        arrive(tmp_path, "varfield_view", tables["varfield_view"][part::3])
+        options = streaming.StreamOptions(dispose=replaced.append)
+        roster = streaming.stream_sms_enrolment(spark, tmp_path, tmp_path / "output", options)
+    assert_matches_sql(roster, streams_sql.STREAM_SMS_ENROLMENT_SQL, messy)
+    assert str(tmp_path / "output/numbers/version=1") in replaced
+
+
 def test_a_large_batch_is_joined_with_the_whole_tables(spark, messy, monkeypatch):
     monkeypatch.setattr(narrowing, "MAX_BROADCAST_IDS", 10)
     assert_matches_sql(streaming.stream_ready_holds(spark, messy), feeds_sql.HOLDS_READY_SQL, messy)
@@ -110,9 +120,9 @@ def test_a_folder_serves_one_job_and_one_run_date(spark, empty, tmp_path):
 
 def test_a_job_can_keep_running_until_it_is_stopped(spark, tmp_path):
     arrive(tmp_path, "hold_request", [(1, 1, 31, "0")])
-    output, pace = tmp_path / "output", streaming.Pace(every="100 milliseconds")
+    output, options = tmp_path / "output", streaming.StreamOptions(every="100 milliseconds")
     with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(streaming.stream_hold_counts, spark, tmp_path, output, pace)
+        job = pool.submit(streaming.stream_hold_counts, spark, tmp_path, output, options)
         while not job.done() and not (output / "checkpoint/commits/0").exists():
             time.sleep(0.05)
         arrive(tmp_path, "hold_request", [(2, 1, 31, "t")])
@@ -127,7 +137,7 @@ def test_a_job_can_keep_running_until_it_is_stopped(spark, tmp_path):
 
 def test_incomplete_loans_are_quarantined(spark, messy, tmp_path):
     streaming.stream_loan_notices_once(spark, messy, tmp_path)
-    quarantine = StoredTable(spark, tmp_path / "quarantine", SCHEMAS["checkout"]).read()
+    quarantine = stored.load(spark, tmp_path / "quarantine")
     sql = "FROM checkout WHERE patron_record_id + item_record_id IS NULL OR due_gmt IS NULL"
     assert assert_matches_sql(quarantine, sql, messy) > 0
 
@@ -161,11 +171,11 @@ def test_archive_intake_takes_each_file_once_without_its_header(spark, tmp_path)
 
     os.utime(land("renew120123.txt/part-00001-x.txt", "b\nc\n"), (1, 1))
     land("renew120123.txt/part-00000.txt", "head\na\n")
-    taken_in = streaming.take_in_archive(spark, archive, output, pace=FILE_BY_FILE)
+    taken_in = streaming.take_in_archive(spark, archive, output, options=FILE_BY_FILE)
     assert sorted(taken_in.collect()) == [
         ("holds013024.txt", "holds", date(2024, 1, 30), None, 3),
         ("overdue013024_7.txt", "overdue", date(2024, 1, 30), 7, 0),
         ("renew120123.txt", "renew", date(2023, 12, 1), None, 3),
     ]
-    lines = StoredTable(spark, output / "lines", f"{FILE_SCHEMA}, line string").read()
+    lines = stored.load(spark, output / "lines")
     assert sorted(row.line for row in lines.collect()) == ["", "a", "b", "c", "head", "é\r"]
