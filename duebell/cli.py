@@ -12,6 +12,7 @@ from datetime import date, datetime
 from pathlib import Path
 from zoneinfo import ZoneInfo
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from duebell import audits, exports, models, plans, reports, streaming
@@ -45,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         args.command(spark, args)
-    except (ExportIncomplete, SourceError, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, ExportIncomplete, OSError, SourceError, ValueError) as error:
         print(f"duebell: {error}", file=sys.stderr)
         return 2 if isinstance(error, ValueError) else 1
     finally:

@@ -19,7 +19,8 @@ LEDGER_SCHEMA = "patron_no string, item_no string, due_date string, run_dates ar
 
 class NoticeLedger:
     def __init__(self, spark: SparkSession, path: PathLike, dispose: Dispose | None = None) -> None:
-        self._table = KeyedTable(spark, path, LEDGER_SCHEMA, NOTICE_KEY, dispose)
+        # Every run updates all current notices, so its change sets are large and are folded early.
+        self._table = KeyedTable(spark, path, LEDGER_SCHEMA, NOTICE_KEY, dispose, max_change_sets=4)
 
     def merge(self, feed_rows: DataFrame, run_date: date) -> DataFrame:
         """Enter one run's notices, and return those that were not yet entered for that date.

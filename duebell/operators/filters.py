@@ -12,7 +12,7 @@ from duebell import codes
 from duebell.clock import Run, start_of_day
 from duebell.functions.dates import days_between, instant, local_date
 
-# Staff need this long to carry a copy to the hold shelf after scanning it.
+# A pickup notice waits until the copy's record has been unchanged for this long.
 SETTLING_TIME = timedelta(hours=1)
 
 
@@ -34,23 +34,25 @@ def filter_settled(records: DataFrame, run: Run, delay: timedelta = SETTLING_TIM
     return records.where(F.col("record_last_updated_gmt") < instant(run.earlier_by(delay)))
 
 
-def filter_due_days(checkout: DataFrame, days: Collection[date], zone: str) -> DataFrame:
-    """Keep loans that are due on one of the given local days.
+def filter_due_between(checkout: DataFrame, first: date, last: date, zone: str) -> DataFrame:
+    """Keep loans that are due from one local day to another, both included.
 
-    The enclosing range is stated on the stored timestamp, which lets the scan skip data.
+    The bounds are stated on the stored timestamp, not on its day, which lets the scan skip data.
     """
+    start, end = start_of_day(first, zone), start_of_day(last + timedelta(1), zone)
+    return checkout.where((F.col("due_gmt") >= instant(start)) & (F.col("due_gmt") < instant(end)))
+
+
+def filter_due_days(checkout: DataFrame, days: Collection[date], zone: str) -> DataFrame:
+    """Keep loans that are due on one of the given local days."""
     if not days:
         return checkout.where(F.lit(False))
     first, last = min(days), max(days)
-    due = F.col("due_gmt")
-    enclosed = checkout.where(
-        (due >= instant(start_of_day(first, zone)))
-        & (due < instant(start_of_day(last + timedelta(1), zone)))
-    )
+    enclosed = filter_due_between(checkout, first, last, zone)
     offsets = sorted({(last - day).days for day in days})
     if len(offsets) == (last - first).days + 1:
         return enclosed
-    return enclosed.where(days_between(last, local_date(due, zone)).isin(offsets))
+    return enclosed.where(days_between(last, local_date("due_gmt", zone)).isin(offsets))
 
 
 def filter_overdue_exact(checkout: DataFrame, run: Run, days_late: Iterable[int]) -> DataFrame:
@@ -59,7 +61,7 @@ def filter_overdue_exact(checkout: DataFrame, run: Run, days_late: Iterable[int]
 
 
 def filter_overdue_range(checkout: DataFrame, run: Run, least: int, most: int) -> DataFrame:
-    return filter_overdue_exact(checkout, run, range(least, most + 1))
+    return filter_due_between(checkout, run.days_ago(most), run.days_ago(least), run.zone)
 
 
 def filter_due_in(checkout: DataFrame, run: Run, days_ahead: Iterable[int]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# In microseconds, later than any timestamp
 NEVER = 2**63 - 1
 
 

@@ -92,10 +92,10 @@ class StoredTable:
         layout = {"schema": self.schema.toDDL(), "key": self.key}
         with self.versions.draft() as version:
             rows.write.mode("append").partitionBy(self.partition_by).parquet(version.uri)
-            self.versions.commit(version, [*kept, *self._written_folders(version)], layout | notes)
+            self.versions.commit(version, self._folders_with(version, kept), layout | notes)
 
-    def _written_folders(self, version: Location) -> list[str]:
-        return [version.name]
+    def _folders_with(self, version: Location, kept: Sequence[str]) -> list[str]:
+        return [*kept, version.name]
 
     def _scan(self, folders: Sequence[str], *extra: StructField) -> DataFrame:
         root = self.versions.root
@@ -114,30 +114,34 @@ class StoredTable:
 class PartitionedTable(StoredTable):
     """A table whose partitions are replaced and dropped one by one, leaving the others untouched.
 
-    A partition is named by its values as they appear in folder names.
+    Every write replaces the partitions that it has rows for. A partition is named by its values as
+    they appear in folder names.
     """
 
     def partitions(self) -> list[Partition]:
         return sorted({self._partition(folder) for folder in self.versions.current().folders})
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Put ``rows`` in place of these partitions, even of those for which there are no rows."""
-        self._write(rows.to(self.schema), self._folders_except(partitions), {})
+        """Replace the partitions that ``rows`` fall into, and clear the rest of ``partitions``."""
+        kept = self._without(self.versions.current().folders, partitions)
+        self._write(rows.to(self.schema), kept, {})
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         if partitions:
+            kept = self._without(self.versions.current().folders, partitions)
             with self.versions.draft() as version:
-                self.versions.commit(version, self._folders_except(partitions), {})
+                self.versions.commit(version, kept, {})
 
-    def _folders_except(self, partitions: Collection[Partition]) -> list[str]:
-        gone = set(partitions)
-        return [f for f in self.versions.current().folders if self._partition(f) not in gone]
-
-    def _written_folders(self, version: Location) -> list[str]:
-        folders = [version]
+    def _folders_with(self, version: Location, kept: Sequence[str]) -> list[str]:
+        leaves = [version]
         for name in self.partition_by:
-            folders = [c for f in folders for c in f.children() if c.name.startswith(f"{name}=")]
-        return [folder.uri.removeprefix(f"{self.versions.root.uri}/") for folder in folders]
+            leaves = [c for f in leaves for c in f.children() if c.name.startswith(f"{name}=")]
+        written = [leaf.uri.removeprefix(f"{self.versions.root.uri}/") for leaf in leaves]
+        return self._without(kept, [self._partition(folder) for folder in written]) + written
+
+    def _without(self, folders: Sequence[str], partitions: Collection[Partition]) -> list[str]:
+        gone = set(partitions)
+        return [folder for folder in folders if self._partition(folder) not in gone]
 
     @staticmethod
     def _partition(folder: str) -> Partition:
@@ -148,7 +152,7 @@ class KeyedTable(StoredTable):
     """A table with one row per key, where nulls in a key are equal.
 
     An upsert writes only the changed rows. Reads lay the change sets over the last full copy,
-    and once there are more than ``MAX_CHANGE_SETS`` of them a new full copy is made.
+    and once there are more than ``max_change_sets`` of them a new full copy is made.
     """
 
     def __init__(
@@ -158,9 +162,11 @@ class KeyedTable(StoredTable):
         schema: Schema,
         key: Sequence[str],
         dispose: Dispose | None = None,
+        max_change_sets: int = MAX_CHANGE_SETS,
     ) -> None:
         super().__init__(spark, path, schema, dispose=dispose)
         self.key = list(key)
+        self.max_change_sets = max_change_sets
 
     def read(self) -> DataFrame:
         folders = self.versions.current().folders
@@ -178,7 +184,7 @@ class KeyedTable(StoredTable):
             changes = changes.unionByName(removals, allowMissingColumns=True)
         folders = self.versions.current().folders
         self._write(changes, folders, notes)
-        if len(folders) > MAX_CHANGE_SETS:
+        if len(folders) > self.max_change_sets:
             self.compact()
 
     def _newest(self, folders: Sequence[str]) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 
 from duebell.storage.location import Dispose, Janitor, Location, PathLike
 
-VERSION = "version"
+# Specific enough that no folder of another table is ever taken for an unfinished version
+VERSION = "duebell_version"
 MARKER = "_COMPLETE"
 
 

@@ -64,5 +64,6 @@ def test_wrong_requests_and_unreachable_sources_have_their_own_status(duebell, w
     settings = tmp_path / "database.toml"
     settings.write_text('url = "jdbc:nothing:circulation"\n[change_log]\n')
     assert duebell("extract", settings, "--output", tmp_path)[0] == 1
+    assert duebell("query", "sms_patrons", "--source", tmp_path / "nowhere")[0] == 1
     clash = ("export", "daily", "holds_on_shelf", "--source", worked, "--output", tmp_path)
     assert duebell(*clash)[0] == 2

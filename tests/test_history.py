@@ -36,7 +36,7 @@ def test_a_rerun_replaces_only_its_own_run_even_without_rows(spark, worked, empt
     voice_line = ("voice_patrons", DEFAULT_RUN.day, "voice013124.txt", "555-0112|2200")
     assert voice_line in bag(history.read())
     assert before < data_files(tmp_path)
-    assert [path.removeprefix(f"{tmp_path}/version=1/") for path in replaced] == [
+    assert [path.removeprefix(f"{tmp_path}/duebell_version=1/") for path in replaced] == [
         "feed=overdue_recent/run_date=2024-01-31",
         "feed=voice_patrons/run_date=2024-01-30",
     ]

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from duebell.storage import scratch, stored
+from duebell.storage import scratch
 from duebell.storage.location import Janitor, Location
 from duebell.storage.stored import KeyedTable, StoredTable, load, store
 from tests.helpers import bag, names_in
@@ -40,16 +40,15 @@ def test_a_failed_write_leaves_rows_and_notes_as_they_were(spark, tmp_path):
     assert (content(table), table.notes["step"]) == ({1: "b"}, 2)
 
 
-def test_upserts_and_removals_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_CHANGE_SETS", 2)
-    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
+def test_upserts_and_removals_survive_compaction(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"], max_change_sets=2)
     table.upsert(rows(spark, "(1, 'a'), (2, 'a'), (3, 'a'), (NULL, 'a')"))
     table.upsert(rows(spark, "(NULL, 'b')"), remove=rows(spark, "(2, ''), (3, '')"))
     table.upsert(rows(spark, "(1, NULL), (3, 'back')"))
     assert content(table) == {1: None, 3: "back", None: "b"}
     table.upsert(rows(spark, "(4, 'c')"))
     assert content(table) == {1: None, 3: "back", 4: "c", None: "b"}
-    assert names_in(tmp_path) == ["version=5"]
+    assert names_in(tmp_path) == ["duebell_version=5"]
 
 
 def test_replacing_a_table_hands_the_earlier_version_to_the_caller(spark, tmp_path):
@@ -57,8 +56,18 @@ def test_replacing_a_table_hands_the_earlier_version_to_the_caller(spark, tmp_pa
     handed_over = []
     store(rows(spark, "(2, 'b')"), tmp_path, handed_over.append)
     assert load(spark, tmp_path).collect() == [(2, "b")]
-    assert handed_over == [str(tmp_path / "version=1")]
-    assert names_in(tmp_path) == ["version=1", "version=2"]
+    assert handed_over == [str(tmp_path / "duebell_version=1")]
+    assert names_in(tmp_path) == ["duebell_version=1", "duebell_version=2"]
+
+
+def test_what_a_killed_writer_left_is_never_read_and_is_handed_over(spark, tmp_path):
+    store(rows(spark, "(1, 'a')"), tmp_path)
+    unfinished, handed_over = str(tmp_path / "duebell_version=2"), []
+    rows(spark, "(2, 'b')").write.parquet(unfinished)
+    assert load(spark, tmp_path).collect() == [(1, "a")]
+    StoredTable(spark, tmp_path, SCHEMA, dispose=handed_over.append).append(rows(spark, "(3, 'c')"))
+    assert sorted(load(spark, tmp_path).collect()) == [(1, "a"), (3, "c")]
+    assert handed_over == [unfinished]
 
 
 def test_janitor_deletes_only_inside_folders_that_it_created(spark, tmp_path):

@@ -102,7 +102,7 @@ def test_matching_goes_on_across_a_compaction_of_its_memory(spark, messy, tmp_pa
         options = streaming.StreamOptions(dispose=replaced.append)
         roster = streaming.stream_sms_enrolment(spark, tmp_path, tmp_path / "output", options)
     assert_matches_sql(roster, streams_sql.STREAM_SMS_ENROLMENT_SQL, messy)
-    assert str(tmp_path / "output/numbers/version=1") in replaced
+    assert str(tmp_path / "output/numbers/duebell_version=1") in replaced
 
 
 def test_a_large_batch_is_joined_with_the_whole_tables(spark, messy, monkeypatch):
