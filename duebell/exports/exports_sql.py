@@ -3,6 +3,7 @@
 from duebell.audits.audits_sql import BREAKS_LINE
 from duebell.plans import feeds_sql as feeds
 
+# The header lines of the feed files
 SHELF_HEADER = "title|last_update|item_no|patron_no|pickup_location"
 READY_HEADER = f"{SHELF_HEADER}|item_barcode"
 LOAN_HEADER = "|".join(name.strip() for name in feeds.LOAN_COLUMNS.split(","))

@@ -64,7 +64,7 @@ def rank_within(
 
 
 def first_within(
-    rows: DataFrame, group: str, order: Sequence[Column], limit: int, rank: str
+    rows: DataFrame, group: str | list[str], order: Sequence[Column], limit: int, rank: str
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1.
 

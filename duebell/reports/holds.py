@@ -13,6 +13,7 @@ from duebell.operators import joins, relations
 from duebell.operators.aggregates import display_titles
 from duebell.operators.allocation import allocate
 from duebell.operators.filters import filter_present
+from duebell.operators.overlaps import crowded, union_sizes
 from duebell.operators.skew import first_within, lookup, rank_within
 from duebell.operators.sorts import queue_order
 from duebell.sources.tables import Source, Tables, open_tables
@@ -98,11 +99,11 @@ def top_titles_by_location(spark: SparkSession, source: Source, places: int = 10
     links = relations.distinct_links(tables, codes.PRIMARY_BIB).toDF("bib_id", "record_id")
     asks_for = bibs.unionByName(links.join(bibs.select("record_id"), "record_id", "left_anti"))
     holds = filter_present(relations.holds(tables), "patron_id", "pickup_location")
-    demand = (
-        lookup(holds, asks_for, "record_id")
-        .groupBy("pickup_location", "bib_id")
-        .agg(F.count_distinct("patron_id").alias("patrons"))
-    )
+    if crowded(relations.links(tables, codes.PRIMARY_BIB), "item_id").isEmpty():
+        asked = lookup(holds, asks_for, "record_id").groupBy("pickup_location", "bib_id")
+        demand = asked.agg(F.count_distinct("patron_id").alias("patrons"))
+    else:
+        demand = union_sizes(holds, asks_for, ["pickup_location"], "patron_id", "patrons")
     order = [F.desc("patrons"), F.asc("bib_id")]
     top = first_within(demand, "pickup_location", order, places, "place")
     return _with_title(top, tables).select("pickup_location", "place", "bib_id", "title", "patrons")

@@ -12,16 +12,19 @@ from duebell.functions.values import first_that_applies, or_zero, round_money
 from duebell.operators import relations
 from duebell.operators.filters import filter_overdue, filter_overdue_exact, filter_present
 from duebell.operators.joins import join_patron
+from duebell.operators.overlaps import crowded
 from duebell.operators.skew import first_within, lookup
 from duebell.operators.sorts import queue_turn
 from duebell.plans.loans import LAST_NOTICE_DAYS, SCHEDULES
 from duebell.sources.tables import Source, Tables, open_tables
+from duebell.storage.scratch import materialize
 
 # Each band of overdue loans with the most days late that it holds
 AGE_BANDS = {"1-7": 7, "8-30": 30, "31-49": 49}
 OLDEST_BAND = "50+"
 
 LOAN = ["patron_id", "item_id", "due_day"]
+RECORD = ["record_id", "pooled"]
 
 
 def renewal_eligibility(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -32,20 +35,16 @@ def renewal_eligibility(spark: SparkSession, source: Source, run: Run = DEFAULT_
     """
     tables = open_tables(spark, source)
     checkout = filter_overdue_exact(tables["checkout"], run, SCHEDULES["renewals_upcoming"])
-    own = (
-        relations.holds(tables)
-        .groupBy("record_id", "patron_id")
-        .agg(
-            F.count("*").alias("own"),
-            F.count_if(F.col("status") == codes.WAITING).alias("own_waiting"),
-        )
+    loans = relations.distinct_loans(checkout, run.zone)
+    rows, holds = _by_record(loans, relations.holds(tables), tables)
+    own = holds.groupBy(*RECORD, "patron_id").agg(
+        F.count("*").alias("own"), F.count_if(F.col("status") == codes.WAITING).alias("own_waiting")
     )
-    totals = own.groupBy("record_id").agg(
+    totals = own.groupBy(RECORD).agg(
         F.sum("own").alias("all"), F.sum("own_waiting").alias("all_waiting")
     )
-    rows = _holdable_records(relations.distinct_loans(checkout, run.zone), tables)
-    rows = lookup(rows, totals, "record_id", "left")
-    rows = lookup(rows, own, ["record_id", "patron_id"], "left")
+    rows = lookup(rows, totals, RECORD, "left")
+    rows = lookup(rows, own, [*RECORD, "patron_id"], "left")
 
     on_item = F.when(F.col("is_item"), F.col("all_waiting") - or_zero("own_waiting"))
     on_bib = F.when(~F.col("is_item"), F.col("all") - or_zero("own"))
@@ -63,24 +62,22 @@ def overdue_recall_list(spark: SparkSession, source: Source, run: Run = DEFAULT_
     borrower, it is the second's turn.
     """
     tables = open_tables(spark, source)
-    waiting = (
-        filter_present(relations.waiting_holds(tables), "record_id", "patron_id")
-        .groupBy("record_id", "patron_id")
-        .agg(F.count("*").alias("own"), F.min(queue_turn()).alias("turn"))
+    loans = relations.distinct_loans(filter_overdue(tables["checkout"], run), run.zone)
+    known = filter_present(relations.waiting_holds(tables), "record_id", "patron_id")
+    rows, holds = _by_record(loans, known, tables, links_to_self=False)
+    waiting = holds.groupBy(*RECORD, "patron_id").agg(
+        F.count("*").alias("own"), F.min(queue_turn()).alias("turn")
     )
     claim = F.struct("turn", "patron_id")
     leaders = (
-        first_within(waiting, "record_id", [F.col("turn")], 2, "place")
-        .groupBy("record_id")
+        first_within(waiting, RECORD, [F.col("turn")], 2, "place")
+        .groupBy(RECORD)
         .agg(F.min(claim).alias("first"), F.max(claim).alias("second"))
     )
-    queues = waiting.groupBy("record_id").agg(F.sum("own").alias("all")).join(leaders, "record_id")
+    queues = waiting.groupBy(RECORD).agg(F.sum("own").alias("all")).join(leaders, RECORD)
 
-    loans = relations.distinct_loans(filter_overdue(tables["checkout"], run), run.zone)
-    # A copy that is linked to itself must not have its holds counted twice.
-    rows = _holdable_records(loans, tables).where("is_item OR record_id <> item_id")
-    rows = lookup(rows, queues, "record_id")
-    rows = lookup(rows, waiting.drop("turn"), ["record_id", "patron_id"], "left")
+    rows = lookup(rows, queues, RECORD)
+    rows = lookup(rows, waiting.drop("turn"), [*RECORD, "patron_id"], "left")
     next_claim = F.expr("IF(first.patron_id <> patron_id, first, second)")
     return (
         rows.withColumn("others", F.col("all") - or_zero("own"))
@@ -143,9 +140,26 @@ def loans_past_last_notice(
     return join_patron(per_patron, tables).select(*per_patron.columns, balance)
 
 
-def _holdable_records(loans: DataFrame, tables: Tables) -> DataFrame:
-    """A row for each ``record_id`` on which a hold can ask for a loan: its copy and its titles."""
-    titles = lookup(loans, relations.distinct_links(tables), "item_id")
-    return loans.selectExpr(*LOAN, "item_id AS record_id", "true AS is_item").union(
-        titles.selectExpr(*LOAN, "bib_id", "false")
-    )
+def _by_record(
+    loans: DataFrame, holds: DataFrame, tables: Tables, links_to_self: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Each loan under its copy (``is_item``) and under its titles; and the holds, by ``RECORD``.
+
+    The titles of a copy with both many loans and many titles become one ``pooled`` record that has
+    all their holds. Without ``links_to_self``, a copy never counts as a title of its own.
+    """
+    links = relations.distinct_links(tables).withColumnRenamed("bib_id", "record_id")
+    if not links_to_self:
+        links = links.where("record_id <> item_id")
+    titles, holds = [rows.withColumn("pooled", F.lit(False)) for rows in (links, holds)]
+
+    if not crowded(loans, "item_id").isEmpty():
+        pools = materialize(crowded(loans, "item_id").join(crowded(links, "item_id"), "item_id"))
+        as_pool = {"record_id": F.col("item_id"), "pooled": F.lit(True)}
+        pooled_holds = lookup(holds, lookup(links, pools, "item_id"), "record_id")
+        holds = holds.unionByName(pooled_holds.withColumns(as_pool).drop("item_id"))
+        titles = titles.join(pools, "item_id", "left_anti").unionByName(pools.withColumns(as_pool))
+
+    under_copy = loans.selectExpr("*", "item_id AS record_id", "false AS pooled", "true AS is_item")
+    under_titles = lookup(loans, titles, "item_id").withColumn("is_item", F.lit(False))
+    return under_copy.unionByName(under_titles), holds
