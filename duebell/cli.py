@@ -155,7 +155,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("database", type=Path, help="TOML file with the connection settings")
     add(intake, "--source", "--output")
     sub = add(query, "--source", "--save", *clock)
-    sub.add_argument("name", choices=QUERIES, metavar="NAME", help="%(choices)s")
+    sub.add_argument("name", choices=QUERIES, metavar="NAME", help="one of those listed below")
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{n}\n    {f.__doc__.splitlines()[0]}" for n, f in QUERIES.items())
     sub.add_argument("--output", help="where a job that keeps tables or stream state stores them")
     sub = add(sql, "--source", "--save", *clock)
     sub.add_argument("file", type=Path)

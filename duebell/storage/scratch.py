@@ -17,7 +17,7 @@ from duebell.storage.location import Janitor, Location, PathLike
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _janitor = Janitor()
-_roots: dict[str, Location] = {}
+_roots: dict[tuple[str, str], Location] = {}
 _roots_lock = threading.Lock()
 
 
@@ -35,12 +35,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's working space."""
-    application = spark.sparkContext.applicationId
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
     with _roots_lock:
-        if application not in _roots:
-            root = Location(spark, shared_folder(spark)) / f"duebell-{uuid.uuid4().hex}"
-            _roots[application] = _janitor.create(root)
-        return (_roots[application] / f"{label}-{uuid.uuid4().hex}").uri
+        if key not in _roots:
+            _roots[key] = _janitor.create(Location(spark, shared) / f"duebell-{uuid.uuid4().hex}")
+        return (_roots[key] / f"{label}-{uuid.uuid4().hex}").uri
 
 
 def output_folder(spark: SparkSession, output: PathLike | None) -> str:
@@ -51,9 +51,8 @@ def output_folder(spark: SparkSession, output: PathLike | None) -> str:
 def clear_scratch(spark: SparkSession) -> None:
     """Free this application's working space. Results that still read from it become unusable."""
     with _roots_lock:
-        root = _roots.pop(spark.sparkContext.applicationId, None)
-        if root:
-            _janitor.release(root)
+        for key in [key for key in _roots if key[0] == spark.sparkContext.applicationId]:
+            _janitor.release(_roots.pop(key))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
