@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from duebell.operators.skew import lookup
 from duebell.session import concurrently
 from duebell.sources.tables import Source, open_tables
 from duebell.storage.location import PathLike
-from duebell.storage.stored import StoredTable
+from duebell.storage.scratch import temporary_table
 from duebell.streaming.runtime import StreamJob, StreamOptions, append_unseen
 
 ALERT_SCHEMA = (
@@ -50,7 +51,8 @@ def stream_recall_alerts(
         )
 
     alerts = job.table("alerts", ALERT_SCHEMA)
-    match_streams(job, {"holds": holds.dropna(), "loans": loans.dropna()}, match, alerts)
+    sides = {"holds": holds.dropna(), "loans": loans.dropna()}
+    match_streams(job, sides, match, partial(append_unseen, alerts))
     return alerts.read()
 
 
@@ -71,13 +73,16 @@ def stream_sms_enrolment(
     fields = filter_present(own, "record_num")
     numbers = fields.select("record_num", relations.text_number().alias("phone_number")).dropna()
     consents = fields.where(relations.chooses(codes.PREFERS_TEXT)).select("record_num")
+    roster = job.table("roster", ROSTER_SCHEMA)
 
-    def match(numbers: DataFrame, consents: DataFrame) -> DataFrame:
-        consented = lookup(numbers, consents, "record_num")
-        return lookup(consented, relations.patron_cards(tables), "record_num")
+    def enrol(consented: DataFrame, batch_id: int) -> None:
+        # Once Spark knows how few these rows are, it does not shuffle the cards to meet them.
+        with temporary_table(consented) as measured:
+            enrolled = lookup(measured, relations.patron_cards(tables), "record_num")
+            append_unseen(roster, enrolled, batch_id)
 
-    roster = job.table("roster", ROSTER_SCHEMA)
-    match_streams(job, {"numbers": numbers, "consents": consents}, match, roster)
+    sides = {"numbers": numbers, "consents": consents}
+    match_streams(job, sides, partial(lookup, on="record_num"), enrol)
     return roster.read()
 
 
@@ -85,9 +90,9 @@ def match_streams(
     job: StreamJob,
     sides: dict[str, DataFrame],
     match: Callable[[DataFrame, DataFrame], DataFrame],
-    result: StoredTable,
+    emit: Callable[[DataFrame, int], None],
 ) -> None:
-    """Append to ``result``, once each, the distinct rows of an inner join of two named streams.
+    """Join two named streams, and pass each batch's new matches and its number to ``emit``.
 
     Each side's distinct rows are remembered in a table of its name. A batch joins only its own new
     rows with the other side's memory; old rows never meet again.
@@ -103,7 +108,7 @@ def match_streams(
         old_left, new_left = left.read_split()
         _, new_right = right.read_split()
         matches = match(new_left, right.read()).unionByName(match(old_left, new_right))
-        append_unseen(result, matches, batch_id)
+        emit(matches, batch_id)
 
     first, second = [rows.select(F.struct("*").alias(name)) for name, rows in sides.items()]
     job.drain(first.unionByName(second, allowMissingColumns=True), apply)
