@@ -23,7 +23,7 @@ STREAM_CHECKOUT_VISITS_SQL = f"""
                checkout_gmt - previous > INTERVAL 30 MINUTE AS after_pause
         FROM {LOANS} WHERE patron_id IS NOT NULL AND checkout_gmt IS NOT NULL),
     numbered AS (
-        SELECT *, count(*) FILTER (after_pause)
+        SELECT *, sum(if(after_pause, 1, 0))
                   OVER (PARTITION BY patron_id ORDER BY checkout_gmt) AS visit
         FROM paused)
     SELECT patron_id, min(checkout_gmt) AS first_checkout, max(checkout_gmt) AS last_checkout,
