@@ -1,4 +1,4 @@
-"""The declared columns of the twelve source tables.
+"""The declared columns of the twelve source tables, and of the log of changes to them.
 
 Only columns named ``id`` are unique and never null. Any other value may be null, any row of the
 other tables may repeat, and any id that a row points to may be missing.
@@ -68,6 +68,34 @@ SCHEMAS = {
     ),
 }
 
+# The log of changes to single rows. It holds each row's new values, or for a deletion only its key.
+CHANGE_LOG = "row_change"
+ALL_SCHEMAS = SCHEMAS | {
+    CHANGE_LOG: _columns(
+        id=BIGINT,
+        commit_no=BIGINT,
+        committed_gmt=TIMESTAMP,
+        table_name=STRING,
+        operation=STRING,
+        record_id=BIGINT,
+        hold_id=BIGINT,
+        item_record_id=BIGINT,
+        patron_record_id=BIGINT,
+        due_gmt=TIMESTAMP,
+        loanrule_code_num=INT,
+        renewal_count=INT,
+        checkout_gmt=TIMESTAMP,
+        status=STRING,
+        pickup_location_code=STRING,
+        placed_gmt=TIMESTAMP,
+        item_status_code=STRING,
+        owed_amt=DecimalType(30, 6),
+        record_type_code=STRING,
+        record_num=BIGINT,
+        record_last_updated_gmt=TIMESTAMP,
+    )
+}
+
 
 def check_schema(
     table: str, found: StructType, fits: Callable[[DataType, DataType], bool] = eq
@@ -78,7 +106,7 @@ def check_schema(
     """
     types = {field.name.lower(): field.dataType for field in found}
     problems = []
-    for field in SCHEMAS[table]:
+    for field in ALL_SCHEMAS[table]:
         if field.name not in types:
             problems.append(f"{field.name} is missing")
         elif not fits(types[field.name], field.dataType):

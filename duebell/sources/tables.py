@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from contextlib import suppress
+from datetime import datetime
+from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from duebell.errors import SourceUnreachable
-from duebell.sources.schemas import SCHEMAS, check_schema
+from duebell.sources.schemas import ALL_SCHEMAS, check_schema
 from duebell.storage.location import Location, PathLike
 
 
 class Tables:
-    """The tables in a folder, each at ``<name>.parquet`` and opened on first use.
+    """The tables in a folder, each at ``<name>.parquet`` and checked and opened on first use.
 
     ``overrides`` gives single tables another path, or a DataFrame to use in their place.
     """
@@ -28,15 +32,17 @@ class Tables:
         self.spark = spark
         self.folder = os.fspath(folder).rstrip("/")
         self._overrides = dict(overrides or {})
-        self._opened = {
-            name: table for name, table in self._overrides.items() if isinstance(table, DataFrame)
-        }
-        if unknown := sorted(set(self._overrides) - set(SCHEMAS)):
+        self._opened: dict[str, DataFrame] = {}
+        if unknown := sorted(set(self._overrides) - set(ALL_SCHEMAS)):
             raise ValueError(f"unknown tables: {', '.join(unknown)}")
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            self.check(name)
+            table = self._overrides.get(name)
+            if not isinstance(table, DataFrame):
+                table = self.spark.read.schema(ALL_SCHEMAS[name]).parquet(self.path(name))
+            self._opened[name] = table
         return self._opened[name]
 
     def path(self, name: str) -> str:
@@ -46,14 +52,17 @@ class Tables:
         """Where every table lies, or ``None`` if a DataFrame stands in for one."""
         if any(isinstance(table, DataFrame) for table in self._overrides.values()):
             return None
-        return {name: self.path(name) for name in SCHEMAS}
+        return {name: self.path(name) for name in ALL_SCHEMAS}
 
     def replacing(self, **overrides: PathLike | DataFrame) -> Tables:
         return Tables(self.spark, self.folder, {**self._overrides, **overrides})
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that arrive in it, however old they are."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # A table in which no file has arrived yet has nothing to check.
+        with suppress(SourceUnreachable):
+            self.check(name)
+        reader = self.spark.readStream.schema(ALL_SCHEMAS[name])
         # As a pattern, the path may be a single file as well as a folder.
         parent, slash, leaf = self.path(name).rstrip("/").rpartition("/")
         return reader.options(**arrival_options(files_per_batch)).parquet(
@@ -67,12 +76,21 @@ class Tables:
     def check(self, name: str) -> None:
         """Compare a table with its declared schema. Unchecked, a missing column reads as nulls."""
         table = self._overrides.get(name)
+        if isinstance(table, DataFrame):
+            return check_schema(name, table.schema)
+        location = Location(self.spark, self.path(name))
+        modified = location.modified() if location.exists() else None
         try:
-            if not isinstance(table, DataFrame):
-                table = self.spark.read.parquet(self.path(name))
+            found = _stored_schema(self.spark, location.uri, modified)
         except AnalysisException as error:
-            raise SourceUnreachable(f"cannot read {name} at {self.path(name)}") from error
-        check_schema(name, table.schema)
+            raise SourceUnreachable(f"cannot read {name} at {location.uri}") from error
+        check_schema(name, found)
+
+
+@lru_cache(maxsize=256)
+def _stored_schema(spark: SparkSession, path: str, modified: datetime | None) -> StructType:
+    """Finding this out takes a Spark job, so it is remembered until the path is modified."""
+    return spark.read.parquet(path).schema
 
 
 Source = PathLike | Tables

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from duebell.sources.schemas import SCHEMAS
+from duebell.sources.schemas import ALL_SCHEMAS
 
 
 def utc(text: str) -> datetime:
@@ -21,14 +21,14 @@ def utc(text: str) -> datetime:
 
 def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
     """Write rows in declared column order. Columns left off at the end are null."""
-    schema = to_arrow_schema(SCHEMAS[table])
+    schema = to_arrow_schema(ALL_SCHEMAS[table])
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
 
 
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write a source folder in which every table that is not given is empty."""
-    for name in SCHEMAS:
+    for name in ALL_SCHEMAS:
         write_rows(folder / f"{name}.parquet", name, tables.pop(name, []))
     assert not tables, f"unknown tables {list(tables)}"
     return str(folder)
@@ -153,6 +153,19 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
         content = pick(PHONES if code == "o" else [*"tTpP", "text", "t "])
         return pick("pppib"), rng.randint(1, 24), code, content
 
+    def change(number: int) -> tuple:
+        _, item, *lending = loan()
+        values = {
+            "checkout": (None, None, item, points_to(patrons), *lending),
+            "hold_request": (pick(bibs), pick([1, 2, 999]), None, pick(patrons), *[None] * 4, "0"),
+            "item_record": (pick(items[:4]), *[None] * 10, pick("!-")),
+            "patron_record": (pick(patrons[:4]), *[None] * 11, pick(BALANCES)),
+            "record_metadata": (pick(bibs[:4]), *[None] * 12, *metadata(201)),
+            "patron_login": (pick(patrons),),
+        }
+        table, operation = pick(list(values)), pick(["insert", "update", "delete", "DELETE"])
+        return number // 3, noon, table, operation, *values[table]
+
     # One patron who is enrolled for texts only by other records, which chance seldom produces
     bystander = [("p", 77, "o"), ("p", 77, "e", "P"), (None, 77, "e", "t"), ("i", 77, "e", "T")]
     return {
@@ -170,4 +183,5 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "subfield": bag(150, catalogue_entry),
         "varfield": bag(150, attribute),
         "varfield_view": bag(130, viewed_attribute) + bystander,
+        "row_change": keyed([*range(1, 200)], change),
     }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -9,16 +10,24 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from duebell.sources.schemas import SCHEMAS
+from duebell.sources.schemas import ALL_SCHEMAS
+
+
+def sample_source(name: str) -> str:
+    """One of the sample sources. Without ``TEST_DATA_DIR`` the test that asks is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample sources")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 def duck(sql: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL over a source folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in ALL_SCHEMAS:
             path = Path(folder) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files), hive_partitioning=False).create_view(name)
@@ -63,6 +72,20 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffle_sizes(rows: DataFrame) -> list[int]:
+    """Run a query and return the number of rows that each of its shuffles wrote."""
+    rows.collect()
+    sizes, pending = {}, [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            sizes[node.id()] = node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(at) for at in range(node.children().size())]
+    return list(sizes.values())
+
+
 def file_text(path: Path) -> str:
     """The content of a feed file, whether it is plain or in pieces."""
     pieces = sorted(path.glob("part-*")) if path.is_dir() else [path]
