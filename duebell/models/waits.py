@@ -1,13 +1,16 @@
 """How long each waiting hold will take to reach the pickup shelf, to quote in notices.
 
-Filled holds are not kept, so there are no past waits to learn from. The forecast instead follows
-the queue: copies serve holds in the order in which they come back, and then again after each
-further loan. Only the length of a loan is estimated from the data.
+The forecast follows the queue: copies serve holds in the order in which they come back, and then
+again after each further loan. Only the length of a loan is estimated from the data.
+
+No queue is played through. Time is cut into laps as long as a loan, and a copy that is back serves
+one hold in every lap. So between the laps in which further copies join, a queue moves at a fixed
+pace, and each hold's day follows from its position by arithmetic.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebell import codes
@@ -15,7 +18,7 @@ from duebell.clock import DEFAULT_RUN, Run
 from duebell.functions.dates import days_between, local_date
 from duebell.functions.values import or_zero
 from duebell.operators import relations
-from duebell.operators.skew import lookup, rank_within
+from duebell.operators.skew import lookup
 from duebell.plans.loans import LAST_NOTICE_DAYS
 from duebell.reports.holds import hold_queue_positions
 from duebell.session import concurrently
@@ -39,25 +42,28 @@ def hold_wait_forecast(
     """
     tables = open_tables(spark, source)
     loan_days = typical_loan_days(tables, run)
-    queue, supply = concurrently(
+    queue, phases = concurrently(
         spark,
         lambda build: build(),
         [
             lambda: hold_queue_positions(spark, tables),
-            lambda: _supply(tables, run, loan_days, overdue_return_days),
+            lambda: _phases(_supply(tables, run, loan_days, overdue_return_days), loan_days),
         ],
     )
-    sizes = supply.where("turn = 1").select("record_id", "copies")
-    turns = lookup(queue, sizes, "record_id", "left").selectExpr(
-        "*", "(queue_position - 1) % copies + 1 AS turn", "(queue_position - 1) div copies AS laps"
-    )
-    wait_days = F.col("free_in") + F.col("laps") * loan_days + transit_days
-    return lookup(turns, supply.drop("copies"), ["record_id", "turn"], "left").select(
-        "hold_id",
-        "record_id",
-        "queue_position",
-        or_zero("copies").alias("copies"),
-        wait_days.alias("wait_days"),
+    ahead = F.col("queue_position") - 1 - F.col("served_before")
+    in_phase = (ahead >= 0) & F.coalesce(ahead < F.col("serves"), F.lit(True))
+    lap = F.col("first_lap") + F.call_function("div", ahead, "per_lap")
+    day = F.filter("days", lambda day: day["served"] > ahead % F.col("per_lap"))[0]["day"]
+    return (
+        lookup(queue, phases, "record_id", "left")
+        .where(F.col("copies").isNull() | in_phase)
+        .select(
+            "hold_id",
+            "record_id",
+            "queue_position",
+            or_zero("copies").alias("copies"),
+            (lap * loan_days + day + transit_days).alias("wait_days"),
+        )
     )
 
 
@@ -71,7 +77,7 @@ def typical_loan_days(tables: Tables, run: Run) -> int:
 
 
 def _supply(tables: Tables, run: Run, loan_days: int, overdue_return_days: int) -> DataFrame:
-    """For each ``record_id``, its ``copies`` with their ``turn`` and the days until free."""
+    """For each ``record_id``, the ``count`` of its copies that are free in ``free_in`` days."""
     loans = relations.loans(tables["checkout"], run.zone)
     lent = loans.groupBy("item_id").agg(
         F.coalesce(days_between(run.day, F.max("due_day")), F.lit(-loan_days)).alias("late")
@@ -94,14 +100,34 @@ def _supply(tables: Tables, run: Run, loan_days: int, overdue_return_days: int)
         .unionByName(held.withColumn("item_id", F.col("record_id")))
         .distinct()
     )
-    offered = materialize(lookup(serves, expected, "item_id"))
+    return materialize(lookup(serves, expected, "item_id").groupBy("record_id", "free_in").count())
+
 
-    # A copy that stays out a whole loan longer than the first one back would miss its turn.
-    # Leaving it out errs on the late side.
-    first_back = offered.groupBy("record_id").agg(F.min("free_in").alias("first_back"))
-    serving = lookup(offered, first_back, "record_id").where(
-        F.col("free_in") <= F.col("first_back") + loan_days
+def _phases(supply: DataFrame, loan_days: int) -> DataFrame:
+    """One row per record and lap in which copies join. Their number is bounded by the calendar.
+
+    From that ``first_lap`` on, the queue moves by ``per_lap`` holds a lap, until the phase has had
+    the holds that it ``serves``; the last phase never ends. ``days`` lists the days of a lap on
+    which copies are free, with the holds served in that lap up to then.
+    """
+    joining = supply.withColumn("lap", F.expr(f"free_in div {loan_days}"))
+    starts = joining.selectExpr("record_id", "lap AS first_lap").distinct()
+    phase, record = ["record_id", "first_lap"], Window.partitionBy("record_id")
+    in_time = record.orderBy("first_lap")
+    laps = F.lead("first_lap").over(in_time) - F.col("first_lap")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    return materialize(
+        lookup(starts, joining, "record_id")
+        .where("lap <= first_lap")
+        .groupBy(*phase, (F.col("free_in") % loan_days).alias("day"))
+        .agg(F.sum("count").alias("count"))
+        .withColumn("served", F.sum("count").over(Window.partitionBy(phase).orderBy("day")))
+        .groupBy(phase)
+        .agg(
+            F.sum("count").alias("per_lap"),
+            F.sort_array(F.collect_list(F.struct("day", "served"))).alias("days"),
+        )
+        .withColumn("serves", laps * F.col("per_lap"))
+        .withColumn("served_before", or_zero(F.sum("serves").over(earlier)))
+        .withColumn("copies", F.max("per_lap").over(record))
     )
-    order = [F.col("free_in"), F.col("item_id")]
-    ranked = rank_within(serving, "record_id", order, "turn", "copies")
-    return materialize(ranked.select("record_id", "turn", "copies", "free_in"))
