@@ -24,16 +24,21 @@ from duebell.storage.scratch import materialize
 
 HELD_OUT_EVERY = 5
 RULE_PRIOR_LOANS = 10
-
-# A patron with more loans than this weighs as much in training as one with this many. Otherwise an
-# institution's account would decide what a balance means for everyone.
 FULL_WEIGHT_LOANS = 20
 
 
-def overdue_risk_scores(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
+def overdue_risk_scores(
+    spark: SparkSession,
+    source: Source,
+    run: Run = DEFAULT_RUN,
+    full_weight_loans: float = FULL_WEIGHT_LOANS,
+) -> DataFrame:
     """The learned probability that each loan is overdue, so that reminders can be prioritised.
 
-    A logistic regression on the loan rule, the number of renewals and the patron's balance.
+    A logistic regression on the loan rule, the number of renewals and the patron's balance. Every
+    loan takes part, but a patron with more than ``full_weight_loans`` weighs only as much as one
+    with that many, so that an institution's account does not decide what a balance means for
+    everyone. With ``math.inf`` all loans weigh the same.
     """
     tables = open_tables(spark, source)
     loans = relations.loans(tables["checkout"], run.zone)
@@ -50,7 +55,7 @@ def overdue_risk_scores(spark: SparkSession, source: Source, run: Run = DEFAULT_
         .withColumns(numeric)
         .withColumn("overdue", F.col("due_day") < calendar_day(run.day))
         .withColumn("held_out", _held_out("patron_id"))
-        .withColumn("weight", F.least(F.lit(1.0), FULL_WEIGHT_LOANS / F.col("loans")))
+        .withColumn("weight", F.least(F.lit(1.0), full_weight_loans / F.col("loans")))
         .select(*shown, *numeric, "loan_rule", "weight")
     )
     labelled = examples.withColumn("label", F.col("overdue").cast("double"))

@@ -8,6 +8,8 @@ Har-Peled and Mazumdar, "On coresets for k-means and k-median clustering", 2004.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from duebell.operators import joins, relations
 from duebell.sources.tables import Source, Tables, open_tables
 from duebell.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 MEASURES = ("loans", "overdue_loans", "holds", "debt")
 AXES = [f"{name}_axis" for name in MEASURES]
 
@@ -34,12 +38,22 @@ Centres = list[list[float]]
 
 
 def patron_segments(
-    spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, segments: int = 5, seed: int = 0
+    spark: SparkSession,
+    source: Source,
+    run: Run = DEFAULT_RUN,
+    segments: int = 5,
+    seed: int = 0,
+    max_grids: int = MAX_GRIDS,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
-    """Each patron's ``segment`` by the standardised logs of loans, overdues, holds and debt."""
+    """Each patron's ``segment`` by the standardised logs of loans, overdues, holds and debt.
+
+    The search draws at most ``max_grids`` grids and makes at most ``max_passes`` refining passes,
+    each over all patrons. If either limit stops it early, it logs a warning.
+    """
     points = _standardised(materialize(_activity(open_tables(spark, source), run)))
-    start = _starting_centres(points, segments, np.random.default_rng(seed))
-    segment = _nearest(_refine(points, start))["segment"]
+    start = _starting_centres(points, segments, np.random.default_rng(seed), max_grids)
+    segment = _nearest(_refine(points, start, max_passes))["segment"]
     return points.select("patron_id", "loans", "overdue_loans", "holds", segment.alias("segment"))
 
 
@@ -96,9 +110,11 @@ def _standardised(activity: DataFrame) -> DataFrame:
     )
 
 
-def _starting_centres(points: DataFrame, count: int, random: np.random.Generator) -> Centres:
+def _starting_centres(
+    points: DataFrame, count: int, random: np.random.Generator, max_grids: int
+) -> Centres:
     centres, unit = [[0.0] * len(AXES)], 1.0
-    for _ in range(MAX_GRIDS):
+    for _ in range(max_grids):
         grid = _grid(points, centres, unit)
         if not grid:
             break
@@ -108,6 +124,8 @@ def _starting_centres(points: DataFrame, count: int, random: np.random.Generator
         if hidden.sum() <= MAX_HIDDEN_SCATTER * cost:
             break
         unit = float(np.sqrt((cost + hidden.sum()) / sizes.sum() / len(AXES)))
+    else:
+        log.warning("the grid is still coarse after max_grids=%d", max_grids)
     return centres
 
 
@@ -125,10 +143,10 @@ def _grid(points: DataFrame, centres: Centres, unit: float) -> list[Row]:
     return sorted(cells.select("mean", "size", "scatter").collect())
 
 
-def _refine(points: DataFrame, start: Centres) -> Centres:
+def _refine(points: DataFrame, start: Centres, max_passes: int) -> Centres:
     """Lloyd's passes over all points, for as long as they help and leave no segment empty."""
     best, least_cost, proposed = start, np.inf, start
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         groups = (
             points.withColumn("nearest", _nearest(proposed))
             .groupBy("nearest.segment")
@@ -139,6 +157,8 @@ def _refine(points: DataFrame, start: Centres) -> Centres:
         if len(groups) < len(start) or cost >= least_cost * (1 - TOLERANCE):
             break
         best, least_cost, proposed = proposed, cost, sorted(group.mean for group in groups)
+    else:
+        log.warning("the segments have not settled after max_passes=%d", max_passes)
     return best
 
 

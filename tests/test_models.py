@@ -2,11 +2,10 @@
 
 import heapq
 import itertools
-import os
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -22,14 +21,14 @@ from duebell.models.models_sql import (
 from duebell.models.suggestions import suggest
 from duebell.reports.reports_sql import HOLD_QUEUE_POSITIONS_SQL
 from tests.datasets import utc, write_tables
-from tests.helpers import assert_matches_sql, bag, duck
+from tests.helpers import assert_matches_sql, bag, duck, sample_source
 
 BALANCES = "SELECT id AS patron_id, ifnull(owed_amt, 0)::DOUBLE AS owed FROM patron_record"
 
 
 @pytest.fixture(scope="module")
 def larger() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_source("sf0.01")
 
 
 @pytest.mark.parametrize("dataset", ["messy", "worked", "empty"])
@@ -152,13 +151,31 @@ def test_suggestions_find_hidden_titles_more_often_than_the_charts(spark, reques
         assert sum(bib in lists[patron] for patron, bib in hidden.items()) > 2 * baseline > 0
 
 
-def test_a_patron_who_knows_the_whole_shortlist_still_gets_a_full_list(spark):
+def test_a_patron_who_knows_all_neighbours_still_gets_a_full_list(spark):
     known = {1: set(range(30)), 2: set(range(28)), 3: set(range(20, 42)), 4: set(range(39))}
     pairs = [(patron, bib) for patron, bibs in known.items() for bib in bibs]
-    rows = suggest(spark.createDataFrame(pairs, "patron_id long, bib_id long"), shortlist=12)
+    rows = suggest(spark.createDataFrame(pairs, "patron_id long, bib_id long"), neighbours=2)
     checked_lists(rows.collect(), known)
 
 
+def test_every_separate_reading_circle_is_served_from_its_own_titles(spark):
+    rng = random.Random(0)
+    known = {
+        100 * circle + patron: {100 * circle + title for title in rng.sample(range(25), 8)}
+        for circle in range(200)
+        for patron in range(15)
+    }
+    pairs = [(patron, bib) for patron, bibs in known.items() for bib in bibs]
+    rows = suggest(spark.createDataFrame(pairs, "patron_id long, bib_id long")).collect()
+    checked_lists(rows, known)
+    assert all(row.bib_id // 100 == row.patron_id // 100 for row in rows)
+
+
+def test_a_search_for_segments_that_is_cut_short_says_so(spark, messy, caplog):
+    models.patron_segments(spark, messy, max_passes=1)
+    assert "max_passes=1" in caplog.text
+
+
 def test_wait_forecast_equals_playing_the_queue_through(spark, tmp_path):
     today = utc("2024-01-31")
     due_in = {12: 3, 13: -4, 14: -60, 15: 90}
@@ -175,14 +192,38 @@ def test_wait_forecast_equals_playing_the_queue_through(spark, tmp_path):
             *[(20, 8, 1, "t"), (21, 8, None, "0"), (22, 8, 15, "0"), (23, None, 14, "0")],
         ],
     )
-    free, expected = [0, 3, 7, 14], {22: (1, 92), 23: (0, None)}
+    free, expected = [0, 3, 7, 14, 90], {22: (1, 92), 23: (0, None)}
     for hold in range(11):
-        expected[hold] = (4, heapq.heapreplace(free, free[0] + 14) + 2)
+        expected[hold] = (5, heapq.heapreplace(free, free[0] + 14) + 2)
     forecast = models.hold_wait_forecast(spark, source).collect()
     found = sorted((row.hold_id, (row.copies, row.wait_days)) for row in forecast)
     assert found == sorted(expected.items())
 
 
+def test_every_copy_serves_its_queue_however_late_it_comes_back(spark, tmp_path):
+    rng, today = random.Random(0), utc("2024-01-31")
+    queues = {0: ([0] + [22] * 99, 100)}
+    for bib in range(1, 40):
+        queues[bib] = rng.choices(range(rng.choice([22, 200])), k=bib % 9 + 1), rng.randint(1, 90)
+    copies = [(bib, days) for bib, (due_in, _) in queues.items() for days in due_in]
+    holds = [bib for bib, (_, length) in queues.items() for _ in range(length)]
+    source = write_tables(
+        tmp_path,
+        item_record=[(item, "-") for item, _ in enumerate(copies, 100)],
+        bib_record_item_record_link=[(bib, item) for item, (bib, _) in enumerate(copies, 100)],
+        checkout=[
+            (7, item, today + timedelta(days), 1, 0, today + timedelta(days - 21))
+            for item, (_, days) in enumerate(copies, 100)
+        ],
+        hold_request=[(hold, 8, bib, "0") for hold, bib in enumerate(holds)],
+    )
+    free = {bib: sorted(due_in) for bib, (due_in, _) in queues.items()}
+    expected = [(len(free[b]), heapq.heapreplace(free[b], free[b][0] + 21) + 2) for b in holds]
+    forecast = sorted(models.hold_wait_forecast(spark, source).collect())
+    assert [(row.copies, row.wait_days) for row in forecast] == expected
+    assert expected[99] == (100, 24)
+
+
 @pytest.mark.parametrize("dataset", ["messy", "empty"])
 def test_every_waiting_hold_is_forecast_and_none_overtakes(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
