@@ -3,22 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duebell import codes
 from duebell.clock import DEFAULT_RUN, Run
-from duebell.operators import joins, relations
+from duebell.operators import relations
 from duebell.operators.filters import filter_overdue_exact
-from duebell.plans.holds import HOLD_STEPS
-from duebell.plans.loans import DAILY_SCHEDULE, LOAN_STEPS
-from duebell.session import concurrently
+from duebell.operators.skew import lookup
+from duebell.plans.loans import DAILY_SCHEDULE
 from duebell.sources.tables import Source, Tables, open_tables
-from duebell.storage.scratch import materialize
 
-# All that one step needs from the steps before it
-CARRIED = ("patron_id", "item_id", "bib_id", "marc_title", joins.REPEATS)
+# What a copy's links grow to as titles are joined. Each of these replaces the one before.
+LINK_COUNTS = ("links", "marc_rows", "title_rows")
+# Each step with the count, of a row's patron or copy, by which it multiplies that row
+LOAN_STEPS = {
+    "patron": "patrons",
+    "patron_number": "patron_numbers",
+    "item": "items",
+    "item_number": "item_numbers",
+    "bib_links": "links",
+    "barcodes": "barcodes",
+    "item_holds": None,
+    "bib_number": None,
+    "bib_holds": None,
+    "marc_titles": "marc_rows",
+    "plain_titles": "title_rows",
+}
+HOLD_STEPS = {
+    "shelf": "items",
+    "item_number": "item_numbers",
+    "primary_bibs": "links",
+    "patron": "patrons",
+    "patron_number": "patron_numbers",
+    "marc_titles": "marc_rows",
+    "plain_titles": "title_rows",
+}
 
 
 def feed_funnel(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -30,28 +52,57 @@ def feed_funnel(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) ->
     tables = open_tables(spark, source)
     loans = relations.loans(filter_overdue_exact(tables["checkout"], run, DAILY_SCHEDULE), run.zone)
     holds = relations.holds(tables).withColumnRenamed("record_id", "item_id")
-    on_shelf = partial(joins.join_item, statuses=codes.ON_HOLD_SHELF)
-    trees = [("loans", loans, LOAN_STEPS), ("holds", holds, {"shelf": on_shelf, **HOLD_STEPS})]
-    return reduce(DataFrame.union, concurrently(spark, lambda t: _funnel(tables, *t), trees))
+    feeds = [
+        ("loans", _with_counts(loans, tables, None, None), LOAN_STEPS),
+        ("holds", _with_counts(holds, tables, codes.ON_HOLD_SHELF, codes.PRIMARY_BIB), HOLD_STEPS),
+    ]
+    return reduce(DataFrame.union, (_funnel(*feed) for feed in feeds))
+
+
+def _funnel(feed: str, rows: DataFrame, steps: Mapping[str, str | None]) -> DataFrame:
+    """Every step's rows are a sum of products of counts, so one aggregation gives them all."""
+    factors: list[str] = []
+    totals = ["('input' AS step, count(*) AS row_count)"]
+    for step, factor in steps.items():
+        if factor in LINK_COUNTS:
+            factors = [name for name in factors if name not in LINK_COUNTS]
+        factors += [factor] if factor else []
+        totals.append(f"('{step}' AS step, coalesce(sum({' * '.join(factors)}), 0) AS row_count)")
+    return (
+        rows.selectExpr(f"array({', '.join(totals)}) AS steps")
+        .selectExpr(f"'{feed}' AS feed", "posexplode(steps) AS (step_no, total)")
+        .select("feed", "step_no", "total.*")
+    )
 
 
-def _funnel(
-    tables: Tables, feed: str, rows: DataFrame, steps: Mapping[str, joins.Step]
+def _with_counts(
+    rows: DataFrame, tables: Tables, statuses: tuple[str, ...] | None, display_order: int | None
 ) -> DataFrame:
-    """Each stage is stored, so that counting it does not repeat the joins before it."""
-    latest = joins.counting_repeats(rows)
-    stages = {"input": latest}
-    for name, step in steps.items():
-        joined = step(latest, tables)
-        kept = [column for column in joined.columns if column in CARRIED]
-        latest = stages[name] = materialize(joined.select(kept))
-    counts = [
-        stage.selectExpr(
-            f"'{feed}' AS feed",
-            f"{number} AS step_no",
-            f"'{name}' AS step",
-            f"coalesce(sum({joins.REPEATS}), 0) AS row_count",
-        )
-        for number, (name, stage) in enumerate(stages.items())
-    ]
-    return reduce(DataFrame.union, counts)
+    """Add how many matches each join would find. No row is dropped or repeated."""
+    per_bib = _counts(
+        "bib_id",
+        marc=relations.subfields(tables, codes.TITLE, "title"),
+        plain=relations.plain_titles(tables),
+    )
+    marc, plain = (F.greatest(name, F.lit(1)) for name in ("marc", "plain"))
+    per_link = lookup(relations.links(tables, display_order), per_bib, "bib_id", "left")
+    links = per_link.groupBy("item_id").agg(F.count("*"), F.sum(marc), F.sum(marc * plain))
+    per_item = _counts(
+        "item_id",
+        items=relations.items(tables, statuses),
+        item_numbers=relations.record_ids(tables, codes.ITEM),
+        barcodes=relations.barcode_fields(tables),
+    ).join(links.toDF("item_id", *LINK_COUNTS), "item_id", "left")
+    per_patron = _counts(
+        "patron_id",
+        patrons=relations.patrons(tables),
+        patron_numbers=relations.record_ids(tables, codes.PATRON),
+    )
+    return lookup(lookup(rows, per_patron, "patron_id", "left"), per_item, "item_id", "left")
+
+
+def _counts(key: str, **inputs: DataFrame) -> DataFrame:
+    """How many rows each of the named inputs has per ``key``, from one shuffle."""
+    tagged = [rows.select(key, F.lit(name).alias("input")) for name, rows in inputs.items()]
+    counts = [F.count_if(F.col("input") == name).alias(name) for name in inputs]
+    return reduce(DataFrame.union, tagged).groupBy(key).agg(*counts)

@@ -11,7 +11,7 @@ from duebell import codes
 from duebell.functions.text import title_fallback, trim_title
 from duebell.functions.values import zero_to_null
 from duebell.operators import relations
-from duebell.operators.joins import REPEATS
+from duebell.operators.catalogue import REPEATS
 from duebell.sources.tables import Tables
 
 

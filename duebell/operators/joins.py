@@ -2,14 +2,11 @@
 
 Each takes rows with ``patron_id``, ``item_id``, ``bib_id`` or ``record_num`` and adds columns. An
 attribute that occurs several times multiplies a row, because the feeds show every combination.
-
-Rows that are merged later may carry a ``repeats`` column. Equal attributes are then counted before
-the join and multiply that number instead of the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +19,8 @@ from duebell.operators.filters import filter_preference, filter_type_code
 from duebell.operators.skew import lookup
 from duebell.sources.tables import Tables
 
-REPEATS = "repeats"
-
 Step = Callable[[DataFrame, Tables], DataFrame]
+Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
 
 
 def apply_steps(rows: DataFrame, tables: Tables, steps: Mapping[str, Step]) -> DataFrame:
@@ -33,10 +29,6 @@ def apply_steps(rows: DataFrame, tables: Tables, steps: Mapping[str, Step]) -> D
     return rows
 
 
-def counting_repeats(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(REPEATS, F.lit(1))
-
-
 def join_patron(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add ``owed_amt``, the patron's whole balance. Rows of deleted patrons are dropped."""
     return lookup(rows, relations.patrons(tables), "patron_id")
@@ -69,66 +61,51 @@ def join_bib_num(rows: DataFrame, tables: Tables) -> DataFrame:
 
 def join_primary_bib(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add ``bib_id`` from each primary link of the copy. Copies without one are dropped."""
-    return _attach(rows, relations.links(tables, codes.PRIMARY_BIB), "item_id")
+    return lookup(rows, relations.links(tables, codes.PRIMARY_BIB), "item_id")
 
 
 def join_all_bibs(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add ``bib_id`` from every link of the copy. Copies without one are dropped."""
-    return _attach(rows, relations.links(tables), "item_id")
+    return lookup(rows, relations.links(tables), "item_id")
 
 
 def join_marc_title(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add each ``marc_title`` of the title, or null."""
-    return _attach(rows, relations.subfields(tables, codes.TITLE, "marc_title"), "bib_id", "left")
+    return lookup(rows, relations.subfields(tables, codes.TITLE, "marc_title"), "bib_id", "left")
 
 
 def join_plain_title(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add each ``plain_title`` of the title, or null."""
-    return _attach(rows, relations.plain_titles(tables), "bib_id", "left")
-
-
-def join_fallback_title(rows: DataFrame, tables: Tables) -> DataFrame:
-    """As ``join_plain_title``, but the text is null on rows whose ``marc_title`` hides it anyway.
-
-    With ``repeats``, all plain titles then count as one value for such a row, so a record with
-    many titles of both kinds does not produce all their pairs.
-    """
-    titles = (
-        relations.plain_titles(tables)
-        .withColumn("shown", F.explode(F.lit([True, False])))
-        .withColumn("plain_title", F.when(F.col("shown"), F.col("plain_title")))
-    )
-    rows = rows.withColumn("shown", F.col("marc_title").isNull())
-    return _attach(rows, titles, ["bib_id", "shown"], "left").drop("shown")
+    return lookup(rows, relations.plain_titles(tables), "bib_id", "left")
 
 
 def join_barcode_field(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add each barcode field, without spaces, as ``item_barcode``. Copies with none are dropped."""
     cleaned = clean_barcode("item_barcode").alias("item_barcode")
-    return _attach(rows, relations.barcode_fields(tables).select("item_id", cleaned), "item_id")
+    return lookup(rows, relations.barcode_fields(tables).select("item_id", cleaned), "item_id")
 
 
 def join_barcode_property(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add each barcode property, unchanged, as ``item_barcode``, or null."""
-    return _attach(rows, relations.barcode_properties(tables), "item_id", "left")
+    return lookup(rows, relations.barcode_properties(tables), "item_id", "left")
 
 
-def join_bib_holds(rows: DataFrame, tables: Tables) -> DataFrame:
+def join_bib_holds(rows: DataFrame, tables: Tables, join: Join = lookup) -> DataFrame:
     """Add ``holds_on_bib``, the number of holds of any status or patron on the title."""
     holds = relations.holds(tables).selectExpr("record_id AS bib_id")
-    return join_count(rows, holds, "bib_id", "holds_on_bib")
+    return join_count(rows, holds, "bib_id", "holds_on_bib", join)
 
 
-def join_item_holds(rows: DataFrame, tables: Tables) -> DataFrame:
+def join_item_holds(rows: DataFrame, tables: Tables, join: Join = lookup) -> DataFrame:
     """Add ``holds_on_item``, the number of waiting holds on the copy."""
     holds = relations.waiting_holds(tables).selectExpr("record_id AS item_id")
-    return join_count(rows, holds, "item_id", "holds_on_item")
+    return join_count(rows, holds, "item_id", "holds_on_item", join)
 
 
 def join_patron_field(rows: DataFrame, tables: Tables, type_code: str, name: str) -> DataFrame:
     """Add each attribute of one type from the patron's own record, as column ``name``."""
     fields = relations.patron_fields(tables, type_code)
-    return _attach(rows, fields.selectExpr("record_num", f"field_content AS {name}"), "record_num")
+    return lookup(rows, fields.selectExpr("record_num", f"field_content AS {name}"), "record_num")
 
 
 def join_preference(
@@ -142,28 +119,24 @@ def join_preference(
     fields = filter_preference(tables["varfield_view"], choices)
     if own_record_only:
         fields = filter_type_code(fields, record_type_code=codes.PATRON)
-    return _attach(rows, fields.select("record_num"), "record_num")
+    return lookup(rows, fields.select("record_num"), "record_num")
 
 
 def join_patron_phone(
     rows: DataFrame, tables: Tables, type_id: int = codes.VOICE_PHONE
 ) -> DataFrame:
     """Add each ``phone_number`` of one type. Patrons without one are dropped."""
-    return _attach(rows, relations.patron_phones(tables, type_id), "patron_id")
+    return lookup(rows, relations.patron_phones(tables, type_id), "patron_id")
 
 
-def join_count(rows: DataFrame, others: DataFrame, key: str, name: str) -> DataFrame:
+def join_count(
+    rows: DataFrame, others: DataFrame, key: str, name: str, join: Join = lookup
+) -> DataFrame:
     """Add the number of ``others`` with the same key. They are counted first, never paired."""
     counts = others.groupBy(key).agg(F.count("*").alias(name))
-    return lookup(rows, counts, key, "left").withColumn(name, or_zero(name))
+    return join(rows, counts, key, "left").withColumn(name, or_zero(name))
 
 
-def _attach(
-    rows: DataFrame, attributes: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    if REPEATS not in rows.columns:
-        return lookup(rows, attributes, on, how)
-    counted = attributes.groupBy(attributes.columns).count()
-    return lookup(rows, counted, on, how).selectExpr(
-        f"* EXCEPT ({REPEATS}, count)", f"{REPEATS} * coalesce(count, 1) AS {REPEATS}"
-    )
+def in_place(rows: DataFrame, side: DataFrame, key: str, how: str) -> DataFrame:
+    """A join for two inputs that are already grouped by the key, which shuffles neither again."""
+    return rows.join(side, key, how)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 
 from duebell import codes
 from duebell.clock import DEFAULT_RUN, Run
-from duebell.functions.dates import calendar_day, days_between, format_date
-from duebell.functions.text import record_key, title_fallback, trim_title
-from duebell.functions.values import round_money
+from duebell.functions.dates import days_between, format_date
+from duebell.functions.text import record_key, trim_title
+from duebell.functions.values import or_zero, round_money
 from duebell.operators import joins, relations
 from duebell.operators.aggregates import count_holds_once, group_loans
+from duebell.operators.catalogue import REPEATS, copy_facts, reached, title_facts
 from duebell.operators.filters import (
     filter_due_days,
     filter_due_in,
     filter_overdue_exact,
     filter_overdue_range,
 )
+from duebell.operators.skew import lookup
 from duebell.sources.tables import Source, Tables, open_tables
 
 # The fields of a loan notice, in file order, with their types
@@ -56,36 +58,26 @@ LOAN_TABLES = (
     "hold_request",
 )
 
-# A loan gets a notice only if all of these find a match.
+# A loan gets a notice only if all of these find a match, and its copy has a link and a barcode.
 LOAN_REQUIREMENTS: dict[str, joins.Step] = {
     "patron": joins.join_patron,
     "patron_number": partial(joins.join_record_num, type_code=codes.PATRON),
     "item": joins.join_item,
     "item_number": partial(joins.join_record_num, type_code=codes.ITEM),
-    "bib_links": joins.join_all_bibs,
-    "barcodes": joins.join_barcode_field,
-}
-# Joins on the same key are adjacent, and the long texts are attached last.
-LOAN_STEPS: dict[str, joins.Step] = {
-    **LOAN_REQUIREMENTS,
-    "item_holds": joins.join_item_holds,
-    "bib_number": joins.join_bib_num,
-    "bib_holds": joins.join_bib_holds,
-    "marc_titles": joins.join_marc_title,
-    "plain_titles": joins.join_fallback_title,
 }
 
 OVERDUE_WEEKS = 7
 OVERDUE_DAYS = 30
 COURTESY_DAYS = 2
 
-# The calendar days late on which each feed lists a loan; negative is not yet due
-SCHEDULES = {
-    "overdue_weekly": range(7, 7 * OVERDUE_WEEKS + 1, 7),
-    "overdue_recent": range(1, OVERDUE_DAYS + 1),
-    "renewals_exact": range(-COURTESY_DAYS, -COURTESY_DAYS + 1),
-    "renewals_upcoming": range(-COURTESY_DAYS, 1),
+# The calendar days late on which each feed lists a loan under its settings; negative is not yet due
+DAYS_LATE = {
+    "overdue_weekly": lambda weeks=OVERDUE_WEEKS: range(7, 7 * weeks + 1, 7),
+    "overdue_recent": lambda min_days=1, max_days=OVERDUE_DAYS: range(min_days, max_days + 1),
+    "renewals_exact": lambda days=COURTESY_DAYS: [-days],
+    "renewals_upcoming": lambda days=range(COURTESY_DAYS + 1): sorted({-day for day in days}),
 }
+SCHEDULES = {feed: days_late() for feed, days_late in DAYS_LATE.items()}
 DAILY_SCHEDULE = range(-COURTESY_DAYS, OVERDUE_DAYS + 1)
 LAST_NOTICE_DAYS = max(map(max, SCHEDULES.values()))
 
@@ -112,7 +104,7 @@ def overdue_weekly(
 ) -> DataFrame:
     """Overdue notices for loans that are exactly one to seven weeks late, with that ``week``."""
     tables = open_tables(spark, source)
-    loans = filter_overdue_exact(tables["checkout"], run, range(7, 7 * weeks + 1, 7))
+    loans = filter_overdue_exact(tables["checkout"], run, DAYS_LATE["overdue_weekly"](weeks))
     week = _whole_weeks(days_between(run.day, "due_day"))
     return loan_notices(loans, tables, run.zone).select(*LOAN_FIELDS, week.alias("week"))
 
@@ -156,10 +148,20 @@ def loan_notices(
     A loan gives a notice for each barcode of its copy and each title of each linked record.
     Notices that read the same are merged. ``money_owed`` is the patron's whole balance.
     """
-    loans = joins.counting_repeats(relations.loans(checkout, zone))
-    combinations = joins.apply_steps(loans, tables, LOAN_STEPS).withColumns(
+    loans = relations.loans(checkout, zone)
+    items = reached(loans, "item_id")
+    bibs = reached(joins.join_all_bibs(items, tables), "bib_id")
+    copies = joins.join_item_holds(copy_facts(items, tables), tables, joins.in_place)
+    titles = joins.join_bib_holds(title_facts(bibs, tables), tables, joins.in_place)
+
+    # Joins on the same key are adjacent, and the long texts are attached last.
+    rows = lookup(joins.apply_steps(loans, tables, LOAN_REQUIREMENTS), copies, "item_id")
+    rows = joins.join_bib_num(rows, tables).withColumnRenamed(REPEATS, "copy_repeats")
+    combinations = lookup(rows, titles, "bib_id", "left").withColumns(
         {
-            "title": trim_title(title_fallback("marc_title", "plain_title")),
+            REPEATS: F.col("copy_repeats") * F.coalesce(REPEATS, F.lit(1)),
+            "holds_on_bib": or_zero("holds_on_bib"),
+            "title": trim_title("title"),
             "money_owed": round_money("owed_amt"),
         }
     )
@@ -177,22 +179,28 @@ def loan_notices(
 
 
 def notices_by_run_date(
-    tables: Tables, feeds: Collection[str], run_dates: Collection[date], zone: str
+    tables: Tables,
+    feeds: Collection[str],
+    run_dates: Collection[date],
+    zone: str,
+    schedules: Mapping[str, Collection[int]] = SCHEDULES,
 ) -> DataFrame:
     """The rows of several loan feeds on several run dates, from a single pass over the tables.
 
-    Adds ``feed``, ``run_date``, ``days_late`` and ``week`` to the columns of ``loan_notices``.
+    Adds ``feed``, ``run_date`` and ``week`` to the columns of ``loan_notices``.
     """
-    listings = [(feed, days_late) for feed in feeds for days_late in SCHEDULES[feed]]
-    due_days = {day - timedelta(days_late) for day in run_dates for _, days_late in listings}
+    lates = {days_late for feed in feeds for days_late in schedules[feed]}
+    due_days = {day - timedelta(days_late) for day in run_dates for days_late in lates}
     notices = loan_notices(filter_due_days(tables["checkout"], due_days, zone), tables, zone)
-    schedule = ", ".join(f"('{feed}' AS feed, {late} AS days_late)" for feed, late in listings)
-    return (
-        notices.selectExpr("*", f"inline(array({schedule}))")
-        .withColumn("run_date", F.date_add("due_day", "days_late"))
-        .where(F.col("run_date").isin([calendar_day(day) for day in run_dates]))
-        .withColumn("week", _whole_weeks(F.col("days_late")))
-    )
+
+    def listings(feed: str) -> Column:
+        runs = [f"('{feed}' AS feed, DATE '{day}' AS run_date)" for day in sorted(set(run_dates))]
+        scheduled = ", ".join(map(str, schedules[feed])) or "NULL"
+        is_listed = f"run -> datediff(run.run_date, due_day) IN ({scheduled})"
+        return F.expr(f"filter(array({', '.join(runs)}), {is_listed})")
+
+    listed = notices.select("*", F.inline(F.concat(*map(listings, feeds))))
+    return listed.withColumn("week", _whole_weeks(F.datediff("run_date", "due_day")))
 
 
 def _whole_weeks(days: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from duebell import codes
 from duebell.clock import DEFAULT_RUN, Run
 from duebell.functions.dates import calendar_day, days_between
-from duebell.functions.text import record_key
+from duebell.functions.text import record_key, trim_title
 from duebell.functions.values import first_that_applies, or_zero
 from duebell.operators import joins, relations
+from duebell.operators.catalogue import copy_facts, reached, title_facts
 from duebell.operators.filters import filter_overdue_exact, filter_present
 from duebell.operators.skew import first_within, lookup
 from duebell.operators.sorts import nulls_last
-from duebell.plans.holds import holds_ready, ready_for_pickup
+from duebell.plans.holds import ready_for_pickup
 from duebell.plans.loans import (
     DAILY_SCHEDULE,
     LAST_NOTICE_DAYS,
@@ -43,9 +45,11 @@ def notice_outbox(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -
     """
     tables = open_tables(spark, source)
     checkout = filter_overdue_exact(tables["checkout"], run, DAILY_SCHEDULE)
-    due = joins.counting_repeats(relations.loans(checkout, run.zone))
+    due = relations.loans(checkout, run.zone)
+    catalogued = copy_facts(reached(due, "item_id"), tables).select("item_id").distinct()
+    due = lookup(joins.apply_steps(due, tables, LOAN_REQUIREMENTS), catalogued, "item_id")
     numbers = [F.col("patron_num").alias("record_num"), "item_num"]
-    loans = joins.apply_steps(due, tables, LOAN_REQUIREMENTS).select(_loan_kind(run), *numbers)
+    loans = due.select(_loan_kind(run), *numbers)
     holds = ready_for_pickup(tables, run).select(F.lit("hold"), *numbers)
     notices = filter_present(loans.union(holds), "record_num", "item_num").distinct()
     return lookup(notices, _routes(tables), "record_num", "left").select(
@@ -122,7 +126,7 @@ def notice_volume_calendar(
     checkout = filter_overdue_exact(open_tables(spark, source)["checkout"], run, lates)
     loans = relations.distinct_loans(checkout, run.zone)
 
-    def run_dates(schedule: range) -> Column:
+    def run_dates(schedule: Collection[int]) -> Column:
         bits = [sum(1 << day for day in range(days) if late + day in schedule) for late in lates]
         by_lateness = F.expr(f"array({', '.join(f'{number}L' for number in bits)})")
         return F.get(by_lateness, days_between(run.day, "due_day") - lates.start)
@@ -175,11 +179,17 @@ def _loan_kind(run: Run) -> Column:
 def _days_notices(tables: Tables, run: Run) -> DataFrame:
     """The rows of the three daily feeds that name a patron, told apart by ``kind``."""
     checkout = filter_overdue_exact(tables["checkout"], run, DAILY_SCHEDULE)
-    shared = ["patron_no", "item_no", "title"]
     loans = loan_notices(checkout, tables, run.zone).select(
-        _loan_kind(run), *shared, "due_day", "money_owed"
+        _loan_kind(run), "patron_no", "item_no", "title", "due_day", "money_owed"
+    )
+    ready = ready_for_pickup(tables, run).select("patron_num", "item_num", "bib_id")
+    ready = materialize(ready.distinct())
+    holds = lookup(ready, title_facts(reached(ready, "bib_id"), tables), "bib_id", "left").select(
+        F.lit("hold").alias("kind"),
+        record_key(codes.PATRON, "patron_num").alias("patron_no"),
+        record_key(codes.ITEM, "item_num").alias("item_no"),
+        trim_title("title").alias("title"),
     )
-    holds = holds_ready(tables.spark, tables, run).select(F.lit("hold").alias("kind"), *shared)
     return filter_present(loans.unionByName(holds, allowMissingColumns=True), "patron_no")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duebell import Tables, plans
 from duebell.session import SPLIT_ANY_SKEWED_JOIN
 from tests.datasets import WORKED_EXAMPLE, utc, write_tables
-from tests.helpers import bag, executed_plan, settings
+from tests.helpers import bag, executed_plan, settings, shuffle_sizes
 
 
 def test_schedules_nest_and_do_not_overlap(spark, messy):
@@ -71,3 +71,25 @@ def test_shuffled_joins_over_other_partitions_give_the_same_feeds(spark, messy,
         expected = bag(feed(spark, tables))
         with settings(spark, shuffling):
             assert bag(feed(spark, scattered)) == expected
+
+
+@pytest.mark.parametrize("splits_on_demand", ["true", "false"])
+def test_no_catalogue_input_is_shuffled_twice(spark, worked, tmp_path, splits_on_demand):
+    others = range(1_000, 3_000)
+    unrelated = {
+        "bib_record_item_record_link": [(n, n) for n in others],
+        "varfield": [(n, code, None, "text") for n in others for code in "bt"],
+        "subfield": [(n, "245", "a", "text") for n in others],
+        "hold_request": [(n, 1, n, "0") for n in others],
+    }
+    tables = {name: rows + unrelated.get(name, []) for name, rows in WORKED_EXAMPLE.items()}
+    shuffling = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        SPLIT_ANY_SKEWED_JOIN: splits_on_demand,
+    }
+    with settings(spark, shuffling):
+        notices = plans.overdue_recent(spark, write_tables(tmp_path, **tables))
+        sizes = shuffle_sizes(notices)
+    # Links, barcodes, both kinds of title, holds on copies and holds on titles
+    assert sum(sizes) // len(others) == 6
+    assert bag(notices) == bag(plans.overdue_recent(spark, worked))
