@@ -12,6 +12,7 @@ from duebell.reports.groups import (
 )
 from duebell.reports.holds import (
     allocate_copies_to_holds,
+    expired_pickups,
     high_demand_titles,
     hold_queue_positions,
     pickup_shelf_load,
@@ -40,6 +41,7 @@ __all__ = [
     "bib_catalog_table",
     "bound_volume_groups",
     "duplicate_bib_groups",
+    "expired_pickups",
     "high_demand_titles",
     "hold_queue_positions",
     "loans_past_last_notice",

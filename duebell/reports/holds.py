@@ -13,9 +13,9 @@ from duebell.operators import joins, relations
 from duebell.operators.aggregates import display_titles
 from duebell.operators.allocation import allocate
 from duebell.operators.filters import filter_present
-from duebell.operators.overlaps import crowded, union_sizes
+from duebell.operators.overlaps import union_sizes
 from duebell.operators.skew import first_within, lookup, rank_within
-from duebell.operators.sorts import queue_order
+from duebell.operators.sorts import queue_order, queue_turn
 from duebell.sources.tables import Source, Tables, open_tables
 from duebell.storage.scratch import materialize
 
@@ -52,6 +52,52 @@ def pickup_shelf_load(
     )
 
 
+def expired_pickups(
+    spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, pickup_days: int = 7
+) -> DataFrame:
+    """Copies that have lain on the hold shelf too long, with the uncollected and the next hold.
+
+    The uncollected hold is the first ready one on the copy, else the first waiting one. The next
+    is the first waiting hold of another patron on the copy or its titles. Only the first two
+    patrons of a queue can be that, so copies never meet whole queues.
+    """
+    tables = open_tables(spark, source)
+    shelf = relations.items(tables, codes.READY_FOR_PICKUP)
+    waited = days_between(run.day, local_date("record_last_updated_gmt", run.zone))
+    expired = materialize(
+        joins.join_record_num(shelf, tables, codes.ITEM, with_last_update=True)
+        .select("item_id", waited.alias("days_on_shelf"))
+        .where(F.col("days_on_shelf") > pickup_days)
+    )
+    claim = F.struct(queue_turn().alias("turn"), "patron_id", "pickup_location").alias("claim")
+    active = relations.holds(tables, codes.ACTIVE_HOLD).withColumnRenamed("record_id", "item_id")
+    first = F.min(F.struct(F.col("status") == codes.WAITING, claim))["claim"].alias("uncollected")
+    uncollected = lookup(active, expired, "item_id").groupBy("item_id").agg(first)
+    copies = materialize(expired.join(uncollected, "item_id", "left"))
+
+    waiting = filter_present(relations.waiting_holds(tables), "record_id", "patron_id")
+    per_patron = waiting.groupBy("record_id", "patron_id").agg(F.min(claim).alias("claim"))
+    leaders = first_within(per_patron, "record_id", [F.col("claim")], 2, "place")
+    titles = joins.join_all_bibs(copies, tables).withColumnRenamed("bib_id", "record_id")
+    records = titles.unionByName(copies.withColumn("record_id", F.col("item_id")))
+    successors = (
+        lookup(records, leaders, "record_id")
+        .where("NOT patron_id <=> uncollected.patron_id")
+        .groupBy("item_id")
+        .agg(F.min("claim").alias("next"))
+    )
+    return copies.join(successors, "item_id", "left").selectExpr(
+        "item_id",
+        "days_on_shelf",
+        "uncollected.turn.hold_id",
+        "uncollected.patron_id",
+        "uncollected.pickup_location",
+        "next.turn.hold_id AS next_hold_id",
+        "next.patron_id AS next_patron_id",
+        "next.pickup_location AS next_pickup_location",
+    )
+
+
 def hold_queue_positions(spark: SparkSession, source: Source) -> DataFrame:
     """Every waiting hold's place in the queue for its title or copy, and that queue's length."""
     waiting = filter_present(relations.waiting_holds(open_tables(spark, source)), "record_id")
@@ -99,11 +145,7 @@ def top_titles_by_location(spark: SparkSession, source: Source, places: int = 10
     links = relations.distinct_links(tables, codes.PRIMARY_BIB).toDF("bib_id", "record_id")
     asks_for = bibs.unionByName(links.join(bibs.select("record_id"), "record_id", "left_anti"))
     holds = filter_present(relations.holds(tables), "patron_id", "pickup_location")
-    if crowded(relations.links(tables, codes.PRIMARY_BIB), "item_id").isEmpty():
-        asked = lookup(holds, asks_for, "record_id").groupBy("pickup_location", "bib_id")
-        demand = asked.agg(F.count_distinct("patron_id").alias("patrons"))
-    else:
-        demand = union_sizes(holds, asks_for, ["pickup_location"], "patron_id", "patrons")
+    demand = union_sizes(holds, asks_for, ["pickup_location"], "patron_id", "patrons")
     order = [F.desc("patrons"), F.asc("bib_id")]
     top = first_within(demand, "pickup_location", order, places, "place")
     return _with_title(top, tables).select("pickup_location", "place", "bib_id", "title", "patrons")

@@ -153,12 +153,11 @@ def _by_record(
         links = links.where("record_id <> item_id")
     titles, holds = [rows.withColumn("pooled", F.lit(False)) for rows in (links, holds)]
 
-    if not crowded(loans, "item_id").isEmpty():
-        pools = materialize(crowded(loans, "item_id").join(crowded(links, "item_id"), "item_id"))
-        as_pool = {"record_id": F.col("item_id"), "pooled": F.lit(True)}
-        pooled_holds = lookup(holds, lookup(links, pools, "item_id"), "record_id")
-        holds = holds.unionByName(pooled_holds.withColumns(as_pool).drop("item_id"))
-        titles = titles.join(pools, "item_id", "left_anti").unionByName(pools.withColumns(as_pool))
+    pools = materialize(crowded(loans, "item_id").join(crowded(links, "item_id"), "item_id"))
+    as_pool = {"record_id": F.col("item_id"), "pooled": F.lit(True)}
+    pooled_holds = lookup(holds, materialize(lookup(links, pools, "item_id")), "record_id")
+    holds = holds.unionByName(pooled_holds.withColumns(as_pool).drop("item_id"))
+    titles = titles.join(pools, "item_id", "left_anti").unionByName(pools.withColumns(as_pool))
 
     under_copy = loans.selectExpr("*", "item_id AS record_id", "false AS pooled", "true AS is_item")
     under_titles = lookup(loans, titles, "item_id").withColumn("is_item", F.lit(False))

@@ -252,3 +252,26 @@ WAITING_TITLE_HOLDS_SQL = f"""
 AVAILABLE_COPIES_SQL = f"""
     SELECT bib_id, item_id FROM {LINKS} ANTI JOIN {LOANS} USING (item_id)
     JOIN item_record ON id = item_id WHERE item_status_code = '-'"""
+
+EXPIRED_PICKUPS_SQL = f"""
+    WITH expired AS (
+        SELECT id AS item_id,
+               ({TODAY} - timezone('UTC', record_last_updated_gmt)::DATE)::INT AS days_on_shelf
+        FROM item_record JOIN record_metadata USING (id)
+        WHERE item_status_code IN ('!', '#') AND record_type_code = 'i' AND days_on_shelf > 7),
+    uncollected AS (
+        SELECT item_id, days_on_shelf, hold_id, patron_id, pickup_location
+        FROM expired LEFT JOIN {HOLDS} ON record_id = item_id AND status IN ('b', 'i', '0')
+        QUALIFY row_number() OVER (
+            PARTITION BY item_id ORDER BY status = '0', placed_gmt NULLS LAST, hold_id) = 1),
+    waiting AS (
+        FROM {HOLDS} JOIN (
+            SELECT item_id, bib_id AS record_id FROM {LINKS}
+            UNION SELECT item_id, item_id FROM expired) USING (record_id)
+        WHERE status = '0' AND patron_id IS NOT NULL)
+    SELECT u.*, w.hold_id AS next_hold_id, w.patron_id AS next_patron_id,
+           w.pickup_location AS next_pickup_location
+    FROM uncollected u
+    LEFT JOIN waiting w ON w.item_id = u.item_id AND w.patron_id IS DISTINCT FROM u.patron_id
+    QUALIFY row_number() OVER (
+        PARTITION BY u.item_id ORDER BY placed_gmt NULLS LAST, w.hold_id) = 1"""
