@@ -18,7 +18,7 @@ from duebell.operators.joins import join_count
 from duebell.operators.kernels import serve_in_turn
 from duebell.operators.skew import first_within, lookup, rank_within
 from duebell.operators.sorts import queue_turn
-from duebell.storage.scratch import materialize, materialize_counted
+from duebell.storage.scratch import free, materialize, materialize_counted
 
 OFFERS_PER_BLOCK = 250_000
 
@@ -70,10 +70,12 @@ def _settle(contenders: DataFrame, contested: DataFrame, offers_per_block: int)
     served = claims.limit(0)
     # Every pass gives some copy to an earlier hold and none to a later one, so the claims run out.
     while count:
+        finished = served, claims
         heard = first_within(claims, "item_id", _turn(), CLAIMS_PER_COPY, "claim")
         present = heard.select(*HOLD, "block").union(served.select(*HOLD, "block"))
         served = _serve(present, offers.join(present, ["block", "bib_id"], "left_semi"))
         claims, count = materialize_counted(_claims(contenders, offers, served))
+        free(*finished)
     return served.select("hold_id", "item_id")
 
 

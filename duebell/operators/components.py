@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from duebell.operators.kernels import local_leaders
 from duebell.operators.skew import lookup
-from duebell.storage.scratch import materialize, materialize_counted
+from duebell.storage.scratch import free, materialize, materialize_counted
 
 # About 200 MB of arrays in a Python worker
 EDGES_PER_TASK = 1_000_000
@@ -39,11 +39,16 @@ def component_leaders(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) ->
         leaders = _choose_leaders(remaining, math.ceil(count / edges_per_task), len(passes))
         passes.append(leaders)
         merged = with_leader(with_leader(remaining, leaders, "a", "a"), leaders, "b", "b")
-        remaining, count = materialize_counted(_simplified(merged))
+        contracted, count = materialize_counted(_simplified(merged))
+        free(remaining)
+        remaining = contracted
 
     result = _choose_leaders(remaining, 1, len(passes))
+    free(remaining)
     for leaders in reversed(passes):
-        result = materialize(with_leader(leaders, result, "leader", "leader"))
+        widened = materialize(with_leader(leaders, result, "leader", "leader"))
+        free(leaders, result)
+        result = widened
     return result
 
 

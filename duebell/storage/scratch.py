@@ -8,6 +8,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _janitor = Janitor()
 _roots: dict[tuple[str, str], Location] = {}
 _roots_lock = threading.Lock()
+_tables: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,7 +63,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table has a known size and can be read column by column, so later joins
     are planned from facts.
     """
-    return _written(rows, scratch_path(rows.sparkSession, "rows"))
+    folder = Location(rows.sparkSession, scratch_path(rows.sparkSession, "rows"))
+    table = _written(rows, folder.uri)
+    _tables[table] = folder
+    return table
+
+
+def free(*tables: DataFrame) -> None:
+    """Free those of ``tables`` that ``materialize`` returned. Nothing may read them afterwards."""
+    for table in tables:
+        if table in _tables:
+            _janitor.release(_tables.pop(table))
 
 
 @contextmanager
