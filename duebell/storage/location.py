@@ -56,6 +56,10 @@ class Location:
         millis = self.file_system.getFileStatus(self.hadoop_path).getModificationTime()
         return datetime.fromtimestamp(millis / 1000, UTC)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def children(self) -> list[Location]:
         """The entries of this folder by name; none if it does not exist."""
         if not self.exists():
@@ -103,7 +107,7 @@ class Janitor:
 
     It deletes only inside folders that it created itself. Anything else, such as the files of an
     earlier run, belongs to the caller: its path is logged, added to ``handed_over`` and passed to
-    the caller's ``dispose`` function, if there is one.
+    the caller's ``dispose`` function, if there is one, once per janitor.
     """
 
     def __init__(self, dispose: Dispose | None = None) -> None:
@@ -125,6 +129,8 @@ class Janitor:
             location.file_system.delete(location.hadoop_path, True)
             self._created.discard(f"{location.uri}/")
             return
+        if location.uri in self.handed_over:
+            return
         log.info("no longer needed: %s", location.uri)
         self.handed_over.append(location.uri)
         if self.dispose:

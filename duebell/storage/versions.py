@@ -2,6 +2,9 @@
 
 Data is never overwritten or renamed, so a job may be stopped at any point, also on an object
 store, and readers still see the last complete state. One writer at a time is assumed.
+
+A marker also lists the folders that are no longer needed but still exist. Every later writer offers
+them again until they are gone, so neither a crash nor a run without ``dispose`` orphans any data.
 """
 
 from __future__ import annotations
@@ -23,10 +26,11 @@ MARKER = "_COMPLETE"
 
 @dataclass(frozen=True)
 class State:
-    """What a marker says: the folders that hold the current data, and the writer's notes."""
+    """What a marker says: the folders of the current data, the writer's notes, and what may go."""
 
     folders: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
+    released: list[str] = field(default_factory=list)
 
 
 class Versions:
@@ -44,10 +48,8 @@ class Versions:
     @contextmanager
     def draft(self) -> Iterator[Location]:
         """The folder of the next version. It is freed again unless the block commits it."""
-        folders = self._folders()
-        for abandoned in takewhile(lambda f: not _is_complete(f), reversed(folders.values())):
-            self.janitor.release(abandoned)
-        version = self.janitor.create(self.root / f"{VERSION}={max(folders, default=0) + 1}")
+        number = max(self._folders(), default=0) + 1
+        version = self.janitor.create(self.root / f"{VERSION}={number}")
         try:
             yield version
         finally:
@@ -57,8 +59,23 @@ class Versions:
     def commit(self, version: Location, folders: Sequence[str], notes: Mapping[str, Any]) -> None:
         """Make ``folders`` the current data, update the notes and release what was replaced."""
         before = self.current()
-        (version / MARKER).write_json(asdict(State(list(folders), {**before.notes, **notes})))
-        for folder in sorted(set(before.folders) - set(folders)):
+        replaced = set(before.folders) - set(folders)
+        released = sorted({*self._leftovers(before), *replaced} - {version.name})
+        state = State(list(folders), {**before.notes, **notes}, released)
+        (version / MARKER).write_json(asdict(state))
+        self._release(released)
+
+    def tidy(self) -> None:
+        """Release what earlier writers replaced or left unfinished, without writing anything."""
+        self._release(self._leftovers(self.current()))
+
+    def _leftovers(self, state: State) -> list[str]:
+        unfinished = takewhile(lambda f: not _is_complete(f), reversed(self._folders().values()))
+        remaining = [folder for folder in state.released if (self.root / folder).exists()]
+        return [*remaining, *(folder.name for folder in unfinished)]
+
+    def _release(self, folders: Sequence[str]) -> None:
+        for folder in folders:
             self.janitor.release(self.root / folder)
 
     def _folders(self) -> dict[int, Location]:
