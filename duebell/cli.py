@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 import tomllib
@@ -26,6 +27,7 @@ from duebell.sources.live_extract import ChangeLog, extract_snapshot
 from duebell.sources.snapshot import open_snapshot, stage_source_snapshot
 from duebell.sources.sql_reports import run_query
 from duebell.storage.scratch import clear_scratch
+from duebell.streaming import StreamOptions
 
 # Every public function that needs no more than a session and a source
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -56,10 +58,27 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish feeds, or whole jobs, as files for the notice vendor."""
-    feeds = [feed for name in args.feeds for feed in JOBS.get(name, [name])]
+    feeds = {feed: {} for name in args.feeds for feed in JOBS.get(name, [name])}
+    for feed, setting, value in args.set:
+        if feed not in feeds:
+            raise ValueError(f"{feed} is not among the feeds of this export")
+        feeds[feed][setting] = json.loads(value)
     options = exports.ExportOptions(args.checked, args.single_file, "\r\n" if args.crlf else "\n")
+    job = args.output, _run(args), options, _stale
+    if args.source:
+        return _report(exports.export_feeds(spark, feeds, args.source, *job))
+    database, change_log = _connection_settings(args.database)
+    if change_log:
+        raise ValueError("to use the change log, extract a snapshot and export from that")
+    _report(exports.export_from_database(spark, database, feeds, *job))
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the result of a file of Spark SQL as a dated feed file."""
+    text, parameters = _statement(args)
+    request = exports.SqlFeed(text, args.header, args.directory, args.stem, parameters)
     run = _run(args)
-    _report(exports.export_feeds(spark, feeds, args.source, args.output, run, options, _stale))
+    exports.export_sql_feed(spark, args.source, args.output, run, request, args.single_file, _stale)
 
 
 def resume(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -69,9 +88,8 @@ def resume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the weekly overdue files of missed days."""
-    exports.backfill_overdue_weekly(
-        spark, args.source, args.output, args.first, args.last, args.zone
-    )
+    last = Run.at_noon(args.last, args.zone)
+    exports.backfill_overdue_weekly(spark, args.source, args.output, last, args.first)
 
 
 def history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,20 +102,19 @@ def history(spark: SparkSession, args: argparse.Namespace) -> None:
 def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check and copy Parquet source tables, and print the folder of the copy."""
     run = _run(args)
-    stage_source_snapshot(spark, args.source, args.output, run)
+    stage_source_snapshot(spark, args.source, args.output, run, _stale)
     print(open_snapshot(spark, args.output, run.day).folder)
 
 
 def extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the tables of a live database as of one moment, and print the folder of the copy."""
-    settings = tomllib.loads(args.database.read_text(encoding="utf-8"))
-    change_log = ChangeLog(**settings.pop("change_log")) if "change_log" in settings else None
-    print(extract_snapshot(spark, Database(**settings), args.output, _run(args), change_log).folder)
+    database, change_log = _connection_settings(args.database)
+    print(extract_snapshot(spark, database, args.output, _run(args), change_log, _stale).folder)
 
 
 def intake(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the new files of an archive folder into a history table."""
-    streaming.take_in_archive(spark, args.source, args.output)
+    streaming.take_in_archive(spark, args.source, args.output, StreamOptions(dispose=_stale))
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,16 +123,19 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     accepted = inspect.signature(function).parameters
     if args.output and "output" not in accepted:
         raise ValueError(f"{args.name} keeps no table of its own; use --save")
-    offered = {"run": _run(args), "output": args.output}
+    offered = {
+        "run": _run(args),
+        "output": args.output,
+        "dispose": _stale,
+        "options": StreamOptions(dispose=_stale),
+    }
     options = {name: value for name, value in offered.items() if name in accepted}
     _deliver(function(spark, args.source, **options), args.save)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a file of Spark SQL over the source tables."""
-    text = args.file.read_text(encoding="utf-8")
-    parameters = {name: int(value) for name, value in args.parameter}
-    _deliver(run_query(spark, args.source, text, parameters, _run(args)), args.save)
+    _deliver(run_query(spark, args.source, *_statement(args), _run(args)), args.save)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -127,6 +147,8 @@ def build_parser() -> argparse.ArgumentParser:
         "--as-of": {"type": datetime.fromisoformat, "help": "run time in ISO format; default now"},
         "--zone": {"default": "UTC", "help": "the library's time zone; default UTC"},
         "--save": {"help": "new folder for the result as Parquet; without it, a preview is shown"},
+        "--single-file": {"action": "store_true", "help": "plain files, not folders of pieces"},
+        "--parameter": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "INT")},
     }
 
     def add(command: Command, *flags: str) -> argparse.ArgumentParser:
@@ -138,11 +160,20 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     clock = ("--as-of", "--zone")
-    sub = add(export, "--source", "--output", *clock)
+    sub = add(export, "--output", "--single-file", *clock)
+    origin = sub.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--source", help="folder to read")
+    origin.add_argument("--database", type=Path, help="TOML file with the connection settings")
     sub.add_argument("feeds", nargs="+", choices=JOBS | FEEDS, metavar="FEED", help="%(choices)s")
     sub.add_argument("--checked", action="store_true", help="quarantine rows that break their line")
-    sub.add_argument("--single-file", action="store_true", help="never write a file in pieces")
+    setting = ("FEED", "SETTING", "JSON")
+    sub.add_argument("--set", nargs=3, action="append", default=[], metavar=setting)
     sub.add_argument("--crlf", action="store_true", help="end lines with CR LF instead of LF")
+    sub = add(publish, "--source", "--output", "--parameter", "--single-file", *clock)
+    sub.add_argument("file", type=Path)
+    sub.add_argument("--header", required=True, help="the first line of the feed file")
+    sub.add_argument("--directory", required=True, help="its directory in the output folder")
+    sub.add_argument("--stem", required=True, help="its name before the date, in letters a to z")
     sub = add(resume, "--output")
     sub.add_argument("--run-number", type=int, help="default: the latest run")
     sub = add(backfill, "--source", "--output", "--zone")
@@ -159,12 +190,22 @@ def build_parser() -> argparse.ArgumentParser:
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
     sub.epilog = "\n".join(f"{n}\n    {f.__doc__.splitlines()[0]}" for n, f in QUERIES.items())
     sub.add_argument("--output", help="where a job that keeps tables or stream state stores them")
-    sub = add(sql, "--source", "--save", *clock)
+    sub = add(sql, "--source", "--save", "--parameter", *clock)
     sub.add_argument("file", type=Path)
-    sub.add_argument("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "INT"))
     return parser
 
 
+def _connection_settings(file: Path) -> tuple[Database, ChangeLog | None]:
+    settings = tomllib.loads(file.read_text(encoding="utf-8"))
+    change_log = ChangeLog(**settings.pop("change_log")) if "change_log" in settings else None
+    return Database(**settings), change_log
+
+
+def _statement(args: argparse.Namespace) -> tuple[str, dict[str, int]]:
+    parameters = {name: int(value) for name, value in args.parameter}
+    return args.file.read_text(encoding="utf-8"), parameters
+
+
 def _run(args: argparse.Namespace) -> Run:
     """A run time without an offset is read in the library's time zone."""
     now = Run.now(args.zone)

@@ -57,5 +57,12 @@ def date_range(first: date, last: date) -> list[date]:
     return [first + timedelta(offset) for offset in range((last - first).days + 1)]
 
 
-# The Python functions never read the wall clock: without a run they use this fixed one.
+# The Python functions never read the wall clock: reports and trial runs default to this fixed run.
 DEFAULT_RUN = Run.at_noon(date(2024, 1, 31))
+
+
+def run_for(output: object, run: Run | None) -> Run:
+    """The run of a job that writes. Only a trial without an ``output`` folder may leave it out."""
+    if run is None and output is not None:
+        raise ValueError("a job with an output folder needs its run, such as Run.now(zone)")
+    return run or DEFAULT_RUN

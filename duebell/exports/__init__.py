@@ -1,5 +1,6 @@
 """Publishing feeds as files for the notice vendor, and keeping track of what was sent."""
 
+from duebell.exports.from_database import export_from_database
 from duebell.exports.history import FeedHistory
 from duebell.exports.jobs import (
     backfill_overdue_weekly,
@@ -12,19 +13,23 @@ from duebell.exports.jobs import (
 )
 from duebell.exports.ledger import NoticeLedger
 from duebell.exports.runner import Export, ExportOptions, export_feeds, resume_export
+from duebell.exports.sql_feed import SqlFeed, export_sql_feed
 
 __all__ = [
     "Export",
     "ExportOptions",
     "FeedHistory",
     "NoticeLedger",
+    "SqlFeed",
     "backfill_overdue_weekly",
     "export_circulation_notices",
     "export_contact_lists",
     "export_feeds",
+    "export_from_database",
     "export_loan_notices",
     "export_ready_holds",
     "export_ready_holds_checked",
     "export_run_manifest",
+    "export_sql_feed",
     "resume_export",
 ]

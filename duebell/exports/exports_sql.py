@@ -30,6 +30,10 @@ def loan_file(feed: str, path: str, days_late: str) -> str:
     return _file(feed, rows, path, LOAN_HEADER, sort_key="patron_no")
 
 
+def ready_file(rows: str) -> str:
+    return _file("holds_ready", rows, "Holds/holds013124.txt", SHELF_HEADER, READY_HEADER)
+
+
 def _contact_file(feed: str, rows: str, path: str) -> str:
     return _file(feed, rows, path, "phone|barcode", "phone_number|barcode", "barcode")
 
@@ -48,7 +52,7 @@ def numbered_lines(*parts: str) -> str:
 
 _HOLDS_PATH = "Holds/holds013124.txt"
 SHELF_FILE = _file("holds_on_shelf", feeds.HOLDS_ON_SHELF_SQL, _HOLDS_PATH, SHELF_HEADER)
-READY_FILE = _file("holds_ready", feeds.HOLDS_READY_SQL, _HOLDS_PATH, SHELF_HEADER, READY_HEADER)
+READY_FILE = ready_file(feeds.HOLDS_READY_SQL)
 WEEKLY_FILES = [
     loan_file("overdue_weekly", f"Overdue/overdue013124_{week}.txt", f"= {7 * week}")
     for week in range(1, 8)
@@ -86,3 +90,20 @@ BACKFILL_OVERDUE_WEEKLY_SQL = f"""
            {feeds.LOAN_COLUMNS}, week
     FROM (SELECT *, unnest(range(1, 8))::INT AS week FROM {feeds.LOAN_NOTICES})
     WHERE run_date BETWEEN DATE '2024-01-22' AND DATE '2024-01-31'"""
+
+_OWING = f"""
+    SELECT id AS patron_id, barcode, owed_amt::DECIMAL(27, 2) AS money_owed,
+           count(due_day) AS overdue_loans, min(due_day) AS oldest_due
+    FROM patron_record LEFT JOIN patron_view USING (id)
+    LEFT JOIN {feeds.LOANS} loans ON loans.patron_id = id AND days_late > 0
+    WHERE owed_amt >= 10 GROUP BY ALL"""
+
+EXPORT_SQL_FEED_SQL = numbered_lines(
+    _file(
+        "fines",
+        _OWING,
+        "Fines/fines013124.txt",
+        "patron_id|barcode|money_owed|overdue_loans|oldest_due",
+        sort_key="row(barcode IS NULL, barcode, patron_id)",
+    )
+)

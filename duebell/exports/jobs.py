@@ -1,17 +1,19 @@
-"""The scheduled exports. Without an ``output`` folder each makes a trial run in working space."""
+"""The scheduled exports.
+
+Each needs its ``run`` if it has an ``output`` folder. Without one it is a trial in working space.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebell.clock import DEFAULT_RUN, Run, date_range
+from duebell.clock import Run, date_range, run_for
 from duebell.exports.folder import OutputFolder
-from duebell.exports.layout import FEEDS, route_feed
+from duebell.exports.layout import FEEDS, FeedChoice, route_feed
 from duebell.exports.runner import ExportOptions, export_feeds
 from duebell.exports.writer import write_delimited
 from duebell.functions.dates import calendar_day
@@ -37,6 +39,7 @@ JOBS = {
     ),
 }
 
+BACKFILL_DAYS = 10
 BACKFILL_DAYS_PER_WRITE = 14
 
 
@@ -44,7 +47,7 @@ def export_circulation_notices(
     spark: SparkSession,
     source: Source,
     output: PathLike | None = None,
-    run: Run = DEFAULT_RUN,
+    run: Run | None = None,
     dispose: Dispose | None = None,
 ) -> DataFrame:
     """Publish shelf holds, seven weekly overdue files and two-day renewals; return the lines."""
@@ -55,7 +58,7 @@ def export_ready_holds(
     spark: SparkSession,
     source: Source,
     output: PathLike | None = None,
-    run: Run = DEFAULT_RUN,
+    run: Run | None = None,
     dispose: Dispose | None = None,
 ) -> DataFrame:
     """Publish the holds that have been ready for pickup for over an hour; return the lines."""
@@ -66,7 +69,7 @@ def export_loan_notices(
     spark: SparkSession,
     source: Source,
     output: PathLike | None = None,
-    run: Run = DEFAULT_RUN,
+    run: Run | None = None,
     dispose: Dispose | None = None,
 ) -> DataFrame:
     """Publish the loans up to 30 days overdue and those due within two days; return the lines."""
@@ -77,7 +80,7 @@ def export_contact_lists(
     spark: SparkSession,
     source: Source,
     output: PathLike | None = None,
-    run: Run = DEFAULT_RUN,
+    run: Run | None = None,
     dispose: Dispose | None = None,
 ) -> DataFrame:
     """Publish the lists of patrons who want texts and who want calls; return the lines."""
@@ -88,11 +91,12 @@ def export_run_manifest(
     spark: SparkSession,
     source: Source,
     output: PathLike | None = None,
-    run: Run = DEFAULT_RUN,
-    feeds: Iterable[str] = JOBS["daily"],
+    run: Run | None = None,
+    feeds: FeedChoice = JOBS["daily"],
     dispose: Dispose | None = None,
 ) -> DataFrame:
     """Publish any set of feeds in one run; return every file with its row count and status."""
+    run = run_for(output, run)
     export = export_feeds(spark, feeds, source, output_folder(spark, output), run, dispose=dispose)
     return export.manifest().select("feed", "directory", "file_name", "row_count", "status")
 
@@ -101,13 +105,14 @@ def export_ready_holds_checked(
     spark: SparkSession,
     source: Source,
     output: PathLike | None = None,
-    run: Run = DEFAULT_RUN,
+    run: Run | None = None,
     dispose: Dispose | None = None,
 ) -> DataFrame:
     """Publish ready holds under a full header, quarantining rows that would break their line.
 
     Returns every notice with its ``destination`` and, if quarantined, its first ``bad_column``.
     """
+    run = run_for(output, run)
     folder, options = output_folder(spark, output), ExportOptions(checked=True)
     export = export_feeds(spark, JOBS["ready_holds"], source, folder, run, options, dispose)
     screened = export.raise_on_failure().screened["holds_ready"]
@@ -119,21 +124,23 @@ def backfill_overdue_weekly(
     spark: SparkSession,
     source: Source,
     output: PathLike | None = None,
-    first: date = DEFAULT_RUN.days_ago(9),
-    last: date = DEFAULT_RUN.day,
-    zone: str = DEFAULT_RUN.zone,
+    run: Run | None = None,
+    first: date | None = None,
 ) -> DataFrame:
-    """Publish the weekly overdue files of every run date from ``first`` to ``last``.
+    """Publish the weekly overdue files of every day from ``first`` up to the run's own.
 
     A loan is listed only when it is a whole number of weeks late, so a missed day is never made
-    up by the next. All days come from one pass over the tables. Returns the published rows.
+    up by the next. By default ten days are covered, all from one pass over the tables. Returns
+    the published rows.
     """
+    run = run_for(output, run)
+    first, last = first or run.days_ago(BACKFILL_DAYS - 1), run.day
     if last < first:
         raise ValueError("the last run date lies before the first")
     feed, tables = FEEDS["overdue_weekly"], open_tables(spark, source)
     concurrently(spark, tables.check, feed.tables)
     run_dates = date_range(first, last)
-    rows = materialize(notices_by_run_date(tables, [feed.name], run_dates, zone))
+    rows = materialize(notices_by_run_date(tables, [feed.name], run_dates, run.zone))
 
     folder = OutputFolder(spark, output_folder(spark, output))
     staging = folder.janitor.create(folder.root / "runs" / f"backfill-{uuid.uuid4().hex}")
@@ -141,7 +148,7 @@ def backfill_overdue_weekly(
         days = run_dates[start : start + BACKFILL_DAYS_PER_WRITE]
         batch = rows.where(F.col("run_date").between(calendar_day(days[0]), calendar_day(days[-1])))
         names = [name for day in days for name in feed.file_names(day)]
-        for file in write_delimited(batch, feed, names, staging / days[0].isoformat()):
+        for file in write_delimited(batch, feed, names, staging / str(days[0]), stored=True):
             folder.publish(feed, file)
     folder.janitor.release(staging)
     return route_feed(rows, feed).select("run_date", "file_name", *LOAN_FIELDS, "week")
@@ -152,10 +159,10 @@ def _run_job(
     spark: SparkSession,
     source: Source,
     output: PathLike | None,
-    run: Run,
+    run: Run | None,
     dispose: Dispose | None,
 ) -> DataFrame:
     """Publish what can be published, and only then raise if a feed failed."""
-    folder = output_folder(spark, output)
+    run, folder = run_for(output, run), output_folder(spark, output)
     export = export_feeds(spark, JOBS[job], source, folder, run, dispose=dispose)
     return export.raise_on_failure().published_lines()

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import inspect
 import re
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
-from datetime import date
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
+from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,10 @@ from duebell.sources.tables import Tables
 FILE_NAME_PATTERN = r"^([a-z]+)([0-9]{2})([0-9]{2})([0-9]{2})(?:_([0-9]+))?(?:\.[0-9]+)?\.txt$"
 
 CONTACT_HEADER = ("phone", "barcode")
+OWN_DIRECTORIES = ("archive", "quarantine", "runs")
+
+# The names of some feeds, or each name with the keyword arguments for that feed's function
+FeedChoice = Iterable[str] | Mapping[str, Mapping[str, Any]]
 
 
 @dataclass(frozen=True)
@@ -29,6 +35,12 @@ class FileFormat:
     header: tuple[str, ...]
     sort_key: str | None
 
+    def __post_init__(self) -> None:
+        if not re.fullmatch("[a-z]+", self.stem):
+            raise ValueError(f"a file stem has only the letters a to z, unlike {self.stem!r}")
+        if not re.fullmatch(r"[^\W_][\w-]*", self.directory) or self.directory in OWN_DIRECTORIES:
+            raise ValueError(f"{self.directory!r} cannot be the directory of a feed")
+
 
 HOLDS = FileFormat("Holds", "holds", holds.SHELF_FIELDS, None)
 OVERDUE = FileFormat("Overdue", "overdue", loans.LOAN_FIELDS, "patron_no")
@@ -47,15 +59,34 @@ class Feed:
     tables: tuple[str, ...] = loans.LOAN_TABLES
     weeks: int = 0
     timed: bool = True
+    settings: Mapping[str, Any] = field(default_factory=dict, compare=False)
 
     @property
     def name(self) -> str:
         return self.query.__name__
 
+    def with_settings(self, settings: Mapping[str, Any]) -> Feed:
+        """The feed under other arguments to its query. A ``delay`` may be given in seconds."""
+        accepted = set(inspect.signature(self.query).parameters) - {"spark", "source", "run"}
+        if unknown := sorted(settings.keys() - accepted):
+            raise ValueError(f"{self.name} has no setting {', '.join(unknown)}")
+        weeks = settings.get("weeks", self.weeks)
+        if self.weeks and weeks < 1:
+            raise ValueError(f"{self.name} needs at least one week")
+        return replace(self, weeks=weeks, settings={n: _plain(v) for n, v in settings.items()})
+
+    def schedule(self) -> Collection[int] | None:
+        """The days late that it lists, if it can share one pass with other loan feeds."""
+        if self.name in loans.DAYS_LATE and "holds_once" not in self.settings:
+            return loans.DAYS_LATE[self.name](**self.settings)
+        return None
+
     def rows(self, spark: SparkSession, tables: Tables, run: Run) -> DataFrame:
         """The feed's rows for one run, with its ``run_date``."""
-        rows = self.query(spark, tables, run) if self.timed else self.query(spark, tables)
-        return rows.withColumn("run_date", calendar_day(run.day))
+        arguments = {**self.settings, "run": run} if self.timed else dict(self.settings)
+        if "delay" in arguments:
+            arguments["delay"] = timedelta(seconds=arguments["delay"])
+        return self.query(spark, tables, **arguments).withColumn("run_date", calendar_day(run.day))
 
     def file_names(self, run_date: date) -> list[str]:
         suffixes = [f"_{week}" for week in range(1, self.weeks + 1)] or [""]
@@ -91,13 +122,20 @@ FEEDS = {
 }
 
 
-def find_feeds(names: Iterable[str]) -> list[Feed]:
-    names = list(dict.fromkeys(names))
+def _plain(value: Any) -> Any:
+    """A setting as JSON can hold it, so that a resumed run has the same settings."""
+    if isinstance(value, timedelta):
+        return value.total_seconds()
+    return list(value) if isinstance(value, Iterable) else value
+
+
+def find_feeds(choice: FeedChoice) -> list[Feed]:
+    names = choice if isinstance(choice, Mapping) else dict.fromkeys(choice, {})
     if not names:
         raise ValueError("name at least one feed")
     if unknown := [name for name in names if name not in FEEDS]:
         raise ValueError(f"unknown feeds {', '.join(unknown)}; choose from {', '.join(FEEDS)}")
-    return [FEEDS[name] for name in names]
+    return [FEEDS[name].with_settings(settings) for name, settings in names.items()]
 
 
 def check_no_clash(feeds: Iterable[Feed], run_date: date) -> None:

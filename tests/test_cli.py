@@ -67,3 +67,29 @@ def test_wrong_requests_and_unreachable_sources_have_their_own_status(duebell, w
     assert duebell("query", "sms_patrons", "--source", tmp_path / "nowhere")[0] == 1
     clash = ("export", "daily", "holds_on_shelf", "--source", worked, "--output", tmp_path)
     assert duebell(*clash)[0] == 2
+
+
+def test_a_backfill_by_name_keeps_to_the_given_run_time(duebell, empty, tmp_path):
+    run = ("--as-of", "2025-06-02T03:00+00:00", "--zone", "America/Chicago")
+    duebell("query", "backfill_overdue_weekly", "--source", empty, "--output", tmp_path, *run)
+    names = sorted(published(tmp_path))
+    assert (names[0], names[-1]) == ("Overdue/overdue052325_1.txt", "Overdue/overdue060125_7.txt")
+
+
+@pytest.mark.parametrize("command", [["snapshot"], ["query", "patron_contact_table"]])
+def test_a_rerun_lists_what_it_replaces(duebell, worked, tmp_path, command):
+    for _ in range(2):
+        _, lines = duebell(*command, "--source", worked, "--output", tmp_path, *NOON)
+    assert lines[0].startswith(f"stale\t{tmp_path}/") and lines[0].endswith("version=1")
+
+
+def test_settings_and_own_sql_reach_the_files(duebell, worked, tmp_path):
+    places = ("--source", worked, "--output", tmp_path, *NOON)
+    _, lines = duebell("export", "overdue_weekly", "--set", "overdue_weekly", "weeks", 1, *places)
+    assert lines == ["published\tOverdue/overdue013124_1.txt\t1"]
+
+    script = tmp_path / "loans.sql"
+    script.write_text("SELECT item_record_id FROM checkout WHERE loanrule_code_num = :rule")
+    file = ("--header", "item", "--directory", "Rules", "--stem", "rule", "--single-file")
+    assert duebell("publish", script, "--parameter", "rule", 6, *file, *places) == (0, [])
+    assert (tmp_path / "Rules/rule013124.txt").read_bytes() == b"item\n16\n"

@@ -5,7 +5,7 @@ The phone numbers, card numbers and damaged files here are made up.
 
 import json
 import os
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -31,6 +31,19 @@ CONTACT_FILES = {
     "voice_patrons/voice013124.txt": "phone|barcode\n555-0112|2200\n",
 }
 CONTACT_FEEDS = ["sms_patrons", "voice_patrons"]
+ADJUSTED_FEEDS = {
+    "holds_ready": {"item_statuses": ["!"], "hold_statuses": ["b"], "delay": timedelta(minutes=59)},
+    "overdue_recent": {"min_days": 31, "max_days": 48},
+    "overdue_weekly": {"weeks": 2},
+    "renewals_upcoming": {"days": range(1, 4)},
+}
+ADJUSTED_FILES = {
+    "Holds/holds013124.txt": f"{HOLDS}AC/DC kit|01-31-2024|i502a|p9a|main|3012\n",
+    "Overdue/overdue013124.txt": f"{LOANS}p9a|3020|Dune |12-31-2023|i510a|2.35|5||3|0|b701a\n",
+    "Overdue/overdue013124_1.txt": LOANS + WEEK_LATE,
+    "Overdue/overdue013124_2.txt": LOANS,
+    "Renew/renew013124.txt": LOANS + DUE_IN_TWO_DAYS,
+}
 MANY_PIECES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -41,7 +54,7 @@ def put(path: Path, text: str = "earlier\n") -> Path:
 
 
 def test_circulation_files(spark, worked, tmp_path):
-    exports.export_circulation_notices(spark, worked, tmp_path)
+    exports.export_circulation_notices(spark, worked, tmp_path, DEFAULT_RUN)
     assert published(tmp_path) == {
         "Holds/holds013124.txt": (
             f"{HOLDS}AC/DC kit|01-31-2024|i502a|p9a|main\nDune |01-31-2024|i10a|p10a|main\n"
@@ -57,7 +70,7 @@ def test_circulation_files(spark, worked, tmp_path):
 
 
 def test_daily_loan_files(spark, worked, tmp_path):
-    exports.export_loan_notices(spark, worked, tmp_path)
+    exports.export_loan_notices(spark, worked, tmp_path, DEFAULT_RUN)
     assert published(tmp_path) == {
         "Overdue/overdue013124.txt": (
             f"{LOANS}p10a|3015|AC/DC kit|01-01-2024|i505a|0.00|5|||0|b702a\n"
@@ -70,30 +83,64 @@ def test_daily_loan_files(spark, worked, tmp_path):
 
 
 def test_ready_holds_have_six_fields_under_five_names(spark, worked, tmp_path):
-    exports.export_ready_holds(spark, worked, tmp_path)
+    exports.export_ready_holds(spark, worked, tmp_path, DEFAULT_RUN)
     rows = "Dune |01-31-2024|i10a|p9a|main|3011\n|01-29-2024|i503a|p10a|east|\n"
     assert published(tmp_path) == {"Holds/holds013124.txt": HOLDS + rows}
 
 
 def test_contact_files(spark, worked, tmp_path):
-    exports.export_contact_lists(spark, worked, tmp_path)
+    exports.export_contact_lists(spark, worked, tmp_path, DEFAULT_RUN)
     assert published(tmp_path) == CONTACT_FILES
-    assert all((tmp_path / name).is_file() for name in CONTACT_FILES)
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+def test_only_the_option_decides_between_a_file_and_a_folder(spark, tmp_path, single_file):
+    for count in (0, 1, 5_000):
+        phones = [(2, 1, f"555-{number:04}") for number in range(count)]
+        tables = {**WORKED_EXAMPLE, "patron_record_phone": phones}
+        source = write_tables(tmp_path / str(count), **tables)
+        options = ExportOptions(single_file=single_file)
+        with settings(spark, MANY_PIECES if count > 1 else {}):
+            export_feeds(spark, ["voice_patrons"], source, tmp_path, DEFAULT_RUN, options)
+        assert (tmp_path / "voice_patrons/voice013124.txt").is_file() == single_file
+
+
+@pytest.mark.parametrize(
+    "job", [exports.export_loan_notices, exports.backfill_overdue_weekly, exports.export_sql_feed]
+)
+def test_an_output_folder_needs_a_run(spark, worked, tmp_path, job):
+    with pytest.raises(ValueError, match="needs its run"):
+        job(spark, worked, tmp_path)
+    assert names_in(tmp_path) == []
+
+
+def test_settings_reach_the_feeds_also_in_a_resumed_run(spark, worked, tmp_path):
+    Export.begin(spark, ADJUSTED_FEEDS, worked, tmp_path, DEFAULT_RUN)
+    resume_export(spark, tmp_path).raise_on_failure()
+    assert published(tmp_path) == ADJUSTED_FILES
+
+
+def test_what_an_abandoned_run_staged_is_handed_over_by_the_next(spark, worked, tmp_path):
+    abandoned, leftovers = Export.begin(spark, ["sms_patrons"], worked, tmp_path, DEFAULT_RUN), []
+    abandoned.stage(abandoned.feeds[0])
+    export_feeds(spark, ["voice_patrons"], worked, tmp_path, DEFAULT_RUN, dispose=leftovers.append)
+    assert leftovers == [str(tmp_path / "runs/run-1/attempt-1/staging")]
 
 
 def test_lines_may_end_in_cr_lf(spark, worked, tmp_path):
-    export_feeds(spark, CONTACT_FEEDS, worked, tmp_path, options=ExportOptions(line_end="\r\n"))
+    options = ExportOptions(line_end="\r\n")
+    export_feeds(spark, CONTACT_FEEDS, worked, tmp_path, DEFAULT_RUN, options)
     assert published(tmp_path) == {n: t.replace("\n", "\r\n") for n, t in CONTACT_FILES.items()}
 
 
 def test_pieces_concatenate_to_the_single_file_and_read_back_in_order(spark, sample, tmp_path):
     name = "Overdue/overdue013124.txt"
     with settings(spark, {**MANY_PIECES, "spark.sql.files.maxPartitionBytes": "1500"}):
-        lines = exports.export_loan_notices(spark, sample, tmp_path / "pieces")
+        lines = exports.export_loan_notices(spark, sample, tmp_path / "pieces", DEFAULT_RUN)
         assert_matches_sql(lines, exports_sql.EXPORT_LOAN_NOTICES_SQL, sample)
     with settings(spark, MANY_PIECES):
         whole = ExportOptions(single_file=True)
-        export_feeds(spark, ["overdue_recent"], sample, tmp_path / "whole", options=whole)
+        export_feeds(spark, ["overdue_recent"], sample, tmp_path / "whole", DEFAULT_RUN, whole)
     assert len(list((tmp_path / "pieces" / name).glob("part-*"))) > 2
     assert (tmp_path / "whole" / name).is_file()
     assert file_text(tmp_path / "whole" / name) == file_text(tmp_path / "pieces" / name)
@@ -103,7 +150,7 @@ def test_many_equal_lines_are_all_written_and_spread_over_pieces(spark, tmp_path
     phones = [(2, 1, "555-0112")] * 4_321
     source = write_tables(tmp_path, **{**WORKED_EXAMPLE, "patron_record_phone": phones})
     with settings(spark, MANY_PIECES):
-        export = export_feeds(spark, ["voice_patrons"], source, tmp_path / "out")
+        export = export_feeds(spark, ["voice_patrons"], source, tmp_path / "out", DEFAULT_RUN)
     file = tmp_path / "out/voice_patrons/voice013124.txt"
     assert file_text(file) == "phone|barcode\n" + "555-0112|2200\n" * 4_321
     assert export.entries[0].row_count == 4_321
@@ -114,7 +161,7 @@ def test_earlier_files_of_the_same_stem_are_archived(spark, worked, tmp_path):
     staying = ["text_patrons/notes.txt", "text_patrons/sms020124.txt", "Holds/holds013024.txt"]
     for name in [*staying, "text_patrons/sms013024.txt"]:
         put(tmp_path / name)
-    exports.export_contact_lists(spark, worked, tmp_path)
+    exports.export_contact_lists(spark, worked, tmp_path, DEFAULT_RUN)
     assert set(published(tmp_path)) == {*staying, *CONTACT_FILES}
     assert names_in(tmp_path / "archive") == ["sms013024.txt"]
 
@@ -122,7 +169,7 @@ def test_earlier_files_of_the_same_stem_are_archived(spark, worked, tmp_path):
 def test_a_rerun_replaces_its_files_and_the_archive_keeps_every_copy(spark, worked, tmp_path):
     put(tmp_path / "voice_patrons/voice013124.txt")
     for _ in range(2):
-        export_feeds(spark, ["voice_patrons"], worked, tmp_path)
+        export_feeds(spark, ["voice_patrons"], worked, tmp_path, DEFAULT_RUN)
     assert list(published(tmp_path).values()) == ["phone|barcode\n555-0112|2200\n"]
     assert names_in(tmp_path / "archive") == ["voice013124.2.txt", "voice013124.txt"]
     assert file_text(tmp_path / "archive/voice013124.txt") == "earlier\n"
@@ -136,28 +183,35 @@ def test_archived_files_over_30_days_old_are_handed_to_the_caller(spark, worked,
         put(archive / name)
     os.utime(archive / "undated.txt", (0, utc("2023-12-31 23:59").timestamp()))
 
-    export = export_feeds(spark, ["voice_patrons"], worked, tmp_path)
+    export = export_feeds(spark, ["voice_patrons"], worked, tmp_path, DEFAULT_RUN)
     assert export.folder.janitor.handed_over == [str(archive / name) for name in expired]
     assert names_in(archive) == sorted(kept + expired)
 
-    export_feeds(spark, ["sms_patrons"], worked, tmp_path, dispose=os.remove)
+    export_feeds(spark, ["sms_patrons"], worked, tmp_path, DEFAULT_RUN, dispose=os.remove)
     assert names_in(archive) == kept
 
 
 @pytest.mark.parametrize(
     "feeds",
-    [[], ["fines"], ["holds_ready", "holds_on_shelf"], ["renewals_exact", "renewals_upcoming"]],
+    [
+        [],
+        ["fines"],
+        ["holds_ready", "holds_on_shelf"],
+        ["renewals_exact", "renewals_upcoming"],
+        {"overdue_recent": {"weeks": 2}},
+        {"overdue_weekly": {"weeks": 0}},
+    ],
 )
 def test_a_wrong_request_is_refused_before_anything_is_written(spark, worked, tmp_path, feeds):
     with pytest.raises(ValueError):
-        export_feeds(spark, feeds, worked, tmp_path)
+        export_feeds(spark, feeds, worked, tmp_path, DEFAULT_RUN)
     assert names_in(tmp_path) == []
 
 
 def test_an_unreachable_source_stops_the_job_before_it_archives(spark, tmp_path):
     put(tmp_path / "out/Holds/holds013024.txt")
     with pytest.raises(SourceUnreachable):
-        exports.export_ready_holds(spark, tmp_path / "nowhere", tmp_path / "out")
+        exports.export_ready_holds(spark, tmp_path / "nowhere", tmp_path / "out", DEFAULT_RUN)
     assert names_in(tmp_path / "out") == ["Holds"]
 
 
@@ -170,7 +224,7 @@ def test_a_failed_feed_is_withheld_and_recorded(spark, worked, tmp_path, fault):
     }
     source = Tables(spark, worked, {"patron_record_phone": phones[fault]})
     with pytest.raises(ExportIncomplete, match="voice_patrons"):
-        exports.export_contact_lists(spark, source, tmp_path)
+        exports.export_contact_lists(spark, source, tmp_path, DEFAULT_RUN)
     assert list(published(tmp_path)) == ["text_patrons/sms013124.txt"]
     sms, voice = json.loads((tmp_path / "runs/run-1/attempt-1/manifest.json").read_text())
     assert (sms["status"], sms["row_count"], sms["error"]) == ("published", 4, None)
@@ -183,7 +237,7 @@ def test_a_feed_that_fails_while_running_leaves_no_file(spark, worked, tmp_path)
         "* EXCEPT (phone_number)", "string(raise_error('made-up fault')) AS phone_number"
     )
     source = tables.replacing(patron_record_phone=failing)
-    export = export_feeds(spark, CONTACT_FEEDS, source, tmp_path)
+    export = export_feeds(spark, CONTACT_FEEDS, source, tmp_path, DEFAULT_RUN)
     assert [entry.status for entry in export.entries] == ["published", "failed"]
     assert list(published(tmp_path)) == ["text_patrons/sms013124.txt"]
     assert names_in(tmp_path / "runs/run-1/attempt-1") == ["manifest.json"]
@@ -209,7 +263,7 @@ def test_a_stopped_run_is_finished_from_storage_with_its_own_run_time(spark, wor
 
 
 def test_checked_export_publishes_only_whole_lines(spark, messy, tmp_path):
-    rows = exports.export_ready_holds_checked(spark, messy, tmp_path)
+    rows = exports.export_ready_holds_checked(spark, messy, tmp_path, DEFAULT_RUN)
     header, *lines = file_text(tmp_path / "Holds/holds013124.txt").splitlines()
     assert header == f"{HOLDS.strip()}|item_barcode"
     assert len(lines) == rows.where("destination = 'published'").count() > 0
@@ -220,9 +274,10 @@ def test_checked_export_publishes_only_whole_lines(spark, messy, tmp_path):
 
 def test_backfill_writes_the_files_that_the_missed_runs_would_have(spark, messy, tmp_path):
     put(tmp_path / "filled/Overdue/overdue011724_1.txt")
-    exports.backfill_overdue_weekly(spark, messy, tmp_path / "filled", first=date(2024, 1, 17))
+    first = date(2024, 1, 17)
+    exports.backfill_overdue_weekly(spark, messy, tmp_path / "filled", DEFAULT_RUN, first)
     filled = published(tmp_path / "filled")
     assert len(filled) == 15 * 7
-    for run in (Run.at_noon(date(2024, 1, 17)), DEFAULT_RUN):
+    for run in (Run.at_noon(first), DEFAULT_RUN):
         export_feeds(spark, ["overdue_weekly"], messy, tmp_path / "daily", run)
         assert published(tmp_path / "daily").items() < filled.items()

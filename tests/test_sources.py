@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from duebell import DEFAULT_RUN, Run, Tables, exports, plans
+from duebell import DEFAULT_RUN, Run, Tables, exports, plans, streaming
 from duebell.errors import SchemaMismatch, SourceUnreachable
 from duebell.functions.dates import format_date
 from duebell.plans.loans import LOAN_FIELDS
@@ -23,7 +23,7 @@ HEADER = "|".join(LOAN_FIELDS)
 
 def test_snapshot_is_an_exact_copy_and_a_rerun_replaces_it(spark, worked, messy, tmp_path):
     for source in (worked, messy):
-        stage_source_snapshot(spark, source, tmp_path)
+        stage_source_snapshot(spark, source, tmp_path, DEFAULT_RUN)
     copy, original = open_snapshot(spark, tmp_path, DEFAULT_RUN.day), Tables(spark, messy)
     for name in SCHEMAS:
         assert bag(copy[name]) == bag(original[name])
@@ -34,11 +34,19 @@ def test_a_missing_column_or_wrong_type_stops_the_snapshot(spark, worked, tmp_pa
     tables, altered = Tables(spark, worked), str(tmp_path / "altered")
     tables["patron_record"].selectExpr(*columns).write.parquet(altered)
     with pytest.raises(SchemaMismatch, match="patron_record: owed_amt"):
-        stage_source_snapshot(spark, tables.replacing(patron_record=altered), tmp_path)
+        stage_source_snapshot(spark, tables.replacing(patron_record=altered), tmp_path, DEFAULT_RUN)
     with pytest.raises(SourceUnreachable):
         open_snapshot(spark, tmp_path, DEFAULT_RUN.day)
 
 
+@pytest.mark.parametrize("job", [plans.overdue_recent, streaming.stream_overdue_feed])
+def test_a_renamed_column_is_an_error_and_not_an_empty_feed(spark, worked, tmp_path, job):
+    tables, renamed = Tables(spark, worked), str(tmp_path / "renamed")
+    tables["checkout"].withColumnRenamed("due_gmt", "due").write.parquet(renamed)
+    with pytest.raises(SchemaMismatch, match="due_gmt is missing"):
+        job(spark, tables.replacing(checkout=renamed))
+
+
 def test_sql_parameters_are_bound_and_no_view_is_left(spark, worked):
     sql = """SELECT id, '{x}' AS braces, :run_date AS day FROM Item_Record
              WHERE item_status_code = :status ORDER BY id DESC -- newest first"""
@@ -70,7 +78,7 @@ def test_only_lf_ends_a_line_and_pieces_are_read_by_number(spark, tmp_path):
 
 
 def test_exported_loans_come_back_unchanged(spark, worked, tmp_path):
-    exports.export_feeds(spark, ["overdue_recent"], worked, tmp_path)
+    exports.export_feeds(spark, ["overdue_recent"], worked, tmp_path, DEFAULT_RUN)
     loaded = load_loan_files(spark, [tmp_path / "Overdue/overdue013124.txt"], tmp_path / "loaded")
     printed = loaded.withColumn("due_date", format_date("due_date")).select(*LOAN_FIELDS)
     assert bag(printed) == bag(plans.overdue_recent(spark, worked))
