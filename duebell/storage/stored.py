@@ -2,6 +2,9 @@
 
 Every write takes effect at once together with its notes, such as the number of the micro-batch
 that it came from. That is what lets a restarted job tell which work is already done.
+
+A ``searched`` table is written in the order of its first key column. Looking up a batch's keys then
+reads only the Parquet pages near them, and small writes are merged without touching large ones.
 """
 
 from __future__ import annotations
@@ -14,13 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from duebell.storage.location import Dispose, Location, PathLike
+from duebell.storage.ranges import KeyRanges
 from duebell.storage.versions import VERSION, Versions
 
 REMOVED = "removed"
 
-# After this many small writes a table is rewritten as one.
-MAX_APPENDS = 256
+# After this many writes the latest ones are merged, back to one that is this much larger than they.
+MAX_APPENDS = 64
 MAX_CHANGE_SETS = 32
+SIZE_RATIO = 4
 
 Partition = tuple[str, ...]
 Schema = StructType | str
@@ -39,12 +44,14 @@ class StoredTable:
         schema: Schema,
         partition_by: Sequence[str] = (),
         dispose: Dispose | None = None,
+        searched: bool = False,
     ) -> None:
         self.spark = spark
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.schema = declared.toNullable()
         self.key = self.schema.names
         self.partition_by = list(partition_by)
+        self.searched = searched
         self.versions = Versions(spark, path, dispose)
 
     @property
@@ -57,19 +64,22 @@ class StoredTable:
     def read(self) -> DataFrame:
         return self._scan(self.versions.current().folders).select(self.schema.names)
 
-    def read_split(self) -> tuple[DataFrame, DataFrame]:
-        """The rows of all writes but the last, and the rows of the last."""
-        folders, names = self.versions.current().folders, self.schema.names
-        return self._scan(folders[:-1]).select(names), self._scan(folders[-1:]).select(names)
+    def read_last(self) -> DataFrame:
+        """The rows of the last write."""
+        return self._scan(self.versions.current().folders[-1:]).select(self.schema.names)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows that share the first key column with one of ``rows``."""
+        return self.read().where(KeyRanges.covering(rows, self.key[0]).hold(self.key[0]))
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """Add ``stored``: the table's row with the same key as a struct, or null.
 
-        The table is first cut down to these keys, so a few rows cost a scan of it but no shuffle.
+        The table is first cut down to these keys, so a few rows cost no shuffle of it.
         """
         if self.is_unwritten():
             return rows.withColumn("stored", F.lit(None).cast(self.schema))
-        known = self._by_key(self.read(), rows.select(self.key), "left_semi")
+        known = self._by_key(self.read_near(rows), rows.select(self.key), "left_semi")
         stored = known.select(*self.key, F.struct(*self.schema.names).alias("stored"))
         return self._by_key(rows, stored, "left")
 
@@ -82,13 +92,23 @@ class StoredTable:
         self._write(rows.to(self.schema), self.versions.current().folders, notes)
 
     def compact(self) -> None:
-        """Rewrite the results of many small writes as one."""
-        self.replace(self.read())
+        """Rewrite the latest writes as one. Earlier, much larger ones stay as they are."""
+        folders = self.versions.current().folders
+        sizes = [(self.versions.root / folder).size() for folder in folders]
+        first = max(len(folders) - 2, 0)
+        while first and sizes[first - 1] <= SIZE_RATIO * sum(sizes[first:]):
+            first -= 1
+        self._write(self._newest(folders[first:]) if first else self.read(), folders[:first], {})
+
+    def _newest(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders).drop(VERSION)
 
     def _write(self, rows: DataFrame, kept: Sequence[str], notes: dict[str, Any]) -> None:
         if self.partition_by:
             # Gathers each partition's rows into few files, and still splits a large partition.
             rows = rows.hint("rebalance", *self.partition_by)
+        elif self.searched:
+            rows = rows.orderBy(self.key)
         layout = {"schema": self.schema.toDDL(), "key": self.key}
         with self.versions.draft() as version:
             rows.write.mode("append").partitionBy(self.partition_by).parquet(version.uri)
@@ -114,15 +134,17 @@ class StoredTable:
 class PartitionedTable(StoredTable):
     """A table whose partitions are replaced and dropped one by one, leaving the others untouched.
 
-    Every write replaces the partitions that it has rows for. A partition is named by its values as
-    they appear in folder names.
+    A partition is named by its values as they appear in folder names.
     """
 
     def partitions(self) -> list[Partition]:
         return sorted({self._partition(folder) for folder in self.versions.current().folders})
 
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        self._write(rows.to(self.schema), self.versions.current().folders, notes)
+
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Replace the partitions that ``rows`` fall into, and clear the rest of ``partitions``."""
+        """Clear ``partitions`` and add ``rows``, in one step."""
         kept = self._without(self.versions.current().folders, partitions)
         self._write(rows.to(self.schema), kept, {})
 
@@ -131,13 +153,13 @@ class PartitionedTable(StoredTable):
             kept = self._without(self.versions.current().folders, partitions)
             with self.versions.draft() as version:
                 self.versions.commit(version, kept, {})
+        self.versions.tidy()
 
     def _folders_with(self, version: Location, kept: Sequence[str]) -> list[str]:
         leaves = [version]
         for name in self.partition_by:
             leaves = [c for f in leaves for c in f.children() if c.name.startswith(f"{name}=")]
-        written = [leaf.uri.removeprefix(f"{self.versions.root.uri}/") for leaf in leaves]
-        return self._without(kept, [self._partition(folder) for folder in written]) + written
+        return [*kept, *(leaf.uri.removeprefix(f"{self.versions.root.uri}/") for leaf in leaves)]
 
     def _without(self, folders: Sequence[str], partitions: Collection[Partition]) -> list[str]:
         gone = set(partitions)
@@ -152,7 +174,7 @@ class KeyedTable(StoredTable):
     """A table with one row per key, where nulls in a key are equal.
 
     An upsert writes only the changed rows. Reads lay the change sets over the last full copy,
-    and once there are more than ``max_change_sets`` of them a new full copy is made.
+    and once there are more than ``max_change_sets`` of them they are merged.
     """
 
     def __init__(
@@ -164,7 +186,7 @@ class KeyedTable(StoredTable):
         dispose: Dispose | None = None,
         max_change_sets: int = MAX_CHANGE_SETS,
     ) -> None:
-        super().__init__(spark, path, schema, dispose=dispose)
+        super().__init__(spark, path, schema, dispose=dispose, searched=True)
         self.key = list(key)
         self.max_change_sets = max_change_sets
 

@@ -13,11 +13,13 @@ from duebell.streaming.holds import (
 )
 from duebell.streaming.loans import stream_loan_notices_once, stream_overdue_feed
 from duebell.streaming.matches import stream_recall_alerts, stream_sms_enrolment
+from duebell.streaming.replica import open_replica, stream_source_replica
 from duebell.streaming.runtime import StreamOptions
 from duebell.streaming.visits import stream_checkout_visits
 
 __all__ = [
     "StreamOptions",
+    "open_replica",
     "stream_checkout_visits",
     "stream_daily_holds_by_location",
     "stream_hold_counts",
@@ -26,5 +28,6 @@ __all__ = [
     "stream_ready_holds",
     "stream_recall_alerts",
     "stream_sms_enrolment",
+    "stream_source_replica",
     "take_in_archive",
 ]

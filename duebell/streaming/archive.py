@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebell.exports.layout import FILE_NAME_PATTERN
+from duebell.functions.values import or_zero
 from duebell.operators.joins import join_count
 from duebell.sources.feed_files import TEXT_OPTIONS, number_lines, with_origin
 from duebell.sources.tables import arrival_options
@@ -25,21 +26,33 @@ def take_in_archive(
 ) -> DataFrame:
     """Append the lines of each new feed file, without its header, to a table by stem and run date.
 
-    Files without a dated feed name are not feed files and are passed over. Returns every file
-    taken in so far with the number of its stored ``lines``.
+    Files without a dated feed name are not feed files and are passed over. A rerun leaves
+    several copies of a file in the archive, and only the lines of the last are kept. Returns every
+    current file with the number of its stored ``lines``.
     """
     job = StreamJob(spark, "archive_intake", output, options)
     files = job.table("files", FILE_SCHEMA)
-    history = job.table("lines", f"{FILE_SCHEMA}, line string", ["stem", "run_date"])
+    by_file = ["stem", "run_date", "file_name"]
+    history = job.partitioned_table("lines", f"{FILE_SCHEMA}, line string", by_file)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(batch).withColumns(_name_parts()).where("run_date IS NOT NULL")
         append_once(history, lines.where("NOT is_header"), batch_id)
         append_unseen(files, lines.where("line_no = 1"), batch_id)
+        replaced = {row.file_name for row in _judged(files.read()).where("replaced").collect()}
+        history.drop_partitions([key for key in history.partitions() if key[-1] in replaced])
 
     reader = spark.readStream.options(**TEXT_OPTIONS, **arrival_options(options.files_per_batch))
     job.drain(with_origin(reader.text(os.fspath(archive))), apply)
-    return join_count(files.read(), history.read(), "file_name", "lines")
+    current = _judged(files.read()).where("NOT replaced").drop("replaced")
+    return join_count(current, history.read(), "file_name", "lines")
+
+
+def _judged(files: DataFrame) -> DataFrame:
+    """Add whether a file is ``replaced`` by a copy to which the archive gave a higher number."""
+    copy = or_zero(F.regexp_extract("file_name", r"\.([0-9]+)\.txt$", 1).try_cast("bigint"))
+    last = F.max(copy).over(Window.partitionBy("stem", "run_date", "week"))
+    return files.withColumn("replaced", copy < last)
 
 
 def _name_parts() -> dict[str, Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebell import codes
-from duebell.clock import DEFAULT_RUN, Run
+from duebell.clock import DEFAULT_RUN, Run, run_for
 from duebell.functions.dates import local_date
 from duebell.operators import relations
 from duebell.operators.filters import filter_present
@@ -26,11 +26,11 @@ def stream_ready_holds(
     spark: SparkSession,
     source: Source,
     output: PathLike | None = None,
-    run: Run = DEFAULT_RUN,
+    run: Run | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Append the pickup notices of each arriving hold to a stored table, and return that table."""
-    tables = open_tables(spark, source)
+    tables, run = open_tables(spark, source), run_for(output, run)
     job = StreamJob(spark, "ready_holds", output, options, as_of=run.as_of, zone=run.zone)
     notices = job.table("notices", NOTICE_SCHEMA)
 
@@ -81,7 +81,7 @@ def stream_daily_holds_by_location(
     """Keep holds and distinct patrons per day and pickup location; late holds correct their day."""
     job = StreamJob(spark, "daily_holds_by_location", output, options, zone=run.zone)
     daily = job.keyed_table("daily", DAILY_SCHEMA, DAY_AND_PLACE)
-    counted = job.table("counted_patrons", COUNTED_PATRONS_SCHEMA)
+    counted = job.table("counted_patrons", COUNTED_PATRONS_SCHEMA, searched=True)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with compared(batch.groupBy(*DAY_AND_PLACE, "patron_id").count(), counted) as per_patron:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebell.clock import DEFAULT_RUN, Run
+from duebell.clock import Run, run_for
 from duebell.functions.dates import days_between
 from duebell.operators import relations
 from duebell.operators.filters import filter_overdue_exact
@@ -29,14 +29,14 @@ def stream_overdue_feed(
     spark: SparkSession,
     source: Source,
     output: PathLike | None = None,
-    run: Run = DEFAULT_RUN,
+    run: Run | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Keep one run date's overdue feed current in a stored table, and return that table.
 
     The feed's hold counts are sums over loans, so a batch only adds to the rows that it touches.
     """
-    tables = open_tables(spark, source)
+    tables, run = open_tables(spark, source), run_for(output, run)
     job = StreamJob(spark, "overdue_feed", output, options, run_date=run.day, zone=run.zone)
     schema = ", ".join(f"{name} {data_type}" for name, data_type in LOAN_FIELD_TYPES.items())
     feed = job.keyed_table("feed", schema, LOAN_KEY)
@@ -56,16 +56,17 @@ def stream_loan_notices_once(
     spark: SparkSession,
     source: Source,
     output: PathLike | None = None,
-    run: Run = DEFAULT_RUN,
+    run: Run | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Emit each overdue or renewal notice of a run date once, however often its loan arrives.
 
     Rows without a patron, copy or due time go to the table ``quarantine``. Returns all notices.
     """
+    run = run_for(output, run)
     job = StreamJob(spark, "loan_notices_once", output, options, run_date=run.day, zone=run.zone)
     schema = "patron_id bigint, item_id bigint, due_day date, days_late int, kind string"
-    emitted = job.table("notices", schema)
+    emitted = job.table("notices", schema, searched=True)
     quarantine = job.table("quarantine", SCHEMAS["checkout"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:

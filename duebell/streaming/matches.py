@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from duebell import codes
 from duebell.operators import relations
 from duebell.operators.filters import filter_hold_status, filter_present
+from duebell.operators.intervals import join_during
 from duebell.operators.skew import lookup
 from duebell.session import concurrently
 from duebell.sources.tables import Source, open_tables
 from duebell.storage.location import PathLike
+from duebell.storage.ranges import KeyRanges
 from duebell.storage.scratch import temporary_table
 from duebell.streaming.runtime import StreamJob, StreamOptions, append_unseen
 
@@ -39,18 +41,17 @@ def stream_recall_alerts(
     job = StreamJob(spark, "recall_alerts", output, options)
     requests = job.arriving(tables, "hold_request")
     holds = filter_hold_status(requests, [codes.WAITING]).selectExpr(
-        "id AS hold_id", "record_id AS item_id", "patron_record_id AS requester_id", "placed_gmt"
+        "record_id AS item_id", "id AS hold_id", "patron_record_id AS requester_id", "placed_gmt"
     )
     loans = job.arriving(tables, "checkout").selectExpr(
         "item_record_id AS item_id", "patron_record_id AS borrower_id", "checkout_gmt", "due_gmt"
     )
 
     def match(holds: DataFrame, loans: DataFrame) -> DataFrame:
-        return lookup(holds, loans, "item_id").where(
-            "requester_id <> borrower_id AND placed_gmt BETWEEN checkout_gmt AND due_gmt"
-        )
+        during = join_during(holds, loans, "item_id", "placed_gmt", "checkout_gmt", "due_gmt")
+        return during.where("requester_id <> borrower_id")
 
-    alerts = job.table("alerts", ALERT_SCHEMA)
+    alerts = job.table("alerts", ALERT_SCHEMA, searched=True)
     sides = {"holds": holds.dropna(), "loans": loans.dropna()}
     match_streams(job, sides, match, partial(append_unseen, alerts))
     return alerts.read()
@@ -73,12 +74,13 @@ def stream_sms_enrolment(
     fields = filter_present(own, "record_num")
     numbers = fields.select("record_num", relations.text_number().alias("phone_number")).dropna()
     consents = fields.where(relations.chooses(codes.PREFERS_TEXT)).select("record_num")
-    roster = job.table("roster", ROSTER_SCHEMA)
+    roster = job.table("roster", ROSTER_SCHEMA, searched=True)
 
     def enrol(consented: DataFrame, batch_id: int) -> None:
         # Once Spark knows how few these rows are, it does not shuffle the cards to meet them.
         with temporary_table(consented) as measured:
-            enrolled = lookup(measured, relations.patron_cards(tables), "record_num")
+            nearby = KeyRanges.covering(measured, "record_num").hold("record_num")
+            enrolled = lookup(measured, relations.patron_cards(tables).where(nearby), "record_num")
             append_unseen(roster, enrolled, batch_id)
 
     sides = {"numbers": numbers, "consents": consents}
@@ -95,9 +97,10 @@ def match_streams(
     """Join two named streams, and pass each batch's new matches and its number to ``emit``.
 
     Each side's distinct rows are remembered in a table of its name. A batch joins only its own new
-    rows with the other side's memory; old rows never meet again.
+    rows with the other side's memory; old rows never meet again. The first column of both sides
+    must be the key on which they match. A match may be passed on twice.
     """
-    memory = {name: job.table(name, rows.schema) for name, rows in sides.items()}
+    memory = {name: job.table(name, rows.schema, searched=True) for name, rows in sides.items()}
     left, right = memory.values()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -105,9 +108,10 @@ def match_streams(
             append_unseen(memory[name], filter_present(batch, name).select(f"{name}.*"), batch_id)
 
         concurrently(job.spark, remember, sides)
-        old_left, new_left = left.read_split()
-        _, new_right = right.read_split()
-        matches = match(new_left, right.read()).unionByName(match(old_left, new_right))
+        new_left, new_right = left.read_last(), right.read_last()
+        matches = match(new_left, right.read_near(new_left))
+        if batch_id:
+            matches = matches.unionByName(match(left.read_near(new_right), new_right))
         emit(matches, batch_id)
 
     first, second = [rows.select(F.struct("*").alias(name)) for name, rows in sides.items()]

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from duebell.operators import relations
 from duebell.operators.skew import lookup
 from duebell.sources.tables import Tables
+from duebell.storage.ranges import KeyRanges
 from duebell.storage.scratch import temporary_table
 
-# As a hash table, this many ids take about 64 MB on each executor.
-MAX_BROADCAST_IDS = 1_000_000
-
 # The column by which the feeds look up a patron, copy or title in each table
 LOOKED_UP_BY = {
     "patron_record": "id",
@@ -33,16 +31,19 @@ LOOKED_UP_BY = {
 def narrowed(tables: Tables, names: Iterable[str], batch: DataFrame) -> Iterator[Tables]:
     """The named tables, with only what a batch's ``patron_id`` and ``item_id`` values lead to.
 
-    A feed over them has the same rows, but filters the tables during the scan instead of shuffling
-    them for every batch. A batch that reaches too many records gets the tables as they are.
+    A feed over them has the same rows. The ids are written out, so Spark knows when they are few
+    and then shuffles no table. Of a table that is stored in the order of its lookup column, only
+    the pages with these ids are read.
     """
     items = batch.select("item_id").distinct()
-    bibs = lookup(relations.links(tables), items, "item_id").select("bib_id")
+    links = relations.links(tables).where(KeyRanges.covering(batch, "item_id").hold("item_id"))
+    bibs = lookup(links, items, "item_id").select("bib_id")
     reached = batch.select("patron_id").union(items).union(bibs).toDF("reached").distinct()
-    with temporary_table(reached) as ids:
-        if ids.count() > MAX_BROADCAST_IDS:
-            yield tables
-            return
-        is_reached = {name: F.col(LOOKED_UP_BY[name]) == F.col("reached") for name in names}
-        cut = {n: tables[n].join(F.broadcast(ids), on, "left_semi") for n, on in is_reached.items()}
-        yield tables.replacing(**cut)
+    with temporary_table(reached.dropna()) as ids:
+        ranges = KeyRanges.covering(ids, "reached")
+
+        def cut(name: str) -> DataFrame:
+            nearby = tables[name].where(ranges.hold(LOOKED_UP_BY[name]))
+            return nearby.join(ids, F.col(LOOKED_UP_BY[name]) == F.col("reached"), "left_semi")
+
+        yield tables.replacing(**{name: cut(name) for name in names})

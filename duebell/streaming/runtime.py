@@ -2,7 +2,8 @@
 
 Rows may arrive any time late and must still count, so no watermark can ever release state. Jobs
 that must remember single rows therefore keep them in stored tables instead of Spark's state
-store. Joins with those tables are batch joins, whose hot keys Spark can split.
+store. Joins with those tables are batch joins, whose hot keys Spark can split, and they read
+only the part of a table that lies near the keys of the batch.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from duebell.sources.tables import Source, open_tables
 from duebell.storage.location import Dispose, Location, PathLike
 from duebell.storage.scratch import output_folder, temporary_table
-from duebell.storage.stored import KeyedTable, Schema, StoredTable
+from duebell.storage.stored import KeyedTable, PartitionedTable, Schema, StoredTable
 
 
 @dataclass(frozen=True)
@@ -60,9 +61,13 @@ class StreamJob:
     def arriving(self, source: Source, table: str) -> DataFrame:
         return open_tables(self.spark, source).stream(table, self.options.files_per_batch)
 
-    def table(self, name: str, schema: Schema, partition_by: Sequence[str] = ()) -> StoredTable:
+    def table(self, name: str, schema: Schema, searched: bool = False) -> StoredTable:
         path = (self.folder / name).uri
-        return StoredTable(self.spark, path, schema, partition_by, self.options.dispose)
+        return StoredTable(self.spark, path, schema, (), self.options.dispose, searched)
+
+    def partitioned_table(self, name: str, schema: Schema, by: Sequence[str]) -> PartitionedTable:
+        path = (self.folder / name).uri
+        return PartitionedTable(self.spark, path, schema, by, self.options.dispose)
 
     def keyed_table(self, name: str, schema: Schema, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, (self.folder / name).uri, schema, key, self.options.dispose)

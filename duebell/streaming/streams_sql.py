@@ -41,3 +41,25 @@ STREAM_SMS_ENROLMENT_SQL = f"""
     SELECT DISTINCT patron_id, field_content AS phone_number, barcode
     FROM {OWN_FIELDS} JOIN {TEXT_CHOICES} USING (record_num)
     WHERE code = 'o' AND is_own AND field_content IS NOT NULL"""
+
+STREAM_SOURCE_REPLICA_SQL = """
+    WITH original AS (
+        SELECT 'checkout' AS table_name, item_record_id AS key, * FROM checkout
+        UNION ALL BY NAME
+        SELECT 'hold_request' AS table_name, id AS key, id AS hold_id, * FROM hold_request
+        UNION ALL BY NAME
+        SELECT 'item_record' AS table_name, id AS key, id AS record_id, * FROM item_record
+        UNION ALL BY NAME
+        SELECT 'patron_record' AS table_name, id AS key, id AS record_id, * FROM patron_record
+        UNION ALL BY NAME
+        SELECT 'record_metadata' AS table_name, id AS key, id AS record_id, * FROM record_metadata),
+    deciding AS (
+        SELECT *, CASE WHEN table_name = 'checkout' THEN item_record_id
+                       WHEN table_name = 'hold_request' THEN hold_id
+                       WHEN table_name IN ('item_record', 'patron_record', 'record_metadata')
+                       THEN record_id END AS key
+        FROM row_change WHERE operation IN ('insert', 'update', 'delete') AND key IS NOT NULL
+        QUALIFY id = max(id) OVER (PARTITION BY table_name, key))
+    SELECT * EXCLUDE (id, commit_no, committed_gmt, operation, key) FROM (
+        FROM deciding WHERE operation <> 'delete'
+        UNION ALL BY NAME FROM original ANTI JOIN deciding USING (table_name, key))"""

@@ -42,16 +42,16 @@ def stream_checkout_visits(
     A late loan may extend a visit or join two. Only the visits that a batch touches are rewritten.
     """
     job = StreamJob(spark, "checkout_visits", output, options)
-    borrowed = job.table("borrowed", BORROWED_SCHEMA)
+    borrowed = job.table("borrowed", BORROWED_SCHEMA, searched=True)
     visits = job.keyed_table("visits", VISIT_SCHEMA, VISIT)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         append_once(borrowed, _by_slot(batch).withColumn("batch_id", F.lit(batch_id)), batch_id)
         patrons = batch.selectExpr("patron_record_id AS patron_id").distinct()
-        history = lookup(borrowed.read(), patrons, "patron_id")
+        history = lookup(borrowed.read_near(patrons), patrons, "patron_id")
         with temporary_table(_slots_of_touched_visits(history, batch_id)) as slots:
             touched = _summarise(lookup(history, slots, SLOT))
-            visits.upsert(touched, remove=_absorbed(visits.read(), slots))
+            visits.upsert(touched, remove=_absorbed(visits.read_near(slots), slots))
 
     checkout = job.arriving(source, "checkout")
     job.drain(filter_present(checkout, "patron_record_id", "checkout_gmt"), apply)

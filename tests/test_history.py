@@ -1,5 +1,6 @@
 """The history of runs, the ledger of notices and the copy of the record metadata."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -53,6 +54,23 @@ def test_expiry_keeps_day_30_and_drops_day_31(spark, worked, tmp_path):
         assert data_files(tmp_path) == kept
 
 
+def test_expired_data_is_offered_to_later_runs_until_it_is_gone(spark, worked, tmp_path):
+    def crash(path: str) -> None:
+        raise OSError("made-up fault")
+
+    old = Run.at_noon(DEFAULT_RUN.days_ago(31))
+    FeedHistory(spark, tmp_path).record(worked, ["sms_patrons", "voice_patrons"], [old])
+    with pytest.raises(OSError, match="made-up fault"):
+        FeedHistory(spark, tmp_path, dispose=crash).expire(DEFAULT_RUN)
+    FeedHistory(spark, tmp_path).expire(DEFAULT_RUN)
+    assert len(data_files(tmp_path)) == 2
+    assert run_sizes(FeedHistory(spark, tmp_path)) == {}
+
+    FeedHistory(spark, tmp_path, dispose=shutil.rmtree).expire(DEFAULT_RUN)
+    assert data_files(tmp_path) == set()
+    FeedHistory(spark, tmp_path, dispose=crash).expire(DEFAULT_RUN)
+
+
 def notices(spark, *items: str):
     rows = ", ".join(f"(string(NULL), '{item}', '01-24-2024')" for item in items)
     return spark.sql(f"VALUES {rows}").toDF("patron_no", "item_no", "due_date")

@@ -1,6 +1,7 @@
 """The operators for hot keys and graphs, against brute force, with tasks made tiny."""
 
 import random
+import time
 from collections import Counter
 from datetime import timedelta
 
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 from duebell import reports
 from duebell.operators import allocation
 from duebell.operators.components import component_leaders, star_edges
+from duebell.operators.intervals import join_during
 from duebell.operators.kernels import local_leaders
 from duebell.operators.skew import first_within, lookup, rank_within
 from duebell.reports import reports_sql
 from duebell.session import SPLIT_ANY_SKEWED_JOIN
+from duebell.storage.scratch import materialize
 from tests.datasets import utc
 from tests.helpers import bag, duck, executed_plan, settings
 
@@ -64,6 +67,35 @@ def test_the_top_of_a_group_is_cut_before_the_shuffle(spark):
     assert "row_number(), 3, Partial" in executed_plan(top)
 
 
+def test_moments_meet_exactly_the_periods_that_contain_them(spark):
+    rng = random.Random(3)
+    times = [rng.randrange(-(8**size), 8**size) for size in range(18) for _ in range(8)]
+    moments = [(rng.randrange(2), at) for at in times]
+    periods = [(rng.randrange(2), *rng.choices(times, k=2)) for _ in range(150)] + [(0, 0, 0)]
+    joined = join_during(
+        spark.createDataFrame(moments, ["key", "at"]).selectExpr("*", "timestamp_micros(at) t"),
+        spark.createDataFrame(periods, ["key", "a", "b"]).selectExpr(
+            "*", "timestamp_micros(a) since", "timestamp_micros(b) until"
+        ),
+        *("key", "t", "since", "until"),
+    )
+    assert bag(joined.select("key", "at", "a", "b")) == Counter(
+        (key, at, a, b) for key, at in moments for k, a, b in periods if k == key and a <= at <= b
+    )
+
+
+def test_a_hot_key_whose_periods_all_miss_is_not_paired(spark):
+    """All pairs would be ninety thousand million comparisons."""
+    rows = spark.range(300_000).selectExpr(
+        "1 AS key", *[f"timestamp_seconds(id * 3600 + {at * 1000}) AS t{at}" for at in range(3)]
+    )
+    rows = materialize(rows)
+    missed = join_during(rows.select("key", "t2"), rows.drop("t2"), "key", "t2", "t0", "t1")
+    began = time.monotonic()
+    assert missed.count() == 0
+    assert time.monotonic() - began < 60
+
+
 def components(edges) -> set[frozenset]:
     groups: set[frozenset] = set()
     for edge in map(frozenset, edges):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from duebell.storage import scratch
 from duebell.storage.location import Janitor, Location
+from duebell.storage.ranges import RANGES, KeyRanges
 from duebell.storage.stored import KeyedTable, StoredTable, load, store
 from tests.helpers import bag, names_in
 
@@ -60,6 +61,33 @@ def test_replacing_a_table_hands_the_earlier_version_to_the_caller(spark, tmp_pa
     assert names_in(tmp_path) == ["duebell_version=1", "duebell_version=2"]
 
 
+def test_versions_that_nobody_disposed_of_are_offered_again(spark, tmp_path):
+    handed_over = []
+    for dispose in (None, None, handed_over.append):
+        store(rows(spark, "(1, 'a')"), tmp_path, dispose)
+    assert handed_over == [str(tmp_path / f"duebell_version={number}") for number in (1, 2)]
+
+
+def test_merging_small_changes_leaves_the_large_copy_untouched(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"], max_change_sets=1)
+    table.upsert(spark.range(20_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    table.upsert(rows(spark, "(1, 'a'), (2, 'a')"), remove=rows(spark, "(3, '')"))
+    table.upsert(rows(spark, "(1, 'b')"))
+    assert names_in(tmp_path) == ["duebell_version=1", "duebell_version=4"]
+    found = content(table)
+    assert (len(found), found[1], found[2], 3 in found) == (19_999, "b", "a", False)
+
+
+@pytest.mark.parametrize("key", ["id - 9", "concat('é\\'', id)", "date_from_unix_date(id)"])
+def test_key_ranges_cover_all_keys_and_few_keys_exactly(spark, key):
+    table = spark.range(3_000).selectExpr("id", f"IF(id = 0, NULL, {key}) AS key")
+    few, many = table.where("id % 100 = 0"), table.where("id % 3 = 1")
+    assert bag(table.where(KeyRanges.covering(few, "key").hold("key"))) == bag(few)
+    ranges = KeyRanges.covering(many, "key")
+    assert len(ranges.bounds) <= RANGES
+    assert bag(many.where(ranges.hold("key"))) == bag(many)
+
+
 def test_what_a_killed_writer_left_is_never_read_and_is_handed_over(spark, tmp_path):
     store(rows(spark, "(1, 'a')"), tmp_path)
     unfinished, handed_over = str(tmp_path / "duebell_version=2"), []
@@ -96,6 +124,10 @@ def test_working_tables_lie_in_the_shared_folder_and_can_be_freed(spark):
         file = table.inputFiles()[0]
         assert scratch.shared_folder(spark).removeprefix("file:") in file
     assert not Location(spark, file).exists()
+    table = scratch.materialize(spark.range(3))
+    file = table.inputFiles()[0]
+    scratch.free(table)
+    assert not Location(spark, file).exists()
     assert scratch.materialize_counted(spark.range(3).where(F.lit(False)))[1] == 0
 
 

@@ -1,22 +1,24 @@
 """The streaming jobs under several batches, restarts, replays and crashes."""
 
+import inspect
 import itertools
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from duebell import Run, streaming
+from duebell import DEFAULT_RUN, Run, Tables, plans, streaming
 from duebell.plans import feeds_sql
 from duebell.storage import stored
 from duebell.storage.versions import Versions
-from duebell.streaming import narrowing, streams_sql
-from tests.datasets import messy_tables, utc, write_rows
-from tests.helpers import assert_matches_sql, bag
+from duebell.streaming import streams_sql
+from tests.datasets import WORKED_EXAMPLE, messy_tables, utc, write_rows
+from tests.helpers import assert_matches_sql, bag, settings
 
 FILE_BY_FILE = streaming.StreamOptions(files_per_batch=1)
 
@@ -32,9 +34,15 @@ JOBS = {
     "stream_checkout_visits": (["checkout"], streams_sql.STREAM_CHECKOUT_VISITS_SQL),
     "stream_recall_alerts": (["checkout", "hold_request"], streams_sql.STREAM_RECALL_ALERTS_SQL),
     "stream_sms_enrolment": (["varfield_view"], streams_sql.STREAM_SMS_ENROLMENT_SQL),
+    "stream_source_replica": (["row_change"], streams_sql.STREAM_SOURCE_REPLICA_SQL),
 }
 
 
+def job_named(name: str):
+    job = getattr(streaming, name)
+    return partial(job, run=DEFAULT_RUN) if "run" in inspect.signature(job).parameters else job
+
+
 def arrive(source: Path, table: str, rows) -> None:
     folder = source / f"{table}.parquet"
     write_rows(folder / "_upload", table, rows)
@@ -51,7 +59,7 @@ def forget_last_commit(output: Path) -> None:
 
 @pytest.mark.parametrize("name", JOBS)
 def test_batches_restarts_and_replays_do_not_change_the_result(spark, messy, tmp_path, name):
-    job, (streamed, sql), tables = getattr(streaming, name), JOBS[name], messy_tables()
+    job, (streamed, sql), tables = job_named(name), JOBS[name], messy_tables()
     source, output = tmp_path / "source", tmp_path / "output"
     for table, rows in tables.items():
         arrive(source, table, rows[0::3] if table in streamed else rows)
@@ -76,10 +84,11 @@ def test_a_single_empty_file_is_a_stream_too(spark, empty, name):
         ("stream_checkout_visits", "visits"),
         ("stream_recall_alerts", "loans"),
         ("stream_sms_enrolment", "roster"),
+        ("stream_source_replica", "quarantine"),
     ],
 )
 def test_a_crash_between_tables_loses_nothing(spark, sample, tmp_path, monkeypatch, name, table):
-    job, commit = getattr(streaming, name), Versions.commit
+    job, commit = job_named(name), Versions.commit
 
     def crashing(versions, *arguments):
         if versions.root.name == table:
@@ -105,13 +114,74 @@ def test_matching_goes_on_across_a_compaction_of_its_memory(spark, messy, tmp_pa
     assert str(tmp_path / "output/numbers/duebell_version=1") in replaced
 
 
-def test_a_large_batch_is_joined_with_the_whole_tables(spark, messy, monkeypatch):
-    monkeypatch.setattr(narrowing, "MAX_BROADCAST_IDS", 10)
-    assert_matches_sql(streaming.stream_ready_holds(spark, messy), feeds_sql.HOLDS_READY_SQL, messy)
+def test_a_batch_too_large_to_broadcast_gives_the_same_notices(spark, messy):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        notices = streaming.stream_ready_holds(spark, messy)
+    assert_matches_sql(notices, feeds_sql.HOLDS_READY_SQL, messy)
+
+
+def bytes_read_by(spark, action) -> int:
+    def total() -> int:
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getBytesRead() for system in statistics)
+
+    # Vectored reads would bypass the file system's counters.
+    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        before = total()
+        action()
+        return total() - before
+
+
+def size_of(folder: Path) -> int:
+    return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, tmp_path):
+    spark.range(1_000_000).selectExpr(
+        "xxhash64(id) AS patron_record_id",
+        "xxhash64(id, 1) AS item_record_id",
+        "TIMESTAMP '2024-01-24 00:00:00Z' AS due_gmt",
+        "1 AS loanrule_code_num",
+        "0 AS renewal_count",
+        "due_gmt AS checkout_gmt",
+    ).write.parquet(str(tmp_path / "checkout.parquet"))
+    job = partial(job_named("stream_loan_notices_once"), spark, tmp_path, tmp_path / "output")
+    known = job().first()
+
+    arrive(tmp_path, "checkout", [(*known[:2], utc("2024-01-24")), (1, 1, utc("2024-01-24"))])
+    assert 0 < bytes_read_by(spark, job) < size_of(tmp_path / "output/notices") / 5
+    assert job().count() == 1_000_001
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_catalogue(spark, worked, tmp_path):
+    spark.range(2_000_000, numPartitions=2).selectExpr(
+        "id AS record_id", "'245' AS marc_tag", "'a' AS tag", "hex(xxhash64(id)) AS content"
+    ).write.parquet(str(tmp_path / "titles"))
+    source = Tables(spark, worked, {"subfield": tmp_path / "titles"})
+    job = partial(job_named("stream_ready_holds"), spark, source, tmp_path / "output")
+    assert 0 < bytes_read_by(spark, job) < size_of(tmp_path / "titles") / 5
+    assert bag(job()) == bag(plans.holds_ready(spark, source))
+
+
+def test_feeds_read_the_replica_and_a_late_change_revives_nothing(spark, tmp_path):
+    def late_items_after(*changes):
+        rows = [(n, n, None, "checkout", op, None, None, item, 1, due) for n, op, item in changes]
+        arrive(tmp_path, "row_change", rows)
+        streaming.stream_source_replica(spark, tmp_path, tmp_path / "replica")
+        replica = streaming.open_replica(spark, tmp_path, tmp_path / "replica")
+        return {row.item_no for row in plans.overdue_recent(spark, replica).collect()}
+
+    due = utc("2024-01-30")
+    for table, rows in WORKED_EXAMPLE.items():
+        arrive(tmp_path, table, rows)
+    first = [(5, "delete", 14), (6, "update", 18), (7, "remove", 15)]
+    assert late_items_after(*first) == {"i505a", "i508a"}
+    assert late_items_after((4, "insert", 14), (8, "delete", 18)) == {"i505a"}
+    assert [row.id for row in stored.load(spark, tmp_path / "replica/quarantine").collect()] == [7]
 
 
 def test_a_folder_serves_one_job_and_one_run_date(spark, empty, tmp_path):
-    streaming.stream_loan_notices_once(spark, empty, tmp_path)
+    streaming.stream_loan_notices_once(spark, empty, tmp_path, DEFAULT_RUN)
     with pytest.raises(ValueError, match="2024-02-01"):
         streaming.stream_loan_notices_once(spark, empty, tmp_path, Run.at_noon(date(2024, 2, 1)))
     with pytest.raises(ValueError, match="hold_counts"):
@@ -136,7 +206,7 @@ def test_a_job_can_keep_running_until_it_is_stopped(spark, tmp_path):
 
 
 def test_incomplete_loans_are_quarantined(spark, messy, tmp_path):
-    streaming.stream_loan_notices_once(spark, messy, tmp_path)
+    streaming.stream_loan_notices_once(spark, messy, tmp_path, DEFAULT_RUN)
     quarantine = stored.load(spark, tmp_path / "quarantine")
     sql = "FROM checkout WHERE patron_record_id + item_record_id IS NULL OR due_gmt IS NULL"
     assert assert_matches_sql(quarantine, sql, messy) > 0
@@ -179,3 +249,13 @@ def test_archive_intake_takes_each_file_once_without_its_header(spark, tmp_path)
     ]
     lines = stored.load(spark, output / "lines")
     assert sorted(row.line for row in lines.collect()) == ["", "a", "b", "c", "head", "é\r"]
+
+
+def test_archive_intake_keeps_only_the_last_copy_of_a_rerun(spark, tmp_path):
+    (tmp_path / "archive").mkdir()
+    for copies in [{"": "first"}, {".10": "last", ".2": "second"}]:
+        for copy, line in copies.items():
+            (tmp_path / f"archive/sms013024{copy}.txt").write_text(f"head\n{line}\n")
+        taken_in = streaming.take_in_archive(spark, tmp_path / "archive", tmp_path / "history")
+    assert taken_in.collect() == [("sms013024.10.txt", "sms", date(2024, 1, 30), None, 1)]
+    assert bag(stored.load(spark, tmp_path / "history/lines").select("line")) == {("last",): 1}
