@@ -23,7 +23,7 @@ from duebell.llm.documents import spare_name, text_of, with_fields
 from duebell.operators.skew import first_within
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.65
+MIN_SCORE = 0.5
 SAMPLE_TEXTS = 4000
 EXCERPT_CHARS = 2000
 LEXICON_WORDS = 20_000
@@ -87,6 +87,7 @@ def drop_unclear_language(
 ) -> DataFrame:
     """The rows, unchanged, whose text reaches ``min_score`` in one of ``languages`` (default: any).
 
+    By default one language must have half the words, so a text that quotes another one stays.
     A model that knows no language cannot judge, and then only texts without a letter go.
     """
     if not model.labels:
