@@ -83,14 +83,21 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def link_fingerprints(
-    rows: DataFrame, max_distance: int = MAX_DISTANCE, slice_rows: int = SLICE_ROWS
+    rows: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    slice_rows: int = SLICE_ROWS,
+    block_bytes: int | None = None,
 ) -> DataFrame:
-    """Edges ``a``, ``b`` that connect the values of ``fingerprint`` exactly as all links would."""
+    """Edges ``a``, ``b`` that connect the values of ``fingerprint`` exactly as all links would.
+
+    The last two settings divide the work and never change the groups. By default two bytes name a
+    block, or three once an ordinary block would outgrow a slice.
+    """
     if not 0 <= max_distance < POSITIONS:
         raise ValueError(f"only distances from 0 to {POSITIONS - 1} guarantee a shared byte")
     distinct, count = materialize_counted(rows.select("fingerprint").distinct())
-    # Two bytes name a block, or three once an ordinary block would outgrow a slice.
-    leading = min(2 if count <= slice_rows << 16 else 3, POSITIONS - max_distance - 1)
+    block_bytes = block_bytes or (2 if count <= slice_rows << 16 else 3)
+    leading = min(block_bytes, POSITIONS - max_distance - 1)
     entries = distinct.select("fingerprint", F.inline(_blocks(leading, max_distance)))
     tiles = _tiles(entries, slice_rows).repartition("tile").sortWithinPartitions("tile")
     probe = functools.partial(_link_tiles, leading=leading, max_distance=max_distance)

@@ -63,15 +63,17 @@ def test_fingerprints_equal_plain_voting(spark, size):
     assert [value % 2**64 for value in found] == [plain_fingerprint(text, size) for text in texts]
 
 
-@pytest.mark.parametrize("distance", [0, 3, 4, 6, 7])
-def test_the_index_finds_each_link_at_the_limit_and_none_beyond(spark, distance):
+@pytest.mark.parametrize(
+    ("distance", "block_bytes"), [(0, 2), (3, 2), (4, 1), (4, 2), (4, 3), (6, 2), (7, 2)]
+)
+def test_the_index_finds_each_link_at_the_limit_and_none_beyond(spark, distance, block_bytes):
     draw, values = random.Random(distance), []
     for _ in range(300):
         centre = draw.getrandbits(64) - 2**63
         one_per_byte = [8 * byte + draw.randrange(8) for byte in range(8)]
         values += [centre, flipped(draw, centre, distance, one_per_byte)]
         values.append(flipped(draw, centre, distance + 1, range(48, 64)))
-    assert_links_like_all_pairs(spark, values, distance)
+    assert_links_like_all_pairs(spark, values, distance, block_bytes=block_bytes)
 
 
 def test_crowded_blocks_are_cut_into_tiles_without_losing_links(spark):
