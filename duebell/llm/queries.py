@@ -20,8 +20,8 @@ from duebell.llm.exact_dedup import find_exact_copies
 from duebell.llm.language import identify_languages, train_language_model
 from duebell.llm.packing import cut_documents, pack_pieces
 from duebell.llm.personal_data import find_personal_data
-from duebell.llm.secret_examples import starter_findings
-from duebell.llm.secret_scan import SecretForest, load_dictionary, scan_secrets, train_secret_forest
+from duebell.llm.secret_examples import starter_forest
+from duebell.llm.secret_scan import scan_secrets
 from duebell.llm.sharding import assign_shards, even_layout, shard_of
 from duebell.llm.simhash import find_near_copies
 from duebell.llm.token_counts import count_tokens, load_unigram_model
@@ -100,12 +100,6 @@ def personal_data_report(spark: SparkSession, folder: PathLike) -> DataFrame:
     )
 
 
-def starter_forest(spark: SparkSession) -> SecretForest:
-    """The forest that the built-in labelled findings give."""
-    dictionary = load_dictionary(tokenizer_file(WORD_TOKENIZER))
-    return train_secret_forest(starter_findings(spark, dictionary), dictionary)
-
-
 def secrets_report(spark: SparkSession, folder: PathLike) -> DataFrame:
     """Every document's candidates and confirmed secrets, by place and never by value."""
     secrets = F.filter("findings", lambda finding: finding["is_secret"])

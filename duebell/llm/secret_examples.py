@@ -14,7 +14,10 @@ from collections.abc import Sequence, Set
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from duebell.llm.documents import WORD_TOKENIZER, tokenizer_file
 from duebell.llm.secret_candidates import ISSUER_PREFIXES, KEY_BLOCK_OPENING, candidates
+from duebell.llm.secret_scan import SecretForest, load_dictionary, train_secret_forest
+from duebell.storage.location import PathLike
 
 EXAMPLES = 8000
 
@@ -37,6 +40,12 @@ PLACEHOLDERS = ("<your-token>", "${API_KEY}", "$PASSWORD", "xxxxxxxxxxxx", "chan
 _MIXED = string.ascii_letters + string.digits
 
 
+def starter_forest(spark: SparkSession, tokenizer: PathLike | None = None) -> SecretForest:
+    """The forest that these findings give, with the words of a tokenizer file as its dictionary."""
+    dictionary = load_dictionary(tokenizer or tokenizer_file(WORD_TOKENIZER))
+    return train_secret_forest(starter_findings(spark, dictionary), dictionary)
+
+
 def starter_findings(spark: SparkSession, dictionary: Set[str], count: int = EXAMPLES) -> DataFrame:
     """The candidates in ``count`` made-up snippets, half of which hold a secret.
 

@@ -11,7 +11,7 @@ from duebell.llm.language import identify_languages
 from duebell.llm.merkle import fingerprint_documents
 from duebell.llm.packing import cut_documents, pack_pieces
 from duebell.llm.personal_data import find_personal_data
-from duebell.llm.queries import starter_forest
+from duebell.llm.secret_examples import starter_forest
 from duebell.llm.secret_scan import scan_secrets
 from duebell.llm.sharding import assign_shards, even_layout
 from duebell.llm.simhash import find_near_copies
