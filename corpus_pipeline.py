@@ -14,14 +14,14 @@ from duebell.llm.documents import WORD_TOKENIZER, read_documents, tokenizer_file
 from duebell.llm.exact_dedup import drop_exact_copies
 from duebell.llm.language import drop_unclear_language, train_language_model
 from duebell.llm.packing import cut_documents, pack_pieces
-from duebell.llm.queries import starter_forest
+from duebell.llm.secret_examples import starter_forest
 from duebell.llm.secret_scan import mask_secrets
 from duebell.llm.simhash import drop_near_copies
 from duebell.storage.scratch import materialize
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or have under 65% of their words in one language.
+    """Drop texts that are null, have no letter, or have no language with half of their words.
 
     The model learns from the rows that have a ``lang``. Rows without one, or without an id, are
     judged like all others, and repeated rows stay or go together.
