@@ -13,6 +13,7 @@ from duebell.reports.groups import (
 from duebell.reports.holds import (
     allocate_copies_to_holds,
     expired_pickups,
+    filled_hold_waits,
     high_demand_titles,
     hold_queue_positions,
     pickup_shelf_load,
@@ -42,6 +43,7 @@ __all__ = [
     "bound_volume_groups",
     "duplicate_bib_groups",
     "expired_pickups",
+    "filled_hold_waits",
     "high_demand_titles",
     "hold_queue_positions",
     "loans_past_last_notice",

@@ -98,6 +98,33 @@ def expired_pickups(
     )
 
 
+def filled_hold_waits(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
+    """How many days filled holds took to reach each branch's shelf, by the month they did.
+
+    Holds without both times, or shelved before they were placed, are counted as ``unmeasured``.
+    The percentiles are exact, from a histogram of days, so no branch's rows are gathered.
+    """
+    placed, shelved = local_date("placed_gmt", run.zone), local_date("shelved_gmt", run.zone)
+    waited = F.when(F.col("placed_gmt") <= F.col("shelved_gmt"), F.datediff(shelved, placed))
+    histogram = open_tables(spark, source)["filled_hold"].groupBy(
+        F.col("pickup_location_code").alias("pickup_location"),
+        F.trunc(shelved, "month").alias("month"),
+        waited.alias("wait"),
+    )
+    wait, count = F.col("wait"), F.col("count")
+    return (
+        histogram.count()
+        .groupBy("pickup_location", "month")
+        .agg(
+            F.sum(count).alias("holds"),
+            or_zero(F.sum(F.when(wait.isNull(), count))).alias("unmeasured"),
+            F.percentile(wait, 0.5, count).alias("median_wait_days"),
+            F.percentile(wait, 0.75, count).alias("p75_wait_days"),
+            F.max(wait).alias("max_wait_days"),
+        )
+    )
+
+
 def hold_queue_positions(spark: SparkSession, source: Source) -> DataFrame:
     """Every waiting hold's place in the queue for its title or copy, and that queue's length."""
     waiting = filter_present(relations.waiting_holds(open_tables(spark, source)), "record_id")

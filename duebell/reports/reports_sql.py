@@ -275,3 +275,13 @@ EXPIRED_PICKUPS_SQL = f"""
     LEFT JOIN waiting w ON w.item_id = u.item_id AND w.patron_id IS DISTINCT FROM u.patron_id
     QUALIFY row_number() OVER (
         PARTITION BY u.item_id ORDER BY placed_gmt NULLS LAST, w.hold_id) = 1"""
+
+FILLED_HOLD_WAITS_SQL = """
+    WITH waits AS (
+        SELECT pickup_location_code AS pickup_location, timezone('UTC', shelved_gmt)::DATE AS day,
+               if(placed_gmt <= shelved_gmt, day - timezone('UTC', placed_gmt)::DATE, NULL) AS wait
+        FROM filled_hold)
+    SELECT pickup_location, date_trunc('month', day)::DATE AS month, count(*) AS holds,
+           count(*) - count(wait) AS unmeasured, median(wait) AS median_wait_days,
+           quantile_cont(wait, 0.75) AS p75_wait_days, max(wait)::INT AS max_wait_days
+    FROM waits GROUP BY ALL"""

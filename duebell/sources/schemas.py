@@ -1,4 +1,4 @@
-"""The declared columns of the twelve source tables, and of the log of changes to them.
+"""The declared columns of the twelve source tables, the past holds and the log of changes.
 
 Only columns named ``id`` are unique and never null. Any other value may be null, any row of the
 other tables may repeat, and any id that a row points to may be missing.
@@ -71,6 +71,14 @@ SCHEMAS = {
 # The log of changes to single rows. It holds each row's new values, or for a deletion only its key.
 CHANGE_LOG = "row_change"
 ALL_SCHEMAS = SCHEMAS | {
+    "filled_hold": _columns(
+        id=BIGINT,
+        patron_record_id=BIGINT,
+        record_id=BIGINT,
+        pickup_location_code=STRING,
+        placed_gmt=TIMESTAMP,
+        shelved_gmt=TIMESTAMP,
+    ),
     CHANGE_LOG: _columns(
         id=BIGINT,
         commit_no=BIGINT,
@@ -93,7 +101,7 @@ ALL_SCHEMAS = SCHEMAS | {
         record_type_code=STRING,
         record_num=BIGINT,
         record_last_updated_gmt=TIMESTAMP,
-    )
+    ),
 }
 
 

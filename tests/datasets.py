@@ -153,6 +153,10 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
         content = pick(PHONES if code == "o" else [*"tTpP", "text", "t "])
         return pick("pppib"), rng.randint(1, 24), code, content
 
+    def filled_hold(number: int) -> tuple:
+        patron, record, _, branch, placed = hold(number)
+        return patron, record, branch, placed, placed + timedelta(hours=pick([-1, 0, 12, 99, 999]))
+
     def change(number: int) -> tuple:
         _, item, *lending = loan()
         values = {
@@ -184,4 +188,5 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "varfield": bag(150, attribute),
         "varfield_view": bag(130, viewed_attribute) + bystander,
         "row_change": keyed([*range(1, 200)], change),
+        "filled_hold": keyed([*range(1, 200)], filled_hold),
     }

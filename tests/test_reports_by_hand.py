@@ -136,6 +136,19 @@ def test_expired_pickups(expect):
     )
 
 
+def test_filled_hold_waits(expect):
+    waits = [(0, 0), (2, 1), (40, 30), (25, 5), (1, 2), (40, 31)]
+    expect(
+        reports.filled_hold_waits,
+        [
+            ("main", date(2024, 1, 1), 5, 1, 5.5, 12.5, 20),
+            ("main", date(2023, 12, 1), 1, 0, 9.0, 9.0, 9),
+            (None, None, 1, 1, None, None, None),
+        ],
+        filled_hold=[(n, 7, 31, "main", *map(ago, days)) for n, days in enumerate(waits)] + [(9,)],
+    )
+
+
 def test_hold_queue_positions(expect):
     queue = [(1, 7, None), (2, 7, ago(1)), (3, None, ago(2)), (4, 8, ago(2))]
     expect(
