@@ -9,6 +9,10 @@ blocks by the first bytes that a pair can share, and a block indexes the positio
 Equal fingerprints enter once. A crowded block is cut into slices, and every two slices meet in a
 task of their own, so no link is lost. Tasks pass on a spanning forest and never the pairs.
 
+Tallying still grows with the square of a block. The members of one with over ``MOST_SLICES``
+slices, which takes a huge family of near copies, are linked through the values that lie halfway
+between them. That is just as exact, and keeps the work per fingerprint bounded.
+
 A null text, like one without words, has fingerprint zero and links like any other. Texts of any
 length are hashed whole.
 """
@@ -25,6 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebell.functions.values import is_true
 from duebell.llm.batches import places_in_runs, portions, ranges, sliced_udf
 from duebell.llm.documents import chosen_rows, document_id, text_hash, text_of
 from duebell.operators.components import component_leaders, with_group_totals, with_leader
@@ -37,6 +42,7 @@ MAX_DISTANCE = 4
 SEED = 42
 POSITIONS = 8
 SLICE_ROWS = 1024
+MOST_SLICES = 16
 SHINGLES_AT_ONCE = 1 << 16
 TALLIES_AT_ONCE = 1 << 20
 
@@ -99,9 +105,17 @@ def link_fingerprints(
     block_bytes = block_bytes or (2 if count <= slice_rows << 16 else 3)
     leading = min(block_bytes, POSITIONS - max_distance - 1)
     entries = distinct.select("fingerprint", F.inline(_blocks(leading, max_distance)))
-    tiles = _tiles(entries, slice_rows).repartition("tile").sortWithinPartitions("tile")
+    sizes = entries.groupBy("block").count().where(F.col("count") > 2 * slice_rows)
+    crowded = materialize(sizes.selectExpr("block", f"ceil(count / {slice_rows}) AS slices"))
+    sized = lookup(entries, crowded, "block", "left")
+
+    overfull = is_true(F.col("slices") > MOST_SLICES)
+    tiles = _tiles(sized.where(~overfull)).repartition("tile").sortWithinPartitions("tile")
     probe = functools.partial(_link_tiles, leading=leading, max_distance=max_distance)
-    return tiles.mapInArrow(probe, "a long, b long")
+    edges = tiles.mapInArrow(probe, "a long, b long")
+    if crowded.where(overfull).isEmpty():
+        return edges
+    return edges.union(_link_halfway(sized.where(overfull), max_distance))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -132,11 +146,8 @@ def _blocks(leading: int, max_distance: int) -> Column:
     return F.array(*blocks)
 
 
-def _tiles(entries: DataFrame, slice_rows: int) -> DataFrame:
-    """Give each block one ``tile`` or, if it is crowded, one for every two of its slices."""
-    crowded = entries.groupBy("block").count().where(F.col("count") > 2 * slice_rows)
-    slices = F.ceil(F.col("count") / slice_rows).alias("slices")
-    sized = lookup(entries, materialize(crowded.select("block", slices)), "block", "left")
+def _tiles(sized: DataFrame) -> DataFrame:
+    """Give each block one ``tile`` or, if it has ``slices``, one for every two of them."""
     own = F.pmod(F.xxhash64("fingerprint"), "slices")
     partners = F.array_remove(F.sequence(F.lit(0), F.col("slices") - 1), own)
     paired = sized.withColumn("partner", F.explode_outer(partners))
@@ -144,6 +155,28 @@ def _tiles(entries: DataFrame, slice_rows: int) -> DataFrame:
     return paired.select(tile.alias("tile"), "rest", "fingerprint")
 
 
+def _link_halfway(members: DataFrame, max_distance: int) -> DataFrame:
+    """Edges from each fingerprint to the least that it shares a value halfway with."""
+    spark, near = members.sparkSession, max_distance // 2
+    bits = np.left_shift(1, np.arange(8 * POSITIONS)).tolist()
+    flips = [
+        sum(chosen)
+        for count in range(max_distance - near + 1)
+        for chosen in itertools.combinations(bits, count)
+    ]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    halfway = (
+        members.select("fingerprint")
+        .repartition(tasks, "fingerprint")
+        .distinct()
+        .withColumn("flip", F.explode(F.from_json(F.lit(str(flips)), "array<long>")))
+        .withColumn("value", F.col("fingerprint").bitwiseXOR(F.col("flip")))
+    )
+    hubs = halfway.where(F.bit_count("flip") <= near).groupBy("value").min("fingerprint")
+    linked = lookup(halfway, hubs.toDF("value", "a"), "value")
+    return linked.select("a", F.col("fingerprint").alias("b"))
+
+
 def _link_tiles(
     batches: Iterable[pa.RecordBatch], leading: int, max_distance: int
 ) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,13 @@ import pytest
 import xxhash
 
 from duebell.llm.queries import near_copy_groups
-from duebell.llm.simhash import drop_near_copies, find_near_copies, link_fingerprints, simhash
+from duebell.llm.simhash import (
+    MOST_SLICES,
+    drop_near_copies,
+    find_near_copies,
+    link_fingerprints,
+    simhash,
+)
 from tests.helpers import bag, settings
 from tests.llm.corpus import ODD_TEXTS, frame, in_order, numbered, prose, sample_folder, sample_rows
 
@@ -83,6 +89,14 @@ def test_crowded_blocks_are_cut_into_tiles_without_losing_links(spark):
         assert_links_like_all_pairs(spark, values, 4, slice_rows=25)
 
 
+@pytest.mark.parametrize("distance", [3, 4])
+def test_overfull_blocks_are_linked_halfway_without_losing_links(spark, distance):
+    draw = random.Random(1)
+    values = [flipped(draw, 0x0123_4567_89AB_CDEF, 4 + n % 3, range(32, 64)) for n in range(300)]
+    assert len(set(values)) > MOST_SLICES * 3
+    assert_links_like_all_pairs(spark, values, distance, slice_rows=3)
+
+
 def test_a_distance_that_guarantees_no_shared_byte_is_refused(spark):
     with pytest.raises(ValueError, match="shared byte"):
         link_fingerprints(spark.range(1).toDF("fingerprint"), 8)
