@@ -41,6 +41,7 @@ _CANDIDATE = re.compile(
 )
 # Occurs in every text that has a candidate, and can be sought without backtracking
 CANDIDATE_HINT = rf"{KEY_BLOCK_OPENING}|://|{_NAMED}|[0-9]|[a-z][A-Z]"
+_LETTER_RUN = re.compile(f"[a-z]{{{SHORTEST_WORD},}}")
 _PLACEHOLDER = re.compile(r"(?i)[<{(\[].*[>})\]]$|^\$[A-Z_]+$|(.)\1{4}|example|your|changeme")
 
 
@@ -73,7 +74,7 @@ def features(finding: Finding, dictionary: Set[str]) -> list[float]:
         *(classes.count(kind) / size for kind in "aA9"),
         *(transitions[frozenset(pair)] / size for pair in itertools.combinations("aA9-", 2)),
         sum(abs(ord(a) - ord(b)) <= 1 for a, b in itertools.pairwise(value)) / size,
-        _covered(value.lower(), dictionary) / size,
+        sum(_covered(run, dictionary) for run in _LETTER_RUN.findall(value.lower())) / size,
         value.startswith((*ISSUER_PREFIXES, KEY_BLOCK_OPENING)),
         len(value) <= 4 * LONGEST_WORD and _PLACEHOLDER.search(value) is not None,
         not SETTINGS_PATH_WORDS.isdisjoint(path),
