@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import os
 import random
 from collections.abc import Iterable
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.helpers import sample_source
+
 SCHEMA = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -68,7 +68,7 @@ def in_order(rows: DataFrame, *columns: str) -> list:
 
 
 def sample_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_source("sf0.01")
 
 
 def sample_rows() -> list[dict]:
