@@ -54,8 +54,9 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def chosen_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``doc_id`` and ``text_hash`` in ``chosen``."""
-    key = spare_name(docs)
-    distinct = docs.withColumn(key, F.struct(document_id(), text_hash())).dropDuplicates([key])
-    keys = chosen.select(F.struct("doc_id", "text_hash").alias(key))
-    return distinct.join(keys, key, "left_semi").drop(key)
+    """One whole row of ``docs`` for each row of ``chosen``, by ``doc_id`` and ``text_hash``."""
+    # Keys that differed even in nullability would be cast, and the texts then shuffled again.
+    key, key_type = spare_name(docs), "struct<doc_id: long, text_hash: long>"
+    keyed = docs.withColumn(key, F.struct(document_id(), text_hash()).cast(key_type))
+    keys = chosen.select(F.struct("doc_id", "text_hash").cast(key_type).alias(key))
+    return keyed.dropDuplicates([key]).join(keys, key).drop(key)

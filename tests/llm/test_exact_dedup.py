@@ -11,7 +11,7 @@ from duebell.llm import exact_dedup
 from duebell.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from duebell.llm.patricia import Claim, PatriciaTrie
 from duebell.llm.queries import EXACT_COPY_GROUPS_SQL, exact_copy_groups
-from tests.helpers import bag
+from tests.helpers import bag, settings, shuffle_sizes
 from tests.llm.corpus import ODD_TEXTS, frame, prose, sample_folder
 
 
@@ -74,6 +74,12 @@ def test_exactly_one_row_of_each_group_stays(spark, rows, kept):
     assert bag(drop_exact_copies(frame(spark, rows))) == bag(frame(spark, kept))
 
 
+def test_picking_the_rows_that_stay_shuffles_the_documents_once(spark):
+    docs = frame(spark, [(number, f"text {number % 50}") for number in range(80)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert sorted(shuffle_sizes(drop_exact_copies(docs))) == [50, 80]
+
+
 def test_the_sample_matches_its_sql(spark):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_folder()}/documents.parquet").create_view("documents")
