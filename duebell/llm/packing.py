@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebell.llm.batches import Lists, bounds_of, places_in_runs, portions
+from duebell.llm.batches import SLICE_BYTES, Lists, bounds_of, places_in_runs, portions
 from duebell.llm.bpe import Encoder
 from duebell.llm.documents import document_id, spare_name, text_of
 from duebell.llm.ranks import group_sizes, number_within
@@ -31,8 +31,6 @@ CAPACITY = 2048
 END_OF_DOCUMENT = 1
 # Ids are stored as little-endian unsigned 32-bit numbers, which a loader can map into memory.
 ID_TYPE = np.dtype("<u4")
-# The more text is encoded at once, the more of its words are repeats.
-TEXT_BYTES_AT_ONCE = 8 << 20
 
 
 class Pattern(NamedTuple):
@@ -59,7 +57,7 @@ def cut_documents(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in portions(pc.binary_length(batch["text"]).to_numpy(), TEXT_BYTES_AT_ONCE):
+            for part in portions(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
                 ids = encoder.encode(batch["text"][part])
                 yield _pieces(batch["doc_id"][part], ids, capacity, end_id)
 
