@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import heapq
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -10,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RANGES = 64
+SHARES = 4_096
 KEYS_PER_TASK = 1_000_000
 
 Key = int | str | date
@@ -24,11 +27,14 @@ class KeyRanges:
 
     @classmethod
     def covering(cls, rows: DataFrame, column: str) -> KeyRanges:
-        """At most twice ``RANGES`` ranges of equally many values. Few values get one each."""
+        """At most ``RANGES`` ranges, which leave out the widest gaps between the column's values.
+
+        Spark first divides the sorted values into at most twice ``SHARES`` equal shares.
+        """
         count = rows.count()
         keys = rows.select(F.col(column).alias("key")).distinct()
-        tasks = min(RANGES, 1 + count // KEYS_PER_TASK)
-        share = F.call_function("div", F.monotonically_increasing_id(), F.lit(1 + count // RANGES))
+        tasks = min(SHARES, 1 + count // KEYS_PER_TASK)
+        share = F.call_function("div", F.monotonically_increasing_id(), F.lit(1 + count // SHARES))
         shares = (
             keys.repartitionByRange(tasks, "key")
             .sortWithinPartitions("key")
@@ -38,13 +44,28 @@ class KeyRanges:
             .collect()
         )
         bounds = sorted((low, high) for _, low, high, _ in shares if low is not None)
-        return cls(bounds, any(has_null for *_, has_null in shares))
+        return cls(_bridged(bounds), any(has_null for *_, has_null in shares))
 
     def hold(self, column: str) -> Column:
         """A condition that Parquet can test on the statistics of row groups and pages."""
         return F.expr(_search(column, self.bounds) + f" OR {column} IS NULL" * self.has_null)
 
 
+def _bridged(bounds: list[tuple[Key, Key]]) -> list[tuple[Key, Key]]:
+    def gap_before(at: int) -> int:
+        return _as_number(bounds[at][0]) - _as_number(bounds[at - 1][1])
+
+    widest = sorted(heapq.nlargest(RANGES - 1, range(1, len(bounds)), key=gap_before))
+    runs = itertools.pairwise([0, *widest, len(bounds)] if bounds else [])
+    return [(bounds[first][0], bounds[end - 1][1]) for first, end in runs]
+
+
+def _as_number(key: Key) -> int:
+    if isinstance(key, str):
+        return int.from_bytes(key.encode().ljust(16, b"\0")[:16])
+    return key.toordinal() if isinstance(key, date) else key
+
+
 def _search(column: str, bounds: Sequence[tuple[Key, Key]]) -> str:
     """Nested by halves, so that a row is compared with only a few of the bounds."""
     if not bounds:

@@ -26,6 +26,8 @@ REMOVED = "removed"
 MAX_APPENDS = 64
 MAX_CHANGE_SETS = 32
 SIZE_RATIO = 4
+# A page is the least that a search can read.
+SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 
 Partition = tuple[str, ...]
 Schema = StructType | str
@@ -110,8 +112,9 @@ class StoredTable:
         elif self.searched:
             rows = rows.orderBy(self.key)
         layout = {"schema": self.schema.toDDL(), "key": self.key}
+        writer = rows.write.options(**(SMALL_PAGES if self.searched else {}))
         with self.versions.draft() as version:
-            rows.write.mode("append").partitionBy(self.partition_by).parquet(version.uri)
+            writer.mode("append").partitionBy(self.partition_by).parquet(version.uri)
             self.versions.commit(version, self._folders_with(version, kept), layout | notes)
 
     def _folders_with(self, version: Location, kept: Sequence[str]) -> list[str]:

@@ -48,8 +48,10 @@ def stream_checkout_visits(
     def apply(batch: DataFrame, batch_id: int) -> None:
         append_once(borrowed, _by_slot(batch).withColumn("batch_id", F.lit(batch_id)), batch_id)
         patrons = batch.selectExpr("patron_record_id AS patron_id").distinct()
-        history = lookup(borrowed.read_near(patrons), patrons, "patron_id")
-        with temporary_table(_slots_of_touched_visits(history, batch_id)) as slots:
+        with (
+            temporary_table(lookup(borrowed.read_near(patrons), patrons, "patron_id")) as history,
+            temporary_table(_slots_of_touched_visits(history, batch_id)) as slots,
+        ):
             touched = _summarise(lookup(history, slots, SLOT))
             visits.upsert(touched, remove=_absorbed(visits.read_near(slots), slots))
 

@@ -88,6 +88,12 @@ def test_key_ranges_cover_all_keys_and_few_keys_exactly(spark, key):
     assert bag(many.where(ranges.hold("key"))) == bag(many)
 
 
+def test_key_ranges_stay_tight_around_a_cluster_with_stragglers(spark):
+    table = spark.range(100_000)
+    keys = table.where("id >= 99000 OR id % 2000 = 0")
+    assert bag(table.where(KeyRanges.covering(keys, "id").hold("id"))) == bag(keys)
+
+
 def test_what_a_killed_writer_left_is_never_read_and_is_handed_over(spark, tmp_path):
     store(rows(spark, "(1, 'a')"), tmp_path)
     unfinished, handed_over = str(tmp_path / "duebell_version=2"), []

@@ -136,21 +136,33 @@ def size_of(folder: Path) -> int:
     return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
 
 
-def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, tmp_path):
-    spark.range(1_000_000).selectExpr(
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("stream_loan_notices_once", 1_000_001),
+        ("stream_checkout_visits", 1_000_001),
+        ("stream_recall_alerts", 1),
+    ],
+)
+def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, tmp_path, name, rows):
+    loans = spark.range(1_000_000).selectExpr(
         "xxhash64(id) AS patron_record_id",
         "xxhash64(id, 1) AS item_record_id",
         "TIMESTAMP '2024-01-24 00:00:00Z' AS due_gmt",
         "1 AS loanrule_code_num",
         "0 AS renewal_count",
         "due_gmt AS checkout_gmt",
-    ).write.parquet(str(tmp_path / "checkout.parquet"))
-    job = partial(job_named("stream_loan_notices_once"), spark, tmp_path, tmp_path / "output")
-    known = job().first()
-
-    arrive(tmp_path, "checkout", [(*known[:2], utc("2024-01-24")), (1, 1, utc("2024-01-24"))])
-    assert 0 < bytes_read_by(spark, job) < size_of(tmp_path / "output/notices") / 5
-    assert job().count() == 1_000_001
+    )
+    loans.write.parquet(str(tmp_path / "checkout.parquet"))
+    arrive(tmp_path, "hold_request", [])
+    job = partial(job_named(name), spark, tmp_path, tmp_path / "output")
+    job()
+
+    day, known = utc("2024-01-24"), [row[:2] for row in loans.take(10)]
+    arrive(tmp_path, "checkout", [(*ids, day, 1, 0, day) for ids in [*known, (1, 1)]])
+    arrive(tmp_path, "hold_request", [(1, 1, known[0][1], "0", None, day)])
+    assert 0 < bytes_read_by(spark, job) < size_of(tmp_path / "output") / 5
+    assert job().count() == rows
 
 
 def test_a_small_batch_reads_a_small_part_of_a_large_catalogue(spark, worked, tmp_path):
