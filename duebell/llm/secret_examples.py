@@ -54,16 +54,16 @@ def starter_findings(spark: SparkSession, dictionary: Set[str], count: int = EXA
     draw, rows = _Draw(sorted(dictionary)), []
     for number in range(count):
         is_secret = number % 2 == 0
-        value, snippet = draw.secret() if is_secret else draw.look_alike()
+        value, snippet = draw.secret() if is_secret else ("", draw.look_alike())
         telling_paths = SETTINGS_PATHS if is_secret else SAMPLE_PATHS
         path = draw.pick(*3 * PLAIN_PATHS, *SETTINGS_PATHS, *SAMPLE_PATHS, *telling_paths)
         for _, _, finding in candidates(f"{draw.words(' ')} {snippet} {draw.words(' ')}", path):
-            rows.append({**finding._asdict(), "is_secret": is_secret and finding.value in value})
+            rows.append({**finding._asdict(), "is_secret": finding.value in value})
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 class _Draw:
-    """A repeatable source of values, each with a snippet that shows it in use."""
+    """A repeatable source of snippets: a secret and a text that uses it, or a harmless text."""
 
     def __init__(self, dictionary: Sequence[str]) -> None:
         self._dictionary = dictionary
@@ -83,24 +83,26 @@ class _Draw:
             (password, f"postgres://{self._word()}:{password}@{self._word()}.invalid"),
         )
 
-    def look_alike(self) -> tuple[str, str]:
+    def look_alike(self) -> str:
         noise = self._noise()
         stand_in = self.pick(*PLACEHOLDERS, self._word(), self.words("_"), self.words(".") + "()")
         name = self.pick(
-            self.words(self.pick(*"_-/")) + str(self._random.randrange(3000)),
+            self._file_name(),
+            f"{self._file_name()}/{self._file_name()}",
             self.words(" ").title().replace(" ", ""),
             self._letters(string.digits, 16, 24),
             self._encoded(900),
             "".join(map(chr, range(ord("a"), ord("q")))) + string.digits,
         )
         return self.pick(
-            (noise, noise),
-            (noise, self._named(noise, HARMLESS_NAMES, SETTING_FORMS + PROSE_FORMS)),
-            (noise, f"{self.pick(*SECRET_NAMES)} of {self._named(noise, HARMLESS_NAMES)}"),
-            (name, self.pick(name, self._named(name, [self._word()]))),
-            (name, f"{self.pick(*SECRET_NAMES)} {self.words(' ')} {name}"),
-            (stand_in, self._named(stand_in, SECRET_NAMES)),
-            (stand_in, self._named(stand_in, SECRET_NAMES, [*SETTING_FORMS, "ftp://{}:{}@host"])),
+            noise,
+            self._named(noise, HARMLESS_NAMES, SETTING_FORMS + PROSE_FORMS),
+            f"{self.pick(*SECRET_NAMES)} of {self._named(noise, HARMLESS_NAMES)}",
+            self.pick(name, self._named(name, [self._word()])),
+            f"{self.pick(*SECRET_NAMES)} {self.words(' ')} {name}",
+            self._named(self._password(), ["bypass", "compass", "hotkey", "monkey"]),
+            self._named(stand_in, SECRET_NAMES),
+            self._named(stand_in, SECRET_NAMES, [*SETTING_FORMS, "ftp://{}:{}@host"]),
         )
 
     def pick[Choice](self, *choices: Choice) -> Choice:
@@ -121,6 +123,11 @@ class _Draw:
     def _encoded(self, most: int) -> str:
         return base64.b64encode(self._random.randbytes(self._random.randint(18, most))).decode()
 
+    def _file_name(self) -> str:
+        words = self.pick(str.lower, str.lower, str.title, str.upper)(self.words(" ")).split()
+        parts = words + [self._letters(string.digits, 1, 8) for _ in range(self.pick(1, 2))]
+        return self.pick(*"_-").join(self._random.sample(parts, len(parts)))
+
     def _noise(self) -> str:
         hexadecimal = self._random.randbytes(self.pick(10, 16, 20, 32)).hex()
         mixed = self._letters(_MIXED, 16, 48)

@@ -106,7 +106,10 @@ def train_secret_forest(
         raise ValueError("there are no labelled findings to learn from")
     # The bootstrap draws follow the layout of the rows, so that is fixed.
     laid_out = labelled.repartition(tasks, "features").sortWithinPartitions("features", "label")
-    learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=0)
+    # Few features decide, such as an issuer's prefix, so each split chooses among half of them.
+    learner = RandomForestClassifier(
+        numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=0
+    )
     model = learner.fit(laid_out.withColumn("features", array_to_vector("features")))
 
     spark = findings.sparkSession
