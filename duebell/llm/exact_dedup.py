@@ -74,11 +74,11 @@ def text_owners(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
     schema = from_arrow_schema(_CLAIMS)
     texts = docs.select(text_of().cast("binary"), F.length(text_of()), document_id(), text_hash())
     claims = texts.toDF("text", "code_points", "doc_id", "text_hash").mapInArrow(_combine, schema)
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    settled = []
+    # Spark chooses the number of tasks for the first pass.
+    settled, tasks = [], []
     for attempt in itertools.count():
         content_hash = F.xxhash64(F.lit(attempt), "content")
-        dealt = claims.repartition(tasks, F.length("content"), content_hash)
+        dealt = claims.repartition(*tasks, F.length("content"), content_hash)
         results = dealt.mapInArrow(functools.partial(_settle, trie_bytes=trie_bytes), schema)
         spilled = Observation()
         weight = F.sum(F.length("content") + ENTRY_OVERHEAD).alias("bytes")
@@ -87,7 +87,7 @@ def text_owners(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
         if not spilled.get["bytes"]:
             return functools.reduce(DataFrame.union, settled)
         claims = stored.where("text_sha256 IS NULL")
-        tasks = 1 + 2 * spilled.get["bytes"] // trie_bytes
+        tasks = [1 + 2 * spilled.get["bytes"] // trie_bytes]
 
 
 def _combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
