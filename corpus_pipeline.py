@@ -17,7 +17,7 @@ from duebell.llm.packing import cut_documents, pack_pieces
 from duebell.llm.secret_examples import starter_forest
 from duebell.llm.secret_scan import mask_secrets
 from duebell.llm.simhash import drop_near_copies
-from duebell.storage.scratch import materialize
+from duebell.storage.scratch import free, materialize
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +69,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in the folder ``sf_dir``."""
+    """Apply all stages to the ``documents`` table in the folder ``sf_dir``.
+
+    Each stage's table is freed as soon as the next one is stored. The input is left as it is.
+    """
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result = materialize(stage(spark, docs, sf_dir))
+        free(docs)
+        docs = result
     return docs
