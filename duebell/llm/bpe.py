@@ -33,7 +33,10 @@ IDS_AT_ONCE = 1 << 18
 
 
 def encode_documents(docs: DataFrame, tokenizer: PathLike, text: str = "text") -> DataFrame:
-    """Add ``token_ids``. No special token is added, but one written in a text becomes its id."""
+    """Add ``token_ids``. Where a merge fits in overlapping places, the leftmost wins.
+
+    No special token is added, but one that is written in a text becomes its id.
+    """
     encoder = Encoder(tokenizer)
 
     def token_ids(texts: pa.Array) -> pa.Array:
