@@ -55,8 +55,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed, also a repeated one or one without an id. A null text counts as empty.
     """
-    packed = pack_pieces(cut_documents(docs, tokenizer_file(WORD_TOKENIZER)))
-    return packed.withColumn("ids_crc32", F.crc32("ids"))
+    pieces = cut_documents(docs, tokenizer_file(WORD_TOKENIZER))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack_pieces(pieces).select(*pieces.columns, checksum, "sequence_id", "offset")
 
 
 STAGES = [
