@@ -1,5 +1,6 @@
 """How the feeds relate to each other, their options, and the shape of their plans."""
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -9,6 +10,7 @@ from duebell import Tables, plans
 from duebell.session import SPLIT_ANY_SKEWED_JOIN
 from tests.datasets import WORKED_EXAMPLE, utc, write_tables
 from tests.helpers import bag, executed_plan, settings, shuffle_sizes
+from tests.test_operators import MANY_SLICES, TINY_PARTITIONS
 
 
 def test_schedules_nest_and_do_not_overlap(spark, messy):
@@ -93,3 +95,23 @@ def test_no_catalogue_input_is_shuffled_twice(spark, worked, tmp_path, splits_on
     # Links, barcodes, both kinds of title, holds on copies and holds on titles
     assert sum(sizes) // len(others) == 6
     assert bag(notices) == bag(plans.overdue_recent(spark, worked))
+
+
+@pytest.mark.parametrize("splits_on_demand", ["true", "false"])
+def test_the_loans_of_a_hot_patron_and_title_are_split(spark, tmp_path, splits_on_demand):
+    items = range(100_000, 130_000)
+    source = write_tables(
+        tmp_path,
+        checkout=[(n % 997 if n % 3 else 1, n, utc("2024-01-24")) for n in items],
+        patron_record=[(n,) for n in range(997)],
+        item_record=[(n,) for n in items],
+        record_metadata=[(-1, "b"), *[(n, "p") for n in range(997)], *[(n, "i", n) for n in items]],
+        bib_record_item_record_link=[(-n if n % 3 < 2 else -1, n) for n in items],
+        varfield=[(n, "b") for n in items],
+    )
+    tables = Tables(spark, source)
+    scattered = tables.replacing(checkout=tables["checkout"].repartition(8))
+    with settings(spark, TINY_PARTITIONS | MANY_SLICES | {SPLIT_ANY_SKEWED_JOIN: splits_on_demand}):
+        plan = executed_plan(plans.overdue_recent(spark, scattered))
+    split = re.findall(r"skew=true.*_side_(patron|bib)_id", plan)
+    assert sorted(split) == ["bib", "bib", "patron", "patron"]
