@@ -9,6 +9,8 @@ A word is the letters and marks between two ASCII white spaces, in lower case, i
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Collection, Iterator
 
 import numpy as np
@@ -26,6 +28,7 @@ UNDETERMINED = "und"
 MIN_SCORE = 0.5
 SAMPLE_TEXTS = 4000
 EXCERPT_CHARS = 2000
+WIDENING = 64
 LEXICON_WORDS = 20_000
 LEXICON_MIN_COUNT = 3
 TRAINING_STEPS = 120
@@ -103,25 +106,30 @@ def _has_letter(text: Column) -> Column:
 
 
 def _sample(labelled: DataFrame, sample_texts: int, excerpt_chars: int) -> pa.Table:
-    """``lang`` and ``excerpt``, by language. Few rows beyond the sample are shuffled."""
-    lot = F.shiftrightunsigned(F.xxhash64(text_of()), 1)
-    start = lot % F.greatest(F.length(text_of()) - excerpt_chars + 1, F.lit(1)) + 1
-    rows = labelled.where("lang IS NOT NULL").select(
-        F.col("lang").cast("string"),
-        (lot / float(1 << 63)).alias("lot"),
-        F.substring(text_of(), start.cast("int"), excerpt_chars).alias("excerpt"),
-    )
-    rows = rows.where(_has_letter(F.col("excerpt")))
-    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("lot").alias("texts"))
-    sizes = sizes.limit(sample_texts + 1).toArrow()
+    """``lang`` and ``excerpt`` of each language's texts with the least hashes, in that order.
+
+    Only rows that are likely to be among those are shuffled. The texts are read once, unless a
+    language consists so largely of copies that the search must be widened.
+    """
+    rows = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), "text")
+    sizes = dict(rows.groupBy("lang").count().take(sample_texts + 1))
     if len(sizes) > sample_texts:
         raise ValueError(f"a sample of {sample_texts} texts cannot hold every language")
-
     quota = sample_texts // max(1, len(sizes))
-    sized = rows.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "lang")
-    likely = sized.where(F.col("lot") * F.col("texts") < 2 * quota + 30).distinct()
-    chosen = first_within(likely, "lang", [F.col("lot")], quota, "place")
-    return chosen.toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
+    size = F.from_json(F.lit(json.dumps(sizes)), "map<string, long>")[F.col("lang")]
+
+    lot = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    start = lot % F.greatest(F.length(text_of()) - excerpt_chars + 1, F.lit(1)) + 1
+    excerpt = F.substring(text_of(), start.cast("int"), excerpt_chars)
+    reach = 2 * quota + 30
+    while True:
+        likely = rows.where((lot / float(1 << 63) * size <= reach) & _has_letter(excerpt))
+        distinct = likely.select("lang", lot.alias("lot"), excerpt.alias("excerpt")).distinct()
+        sample = first_within(distinct, "lang", [F.col("lot")], quota, "place").toArrow()
+        found = Counter(sample["lang"].to_pylist())
+        if all(found[lang] == quota or count <= reach for lang, count in sizes.items()):
+            return sample.sort_by([("lang", "ascending"), ("place", "ascending")])
+        reach *= WIDENING
 
 
 def _spliced_batches(
