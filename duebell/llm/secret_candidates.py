@@ -30,11 +30,22 @@ SAMPLE_PATH_WORDS = frozenset(
 ISSUER_PREFIXES = tuple("AIza AKIA eyJ ghp_ glpat- hf_ npm_ sk- sk_live_ xoxb-".split())
 KEY_BLOCK_OPENING = "-----BEGIN "
 
-_NAMED = r"(?i:key|token|secret|pass(?:word|wd|phrase)?|pwd|credentials?)[\"']? ?[:=] ?[\"']?"
+# Key material must follow the opening line, at most a few header fields later. The block runs to its
+# closing line or, if it was cut off, as far as the material does. Line breaks may be escaped.
+_KEY_BLOCK = (
+    rf"{KEY_BLOCK_OPENING}[A-Z0-9 ]{{0,24}}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?s:(?!-----).){0,256}?[A-Za-z0-9+/=]{32,}+"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]{1,42}-----"
+    r"|(?:(?:\s|\\[rn])++[A-Za-z0-9+/=]{16,}+)*+)"
+)
+_NAMED = (
+    r"(?i:key|token|secret|pass(?:word|wd|phrase)?|pwd|credentials?)"
+    r"[\"']?[ \t]{0,24}(?:=>|:=|[:=])[ \t]{0,24}[\"']?"
+)
 _SYMBOL = "[A-Za-z0-9_+/-]"
 _CANDIDATE = re.compile(
-    rf"({KEY_BLOCK_OPENING}[A-Z ]{{0,24}}PRIVATE KEY-----[^-]*+(?:-----END [A-Z ]{{1,36}}-----)?)"
-    r"|://[^\s:/@]{1,64}:([^\s/@]{4,}+)@"
+    rf"({_KEY_BLOCK})"
+    r"|://[^\s:/@]{0,64}:([^\s/@]{4,}+)@"
     rf"|{_NAMED}([^\s\"',;]{{6,}})"
     rf"|(?<!{_SYMBOL})(?={_SYMBOL}*(?:[0-9]|[a-z][A-Z]))"
     rf"({_SYMBOL}{{16,}}(?:\.{_SYMBOL}{{16,}})*={{0,2}})"
@@ -82,7 +93,7 @@ def features(finding: Finding, dictionary: Set[str]) -> list[float]:
         _nearness(before[::-1], SECRET_WORDS) - _nearness(before[::-1], HARMLESS_WORDS),
         _nearness(before[::-1], SECRET_WORDS),
         _nearness(after, SECRET_WORDS) - _nearness(after, HARMLESS_WORDS),
-        finding.before.rstrip(" \"'").endswith((":", "=")),
+        finding.before.rstrip(" \t\"'").endswith((":", "=", "=>")),
         finding.before.endswith(":") and finding.after.startswith("@"),
     ]
     return [float(measure) for measure in measures]

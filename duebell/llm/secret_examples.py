@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import random
 import string
+import textwrap
 import uuid
 from collections.abc import Sequence, Set
 
@@ -29,7 +30,8 @@ HARMLESS_NAMES = (
     "build cache_key checksum commit digest etag file id image order public_key request_id "
     "revision sha256 sort_key trace uuid"
 ).split()
-KEY_BLOCK_FORM = KEY_BLOCK_OPENING + "PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----"
+KEY_BLOCK_LABELS = ("PRIVATE KEY", "RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK")
+KEY_BLOCK_FIELDS = ("Proc-Type: 4,ENCRYPTED", "Comment: exported signing key")
 SETTING_FORMS = ('{} = "{}"', "{}={}", "{}: {}", '"{}": "{}",', "export {}='{}'")
 PROSE_FORMS = ("the {} is {}", "{} {}", "| {} | {} |", "--{} {}")
 SETTINGS_PATHS = (".env", "config/prod.yaml", "deploy/secrets.tf", "app/settings.py")
@@ -71,7 +73,7 @@ class _Draw:
 
     def secret(self) -> tuple[str, str]:
         issued = self.pick(*ISSUER_PREFIXES) + self._noise()
-        block = KEY_BLOCK_FORM.format(self._encoded(600))
+        block = self._key_block()
         noise, password = self._noise(), self._password()
         return self.pick(
             (issued, self.pick(issued, self._named(issued, SECRET_NAMES + HARMLESS_NAMES))),
@@ -120,8 +122,18 @@ class _Draw:
     def _letters(self, alphabet: str, least: int, most: int) -> str:
         return "".join(self._random.choices(alphabet, k=self._random.randint(least, most)))
 
-    def _encoded(self, most: int) -> str:
-        return base64.b64encode(self._random.randbytes(self._random.randint(18, most))).decode()
+    def _encoded(self, most: int, least: int = 18) -> str:
+        return base64.b64encode(self._random.randbytes(self._random.randint(least, most))).decode()
+
+    def _key_block(self) -> str:
+        label = self.pick(*KEY_BLOCK_LABELS)
+        lines = [
+            f"{KEY_BLOCK_OPENING}{label}-----",
+            *self.pick([], [self.pick(*KEY_BLOCK_FIELDS), ""]),
+            *textwrap.wrap(self._encoded(600, least=32), 64),
+            *self.pick([], [f"-----END {label}-----"]),
+        ]
+        return self.pick("\n", r"\n").join(lines)
 
     def _file_name(self) -> str:
         words = self.pick(str.lower, str.lower, str.title, str.upper)(self.words(" ")).split()
