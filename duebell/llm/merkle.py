@@ -2,22 +2,24 @@
 
 A paragraph is a line. A section ends with an empty line, or with about every eighth paragraph as
 chosen by its hash, so that long runs of lines branch too and an insertion shifts no later section.
+A paragraph's leaves are its sentences, so that texts of a single line can be compared as well.
 Each node is a SHA-256 over its children, tagged with its level. Equal roots mean equal texts, and
 only the sections that differ need opening to find an edit.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebell.llm.arrays import let
 from duebell.llm.documents import text_of
 
-PARAGRAPH_TAG, SECTION_TAG, ROOT_TAG = "paragraph:", "section:", "document:"
-EMPTY_PARAGRAPH = hashlib.sha256(PARAGRAPH_TAG.encode()).hexdigest()
+SENTENCE_TAG, PARAGRAPH_TAG = "sentence:", "paragraph:"
+SECTION_TAG, ROOT_TAG = "section:", "document:"
+STOPS = ".!?。！？"
+# The matches make up the whole line. An empty line is one empty sentence.
+SENTENCE = rf"[^{STOPS}]++[{STOPS}]*+|\A[{STOPS}]*+"
 # Two of the sixteen first digits of a hash sort before this one.
 CLOSES_SECTION_BELOW = "2"
 
@@ -35,21 +37,24 @@ def fingerprint_documents(docs: DataFrame, text: str = "text") -> DataFrame:
 def merkle_tree(text: Column | str) -> Column:
     """A struct of ``root`` and ``sections``.
 
-    Each section has its ``hash``, the number of its ``first`` paragraph, counted from 0, and the
-    hashes of its ``paragraphs``.
+    Each section has its ``hash``, the number of its ``first`` paragraph, counted from 0, and its
+    ``paragraphs``. Each of those has its ``hash`` and the hashes of its ``sentences``.
     """
 
     def with_root(sections: Column) -> Column:
         root = _node(ROOT_TAG, F.array_join(sections["hash"], ""))
         return F.struct(root.alias("root"), sections.alias("sections"))
 
-    leaves = F.transform(F.split(text_of(text), "\n"), lambda line: _node(PARAGRAPH_TAG, line))
-    return let(let(leaves, _sections), with_root)
+    paragraphs = F.transform(F.split(text_of(text), "\n"), _paragraph)
+    return let(let(paragraphs, _sections), with_root)
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share of two trees' distinct paragraphs that both have (Dice), from 0 to 1."""
-    ours, theirs = (F.array_distinct(_leaves(tree["sections"])) for tree in (one, other))
+    """The share of two trees' distinct leaves that both have (Dice), from 0 to 1."""
+    ours, theirs = (
+        F.array_distinct(F.flatten(_paragraphs(tree["sections"])["sentences"]))
+        for tree in (one, other)
+    )
     share = 2 * F.size(F.array_intersect(ours, theirs)) / (F.size(ours) + F.size(theirs))
     return F.when(one["root"] == other["root"], 1.0).otherwise(share)
 
@@ -63,10 +68,10 @@ def changed_paragraphs(before: Column, after: Column) -> Column:
     """
 
     def numbered(section: Column) -> Column:
-        return _placed(section["paragraphs"], section["first"])
+        return _placed(section["paragraphs"]["hash"], section["first"])
 
     written = F.flatten(F.transform(_own_sections(after, before), numbered))
-    places = _unmatched(written, _leaves(_own_sections(before, after)))
+    places = _unmatched(written, _paragraphs(_own_sections(before, after))["hash"])
     return F.when(before["root"] == after["root"], F.array().cast("array<int>")).otherwise(places)
 
 
@@ -74,25 +79,36 @@ def _node(tag: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(tag), content), 256)
 
 
-def _leaves(sections: Column) -> Column:
+def _paragraph(line: Column) -> Column:
+    def over(sentences: Column) -> Column:
+        digest = _node(PARAGRAPH_TAG, F.array_join(sentences, ""))
+        return F.struct(digest.alias("hash"), sentences.alias("sentences"))
+
+    sentences = F.regexp_extract_all(line, F.lit(SENTENCE), 0)
+    return let(F.transform(sentences, lambda sentence: _node(SENTENCE_TAG, sentence)), over)
+
+
+def _paragraphs(sections: Column) -> Column:
     return F.flatten(sections["paragraphs"])
 
 
-def _sections(leaves: Column) -> Column:
+def _sections(paragraphs: Column) -> Column:
+    empty, last = _node(PARAGRAPH_TAG, _node(SENTENCE_TAG, F.lit(""))), F.size(paragraphs)
+
     def closes(end: Column) -> Column:
-        leaf = F.element_at(leaves, end)
-        return (leaf < CLOSES_SECTION_BELOW) | (leaf == EMPTY_PARAGRAPH) | (end == F.size(leaves))
+        digest = F.element_at(paragraphs, end)["hash"]
+        return (digest < CLOSES_SECTION_BELOW) | (digest == empty) | (end == last)
 
     def section(first: Column, end: Column) -> Column:
-        paragraphs = F.slice(leaves, first + 1, end - first)
-        digest = _node(SECTION_TAG, F.array_join(paragraphs, ""))
-        return F.struct(digest.alias("hash"), first.alias("first"), paragraphs.alias("paragraphs"))
+        own = F.slice(paragraphs, first + 1, end - first)
+        digest = _node(SECTION_TAG, F.array_join(own["hash"], ""))
+        return F.struct(digest.alias("hash"), first.alias("first"), own.alias("paragraphs"))
 
     def between(ends: Column) -> Column:
         firsts = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
         return F.zip_with(firsts, ends, section)
 
-    return let(F.filter(F.sequence(F.lit(1), F.size(leaves)), closes), between)
+    return let(F.filter(F.sequence(F.lit(1), last), closes), between)
 
 
 def _own_sections(tree: Column, other: Column) -> Column:

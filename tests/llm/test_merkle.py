@@ -1,4 +1,5 @@
 import hashlib
+import re
 
 from pyspark.sql import functions as F
 
@@ -16,11 +17,12 @@ def sha(text):
 def plain_root(text):
     sections = [""]
     for line in (text or "").split("\n"):
-        leaf = sha(f"paragraph:{line}")
-        sections[-1] += leaf
-        if not line or leaf[0] in "01":
+        sentences = re.split("(?<=[.!?。！？])(?=[^.!?。！？])", line)
+        paragraph = sha("paragraph:" + "".join(sha(f"sentence:{one}") for one in sentences))
+        sections[-1] += paragraph
+        if not line or paragraph[0] in "01":
             sections.append("")
-    return sha("document:" + "".join(sha(f"section:{leaves}") for leaves in sections if leaves))
+    return sha("document:" + "".join(sha(f"section:{nodes}") for nodes in sections if nodes))
 
 
 def compared(spark, *pairs):
@@ -33,6 +35,7 @@ def compared(spark, *pairs):
 
 def test_roots_equal_a_plain_tree_and_tell_texts_apart(spark):
     texts = [*ODD_TEXTS, "\n".join(LINES), "\n".join(reversed(LINES)), "x\n", "\nx", "x"]
+    texts += ["a. b", "a.b", "a.\nb", "a.. b", "...", "?! a.\r", "一。二！"]
     roots = in_order(fingerprint_documents(numbered(spark, texts)), "fingerprint")
     assert roots == [plain_root(text) for text in texts]
     assert len(set(roots)) == len({text or "" for text in texts})
@@ -51,6 +54,13 @@ def test_differing_branches_locate_edits(spark):
     ]
 
 
+def test_an_edit_within_a_single_line_leaves_the_other_sentences_alike(spark):
+    long = " ".join(f"Sentence {number}." for number in range(100_000))
+    assert compared(
+        spark, (["One. Two! Three? Four."], ["One. Two! Tree? Four."]), ([long], [f"{long}.."])
+    ) == [(0.75, [0], [0]), (0.99999, [0], [0])]
+
+
 def test_an_insertion_leaves_the_later_sections_alone(spark):
     texts = ["\n".join(LINES), "\n".join(["new", *LINES])]
     before, after = in_order(fingerprint_documents(numbered(spark, texts)), "tree.sections.hash")
