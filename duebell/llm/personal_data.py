@@ -22,6 +22,26 @@ CUE_BONUS, DOUBT_PENALTY = 0.3, 0.2
 MIN_SCORE = 0.5
 # Words that suggest a number or address belongs to a thing and not to a person
 DOUBT_WORDS = "build|dummy|example|invoice|isbn|order|sample|serial|sku|tracking|version"
+# The countries whose international bank account numbers have each length (ISO 13616)
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "PT|ST",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+}
 
 
 @dataclass(frozen=True)
@@ -66,6 +86,13 @@ def passes_routing_check(value: Column) -> Column:
     return _sum(F.transform(_digits(value), lambda digit, at: digit * weights[at % 3])) % 10 == 0
 
 
+def _iban_pattern() -> str:
+    """A listed country's number ends at its length, and any other with its last group."""
+    listed = [f"(?:{codes})(?: ?[A-Z0-9]){{{size - 2}}}" for size, codes in IBAN_COUNTRIES.items()]
+    others = "[A-Z0-9]{15,34}|[A-Z0-9]{4}(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?"
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(listed)}|{others})\b"
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_extract_all(value, F.lit("[0-9]"), 0).cast("array<int>")
 
@@ -120,7 +147,7 @@ RECOGNIZERS = (
     Recognizer(
         kind="iban",
         hint="[A-Z][0-9]",
-        pattern=r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)\b",
+        pattern=_iban_pattern(),
         confirms=passes_mod_97,
         score=0.8,
         cue_words="account|bank|bic|iban|transfer",

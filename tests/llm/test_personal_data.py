@@ -64,6 +64,10 @@ def test_checksums_confirm_and_context_moves_the_score(spark):
         "GB82 WEST 1234 5698 7654 32": [("iban", 0, 27, 0.8)],
         "IBAN DE89370400440532013000": [("iban", 5, 27, 1.0)],
         "IBAN DE88370400440532013000": [],
+        "BE68 5390 0754 7034 2024": [("iban", 0, 19, 0.8)],
+        "ES91 2100 0418 4502 0005 1332 50 EUR": [("iban", 0, 29, 0.8)],
+        "MT84 MALT 0110 0001 2345 MTLC AST0 01S": [("iban", 0, 38, 0.8)],
+        "LY83 0020 4800 0020 1001 2036 1": [("iban", 0, 31, 0.8)],
         "SSN 078-05-1120": [("ssn", 4, 15, 0.6)],
         "SSN 666-05-1120": [],
         "part 078-05-1120": [],
