@@ -79,6 +79,17 @@ def test_slots_have_no_gaps_and_ignore_the_partitioning(spark):
         assert bag(again.select("doc_id", "shard", "slot")) == assigned
 
 
+def test_a_source_with_most_rows_stays_on_one_shard_but_not_in_one_task(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 3 > 0, 0, id) AS source")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assigned = assign_shards(docs, even_layout(8), key="source")
+        rows = assigned.withColumn("task", F.spark_partition_id()).collect()
+    [shard] = {row.shard for row in rows if row.source == 0}
+    slots = sorted(row.slot for row in rows if row.shard == shard)
+    assert slots == list(range(len(slots)))
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 4
+
+
 def test_written_shards_hold_every_row(spark, tmp_path):
     assigned = assign_shards(frame(spark, [(key, f"text {key}") for key in range(50)]), UNEVEN)
     write_shards(assigned, tmp_path / "shards")
