@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections import deque
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -27,6 +28,8 @@ WORD_START = "▁"
 UNKNOWN_PENALTY = 10.0
 # The more text is counted at once, the more of its words and prefixes are repeats.
 TEXT_BYTES_AT_ONCE = 12 << 20
+# Longer prefixes are scored alike but not stored, so a text without spaces cannot fill the memory.
+TRIE_DEPTH = 256
 
 
 class UnigramModel:
@@ -38,6 +41,7 @@ class UnigramModel:
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool = False) -> None:
         self.byte_fallback = byte_fallback
         self.unknown_score = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
+        self.longest_piece = max(map(len, scores), default=1)
         # Every ending of a piece is listed, so a search backwards can stop at the first miss.
         self.endings = {piece[at:]: -math.inf for piece in scores for at in range(1, len(piece))}
         self.endings |= scores
@@ -101,30 +105,32 @@ class ForwardTrie:
     def insert(self, word: str) -> tuple[float, int]:
         """The score and the count at the end of ``word``. Only new prefixes are worked out."""
         node = self._root
-        path = [node]
-        for letter in word:
+        ancestors = deque([node], self._model.longest_piece)
+        for end, letter in enumerate(word, 1):
             children = node[2]
             node = children.get(letter)
             if node is None:
-                node = children[letter] = self._extend(word, path)
-            path.append(node)
+                node = self._extend(word, end, ancestors)
+                if end <= TRIE_DEPTH:
+                    children[letter] = node
+            ancestors.appendleft(node)
         return node[:2]
 
-    def _extend(self, word: str, path: list[tuple]) -> tuple:
-        """The node after ``path``: the best of all pieces that end here, each after an ancestor."""
-        endings, end = self._model.endings, len(path)
+    def _extend(self, word: str, end: int, ancestors: deque[tuple]) -> tuple:
+        """The node of ``word[:end]``: the best piece that ends here, each after an ancestor."""
+        endings, start = self._model.endings, end
         best, tokens = -math.inf, 0
-        for start in range(end - 1, -1, -1):
+        for before, count, _ in ancestors:
+            start -= 1
             score = endings.get(word[start:end])
             if score is None:
                 break
-            before, count, _ = path[start]
             score += before
             if score > best or (score == best and count < tokens):
                 best, tokens = score, count + 1
         letter = word[end - 1]
         if endings.get(letter, -math.inf) == -math.inf:
-            before, count, _ = path[-1]
+            before, count, _ = ancestors[0]
             if before + self._model.unknown_score > best:
                 best = before + self._model.unknown_score
                 tokens = count + (len(letter.encode()) if self._model.byte_fallback else 1)

@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 
 import pytest
 import sentencepiece
@@ -37,12 +38,28 @@ def test_the_trie_gives_the_best_of_all_segmentations(scores, words):
 def test_each_shared_prefix_is_scored_once(monkeypatch):
     trie, scored = ForwardTrie(UnigramModel({"a": -1.0})), []
     extend = trie._extend
-    monkeypatch.setattr(trie, "_extend", lambda w, p: scored.append(w[: len(p)]) or extend(w, p))
+
+    def watched(word, end, ancestors):
+        scored.append(word[:end])
+        return extend(word, end, ancestors)
+
+    monkeypatch.setattr(trie, "_extend", watched)
     for word in ["cart", "car", "care", "cart", "cat"]:
         trie.insert(word)
     assert scored == ["c", "ca", "car", "cart", "care", "cat"]
 
 
+def test_a_very_long_word_is_counted_whole_in_little_memory():
+    trie, word = ForwardTrie(UnigramModel({"abc": -1.0, "a": -2.0})), "abc" * 30_000 + "a"
+    tracemalloc.start()
+    try:
+        assert trie.insert(word) == trie.insert(word) == (-30_002.0, 30_001)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1 << 20
+
+
 def test_documents_add_up_their_words(spark):
     model = UnigramModel({"▁": -3.0, "▁a": -1.0, "a": -2.0, "b": -2.0, "ab": -3.0}, True)
     texts = [None, "", " \n", "a", " ab\taab  a ", "é", "a " * 7_000_000, "ab" * 100_000]
