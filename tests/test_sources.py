@@ -101,7 +101,17 @@ def test_lines_that_do_not_parse_are_quarantined(spark, tmp_path):
     assert sorted(row.raw_line for row in quarantine) == sorted(broken)
 
 
-@pytest.mark.parametrize("content", ["", "phone|barcode\n"])
+def test_only_the_very_first_line_of_a_file_in_pieces_and_splits_is_its_header(spark, tmp_path):
+    file = tmp_path / "overdue013124.txt"
+    file.mkdir()
+    for piece in ("part-00000.txt", "part-00001.txt"):
+        (file / piece).write_text(f"{HEADER}\n" * 20)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        loaded = load_loan_files(spark, [file], tmp_path / "loaded")
+    assert bag(loaded.select("file_name", "raw_line")) == {(file.name, HEADER): 39}
+
+
+@pytest.mark.parametrize("content", ["", "phone|barcode\n", f"\n{HEADER}\n"])
 def test_a_file_without_the_loan_header_is_refused(spark, tmp_path, content):
     (tmp_path / "good.txt").write_text(f"{HEADER}\n")
     (tmp_path / "bad.txt").write_text(content)
