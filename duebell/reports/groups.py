@@ -81,7 +81,9 @@ def duplicate_bib_groups(spark: SparkSession, source: Source) -> DataFrame:
         .select(F.col("record_id").alias("bib_id"), kind.alias("kind"), value.alias("value"))
     )
     numbers = values.where("kind = 'number' AND length(value) IN (10, 13)")
-    names = values.where("kind <> 'number' AND value <> ''")
+    names = values.where("kind <> 'number' AND value <> ''").selectExpr(
+        "bib_id", "kind = 'title' AS is_title", "kind || ' ' || value AS name"
+    )
     edges = star_edges(numbers, "bib_id", "value").union(_same_work(names))
 
     members = component_leaders(edges).withColumnRenamed("node", "bib_id")
@@ -101,26 +103,47 @@ def _dialable(rows: DataFrame, column: str) -> DataFrame:
 def _same_work(names: DataFrame) -> DataFrame:
     """Edges between records that share both a title and an author.
 
-    An ordinary record is matched on each combination of the two. A catch-all record would have
-    far too many, so it is matched on single values and needs one of each kind in common.
+    An ordinary record is matched on each combination of the two, its works. A catch-all record
+    would have far too many, so the works are looked up in its list of names instead.
     """
-    is_title = F.col("kind") == "title"
     catch_alls, count = materialize_counted(
         names.groupBy("bib_id")
-        .agg(F.least(F.count_if(is_title), F.count_if(~is_title)).alias("fewer"))
+        .agg(F.expr("least(count_if(is_title), count_if(NOT is_title)) AS fewer"))
         .where(F.col("fewer") > MAX_NAMES_TO_COMBINE)
         .select("bib_id")
     )
     ordinary = names.join(catch_alls, "bib_id", "left_anti") if count else names
-    titles = ordinary.where(is_title).selectExpr("bib_id", "value AS title")
-    works = lookup(titles, ordinary.where(~is_title), "bib_id")
-    works = materialize(works.selectExpr("bib_id", "title || ' ' || value AS work"))
-    edges = star_edges(works, "bib_id", "work")
+    titles = ordinary.where("is_title").selectExpr("bib_id", "name AS title")
+    authors = ordinary.where("NOT is_title").selectExpr("bib_id", "name AS author")
+    works = materialize(lookup(titles, authors, "bib_id"))
+    edges = star_edges(works.selectExpr("*", "title || ' ' || author AS work"), "bib_id", "work")
     if not count:
         return edges
 
-    theirs = lookup(names, catch_alls, "bib_id").withColumnRenamed("bib_id", "a").distinct()
-    in_common = lookup(names.withColumnRenamed("bib_id", "b"), theirs, ["kind", "value"])
-    both_kinds = (F.bool_or(is_title) & F.bool_or(~is_title)).alias("matches")
-    matched = in_common.groupBy("a", "b").agg(both_kinds).where("matches")
-    return edges.union(matched.select("a", "b"))
+    listed = lookup(names, catch_alls, "bib_id").withColumnRenamed("bib_id", "a").distinct()
+    listed = materialize(listed)
+    return edges.union(_listed_works(works, listed)).union(_overlapping_catch_alls(listed))
+
+
+def _listed_works(works: DataFrame, listed: DataFrame) -> DataFrame:
+    """Edges from each catch-all to the least record of each work whose two names it lists.
+
+    A work is sought by the name that fewer catch-alls list, so a common one alone pairs nothing.
+    """
+    distinct = works.groupBy("title", "author").agg(F.min("bib_id").alias("b"))
+    for kind in ("title", "author"):
+        distinct = lookup(distinct, listed.groupBy("name").count().toDF(kind, f"by_{kind}"), kind)
+    sought = distinct.selectExpr(
+        "b",
+        "if(by_title <= by_author, title, author) AS name",
+        "if(by_title <= by_author, author, title) AS other",
+    )
+    met = lookup(sought, listed, "name")
+    return lookup(met, listed.selectExpr("a", "name AS other"), ["a", "other"]).select("a", "b")
+
+
+def _overlapping_catch_alls(listed: DataFrame) -> DataFrame:
+    """Edges between catch-alls that have a name of each kind in common."""
+    in_common = lookup(listed, listed.selectExpr("a AS b", "name"), "name").where("a < b")
+    both_kinds = F.expr("bool_or(is_title) AND bool_or(NOT is_title) AS matches")
+    return in_common.groupBy("a", "b").agg(both_kinds).where("matches").select("a", "b")

@@ -1,6 +1,10 @@
 """Households and duplicate titles on cases that random tables rarely hold. All data is made up."""
 
-from duebell import reports
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from duebell import Tables, reports
 from duebell.reports import groups, reports_sql
 from tests.datasets import write_tables
 from tests.helpers import assert_matches_sql
@@ -28,6 +32,23 @@ def test_a_catch_all_record_is_matched_without_pairing_its_titles_and_authors(sp
     assert sorted(duplicates.collect()) == [(1, 1, 2, 0), (2, 1, 2, 0)]
 
 
+def test_a_common_author_does_not_pair_every_catch_all_with_every_record(spark, empty):
+    def named(rows, bib, marc_tag, content):
+        fields = f"'{marc_tag}' AS marc_tag", "'a' AS tag", f"{content} AS content"
+        return spark.range(rows).selectExpr(f"{bib} AS record_id", *fields)
+
+    # A thousand catch-alls and 200,000 records, which share an author and in one case a title
+    parts = [
+        named(65_000, "-1 - id div 65", "245", "'listed ' || id"),
+        named(65_000, "-1 - id div 65", "100", "if(id % 65 = 0, 'anonymous', 'writer ' || id)"),
+        named(200_000, "id", "245", "if(id = 7, 'listed 0', 'own ' || id)"),
+        named(200_000, "id", "100", "'Anonymous'"),
+    ]
+    source = Tables(spark, empty, {"subfield": reduce(DataFrame.union, parts)})
+    duplicates = reports.duplicate_bib_groups(spark, source)
+    assert sorted(duplicates.collect()) == [(-1, -1, 2, 0), (7, -1, 2, 0)]
+
+
 def test_both_ways_of_matching_titles_agree(spark, messy, monkeypatch):
     monkeypatch.setattr(groups, "MAX_NAMES_TO_COMBINE", 0)
     duplicates = reports.duplicate_bib_groups(spark, messy)
