@@ -19,6 +19,7 @@ from duebell.llm.secret_examples import starter_forest
 from duebell.llm.secret_scan import load_dictionary, mask_secrets, scan_secrets, train_secret_forest
 from duebell.llm.sharding import Shard, assign_shards, even_layout, write_shards
 from duebell.llm.simhash import drop_near_copies, find_near_copies
+from duebell.llm.stages import run_stages
 from duebell.llm.token_counts import count_tokens, load_unigram_model
 
 __all__ = [
@@ -46,6 +47,7 @@ __all__ = [
     "merkle_tree",
     "pack_pieces",
     "read_documents",
+    "run_stages",
     "scan_secrets",
     "starter_forest",
     "tokenizer_file",

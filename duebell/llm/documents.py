@@ -15,8 +15,12 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
+def documents_path(folder: PathLike) -> str:
+    return f"{os.fspath(folder)}/documents.parquet"
+
+
 def read_documents(spark: SparkSession, folder: PathLike) -> DataFrame:
-    return spark.read.parquet(f"{os.fspath(folder)}/documents.parquet")
+    return spark.read.parquet(documents_path(folder))
 
 
 def tokenizer_file(name: str, folder: PathLike | None = None) -> Path:

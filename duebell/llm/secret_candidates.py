@@ -30,8 +30,8 @@ SAMPLE_PATH_WORDS = frozenset(
 ISSUER_PREFIXES = tuple("AIza AKIA eyJ ghp_ glpat- hf_ npm_ sk- sk_live_ xoxb-".split())
 KEY_BLOCK_OPENING = "-----BEGIN "
 
-# Key material must follow the opening line, at most a few header fields later. The block runs to its
-# closing line or, if it was cut off, as far as the material does. Line breaks may be escaped.
+# Key material must follow the opening line, at most a few header fields later. The block runs to
+# its closing line or, if it was cut off, as far as the material does. Line breaks may be escaped.
 _KEY_BLOCK = (
     rf"{KEY_BLOCK_OPENING}[A-Z0-9 ]{{0,24}}PRIVATE KEY(?: BLOCK)?-----"
     r"(?s:(?!-----).){0,256}?[A-Za-z0-9+/=]{32,}+"
