@@ -3,21 +3,29 @@
 Each stage takes all that the one before it kept, and its result is stored as Parquet, so losing an
 executor never repeats an earlier stage. All but the last return the columns that they were given,
 whatever their names. Texts of any length are read whole, and no rows give no rows.
+
+As a command, it keeps every stage's result and the padded sequences in an output folder, and
+resumes from there if it was stopped.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebell.llm.documents import WORD_TOKENIZER, read_documents, tokenizer_file
 from duebell.llm.exact_dedup import drop_exact_copies
 from duebell.llm.language import drop_unclear_language, train_language_model
-from duebell.llm.packing import cut_documents, pack_pieces
+from duebell.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from duebell.llm.secret_examples import starter_forest
 from duebell.llm.secret_scan import mask_secrets
 from duebell.llm.simhash import drop_near_copies
-from duebell.storage.scratch import free, materialize
+from duebell.llm.stages import run_stages
+from duebell.session import build_session
+from duebell.storage.scratch import clear_scratch, free, materialize
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,3 +88,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         free(docs)
         docs = result
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Prepare a corpus for training, and print each stage's rows and folder as it finishes."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--source", required=True, help="the folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder to fill, or to resume from")
+    args = parser.parse_args(argv)
+
+    def report_stale(path: str) -> None:
+        print("stale", path, sep="\t")
+
+    spark = SparkSession.getActiveSession() or build_session()
+    steps = [*STAGES, ("sequences", lambda spark, pieces, source: assemble_sequences(pieces))]
+    try:
+        for result in run_stages(spark, steps, args.source, args.output, report_stale):
+            status = "reused" if result.reused else "written"
+            print(result.name, status, result.rows, result.folder, sep="\t", flush=True)
+            clear_scratch(spark)
+    finally:
+        clear_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
