@@ -2,24 +2,24 @@
 
 A paragraph is a line. A section ends with an empty line, or with about every eighth paragraph as
 chosen by its hash, so that long runs of lines branch too and an insertion shifts no later section.
-A paragraph's leaves are its sentences, so that texts of a single line can be compared as well.
 Each node is a SHA-256 over its children, tagged with its level. Equal roots mean equal texts, and
-only the sections that differ need opening to find an edit.
+only the sections that differ need opening to find an edit. Each paragraph also carries short hashes
+of its sentences, so that likeness can be measured even between texts of a single line.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebell.llm.arrays import let
 from duebell.llm.documents import text_of
 
-SENTENCE_TAG, PARAGRAPH_TAG = "sentence:", "paragraph:"
-SECTION_TAG, ROOT_TAG = "section:", "document:"
-STOPS = ".!?。！？"
-# The matches make up the whole line. An empty line is one empty sentence.
-SENTENCE = rf"[^{STOPS}]++[{STOPS}]*+|\A[{STOPS}]*+"
+PARAGRAPH_TAG, SECTION_TAG, ROOT_TAG = "paragraph:", "section:", "document:"
+EMPTY_PARAGRAPH = hashlib.sha256(PARAGRAPH_TAG.encode()).hexdigest()
+BETWEEN_SENTENCES = "[.!?] |。(?!$)"
 # Two of the sixteen first digits of a hash sort before this one.
 CLOSES_SECTION_BELOW = "2"
 
@@ -50,7 +50,7 @@ def merkle_tree(text: Column | str) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share of two trees' distinct leaves that both have (Dice), from 0 to 1."""
+    """The share of two trees' distinct sentences that both have (Dice), from 0 to 1."""
     ours, theirs = (
         F.array_distinct(F.flatten(_paragraphs(tree["sections"])["sentences"]))
         for tree in (one, other)
@@ -80,12 +80,8 @@ def _node(tag: str, content: Column) -> Column:
 
 
 def _paragraph(line: Column) -> Column:
-    def over(sentences: Column) -> Column:
-        digest = _node(PARAGRAPH_TAG, F.array_join(sentences, ""))
-        return F.struct(digest.alias("hash"), sentences.alias("sentences"))
-
-    sentences = F.regexp_extract_all(line, F.lit(SENTENCE), 0)
-    return let(F.transform(sentences, lambda sentence: _node(SENTENCE_TAG, sentence)), over)
+    sentences = F.transform(F.split(line, BETWEEN_SENTENCES), lambda one: F.xxhash64(one))
+    return F.struct(_node(PARAGRAPH_TAG, line).alias("hash"), sentences.alias("sentences"))
 
 
 def _paragraphs(sections: Column) -> Column:
@@ -93,11 +89,11 @@ def _paragraphs(sections: Column) -> Column:
 
 
 def _sections(paragraphs: Column) -> Column:
-    empty, last = _node(PARAGRAPH_TAG, _node(SENTENCE_TAG, F.lit(""))), F.size(paragraphs)
+    last = F.size(paragraphs)
 
     def closes(end: Column) -> Column:
         digest = F.element_at(paragraphs, end)["hash"]
-        return (digest < CLOSES_SECTION_BELOW) | (digest == empty) | (end == last)
+        return (digest < CLOSES_SECTION_BELOW) | (digest == EMPTY_PARAGRAPH) | (end == last)
 
     def section(first: Column, end: Column) -> Column:
         own = F.slice(paragraphs, first + 1, end - first)
