@@ -13,6 +13,7 @@ from duebell.operators.joins import join_count
 from duebell.sources.feed_files import TEXT_OPTIONS, number_lines, with_origin
 from duebell.sources.tables import arrival_options
 from duebell.storage.location import PathLike
+from duebell.storage.scratch import temporary_table
 from duebell.streaming.runtime import StreamJob, StreamOptions, append_once, append_unseen
 
 FILE_SCHEMA = "file_name string, stem string, run_date date, week int"
@@ -36,9 +37,10 @@ def take_in_archive(
     history = job.partitioned_table("lines", f"{FILE_SCHEMA}, line string", by_file)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch).withColumns(_name_parts()).where("run_date IS NOT NULL")
-        append_once(history, lines.where("NOT is_header"), batch_id)
-        append_unseen(files, lines.where("line_no = 1"), batch_id)
+        with temporary_table(number_lines(batch).withColumns(_name_parts())) as numbered:
+            lines = numbered.where("run_date IS NOT NULL")
+            append_once(history, lines.where("NOT is_header"), batch_id)
+            append_unseen(files, lines.where("line_no = 1"), batch_id)
         replaced = {row.file_name for row in _judged(files.read()).where("replaced").collect()}
         history.drop_partitions([key for key in history.partitions() if key[-1] in replaced])
 

@@ -77,6 +77,20 @@ def test_only_lf_ends_a_line_and_pieces_are_read_by_number(spark, tmp_path):
     ]
 
 
+def test_lines_are_numbered_across_splits_in_one_scan(spark, tmp_path):
+    file = tmp_path / "sms013124.txt"
+    file.write_text("".join(f"line {number}\n" for number in range(1, 5001)))
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "4k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, small_splits):
+        lines = read_lines(spark, [file])
+        numbered = sorted((row.line_no, row.line) for row in lines.collect())
+    assert numbered == [(number, f"line {number}") for number in range(1, 5001)]
+    assert executed_plan(lines).count("FileScan text") == 1
+
+
 def test_exported_loans_come_back_unchanged(spark, worked, tmp_path):
     exports.export_feeds(spark, ["overdue_recent"], worked, tmp_path, DEFAULT_RUN)
     loaded = load_loan_files(spark, [tmp_path / "Overdue/overdue013124.txt"], tmp_path / "loaded")
