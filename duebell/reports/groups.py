@@ -16,7 +16,7 @@ from duebell.operators.components import (
     with_leader,
 )
 from duebell.operators.filters import filter_present
-from duebell.operators.skew import lookup
+from duebell.operators.skew import first_within, lookup
 from duebell.sources.tables import Source, open_tables
 from duebell.storage.scratch import materialize, materialize_counted
 
@@ -113,10 +113,8 @@ def _same_work(names: DataFrame) -> DataFrame:
         .select("bib_id")
     )
     ordinary = names.join(catch_alls, "bib_id", "left_anti") if count else names
-    titles = ordinary.where("is_title").selectExpr("bib_id", "name AS title")
-    authors = ordinary.where("NOT is_title").selectExpr("bib_id", "name AS author")
-    works = materialize(lookup(titles, authors, "bib_id"))
-    edges = star_edges(works.selectExpr("*", "title || ' ' || author AS work"), "bib_id", "work")
+    works = _works(ordinary)
+    edges = star_edges(works, "bib_id", "work")
     if not count:
         return edges
 
@@ -125,6 +123,14 @@ def _same_work(names: DataFrame) -> DataFrame:
     return edges.union(_listed_works(works, listed)).union(_overlapping_catch_alls(listed))
 
 
+def _works(names: DataFrame) -> DataFrame:
+    """Each ``title`` of a record with each ``author``, and the two together as its ``work``."""
+    titles = names.where("is_title").selectExpr("bib_id", "name AS title")
+    authors = names.where("NOT is_title").selectExpr("bib_id", "name AS author")
+    combined = materialize(lookup(titles, authors, "bib_id"))
+    return combined.selectExpr("*", "title || ' ' || author AS work")
+
+
 def _listed_works(works: DataFrame, listed: DataFrame) -> DataFrame:
     """Edges from each catch-all to the least record of each work whose two names it lists.
 
@@ -143,7 +149,23 @@ def _listed_works(works: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def _overlapping_catch_alls(listed: DataFrame) -> DataFrame:
-    """Edges between catch-alls that have a name of each kind in common."""
-    in_common = lookup(listed, listed.selectExpr("a AS b", "name"), "name").where("a < b")
+    """Edges that connect the catch-alls that have a name of each kind in common.
+
+    The most widely listed names pair nobody. They are few enough to be combined into works, and
+    beyond that they only confirm the pairs that a rarer name has brought together.
+    """
+    shared = listed.groupBy("is_title", "name").count().where("count > 1")
+    order = [F.desc("count"), F.col("name")]
+    widest = first_within(shared, "is_title", order, MAX_NAMES_TO_COMBINE, "place")
+    widest = materialize(widest.select("name"))
+    common, rare = lookup(listed, widest, "name"), listed.join(widest, "name", "left_anti")
+    edges = star_edges(_works(common.withColumnRenamed("a", "bib_id")), "bib_id", "work")
+
+    link = ["a", "b", "is_title"]
+    met = lookup(rare, rare.selectExpr("a AS b", "name"), "name").where("a < b")
+    met = met.select(link).distinct()
+    offered = lookup(met.select("a", "b"), common, "a")
+    confirmed = lookup(offered, common.selectExpr("a AS b", "name"), ["b", "name"]).select(link)
     both_kinds = F.expr("bool_or(is_title) AND bool_or(NOT is_title) AS matches")
-    return in_common.groupBy("a", "b").agg(both_kinds).where("matches").select("a", "b")
+    judged = met.union(confirmed).groupBy("a", "b").agg(both_kinds)
+    return edges.union(judged.where("matches").select("a", "b"))

@@ -1,5 +1,6 @@
 """Households and duplicate titles on cases that random tables rarely hold. All data is made up."""
 
+import random
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -53,3 +54,29 @@ def test_both_ways_of_matching_titles_agree(spark, messy, monkeypatch):
     monkeypatch.setattr(groups, "MAX_NAMES_TO_COMBINE", 0)
     duplicates = reports.duplicate_bib_groups(spark, messy)
     assert_matches_sql(duplicates, reports_sql.DUPLICATE_BIB_GROUPS_SQL, messy)
+
+
+def test_catch_alls_match_through_common_and_rare_names_alike(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(groups, "MAX_NAMES_TO_COMBINE", 2)
+    draw, names = random.Random(0), []
+    for bib in range(400):
+        for field in ("245", "100"):
+            own = [f"rare {number}" for number in draw.sample(range(400), 3)]
+            own += draw.choice([[], [], [], ["common 1"], ["common 2"]])
+            names += [(bib, field, "a", name) for name in own]
+    source = write_tables(tmp_path, subfield=names)
+    duplicates = reports.duplicate_bib_groups(spark, source)
+    assert_matches_sql(duplicates, reports_sql.DUPLICATE_BIB_GROUPS_SQL, source)
+
+
+def test_catch_alls_with_one_common_author_are_not_all_paired(spark, empty, monkeypatch):
+    monkeypatch.setattr(groups, "MAX_NAMES_TO_COMBINE", 1)
+    # All share an author, which would make five billion pairs, and every third also a title.
+    fields = spark.range(100_000).selectExpr(
+        "id AS record_id",
+        """stack(4, '245', 'a', if(id % 3 = 0, 'poems', 'first ' || id), '245', 'a', 'last ' || id,
+                    '100', 'a', 'anonymous', '100', 'a', 'writer ' || id
+           ) AS (marc_tag, tag, content)""",
+    )
+    duplicates = reports.duplicate_bib_groups(spark, Tables(spark, empty, {"subfield": fields}))
+    assert sorted(duplicates.collect()) == [(bib, 0, 33_334, 0) for bib in range(0, 100_000, 3)]
