@@ -46,17 +46,23 @@ def even_layout(count: int, shards_per_rack: int = 2, racks_per_region: int = 2)
     ]
 
 
-def assign_shards(docs: DataFrame, layout: Sequence[Shard], key: str = "doc_id") -> DataFrame:
+def assign_shards(
+    docs: DataFrame,
+    layout: Sequence[Shard],
+    key: str = "doc_id",
+    identity: Sequence[str] = ("doc_id",),
+) -> DataFrame:
     """Add ``shard``, and ``slot``, which numbers a shard's rows from 0 in a fixed shuffled order.
 
     Only the key and the layout decide the shard, so null, empty and long texts make no difference.
-    Rows with the same key, or with none, share a shard. Their slots follow a hash of ``doc_id``, so
-    a key such as a large source is still numbered by many tasks. Repeated rows, and those without
-    an id, get neighbouring slots. No rows give no rows. Other columns pass through, unless they
-    have one of the two new names.
+    Rows with the same key, or with none, share a shard. Their slots follow a hash of the columns in
+    ``identity``, so a key such as a large source is still numbered by many tasks. Rows that agree
+    in those, nulls included, get neighbouring slots from one task; where many lack an id or repeat
+    one, add a column such as the text. No rows give no rows. Other columns pass through, unless
+    they have one of the two new names.
     """
     placed = docs.withColumn("shard", shard_of(F.col(key), layout))
-    return number_within(placed, "shard", group_sizes(placed, "shard"), ["doc_id"], "slot")
+    return number_within(placed, "shard", group_sizes(placed, "shard"), identity, "slot")
 
 
 def write_shards(assigned: DataFrame, folder: PathLike) -> None:

@@ -90,6 +90,15 @@ def test_a_source_with_most_rows_stays_on_one_shard_but_not_in_one_task(spark):
     assert max(Counter(row.task for row in rows).values()) < len(rows) / 4
 
 
+def test_rows_without_an_id_are_numbered_by_many_tasks_if_their_texts_count(spark):
+    docs = spark.range(30_000).selectExpr("bigint(NULL) AS doc_id", "string(id) AS text")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assigned = assign_shards(docs, even_layout(8), identity=["doc_id", "text"])
+        rows = assigned.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.slot for row in rows) == list(range(30_000))
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 4
+
+
 def test_written_shards_hold_every_row(spark, tmp_path):
     assigned = assign_shards(frame(spark, [(key, f"text {key}") for key in range(50)]), UNEVEN)
     write_shards(assigned, tmp_path / "shards")
