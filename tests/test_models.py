@@ -171,6 +171,42 @@ def test_every_separate_reading_circle_is_served_from_its_own_titles(spark):
     assert all(row.bib_id // 100 == row.patron_id // 100 for row in rows)
 
 
+def assert_suggests_as_all_pairs_would(spark, known: dict[int, set], **settings) -> dict[int, list]:
+    readers = Counter(bib for bibs in known.values() for bib in bibs)
+    together = Counter(pair for bibs in known.values() for pair in itertools.permutations(bibs, 2))
+    pairs = [(patron, bib) for patron, bibs in known.items() for bib in bibs]
+    rows = suggest(spark.createDataFrame(pairs, "patron_id long, bib_id long"), **settings)
+    lists = checked_lists(rows.collect(), known)
+    for patron, own in known.items():
+        scores = {
+            other: sum(together[bib, other] * (10**12 // (readers[bib] + 10)) for bib in own)
+            for other in readers.keys() - own
+        }
+        best = sorted(scores, key=lambda bib: (-scores[bib], -readers[bib], bib))
+        assert lists[patron] == best[:10]
+    return lists
+
+
+def test_all_titles_of_a_patron_with_many_interests_count_as_read_together(spark):
+    known = {1: set(range(300)), 2: set(range(400, 440)), 3: {299}, 4: {439}}
+    lists = assert_suggests_as_all_pairs_would(spark, known)
+    assert (lists[3], lists[4]) == (list(range(10)), list(range(400, 410)))
+
+
+@pytest.mark.parametrize(
+    "settings", [{}, {"neighbours": 1, "wide_interests": 12, "rows_per_task": 900}]
+)
+def test_suggestions_do_not_depend_on_how_the_work_is_arranged(spark, settings):
+    rng = random.Random(0)
+    appeal = [1 / place for place in range(1, 401)]
+    known = {
+        patron: set(rng.choices(range(400), appeal, k=rng.choice([1, 2, 4, 8, 16, 60])))
+        for patron in range(150)
+    }
+    known |= {-1: set(rng.sample(range(400), 280)), -2: {1000}}
+    assert_suggests_as_all_pairs_would(spark, known, **settings)
+
+
 def test_a_search_for_segments_that_is_cut_short_says_so(spark, messy, caplog):
     models.patron_segments(spark, messy, max_passes=1)
     assert "max_passes=1" in caplog.text
