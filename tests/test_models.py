@@ -207,6 +207,13 @@ def test_suggestions_do_not_depend_on_how_the_work_is_arranged(spark, settings):
     assert_suggests_as_all_pairs_would(spark, known, **settings)
 
 
+def test_distant_neighbours_of_several_titles_add_up_to_the_first_place(spark):
+    shelves = [{own, 100 * own + other} for own in (1, 2) for other in range(40)] * 3
+    shelves += [{1, 999}, {2, 999}] * 2
+    lists = assert_suggests_as_all_pairs_would(spark, dict(enumerate([{1, 2}, *shelves])))
+    assert lists[0][0] == 999
+
+
 def test_a_search_for_segments_that_is_cut_short_says_so(spark, messy, caplog):
     models.patron_segments(spark, messy, max_passes=1)
     assert "max_passes=1" in caplog.text
