@@ -3,9 +3,13 @@
 import heapq
 import itertools
 import random
+import threading
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -214,6 +218,54 @@ def test_distant_neighbours_of_several_titles_add_up_to_the_first_place(spark):
     assert lists[0][0] == 999
 
 
+@pytest.mark.parametrize("wide_interests", [0, 9, 256])
+def test_the_best_titles_and_their_ties_carry_over_from_band_to_band(spark, wide_interests):
+    rng = random.Random(1)
+    appeal = [1 / place for place in range(1, 301)]
+    known = {
+        patron: set(rng.choices(range(300), appeal, k=rng.choice([1, 2, 3, 5, 8, 20])))
+        for patron in range(200)
+    }
+    settings = {"wide_interests": wide_interests, "rows_per_task": 40 + wide_interests}
+    assert_suggests_as_all_pairs_would(spark, known, neighbours=2, **settings)
+
+
+def peak_shuffle_bytes(spark, action) -> int:
+    """The most disk space that the shuffle files of an action took at one time."""
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in manager.localDirs()]
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in itertools.chain(*(folder.glob("*/shuffle_*.data") for folder in folders)):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    def watch(peak: int = 0) -> int:
+        while not done.wait(0.05):
+            peak = max(peak, sum(size for file, size in sizes().items() if file not in earlier))
+        return peak
+
+    earlier, done = sizes(), threading.Event()
+    with ThreadPoolExecutor(1) as pool:
+        watcher = pool.submit(watch)
+        try:
+            action()
+        finally:
+            done.set()
+    return watcher.result()
+
+
+def test_suggestions_need_no_more_disk_when_split_into_more_tasks(spark):
+    known = spark.range(20_000).selectExpr("id div 8 AS patron_id", "xxhash64(id) % 2000 AS bib_id")
+    known, settings = known.distinct(), spark.conf.getAll
+    whole = peak_shuffle_bytes(spark, lambda: suggest(known).collect())
+    split = peak_shuffle_bytes(spark, lambda: suggest(known, rows_per_task=4_000).collect())
+    assert split < 1.5 * whole
+    assert spark.conf.getAll == settings
+
+
 def test_a_search_for_segments_that_is_cut_short_says_so(spark, messy, caplog):
     models.patron_segments(spark, messy, max_passes=1)
     assert "max_passes=1" in caplog.text
